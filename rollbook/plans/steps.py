@@ -1,0 +1,214 @@
+"""Steps that many jobs share: reading feeds, and keeping sequences, counters and the log."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rollbook.functions.times import Moment, time_literal, to_datetime
+from rollbook.operators.changes import (
+    DELETE,
+    UPDATE,
+    WRITES,
+    as_changes,
+    as_patch,
+    is_action,
+    net_patch,
+)
+from rollbook.operators.counters import adjust_child_counts
+from rollbook.operators.history import up_to
+from rollbook.operators.keys import assign_identity
+from rollbook.operators.load import Load, validated_load
+from rollbook.operators.statements import (
+    addressed_id,
+    request_statements,
+    run_statements,
+    was_applied,
+)
+from rollbook.operators.validate import with_refusal
+from rollbook.sources.catalog import Catalog
+from rollbook.sources.runs import Run
+from rollbook.spec import TableSpec
+from rollbook.tables import GROUPS, LOG, SEQUENCES
+
+OUTCOMES = "outcomes"
+QUARANTINE = "quarantine"
+NEW_ENTRIES = "new_entries"
+
+
+def read_feed(catalog: Catalog, spec: TableSpec, *actions: str) -> DataFrame:
+    """Each request or change of an at-least-once feed once; only ``actions``, if any are named."""
+    rows = catalog.read(spec)
+    return (rows.where(is_action(*actions)) if actions else rows).dropDuplicates([spec.key])
+
+
+def set_aside_unknown(run: Run, requests: DataFrame, spec: TableSpec) -> None:
+    """Quarantine the requests whose action the feed does not define."""
+    unknown = requests.where(~is_action(*spec.allowed["action"]).eqNullSafe(True))
+    run.report(
+        QUARANTINE, unknown.dropDuplicates([spec.key]).withColumn("status", F.lit("unknown_action"))
+    )
+
+
+def log_changes(log: DataFrame) -> DataFrame:
+    """Log entries as changes."""
+    return as_changes(
+        log,
+        at="action_date",
+        seq="id",
+        old_id="old_student_id",
+        new_id="new_student_id",
+        after=_student("student_name", "group_id"),
+    )
+
+
+def feed_changes(feed: DataFrame) -> DataFrame:
+    """Captured row changes as changes, which unlike log entries know the row before."""
+    return as_changes(
+        feed,
+        at="changed_at",
+        seq="change_no",
+        old_id="old_id",
+        new_id="new_id",
+        before=_student("old_name", "old_group_id"),
+        after=_student("new_name", "new_group_id"),
+    )
+
+
+def _student(name: str, group_id: str) -> Column:
+    return F.struct(F.col(name).alias("name"), F.col(group_id).alias("group_id"))
+
+
+def read_history(
+    catalog: Catalog, after: Moment | None = None, until: Moment | None = None
+) -> DataFrame:
+    """The logged changes later than ``after`` and up to ``until``, opening only those days."""
+    first, last = (moment and to_datetime(moment).date() for moment in (after, until))
+    changes = log_changes(catalog.read(LOG, first, last))
+    if after is not None:
+        changes = changes.where(~up_to(after))
+    return changes if until is None else changes.where(up_to(until))
+
+
+def read_sequences(catalog: Catalog) -> dict[str, int]:
+    """The next value of every sequence. One that was never saved starts at 1."""
+    values = [F.coalesce(F.max(name), F.lit(1)).alias(name) for name in SEQUENCES.columns]
+    return catalog.read_or_empty(SEQUENCES).agg(*values).first().asDict()
+
+
+def save_sequences(run: Run, values: Mapping[str, int]) -> None:
+    """Store the next value of every sequence."""
+    row = [F.lit(values[name]).cast(kind).alias(name) for name, kind in SEQUENCES.columns.items()]
+    run.replace(SEQUENCES, run.spark.range(0, 1, numPartitions=1).select(*row))
+
+
+def adjust_counters(run: Run, students: DataFrame, left: str | None, joined: str) -> None:
+    """Count each student out of the group in column ``left`` and into the one in ``joined``."""
+    moves = students.select(
+        (F.col(left) if left else F.lit(None).cast("bigint")).alias("left"),
+        F.col(joined).alias("joined"),
+    )
+    groups = adjust_child_counts(run.read(GROUPS), moves, "id", "c_val", "left", "joined")
+    if run.incremental:
+        run.merge(GROUPS, as_patch(groups.where(F.col("change") != 0).drop("change")))
+    else:
+        run.replace(GROUPS, groups.drop("change"))
+
+
+def _note_log_end(run: Run) -> None:
+    """Find the log's largest id and time. A stream scans for them only in its first batch."""
+    if "next_log_id" not in run.notes:
+        log = run.base.read_or_empty(LOG)
+        last_id, latest = log.agg(F.max("id"), F.max("action_date").cast("string")).first()
+        run.notes.update(next_log_id=1 if last_id is None else last_id + 1, log_clock=latest)
+
+
+def stamp_after_log(run: Run, wanted: Moment | None = None) -> Column:
+    """The time for entries that must replay last: ``wanted`` or now, unless the log is later."""
+    _note_log_end(run)
+    times = (wanted or datetime.now(), run.notes["log_clock"] or datetime.min)
+    run.notes["log_clock"] = max(map(to_datetime, times)).isoformat()
+    return time_literal(run.notes["log_clock"])
+
+
+def as_entries(changes: DataFrame, *keep: str) -> DataFrame:
+    """Changes in the log's columns, still without ids. A DELETE records the row it removed."""
+    row = F.when(is_action(DELETE), F.col("before")).otherwise(F.col("after"))
+    return changes.select(
+        "action",
+        F.col("new_id").alias("new_student_id"),
+        F.col("old_id").alias("old_student_id"),
+        row["name"].alias("student_name"),
+        row["group_id"].alias("group_id"),
+        F.col("at").alias("action_date"),
+        *keep,
+    )
+
+
+def append_to_log(run: Run, entries: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """Give entries the log's next ids in ``order``, append them and return them."""
+    _note_log_end(run)
+    entries, run.notes["next_log_id"] = assign_identity(
+        entries, "id", order, run.notes["next_log_id"]
+    )
+    run.append(LOG, entries)
+    return entries
+
+
+def log_differences(run: Run, changes: DataFrame, stamp: Column) -> None:
+    """Log unordered changes at one time: deletes, then updates, then inserts, each by student."""
+    phase = F.when(is_action(DELETE), 0).when(is_action(UPDATE), 1).otherwise(2)
+    order = [phase, F.coalesce("old_student_id", "new_student_id")]
+    run.report(NEW_ENTRIES, append_to_log(run, as_entries(changes.withColumn("at", stamp)), order))
+
+
+def load_requests(run: Run, inserts: DataFrame, spec: TableSpec) -> None:
+    """Load inserts into a table, with outcomes, quarantine, sequence and the groups' counters."""
+    sequences = read_sequences(run.base)
+    groups = run.read(GROUPS) if spec.foreign_key else None
+    outcomes, sequences[spec.sequence] = validated_load(
+        run.read(spec),
+        inserts.drop("action", "new_id", "as_of", "requested_at"),
+        spec,
+        "request_no",
+        sequences[spec.sequence],
+        groups,
+    )
+    save_sequences(run, sequences)
+    readable = outcomes.select("request_no", *spec.columns, "status", "code", "message")
+    load = Load(run.keep(OUTCOMES, readable), None)
+    run.append(spec, load.accepted)
+    run.report(QUARANTINE, load.rejected)
+    if spec.foreign_key:
+        adjust_counters(run, load.accepted, None, spec.foreign_key)
+
+
+def apply_requests(run: Run, requests: DataFrame, spec: TableSpec) -> DataFrame:
+    """Run inserts, updates and deletes in order, with outcomes and sequence.
+
+    Returns the applied changes.
+    """
+    sequences = read_sequences(run.base)
+    groups = run.read(GROUPS) if spec.foreign_key else None
+    statements, sequences[spec.sequence] = request_statements(
+        requests.where(is_action(*WRITES)), spec, "request_no", sequences[spec.sequence], groups
+    )
+    save_sequences(run, sequences)
+    outcomes = run_statements(run.read(spec), statements, spec)
+    readable = with_refusal(outcomes.withColumn(spec.key, F.col("new_id")), spec).select(
+        F.col("seq").alias("request_no"),
+        "action",
+        addressed_id().alias("id"),
+        *("status", "code", "message", "old_id", "new_id", "before", "after"),
+    )
+    applied = (
+        run.keep(OUTCOMES, readable)
+        .where(was_applied())
+        .withColumns({"at": F.lit(None).cast("timestamp_ntz"), "seq": F.col("request_no")})
+        .select(*outcomes.columns)
+    )
+    run.merge(spec, net_patch(applied))
+    return applied
