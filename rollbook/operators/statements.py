@@ -115,7 +115,7 @@ def run_statements(
     visits = stack(judged.withColumn("id", F.explode(visited)).drop("cargo"), stored)
 
     timeline = Timeline(touched, "id", ORDER)
-    sets = F.col("id").eqNullSafe(F.col("new_id"))
+    sets = (F.col("id") == F.col("new_id")).eqNullSafe(True)
     visits = _with_status(timeline, visits, sets, _field("after", expires, "bigint"))
     visits = timeline.previous(visits, before=F.when(was_applied() & sets, F.col("after")))
     return visits.where(F.isnotnull("seq") & F.col("id").eqNullSafe(addressed_id())).select(

@@ -136,14 +136,11 @@ def audit_change_feed(spark: SparkSession, source: Source) -> DataFrame:
         .when(clears & (found != F.col("before")), "stale_image")
         .when(~clears & found.isNotNull(), "occupied_id")
     )
+    keyless = changes.where(is_action(UPDATE, DELETE) & F.isnull("old_id"))
+    misfits = stack(events, keyless.select("seq")).where(problem.isNotNull())
     # An id change can fail at both of its ids. The one that it clears comes first.
     first = F.max_by(F.struct(problem.alias("problem"), found.alias("found")), clears)
-    misfits = events.where(problem.isNotNull()).groupBy("seq").agg(first.alias("first"))
-    keyless = changes.where(is_action(UPDATE, DELETE) & F.isnull("old_id"))
-    findings = stack(
-        misfits.select("seq", "first.*"),
-        keyless.select("seq", F.lit("absent_row").alias("problem")),
-    )
+    findings = misfits.groupBy("seq").agg(first.alias("first")).select("seq", "first.*")
     return findings.select(
         F.col("seq").alias("change_no"),
         "problem",

@@ -1,0 +1,82 @@
+"""Pieces that the DuckDB statements of the jobs' results share. Each is a subquery or a value."""
+
+RESTORE_POINT = "TIMESTAMP '2025-02-08 17:08:39.726561'"
+LATER_RESTORE_POINT = "TIMESTAMP '2025-03-09 11:53:43.473423'"
+
+# Every entry first clears an id (half 0) and then sets one (half 1).
+LOG_HALVES = """(
+    SELECT old_student_id AS student_id, 0 AS half, * FROM students_log
+    WHERE action IN ('UPDATE', 'DELETE') AND old_student_id IS NOT NULL
+    UNION ALL
+    SELECT new_student_id, 1, * FROM students_log
+    WHERE action IN ('INSERT', 'UPDATE') AND new_student_id IS NOT NULL
+)"""
+
+FEED_HALVES = """(
+    SELECT old_id AS student_id, 0 AS half, * FROM student_changes
+    WHERE action IN ('UPDATE', 'DELETE') AND old_id IS NOT NULL
+    UNION
+    SELECT new_id, 1, * FROM student_changes
+    WHERE action IN ('INSERT', 'UPDATE') AND new_id IS NOT NULL
+)"""
+
+LAST_LOG_ID = "(SELECT coalesce(max(id), 0) FROM students_log)"
+
+
+def replayed(until: str = "TIMESTAMP 'infinity'") -> str:
+    """The students after the entries up to a time, with the entry that last set each."""
+    return f"""(
+    SELECT student_id AS id, student_name AS name, group_id, id AS log_id, action_date
+    FROM (SELECT * FROM {LOG_HALVES} WHERE action_date <= {until}
+          QUALIFY row_number() OVER (
+              PARTITION BY student_id ORDER BY action_date DESC, id DESC, half DESC) = 1)
+    WHERE half = 1
+)"""
+
+
+def requests(table: str, action: str) -> str:
+    """The requests with one action, each once."""
+    return f"(SELECT DISTINCT * FROM {table} WHERE action = '{action}')"
+
+
+def inserts_with_ids(table: str, sequence: str) -> str:
+    """The inserts of a request table, with their null ids drawn from a sequence."""
+    return f"""(
+    SELECT * REPLACE (coalesce(id,
+        (SELECT coalesce(max({sequence}), 1) - 1 FROM id_sequences)
+        + row_number() OVER (PARTITION BY id IS NULL ORDER BY request_no)) AS id)
+    FROM {requests(table, "INSERT")}
+)"""
+
+
+def number_text(number: str) -> str:
+    """A decimal as text without trailing zeros."""
+    return f"regexp_replace(CAST({number} AS VARCHAR), '[.]00$|0$', '')"
+
+
+def quoted(text: str) -> str:
+    """Text as a SQL literal."""
+    return f"chr(39) || replace({text}, chr(39), chr(39) || chr(39)) || chr(39)"
+
+
+def logged(changes: str, stamp: str) -> str:
+    """Changes as new log entries: deletes, updates and inserts, each by student id."""
+    return f"""
+SELECT {LAST_LOG_ID} + row_number() OVER (
+           ORDER BY list_position(['DELETE', 'UPDATE', 'INSERT'], action),
+                    coalesce(old_student_id, new_student_id)) AS id,
+       action, new_student_id, old_student_id, student_name, group_id, {stamp} AS action_date
+FROM {changes}
+"""
+
+
+def difference(before: str, after: str) -> str:
+    """The changes that turn one students table into another."""
+    return f"""(
+    SELECT CASE WHEN a.id IS NULL THEN 'DELETE' WHEN b.id IS NULL THEN 'INSERT'
+                ELSE 'UPDATE' END AS action,
+           a.id AS new_student_id, b.id AS old_student_id,
+           coalesce(a.name, b.name) AS student_name, coalesce(a.group_id, b.group_id) AS group_id
+    FROM {before} b FULL JOIN {after} a ON a.id = b.id
+    WHERE a.name IS DISTINCT FROM b.name OR a.group_id IS DISTINCT FROM b.group_id
+)"""
