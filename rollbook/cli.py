@@ -26,10 +26,13 @@ from rollbook.plans import (
     removal_risk,
     restore,
     roster,
+    sequences,
     sql_access,
     students,
+    undo,
     values,
 )
+from rollbook.scratch import scratch_space
 from rollbook.session import build_session
 from rollbook.sources.runs import write_table
 from rollbook.streaming import changes, requests
@@ -43,8 +46,10 @@ _JOB_MODULES = (
     roster,
     changelog,
     restore,
+    undo,
     history,
     audit,
+    sequences,
     activity,
     removal_risk,
     sql_access,
@@ -86,8 +91,10 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rollbook", description="Maintain a student registry.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        about = inspect.getdoc(job).replace("``", "")
+        command = commands.add_parser(
+            name, help=about.splitlines()[0].replace("%", "%%"), description=about
+        )
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             # A version without a target would end up where nobody looks for it.
             required = parameter.default is parameter.empty or parameter.name == "target"
@@ -108,8 +115,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, output, show = jobs()[options.pop("job")], options.pop("output"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("rollbook").setLevel(logging.INFO)
-    result = job(build_session(), **options)
-    if output:
-        write_table(result, output)
-    else:
-        result.show(show, truncate=60)
+    spark = build_session()
+    with scratch_space(spark):
+        result = job(spark, **options)
+        if output:
+            write_table(result, output)
+        else:
+            result.show(show, truncate=60)

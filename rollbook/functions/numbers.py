@@ -35,7 +35,7 @@ def annual_compensation(salary: Column, percent: Column) -> Column:
     """Twelve monthly salaries plus a bonus of ``percent`` of them.
 
     Null unless the salary is positive and the percent lies between 0 and 100. The formula only
-    multiplies, because a decimal division would make Spark round.
+    multiplies, because a decimal division would cost digits.
     """
     amount = (100 + percent) * salary * F.lit(Decimal(MONTHS) / 100)
     return F.when((salary > 0) & percent.between(0, 100), amount.cast(COMPENSATION_TYPE))

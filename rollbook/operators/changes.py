@@ -63,15 +63,17 @@ def as_changes(
     )
 
 
+def per_touched_key(changes: DataFrame) -> DataFrame:
+    """Each change once for every key that it clears or sets, with that key as ``id``."""
+    both, single = F.array("old_id", "new_id"), F.array(F.coalesce("old_id", "new_id"))
+    touched = F.explode(F.when(changes_key(), both).otherwise(single))
+    return changes.withColumn("id", touched).where(F.isnotnull("id"))
+
+
 def key_events(changes: DataFrame, *keep: str) -> DataFrame:
     """One event per change and key that it touches, with the change's ``keep`` columns."""
-    touched = F.array("new_id", F.nullif(F.col("old_id"), F.col("new_id")))
     row = F.when(F.col("id") == F.col("new_id"), F.col("after"))
-    return (
-        changes.withColumn("id", F.explode(touched))
-        .where(F.isnotnull("id"))
-        .select("id", *ORDER, row.alias("row"), *keep)
-    )
+    return per_touched_key(changes).select("id", *ORDER, row.alias("row"), *keep)
 
 
 def net_patch(changes: DataFrame) -> DataFrame:
@@ -97,8 +99,8 @@ def apply_patch(
 
     Unlike an outer join, this does not shuffle the table when the patch is small.
     """
-    untouched = lacking_key(table, patch.select(F.col("id").alias(key)), key)
-    return stack(untouched, live_rows(patch, *extra, key=key))
+    untouched = table.join(patch.select(F.col("id").alias(key)), key, "left_anti")
+    return stack(untouched.select(*table.columns), live_rows(patch, *extra, key=key))
 
 
 def differences(pairs: DataFrame) -> DataFrame:

@@ -15,18 +15,19 @@ any length, which no fixed number of windows can follow. They are resolved in th
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rollbook.operators.changes import DELETE, ORDER, is_action
+from rollbook.operators.changes import DELETE, ORDER, is_action, per_touched_key
 from rollbook.operators.components import connected_components
 from rollbook.operators.grouping import having_key, stack
-from rollbook.operators.kernels import APPLIED, judge_in_order
+from rollbook.operators.kernels import APPLIED, decide_in_order
 from rollbook.operators.timeline import Timeline
 from rollbook.scratch import materialize
 from rollbook.session import task_rows
 
 _PIECE = ("cluster", "slice")
+_RESULT = ("seq", "verdict", "cargo")
 
 
 def settle(statements: DataFrame, stored: DataFrame) -> DataFrame:
@@ -42,26 +43,19 @@ def settle(statements: DataFrame, stored: DataFrame) -> DataFrame:
     ``cargo``
         Anything that stays with a row through updates. The result has that of the changed row.
     """
-    count = statements.count()
-    if count == 0:
-        return statements.select("seq", F.lit(APPLIED).alias("verdict"), "cargo").limit(0)
-    if count <= task_rows(statements.sparkSession):
+    statements = materialize(statements)
+    if statements.count() <= task_rows(statements.sparkSession):
         pieces = statements.withColumns({name: F.lit(0) for name in _PIECE})
-        return _judge(pieces, _stored_balances(pieces, stored)).select("seq", "verdict", "cargo")
+        return _decide(pieces, _stored_balances(pieces, stored)).select(*_RESULT)
 
-    clustered = materialize(_with_cluster(materialize(statements), stored))
+    clustered = materialize(_with_cluster(statements, stored))
     timeline = Timeline(clustered, "cluster", ORDER)
     pieces = clustered.withColumn("slice", timeline.slice_number())
     whole = pieces.where(F.col("slice") == 0)
-    judged = _judge(whole, _stored_balances(whole, stored))
+    decided = _decide(whole, _stored_balances(whole, stored))
     if timeline.has_hot_keys:
-        judged = judged.unionByName(_judge_slices(pieces.where(F.col("slice") > 0), stored))
-    return judged.select("seq", "verdict", "cargo")
-
-
-def _named_ids(statements: DataFrame) -> DataFrame:
-    ids = F.explode(F.array("new_id", F.nullif(F.col("old_id"), F.col("new_id"))))
-    return statements.withColumn("id", ids).where(F.isnotnull("id"))
+        decided = decided.unionByName(_decide_slices(pieces.where(F.col("slice") > 0), stored))
+    return materialize(decided.select(*_RESULT))
 
 
 def _with_cluster(statements: DataFrame, stored: DataFrame) -> DataFrame:
@@ -70,7 +64,7 @@ def _with_cluster(statements: DataFrame, stored: DataFrame) -> DataFrame:
     def node(value: Column) -> Column:
         return F.when(value.isNotNull(), F.xxhash64(value))
 
-    touched = having_key(stored, _named_ids(statements), "id")
+    touched = having_key(stored, per_touched_key(statements), "id")
     links = [
         rows.select(node(F.col(one)).alias("a"), node(F.col(other)).alias("b"))
         for rows, one, other in (
@@ -92,45 +86,49 @@ def _stored_balances(pieces: DataFrame, stored: DataFrame) -> DataFrame:
     A balance has ``new_id`` and the row at that id, or else just a ``label``. ``holders`` is the
     number of rows that have the id or label.
     """
-    ids = _named_ids(pieces).select(*_PIECE, "id").distinct()
+    ids = per_touched_key(pieces).select(*_PIECE, "id").distinct()
     labels = pieces.select(*_PIECE, "label").distinct()
+    holders = stored.where(F.isnotnull("label")).groupBy("label").agg(F.count("*").alias("holders"))
     return stack(
         ids.join(stored, "id").withColumnRenamed("id", "new_id").withColumn("holders", F.lit(1)),
-        labels.join(stored.select("label"), "label")
-        .groupBy(*_PIECE, "label")
-        .agg(F.count("*").alias("holders")),
+        labels.join(holders, "label"),
     )
 
 
-def _judge(pieces: DataFrame, balances: DataFrame) -> DataFrame:
+def _decide(pieces: DataFrame, balances: DataFrame) -> DataFrame:
     rows = stack(pieces, balances).withColumn("verdict", F.lit(None).cast("string"))
     ordered = rows.repartition(*_PIECE).sortWithinPartitions(*_PIECE, *ORDER)
-    return ordered.mapInArrow(judge_in_order, rows.schema.toNullable()).drop("holders")
+    return ordered.mapInArrow(decide_in_order, rows.schema.toNullable()).drop("holders")
 
 
-def _judge_slices(pieces: DataFrame, stored: DataFrame) -> DataFrame:
-    """Judge the slices of large clusters, starting from the guess that every statement applies."""
+def _decide_slices(pieces: DataFrame, stored: DataFrame) -> DataFrame:
+    """Decide the slices of large clusters, first assuming that every statement applies."""
     pieces = materialize(pieces)
     initial = materialize(_stored_balances(pieces, stored))
     assumed = materialize(_opening_balances(pieces.withColumn("verdict", F.lit(APPLIED)), initial))
-    judged = materialize(_judge(pieces, assumed))
+    decided = materialize(_decide(pieces, assumed))
     while True:
-        actual = materialize(_opening_balances(judged, initial))
+        actual = materialize(_opening_balances(decided, initial))
         wrong = actual.exceptAll(assumed).select("slice").distinct().collect()
         if not wrong:
-            return judged
+            return decided
         again = F.col("slice").isin([row.slice for row in wrong])
-        corrected = _judge(pieces.where(again), actual.where(again))
-        judged, assumed = materialize(judged.where(~again).unionByName(corrected)), actual
+        corrected = _decide(pieces.where(again), actual.where(again))
+        decided, assumed = materialize(decided.where(~again).unionByName(corrected)), actual
+
+
+def _slices_of(column: str, through: int) -> WindowSpec:
+    window = Window.partitionBy(column).orderBy("slice")
+    return window.rowsBetween(Window.unboundedPreceding, through)
 
 
-def _opening_balances(judged: DataFrame, initial: DataFrame) -> DataFrame:
-    """The balances with which each slice opens, if the earlier slices went as ``judged``.
+def _opening_balances(decided: DataFrame, initial: DataFrame) -> DataFrame:
+    """The balances with which each slice opens, if the earlier slices went as ``decided``.
 
     Every id and label that a slice names gets one, so that two results can be compared. The
     windows see one row per slice, not per statement.
     """
-    rows = _rows_by_slice(judged, initial.where(F.isnotnull("new_id")))
+    rows = _rows_by_slice(decided, initial.where(F.isnotnull("new_id")))
     id_balances = rows.select(
         *_PIECE, "new_id", "opening.*", F.isnotnull("opening").cast("bigint").alias("holders")
     )
@@ -141,10 +139,10 @@ def _opening_balances(judged: DataFrame, initial: DataFrame) -> DataFrame:
     )
     ledger = stack(
         rows.select(*_PIECE, F.inline(traded)),
-        judged.select(*_PIECE, "label", F.lit(0).alias("holders")),
+        decided.select(*_PIECE, "label", F.lit(0).alias("holders")),
         initial.where(F.isnull("new_id")).select(*_PIECE, "label", "holders"),
     )
-    earlier = Window.partitionBy("label").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = _slices_of("label", through=-1)
     label_balances = (
         ledger.where(F.isnotnull("label"))
         .groupBy(*_PIECE, "label")
@@ -156,7 +154,7 @@ def _opening_balances(judged: DataFrame, initial: DataFrame) -> DataFrame:
     return stack(id_balances, label_balances)
 
 
-def _rows_by_slice(judged: DataFrame, stored_rows: DataFrame) -> DataFrame:
+def _rows_by_slice(decided: DataFrame, stored_rows: DataFrame) -> DataFrame:
     """The ``opening`` and ``closing`` row of every id in every slice that names it.
 
     Who occupies an id is followed apart from the occupant's values. An update in place changes
@@ -170,7 +168,7 @@ def _rows_by_slice(judged: DataFrame, stored_rows: DataFrame) -> DataFrame:
         return F.max_by(value, F.when(counts, F.struct(*ORDER)))
 
     written = (
-        _named_ids(judged)
+        per_touched_key(decided)
         .groupBy(*_PIECE, "id")
         .agg(
             last(
@@ -183,8 +181,7 @@ def _rows_by_slice(judged: DataFrame, stored_rows: DataFrame) -> DataFrame:
     )
 
     def row_after(offset: int) -> Column:
-        window = Window.partitionBy("new_id").orderBy("slice")
-        window = window.rowsBetween(Window.unboundedPreceding, offset)
+        window = _slices_of("new_id", through=offset)
         occupant = F.coalesce(
             F.last("occupant", ignorenulls=True).over(window),
             F.struct(F.isnotnull("holders").alias("present"), "cargo"),

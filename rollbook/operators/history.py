@@ -24,7 +24,7 @@ from rollbook.operators.changes import (
 )
 from rollbook.operators.grouping import having_key, latest_per_key, stack
 from rollbook.operators.kernels import APPLIED, NOT_FOUND
-from rollbook.operators.statements import run_statements, was_applied
+from rollbook.operators.statements import statement_statuses, was_applied
 from rollbook.operators.timeline import Timeline
 from rollbook.operators.validate import with_parent_flag
 from rollbook.scratch import materialize
@@ -70,18 +70,29 @@ def snapshots(changes: DataFrame, moments: Sequence[Moment]) -> DataFrame:
     return live_rows(spans, F.explode(covered).alias("snapshot_at"))
 
 
-def net_changes(changes: DataFrame, since: Moment, until: Moment) -> DataFrame:
-    """One change per key whose row at ``until`` differs from its row at ``since``."""
+def _row_at(moment: Moment) -> Column:
+    return F.max(F.when(up_to(moment), F.struct(*ORDER, "row")))["row"]
 
-    def row_at(moment: Moment) -> Column:
-        return F.max(F.when(up_to(moment), F.struct(*ORDER, "row")))["row"]
 
+def net_changes(changes: DataFrame, since: Moment, until: Moment) -> DataFrame:
+    """One change per key whose row at ``until`` differs from its row at ``since``."""
     latest = max(to_datetime(since), to_datetime(until))
     events = key_events(changes.where(up_to(latest)))
-    pairs = events.groupBy("id").agg(row_at(since).alias("before"), row_at(until).alias("after"))
+    pairs = events.groupBy("id").agg(_row_at(since).alias("before"), _row_at(until).alias("after"))
     return differences(pairs)
 
 
+def undo_patch(changes: DataFrame, moment: Moment) -> DataFrame:
+    """The patch that gives each key touched after ``moment`` the row, or none, that it had then."""
+    return (
+        key_events(changes)
+        .groupBy("id")
+        .agg(_row_at(moment).alias("row"), F.max("at").alias("at"))
+        .where(~up_to(moment))
+        .drop("at")
+    )
+
+
 def with_prior_event(events: DataFrame, table: DataFrame | None = None) -> DataFrame:
     """Add ``prior (seq, row)``: the key's previous event, or else its row in ``table``."""
     timeline = Timeline(events, "id", ORDER)
@@ -155,6 +166,6 @@ def replay_log(changes: DataFrame, spec: TableSpec, parent: DataFrame | None = N
     statements = materialize(writes.select(*changes.columns, fault.alias("fault")))
 
     empty = changes.limit(0).select(F.col("new_id").alias(spec.key), "after.*")
-    outcomes = run_statements(empty, statements, spec).drop("before")
+    outcomes = statement_statuses(empty, statements, spec)
     ignored = changes.where(~is_action(*WRITES)).withColumn("status", F.lit(IGNORED))
     return Replay(materialize(stack(outcomes.replace(NOT_FOUND, NO_MATCH, ["status"]), ignored)))

@@ -75,7 +75,7 @@ class _Holdings:
         return APPLIED, cargo
 
 
-def judge_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def decide_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Fill in ``verdict`` and ``cargo``. Each piece's opening balances precede its statements."""
     fields = ("action", "seq", "old_id", "new_id", "label", "expires", "cargo", "holders")
     current, holdings = None, _Holdings()
@@ -89,5 +89,5 @@ def judge_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             verdicts.append(verdict)
             cargoes.append(cargo)
         columns = dict(zip(batch.schema.names, batch.columns, strict=True))
-        judged = pa.record_batch({**columns, "verdict": verdicts, "cargo": cargoes}, batch.schema)
-        yield judged.filter(judged["verdict"].is_valid())
+        decided = pa.record_batch({**columns, "verdict": verdicts, "cargo": cargoes}, batch.schema)
+        yield decided.filter(decided["verdict"].is_valid())

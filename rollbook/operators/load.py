@@ -11,7 +11,7 @@ from rollbook.operators.changes import INSERT
 from rollbook.operators.kernels import APPLIED, DUPLICATE_NAME
 from rollbook.operators.keys import fill_missing_ids
 from rollbook.operators.schema import apply_defaults, conform_schema
-from rollbook.operators.statements import contested_verdicts
+from rollbook.operators.statements import verdicts_in_order
 from rollbook.operators.validate import first_claims, with_fault, with_refusal
 from rollbook.scratch import materialize
 from rollbook.spec import UNIQUE_KEY, UNIQUE_NAME, TableSpec
@@ -23,7 +23,7 @@ class Load(NamedTuple):
     """The batch with a ``status``, ``code`` and ``message`` per row, and the next unused id."""
 
     outcomes: DataFrame
-    next_start: int | None
+    next_start: int | None = None
 
     @property
     def accepted(self) -> DataFrame:
@@ -44,7 +44,7 @@ def validated_load(
     start: int | None = 1,
     parent: DataFrame | None = None,
 ) -> Load:
-    """Judge a batch of inserts as if they ran one at a time in the unique ``order``.
+    """Decide a batch of inserts as if they ran one at a time in the unique ``order``.
 
     Defaults are applied and null keys drawn from ``start`` first, so a rejected row spends its
     id. Pass None for a table without a sequence. A row's status is its first broken rule: column
@@ -80,6 +80,5 @@ def _verdicts(existing: DataFrame, sound: DataFrame, spec: TableSpec, order: str
         F.lit(None).cast(spec.columns[spec.key]).alias("old_id"),
         F.col(spec.key).alias("new_id"),
         F.struct(spec.unique_name).alias("after"),
-        "fault",
     )
-    return contested_verdicts(existing, inserts, spec).select(F.col("seq").alias(order), "verdict")
+    return verdicts_in_order(existing, inserts, spec).select(F.col("seq").alias(order), "verdict")

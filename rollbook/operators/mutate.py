@@ -54,13 +54,13 @@ def update_by_key(table: DataFrame, requests: DataFrame, key: str, order: str) -
     'not_found' and have the row's ``final`` values.
     """
     assigned = [name for name in table.columns if name != key and name in requests.columns]
-    final = F.max_by(F.struct(*assigned), order)
+    last = requests.groupBy(key).agg(F.max_by(F.struct(*assigned), order).alias("final"))
+    hits = materialize(last.join(table.select(key), key))
     matched = F.isnotnull("final")
-    updated = table.join(per_key(requests, key, final=final), key, "left")
-    updated = update_where(updated, matched, {name: F.col("final")[name] for name in assigned})
-    found = per_key(requests.join(table.select(key), key, "left_semi"), key, final=final)
+    assignments = {name: F.col("final")[name] for name in assigned}
+    updated = update_where(table.join(hits, key, "left"), matched, assignments)
     status = F.when(matched, UPDATED).otherwise(NOT_FOUND)
-    outcomes = requests.join(found, key, "left")
+    outcomes = requests.join(hits, key, "left")
     return Mutation(
         updated.select(*table.columns),
         outcomes.select(*requests.columns, status.alias("status"), "final"),

@@ -26,10 +26,11 @@ _TIE_STEPS = 2_000
 def frequent_values(rows: DataFrame, min_share: float, **kinds: Column) -> DataFrame:
     """``(kind, value, count)`` for the values estimated to be on ``min_share`` of all rows.
 
-    Each keyword is one expression to count; all are counted in one scan. Nulls are not reported.
+    Each keyword is one expression to count; all are counted in one scan. Counts are never too
+    low, so no value that truly has the share is missed. Nulls are not reported.
     """
-    limit = math.ceil(1 / min_share) + 1
-    tracked = max(TRACKED_ITEMS, limit)
+    limit = math.ceil(2 / min_share)
+    tracked = max(TRACKED_ITEMS, 4 * limit)
     values = rows.select(
         (F.spark_partition_id() % MERGE_GROUPS).alias("_merge"),
         *[value.alias(kind) for kind, value in kinds.items()],
@@ -41,7 +42,10 @@ def frequent_values(rows: DataFrame, min_share: float, **kinds: Column) -> DataF
     partial = values.groupBy("_merge").agg(
         F.count("*").alias("_rows"), *each("approx_top_k_accumulate", tracked)
     )
-    merged = partial.agg(F.sum("_rows").alias("_rows"), *each("approx_top_k_combine", tracked))
+    # Spark fails to combine zero sketches, which an aggregate without a group would ask of it.
+    merged = partial.groupBy(F.lit(True)).agg(
+        F.sum("_rows").alias("_rows"), *each("approx_top_k_combine", tracked)
+    )
     return (
         merged.select("_rows", *each("approx_top_k_estimate", limit))
         .unpivot("_rows", list(kinds), "kind", "_top")
@@ -72,7 +76,7 @@ def decimal_percentiles(rows: DataFrame, column: str, percentiles: Sequence[int]
     """Estimate percentiles of a decimal column with values that really occur in it.
 
     Spark's sketch works in doubles, which cannot tell large decimals apart. So a first pass finds
-    each percentile's double, and a second one picks among the decimals that round to it, by
+    each percentile's double, and a second one picks among the decimals that convert to it, by
     sketching their small and therefore exact distances from it.
     """
     amount = F.col(column)
@@ -90,7 +94,8 @@ def decimal_percentiles(rows: DataFrame, column: str, percentiles: Sequence[int]
         )
         rank = F.count(amount) * percentile / 100 - F.count_if(rough < estimate)
         step = F.round(F.try_divide(rank, F.count_if(tied)) * _TIE_STEPS)
-        distance = F.get(distances, F.greatest(F.lit(0), F.least(step, F.lit(_TIE_STEPS))).cast("int"))
+        step = F.greatest(F.lit(0), F.least(step, F.lit(_TIE_STEPS)))
+        distance = F.get(distances, step.cast("int"))
         value = (base + distance.cast(decimal_type)).cast(decimal_type)
         return F.struct(F.lit(percentile).alias("percentile"), value.alias(column))
 

@@ -23,7 +23,7 @@ from rollbook.operators.changes import (
     as_patch,
     changes_key,
     is_action,
-    key_events,
+    per_touched_key,
     stored_events,
 )
 from rollbook.operators.contention import settle
@@ -82,6 +82,7 @@ def run_statements(
     spec: TableSpec,
     kept: tuple[str, ...] = (),
     expires: str | None = None,
+    key_changes: bool = True,
 ) -> DataFrame:
     """Try the statements on ``table`` in order, and return one outcome for each.
 
@@ -95,53 +96,70 @@ def run_statements(
         spec: Gives the key, the unique name and the columns that updates leave alone.
         kept: More columns that updates leave alone.
         expires: A column with the ``seq`` from which a row counts as deleted.
+        key_changes: Pass False if no statement can change a key, to save looking for one.
     """
     kept = (*spec.initial, *kept)
-    verdicts = contested_verdicts(table, statements, spec, kept, expires)
+    if spec.unique_name or kept or expires:
+        decided = _decide_all(table, statements, spec, kept, expires)
+    elif key_changes:
+        decided = _decide_key_changes(table, statements, spec)
+    else:
+        decided = statements
+    timeline, visits = _visit_keys(table, statements, decided, spec.key, expires)
+    visits = timeline.previous(visits, before=F.when(was_applied() & _sets(), F.col("after")))
+    found = F.when(F.col("taken") & ~is_action(INSERT), F.col("before"))
+    return _outcomes(visits, found.alias("before"))
+
+
+def statement_statuses(table: DataFrame, statements: DataFrame, spec: TableSpec) -> DataFrame:
+    """The outcomes without ``before``, for a table whose only unique column is its key."""
+    decided = _decide_key_changes(table, statements, spec)
+    return _outcomes(_visit_keys(table, statements, decided, spec.key, expires=None)[1])
+
+
+def _is_sound() -> Column:
+    return is_action(*WRITES) & F.isnull("fault") & addressed_id().isNotNull()
+
+
+def _decide_all(
+    table: DataFrame,
+    statements: DataFrame,
+    spec: TableSpec,
+    kept: tuple[str, ...],
+    expires: str | None,
+) -> DataFrame:
+    """Give every sound statement its ``verdict``, and the ``kept`` values of the row it changes."""
+    verdicts = verdicts_in_order(table, statements.where(_is_sound()), spec, kept, expires)
     after = F.col("after")
     for name in kept:
         after = after.withField(name, F.col("cargo")[name])
-    judged = statements.join(verdicts, "seq", "left").withColumn("after", after)
+    return statements.join(verdicts, "seq", "left").withColumn("after", after).drop("cargo")
+
 
-    touched = statements.select(addressed_id().alias("id"), *ORDER)
-    moved = (F.col("verdict") == APPLIED) & changes_key()
-    visited = F.when(moved, F.array("old_id", "new_id")).otherwise(F.array(addressed_id()))
-    stored = stored_events(table, touched, spec.key).select(
+def _decide_key_changes(table: DataFrame, statements: DataFrame, spec: TableSpec) -> DataFrame:
+    """Give the sound key changes their ``verdict``.
+
+    They depend only on each other and on the inserts and deletes of the keys that they trade.
+    """
+    trades = (_is_sound() & changes_key()).eqNullSafe(True)
+    takes_or_frees = statements.where(_is_sound() & ~F.col("old_id").eqNullSafe(F.col("new_id")))
+    contested = having_key(
+        takes_or_frees.withColumn("id", addressed_id()),
+        per_touched_key(statements.where(trades)),
         "id",
-        F.col("id").alias("new_id"),
-        F.col("row").alias("after"),
-        F.lit(APPLIED).alias("verdict"),
-    )
-    visits = stack(judged.withColumn("id", F.explode(visited)).drop("cargo"), stored)
-
-    timeline = Timeline(touched, "id", ORDER)
-    sets = (F.col("id") == F.col("new_id")).eqNullSafe(True)
-    visits = _with_status(timeline, visits, sets, _field("after", expires, "bigint"))
-    visits = timeline.previous(visits, before=F.when(was_applied() & sets, F.col("after")))
-    return visits.where(F.isnotnull("seq") & F.col("id").eqNullSafe(addressed_id())).select(
-        *ORDER,
-        "action",
-        "old_id",
-        "new_id",
-        F.when(F.col("taken") & ~is_action(INSERT), F.col("before")).alias("before"),
-        "after",
-        "status",
     )
+    verdicts = verdicts_in_order(table, contested, spec).drop("cargo")
+    return stack(statements.where(trades).join(verdicts, "seq"), statements.where(~trades))
 
 
-def contested_verdicts(
+def verdicts_in_order(
     table: DataFrame,
-    statements: DataFrame,
+    sound: DataFrame,
     spec: TableSpec,
     kept: tuple[str, ...] = (),
     expires: str | None = None,
 ) -> DataFrame:
-    """``(seq, verdict, cargo)`` for the statements that a window per key cannot decide."""
-    sound = statements.where(is_action(*WRITES) & F.isnull("fault") & addressed_id().isNotNull())
-    if not (spec.unique_name or kept or expires):
-        takes_or_frees = sound.where(~F.col("old_id").eqNullSafe(F.col("new_id")))
-        traded_ids = key_events(sound.where(changes_key()))
-        sound = having_key(takes_or_frees.withColumn("id", addressed_id()), traded_ids, "id")
+    """``(seq, verdict, cargo)`` for statements without a fault, as ``contention`` decides them."""
 
     def claims(image: str) -> list[Column]:
         cargo = F.struct(*[f"{image}.{name}" for name in kept]) if kept else F.lit(False)
@@ -161,13 +179,38 @@ def _field(image: str, name: str | None, absent_type: str) -> Column:
     return F.col(image)[name] if name else F.lit(None).cast(absent_type)
 
 
-def _with_status(timeline: Timeline, visits: DataFrame, sets: Column, expires: Column) -> DataFrame:
-    """Add whether each visit finds its key ``taken``, and the ``status`` that follows from it."""
+def _sets() -> Column:
+    return (F.col("id") == F.col("new_id")).eqNullSafe(True)
+
+
+def _visit_keys(
+    table: DataFrame, statements: DataFrame, decided: DataFrame, key: str, expires: str | None
+) -> tuple[Timeline, DataFrame]:
+    """Line up each key's stored row and statements, and tell whether each finds the key ``taken``.
+
+    An applied key change visits both of its keys. The ``status`` follows from what is found.
+    """
     verdict = F.col("verdict")
+    addressed = statements.select(addressed_id().alias("id"), *ORDER)
+    stored = stored_events(table, addressed, key).select(
+        "id",
+        F.col("id").alias("new_id"),
+        F.col("row").alias("after"),
+        F.lit(APPLIED).alias("verdict"),
+    )
+    visited = F.array(addressed_id())
+    if "verdict" in decided.columns:
+        moved = (verdict == APPLIED) & changes_key()
+        visited = F.when(moved, F.array("old_id", "new_id")).otherwise(visited)
+    visits = stack(decided.withColumn("id", F.explode(visited)), stored)
+
+    timeline = Timeline(addressed, "id", ORDER)
     certain = F.coalesce(verdict == APPLIED, is_action(INSERT, DELETE) & F.isnull("fault"))
-    leaves = F.when(certain, F.struct(sets.alias("taken"), expires.alias("expires")))
-    expired = F.coalesce(F.col("found.expires") <= F.col("seq"), F.lit(False))
-    taken = F.col("taken")
+    leaves = F.struct(_sets().alias("taken"), _field("after", expires, "bigint").alias("expires"))
+    visits = timeline.previous(visits, found=F.when(certain, leaves))
+
+    expired = (F.col("found.expires") <= F.col("seq")).eqNullSafe(True)
+    taken = F.col("found.taken").eqNullSafe(True) & ~expired
     status = (
         F.when(verdict.isNotNull(), verdict)
         .when(~is_action(INSERT) & ~taken, NOT_FOUND)
@@ -175,8 +218,9 @@ def _with_status(timeline: Timeline, visits: DataFrame, sets: Column, expires: C
         .when(is_action(INSERT) & taken, DUPLICATE_ID)
         .otherwise(APPLIED)
     )
-    return (
-        timeline.previous(visits, found=leaves)
-        .withColumn("taken", F.coalesce("found.taken", F.lit(False)) & ~expired)
-        .withColumn("status", status)
-    )
+    return timeline, visits.withColumns({"taken": taken, "status": status})
+
+
+def _outcomes(visits: DataFrame, *extra: Column) -> DataFrame:
+    own = visits.where(F.isnotnull("seq") & F.col("id").eqNullSafe(addressed_id()))
+    return own.select(*ORDER, "action", "old_id", "new_id", *extra, "after", "status")

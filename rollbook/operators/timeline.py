@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rollbook.functions.search import bucket_number
+from rollbook.scratch import materialize
 from rollbook.session import task_rows
 
 SAMPLES_PER_SLICE = 20
@@ -134,13 +135,11 @@ def _sample_cuts(places: DataFrame) -> list[dict[str, object]]:
     """Where the slices of hot keys begin, sorted. ``places`` has the key, then the order."""
     slice_rows = task_rows(places.sparkSession)
     per_slice = min(SAMPLES_PER_SLICE, slice_rows)
-    fraction = per_slice / slice_rows
-    while True:
-        bounded = places.sample(fraction=fraction, seed=0).limit(MAX_SAMPLE + 1)
-        sample = bounded.orderBy(*places.columns).collect()
-        if len(sample) <= MAX_SAMPLE:
-            break
-        fraction /= 4
+    drawn = places.sample(fraction=per_slice / slice_rows, seed=0)
+    while len(sample := drawn.limit(MAX_SAMPLE + 1).sort(*places.columns).collect()) > MAX_SAMPLE:
+        # A very large input gets larger slices rather than ever more of them.
+        drawn = materialize(drawn)
+        drawn = drawn.sample(fraction=0.9 * MAX_SAMPLE / drawn.count(), seed=0)
 
     cuts = []
     for key, group in groupby(sample, key=lambda place: place[0]):

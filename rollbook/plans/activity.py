@@ -17,6 +17,24 @@ MIN_BULK_ENTRIES = 10
 BULK_ONE_IN = 1_000
 
 
+def bulk_statements(log: DataFrame) -> DataFrame:
+    """The times and actions that very many entries share, with their ``entries`` and groups.
+
+    Nearly all times are unique, so grouping by them would shuffle the whole log. A sketch names
+    the few that can qualify, and only those are counted exactly.
+    """
+    # Both frames have a fixed share of the log per row, so neither exceeds a few thousand rows.
+    frequent = frequent_values(log, 1 / (BULK_ONE_IN + 1), time=F.col("action_date"))
+    candidates = F.broadcast(frequent.select(F.col("value").alias("action_date")))
+    entries = F.col("entries")
+    return materialize(
+        log.join(candidates, "action_date")
+        .groupBy("action_date", "action")
+        .agg(F.count("*").alias("entries"), F.count_distinct("group_id").alias("group_count"))
+        .where((entries >= MIN_BULK_ENTRIES) & (entries * BULK_ONE_IN >= log.count()))
+    )
+
+
 def find_mass_changes(spark: SparkSession, source: Source) -> DataFrame:
     """Spot bulk statements, such as an accidental mass delete, by their shared time and action.
 
@@ -24,24 +42,12 @@ def find_mass_changes(spark: SparkSession, source: Source) -> DataFrame:
     the statement and nothing of it.
     """
     log = Catalog(spark, source).read(LOG)
-    entries = F.col("entries")
-    is_bulk = (entries >= MIN_BULK_ENTRIES) & (entries * BULK_ONE_IN >= log.count())
-    # Each bulk statement has a fixed share of the log, so there are at most BULK_ONE_IN of them.
-    sizes = log.groupBy("action_date", "action").agg(F.count("*").alias("entries"))
-    bulks = materialize(sizes.where(is_bulk))
+    bulks = bulk_statements(log)
+    # At most BULK_ONE_IN times cut the log into eras. A statement restores to the previous one.
     times = sorted({row.action_date for row in bulks.collect()})
-
-    # Their times cut the log into eras, and a statement restores to the end of the previous era.
     era = bucket_number(F.col("action_date"), times, TimestampNTZType())
     era_ends = log.groupBy((era + 1).alias("era")).agg(F.max("action_date").alias("restore_to"))
-    return (
-        log.join(F.broadcast(bulks), ["action_date", "action"])
-        .groupBy("action_date", "action", "entries")
-        .agg(F.count_distinct("group_id").alias("group_count"))
-        .withColumn("era", era)
-        .join(F.broadcast(era_ends), "era", "left")
-        .drop("era")
-    )
+    return bulks.withColumn("era", era).join(F.broadcast(era_ends), "era", "left").drop("era")
 
 
 def approx_students_changed(spark: SparkSession, source: Source) -> DataFrame:

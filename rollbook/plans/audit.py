@@ -21,23 +21,23 @@ from rollbook.operators.changes import (
 from rollbook.operators.counters import recount_children
 from rollbook.operators.grouping import stack
 from rollbook.operators.history import with_prior_event
-from rollbook.operators.keys import runs_ahead
 from rollbook.operators.selection import count_where
 from rollbook.operators.validate import (
     allowed_values,
     check_foreign_key,
     check_rules,
+    check_unique_key,
     check_unique_name,
     initial_value,
     max_length,
     not_null,
     with_parent_flag,
 )
-from rollbook.plans.steps import feed_changes, read_feed, read_history, read_sequences
+from rollbook.plans.steps import feed_changes, read_feed, read_history
 from rollbook.plans.students import MOVE
 from rollbook.scratch import materialize
 from rollbook.sources.catalog import Catalog, Source
-from rollbook.spec import FOREIGN_KEY, TableSpec
+from rollbook.spec import FOREIGN_KEY, UNIQUE_KEY, UNIQUE_NAME, TableSpec
 from rollbook.tables import (
     GROUP_REQUESTS,
     GROUPS,
@@ -46,7 +46,6 @@ from rollbook.tables import (
     STUDENT_CHANGES,
     STUDENT_REQUESTS,
     STUDENTS,
-    VALUES,
 )
 
 
@@ -81,6 +80,30 @@ def check_request_rules(spark: SparkSession, source: Source) -> DataFrame:
     return stack(findings(STUDENT_REQUESTS), findings(GROUP_REQUESTS)).distinct()
 
 
+def check_requested_keys(spark: SparkSession, source: Source) -> DataFrame:
+    """List the pending inserts that ask for an id or a group name that may not be free.
+
+    That is one that is stored, or that an earlier insert asks for, whether or not that insert will
+    succeed. Senders can settle these clashes before a load does it for them.
+    """
+    tables = Catalog(spark, source)
+
+    def findings(requests: TableSpec, spec: TableSpec, rule: str) -> DataFrame:
+        inserts, stored = read_feed(tables, requests, INSERT), tables.read(spec)
+        refusal = spec.refusal(rule)
+        if rule == UNIQUE_KEY:
+            clashes = check_unique_key(inserts, stored, spec.key, "request_no", refusal)
+        else:
+            clashes = check_unique_name(inserts, stored, "name", "request_no", refusal=refusal)
+        return clashes.select(_table_name(requests), "request_no", "rule", "code", "message")
+
+    return stack(
+        findings(STUDENT_REQUESTS, STUDENTS, UNIQUE_KEY),
+        findings(GROUP_REQUESTS, GROUPS, UNIQUE_KEY),
+        findings(GROUP_REQUESTS, GROUPS, UNIQUE_NAME),
+    )
+
+
 def check_group_renames(spark: SparkSession, source: Source) -> DataFrame:
     """List the renames to a name that another group has, or has asked for first, ignoring case."""
     tables = Catalog(spark, source)
@@ -214,19 +237,3 @@ def _tally(
     return totals.unpivot("checked", list(violations), "rule", "violations").select(
         _table_name(spec), "rule", "checked", "violations"
     )
-
-
-def sequence_clash_report(spark: SparkSession, source: Source) -> DataFrame:
-    """List the runs of hand-given ids that each sequence will run into.
-
-    ``free_before`` is the number of ids that it can still give before it reaches the run.
-    """
-    tables = Catalog(spark, source)
-    sequences = read_sequences(tables)
-    ids = [
-        tables.read(spec).select(
-            _table_name(spec), "id", F.lit(sequences[spec.sequence]).cast("bigint").alias("next")
-        )
-        for spec in (STUDENTS, GROUPS, VALUES)
-    ]
-    return runs_ahead(stack(*ids), "table_name", "id", "next")

@@ -26,6 +26,25 @@ SELECT * FROM (
 ) WHERE rule IS NOT NULL
 """
 
+CLASHING_INSERTS = "\nUNION ALL\n".join(
+    f"""SELECT '{table}' AS table_name, request_no, '{rule}' AS rule, -20001 AS code,
+       {message} AS message
+FROM {requests(table, "INSERT")} WHERE {value} IS NOT NULL
+QUALIFY request_no > min(request_no) OVER (PARTITION BY {value})
+     OR {value} IN (SELECT {value} FROM {stored})"""
+    for table, stored, rule, value, message in (
+        ("student_requests", "students", "unique_key", "id", "'Student ID must be unique ' || id"),
+        ("group_requests", "study_groups", "unique_key", "id", "'group_id must be unique'"),
+        (
+            "group_requests",
+            "study_groups",
+            "unique_name",
+            "lower(name)",
+            "'group_name must be unique'",
+        ),
+    )
+)
+
 CLASHING_RENAMES = f"""
 WITH renames AS (
     SELECT * FROM {requests("group_requests", "UPDATE")}
@@ -118,20 +137,3 @@ INTEGRITY_REPORT = "\nUNION ALL\n".join(
         ("students_log", "missing_id", _LACKS_ID),
     )
 )
-
-SEQUENCE_CLASHES = """
-WITH sequences AS (
-    SELECT coalesce(max(next_student_id), 1) AS s, coalesce(max(next_group_id), 1) AS g,
-           coalesce(max(next_mytable_id), 1) AS v
-    FROM id_sequences
-), ahead AS (
-    SELECT *, row_number() OVER (PARTITION BY table_name ORDER BY id) - 1 AS used_before
-    FROM (SELECT 'students' AS table_name, id, (SELECT s FROM sequences) AS next_id FROM students
-          UNION ALL SELECT 'study_groups', id, (SELECT g FROM sequences) FROM study_groups
-          UNION ALL SELECT 'mytable', id, (SELECT v FROM sequences) FROM mytable)
-    WHERE id >= next_id
-)
-SELECT table_name, min(id) AS first_id, max(id) AS last_id,
-       min(id) - min(next_id) - min(used_before) AS free_before
-FROM ahead GROUP BY table_name, id - used_before
-"""

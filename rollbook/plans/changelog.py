@@ -12,20 +12,18 @@ from rollbook.functions.times import Moment, time_literal, to_datetime
 from rollbook.operators import history
 from rollbook.operators.changes import (
     DELETE,
-    INSERT,
     ORDER,
     UPDATE,
     WRITES,
     capture_changes,
     is_action,
     lacks_key,
+    live_rows,
     net_patch,
 )
 from rollbook.operators.export import change_statement
-from rollbook.operators.grouping import stack
 from rollbook.operators.keys import number_rows
 from rollbook.operators.load import Load, validated_load
-from rollbook.operators.schema import conform_schema
 from rollbook.operators.selection import filter_rows
 from rollbook.operators.validate import with_fault
 from rollbook.plans.moments import LATER_RESTORE_POINT, RESTORE_POINT, TABLES_STORED_AT
@@ -36,16 +34,16 @@ from rollbook.plans.steps import (
     append_to_log,
     as_entries,
     feed_changes,
+    insert_entries,
     log_changes,
     log_differences,
     read_feed,
     read_history,
-    stamp_after_log,
 )
 from rollbook.scratch import materialize
 from rollbook.sources.catalog import Catalog, Source, scan_table
 from rollbook.sources.lines import decode_lines, encode_lines, parse_fields
-from rollbook.sources.runs import DAY, Run, commit_once
+from rollbook.sources.runs import DAY, Run, commit_once, gather_days
 from rollbook.tables import LOG, LOG_LINES, STUDENT_CHANGES, STUDENTS
 
 
@@ -81,9 +79,9 @@ def import_lines(run: Run, lines: DataFrame) -> None:
     existing = run.base.read_or_empty(LOG)
     outcomes, _ = validated_load(existing, parse_fields(lines, LOG), LOG, "line_no", start=None)
     status = F.when(F.col("malformed"), "malformed").otherwise(F.col("status")).alias("status")
-    load = Load(run.keep(OUTCOMES, outcomes.select("line_no", status, *LOG.columns, "line")), None)
-    run.append(LOG, load.accepted)
+    load = Load(run.keep(OUTCOMES, outcomes.select("line_no", status, *LOG.columns, "line")))
     run.report(QUARANTINE, load.rejected.select("line_no", "line", "status"))
+    run.append(LOG, gather_days(load.accepted, LOG, load.outcomes.count()))
 
 
 def import_log_lines(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -151,17 +149,10 @@ def compact_log(
     """
 
     def compact(log: DataFrame) -> DataFrame:
-        survivors = net_patch(log_changes(log).where(history.up_to(cutoff)))
-        inserts = survivors.where(F.isnotnull("row")).select(
-            F.col("seq").alias("id"),
-            F.lit(INSERT).alias("action"),
-            F.col("id").alias("new_student_id"),
-            F.col("row.name").alias("student_name"),
-            "row.group_id",
-            F.col("at").alias("action_date"),
-        )
+        survivors = live_rows(net_patch(log_changes(log).where(history.up_to(cutoff))), *ORDER)
+        kept = (F.col("seq").alias("id"), F.col("at").alias("action_date"))
         recent = log.where(F.col("action_date") > time_literal(cutoff))
-        return stack(conform_schema(inserts, LOG), recent)
+        return recent.unionByName(insert_entries(survivors, *kept))
 
     def work(run: Run) -> None:
         run.rewrite_days(LOG, compact, last=to_datetime(cutoff).date())
@@ -184,7 +175,7 @@ def catch_up_log(
     def work(run: Run) -> None:
         replayed = history.restore_as_of(log_changes(run.base.read_or_empty(LOG)))
         missing = materialize(capture_changes(replayed, run.read(STUDENTS)))
-        log_differences(run, missing, stamp_after_log(run, logged_at))
+        log_differences(run, missing, logged_at, latest=True)
 
     version = commit_once(spark, source, target, "catch_up_log", work, logged_at=logged_at)
     return version.report(NEW_ENTRIES)
@@ -206,7 +197,7 @@ def restore_correction_entries(
     def work(run: Run) -> None:
         restored = history.restore_as_of(read_history(run.base, until=moment))
         corrections = materialize(capture_changes(run.read(STUDENTS), restored))
-        log_differences(run, corrections, time_literal(logged_at))
+        log_differences(run, corrections, logged_at)
 
     times = {"moment": moment, "logged_at": logged_at}
     version = commit_once(spark, source, target, "restore_correction_entries", work, **times)

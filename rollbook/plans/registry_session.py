@@ -42,12 +42,11 @@ from rollbook.operators.statements import (
 from rollbook.operators.timeline import Timeline
 from rollbook.plans.steps import (
     OUTCOMES,
-    append_to_log,
+    append_as_latest,
     as_entries,
+    next_ids,
     read_feed,
-    read_sequences,
     save_sequences,
-    stamp_after_log,
 )
 from rollbook.plans.students import MISSING_GROUP, MOVE
 from rollbook.scratch import materialize
@@ -74,7 +73,7 @@ def run_registry_session(
     """
 
     def work(run: Run) -> None:
-        sequences = read_sequences(run.base)
+        sequences = next_ids(run)
         groups = run.read(GROUPS).withColumn("origin", _origin("stored", "id"))
         group_outcomes = _run_group_requests(run, groups, sequences)
         group_changes = group_outcomes.where(was_applied())
@@ -98,9 +97,9 @@ def run_registry_session(
         cascaded = last.where(F.isnotnull("deleted_by"))
         moves = _count_namesakes(rows.where(is_action(MOVE)), stored, applied, cascaded)
         run.report(OUTCOMES, _answers(run, group_outcomes, outcomes, moves, cascaded))
-        changes = _student_changes(applied, last).withColumn("at", stamp_after_log(run, logged_at))
+        entries = as_entries(_student_changes(applied, last), "seq", "requested")
         order = [F.asc_nulls_last("seq"), "requested", "old_student_id"]
-        append_to_log(run, as_entries(changes, "seq", "requested"), order)
+        append_as_latest(run, entries, order, logged_at)
 
     version = commit_once(spark, source, target, "run_registry_session", work, logged_at=logged_at)
     return version.report(OUTCOMES)
@@ -203,7 +202,7 @@ def _student_changes(applied: DataFrame, last: DataFrame) -> DataFrame:
     )
     images = {side: F.struct(f"{side}.name", f"{side}.group_id") for side in ("before", "after")}
     direct = applied.withColumns({**images, "requested": F.lit(True)})
-    return indirect.unionByName(direct.select(*indirect.columns))
+    return stack(direct, indirect)
 
 
 def _count_namesakes(

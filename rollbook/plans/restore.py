@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.times import Moment, time_literal, to_datetime
 from rollbook.operators import history
-from rollbook.operators.changes import ORDER, apply_patch, key_events, net_patch
+from rollbook.operators.changes import apply_patch, net_patch
 from rollbook.operators.counters import recount_children
 from rollbook.operators.statements import was_applied
 from rollbook.plans.changelog import drop_entries_since
 from rollbook.plans.moments import LATER_RESTORE_POINT, MONTH_STARTS, RESTORE_POINT
-from rollbook.plans.steps import OUTCOMES, QUARANTINE, read_history
-from rollbook.scratch import fresh_folder, materialize
+from rollbook.plans.steps import OUTCOMES, QUARANTINE, as_entries, read_history
+from rollbook.scratch import fresh_folder
 from rollbook.sources.catalog import Catalog, Source
 from rollbook.sources.runs import Run, commit_once
 from rollbook.tables import GROUPS, LOG, STUDENTS
@@ -107,9 +107,10 @@ def replay_log_outcomes(
     def work(run: Run) -> None:
         replay = history.replay_log(read_history(run.base), STUDENTS, run.read(GROUPS))
         run.replace(STUDENTS, replay.table)
-        statuses = replay.outcomes.select(F.col("seq").alias("id"), "status")
-        run.report(OUTCOMES, statuses.withColumnRenamed("id", "log_id"))
-        run.report(QUARANTINE, run.read(LOG).join(statuses.where(~was_applied()), "id"))
+        entries = as_entries(replay.outcomes.withColumn("before", F.col("after")), "seq", "status")
+        run.report(OUTCOMES, entries.select(F.col("seq").alias("log_id"), "status"))
+        skipped = entries.where(~was_applied()).withColumnRenamed("seq", "id")
+        run.report(QUARANTINE, skipped.select(*LOG.columns, "status"))
 
     return commit_once(spark, source, target, "replay_log_outcomes", work).report(OUTCOMES)
 
@@ -154,39 +155,6 @@ def roll_forward_restore(
     return advance_snapshot(spark, snapshot.folders, target, moment)
 
 
-def undo_patch(tables: Catalog, moment: Moment) -> DataFrame:
-    """The row, or null, that each id touched after ``moment`` had at that moment."""
-    past = F.max(F.when(history.up_to(moment), F.struct(*ORDER, "row")))["row"]
-    return (
-        key_events(read_history(tables))
-        .groupBy("id")
-        .agg(past.alias("row"), F.max("at").alias("at"))
-        .where(~history.up_to(moment))
-        .drop("at")
-    )
-
-
-def undo_recent_changes(
-    spark: SparkSession,
-    source: Source,
-    target: str | None = None,
-    moment: Moment = LATER_RESTORE_POINT,
-) -> DataFrame:
-    """Take back the logged changes after ``moment``, and only those.
-
-    Unlike a restore, this keeps students and edits that were never logged. Returns the next
-    table, with ``reverted`` marking the rows that came from the log.
-    """
-
-    def work(run: Run) -> None:
-        patch = materialize(undo_patch(run.base, moment))
-        students = apply_patch(run.read(STUDENTS), patch, F.lit(True).alias("reverted"))
-        run.replace(STUDENTS, students.fillna({"reverted": False}))
-
-    version = commit_once(spark, source, target, "undo_recent_changes", work, moment=moment)
-    return version.report(STUDENTS.name)
-
-
 def monthly_student_snapshots(
     spark: SparkSession,
     source: Source,

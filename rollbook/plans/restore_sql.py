@@ -1,7 +1,7 @@
 """The results of the restores that trust the log, in DuckDB SQL."""
 
 from rollbook.plans.history_sql import STUDENT_VERSIONS
-from rollbook.plans.steps_sql import LATER_RESTORE_POINT, LOG_HALVES, RESTORE_POINT, replayed
+from rollbook.plans.steps_sql import LATER_RESTORE_POINT, RESTORE_POINT, replayed
 
 PAST_STUDENTS = f"SELECT id, name, group_id FROM {replayed(RESTORE_POINT)}"
 
@@ -10,13 +10,6 @@ SELECT id, name, group_id, action_date <= {RESTORE_POINT} AS from_snapshot
 FROM {replayed(LATER_RESTORE_POINT)}
 """
 
-STUDENTS_AFTER_UNDO = f"""
-WITH touched AS (SELECT student_id FROM {LOG_HALVES} WHERE action_date > {LATER_RESTORE_POINT})
-SELECT id, name, group_id, false AS reverted FROM students WHERE id NOT IN (FROM touched)
-UNION ALL
-SELECT id, name, group_id, true FROM {replayed(LATER_RESTORE_POINT)} WHERE id IN (FROM touched)
-"""
-
 MONTHLY_SNAPSHOTS = f"""
 SELECT CAST(moment AS DATE) AS snapshot_day, student_id AS id, name, group_id
 FROM generate_series(TIMESTAMP '2024-10-01', TIMESTAMP '2025-05-01', INTERVAL 1 MONTH) t(moment)

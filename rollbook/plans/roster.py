@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.times import Moment, time_literal
+from rollbook.functions.times import Moment
 from rollbook.operators.changes import as_patch, differences, pair_key_changes
 from rollbook.operators.grouping import lacking_key, latest_per_key, stack
 from rollbook.operators.validate import check_primary_key, with_fault
@@ -85,7 +85,7 @@ def capture_roster_changes(
         changes = materialize(differences(pairs))
         if follow_id_changes:
             changes = pair_key_changes(changes, materialize(_id_changes(run.base)))
-        log_differences(run, changes, time_literal(logged_at))
+        log_differences(run, changes, logged_at)
 
     parameters = {"logged_at": logged_at, "follow_id_changes": follow_id_changes}
     version = commit_once(spark, source, target, "capture_roster_changes", work, **parameters)

@@ -52,12 +52,13 @@ DIFFERENCE_ENTRIES = logged(_CHANGES, _RECEIVED_AT)
 
 _PAIRED_CHANGES = f"""(
     WITH changes AS {_CHANGES}, pairs AS (
-        SELECT * FROM ({ID_CHANGES}) WHERE new_id IN (SELECT new_student_id FROM changes)
+        SELECT old_id, new_id, student_name, changes.group_id
+        FROM ({ID_CHANGES}) JOIN changes ON new_student_id = new_id
     )
     SELECT * FROM changes
     WHERE coalesce(old_student_id, new_student_id)
           NOT IN (SELECT unnest([old_id, new_id]) FROM pairs)
-    UNION ALL SELECT 'UPDATE', new_id, old_id, name, group_id FROM pairs
+    UNION ALL SELECT 'UPDATE', new_id, old_id, student_name, group_id FROM pairs
 )"""
 
 DIFFERENCE_ENTRIES_WITH_ID_CHANGES = logged(_PAIRED_CHANGES, _RECEIVED_AT)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.times import Moment, time_literal, to_datetime
 from rollbook.operators.changes import (
     DELETE,
+    INSERT,
     UPDATE,
     WRITES,
     as_changes,
@@ -99,8 +100,14 @@ def read_sequences(catalog: Catalog) -> dict[str, int]:
     return catalog.read_or_empty(SEQUENCES).agg(*values).first().asDict()
 
 
+def next_ids(run: Run) -> dict[str, int]:
+    """The sequences that a run starts from. A stream reads them only in its first batch."""
+    return dict(run.notes.get("sequences") or read_sequences(run.base))
+
+
 def save_sequences(run: Run, values: Mapping[str, int]) -> None:
     """Store the next value of every sequence."""
+    run.notes["sequences"] = dict(values)
     row = [F.lit(values[name]).cast(kind).alias(name) for name, kind in SEQUENCES.columns.items()]
     run.replace(SEQUENCES, run.spark.range(0, 1, numPartitions=1).select(*row))
 
@@ -118,22 +125,6 @@ def adjust_counters(run: Run, students: DataFrame, left: str | None, joined: str
         run.replace(GROUPS, groups.drop("change"))
 
 
-def _note_log_end(run: Run) -> None:
-    """Find the log's largest id and time. A stream scans for them only in its first batch."""
-    if "next_log_id" not in run.notes:
-        log = run.base.read_or_empty(LOG)
-        last_id, latest = log.agg(F.max("id"), F.max("action_date").cast("string")).first()
-        run.notes.update(next_log_id=1 if last_id is None else last_id + 1, log_clock=latest)
-
-
-def stamp_after_log(run: Run, wanted: Moment | None = None) -> Column:
-    """The time for entries that must replay last: ``wanted`` or now, unless the log is later."""
-    _note_log_end(run)
-    times = (wanted or datetime.now(), run.notes["log_clock"] or datetime.min)
-    run.notes["log_clock"] = max(map(to_datetime, times)).isoformat()
-    return time_literal(run.notes["log_clock"])
-
-
 def as_entries(changes: DataFrame, *keep: str) -> DataFrame:
     """Changes in the log's columns, still without ids. A DELETE records the row it removed."""
     row = F.when(is_action(DELETE), F.col("before")).otherwise(F.col("after"))
@@ -148,26 +139,58 @@ def as_entries(changes: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def append_to_log(run: Run, entries: DataFrame, order: Sequence[str | Column]) -> DataFrame:
-    """Give entries the log's next ids in ``order``, append them and return them."""
-    _note_log_end(run)
-    entries, run.notes["next_log_id"] = assign_identity(
-        entries, "id", order, run.notes["next_log_id"]
+def insert_entries(students: DataFrame, *keep: Column) -> DataFrame:
+    """The entries that would insert these students, still without ids and times."""
+    return students.select(
+        F.lit(INSERT).alias("action"),
+        F.col("id").alias("new_student_id"),
+        F.lit(None).cast("bigint").alias("old_student_id"),
+        F.col("name").alias("student_name"),
+        "group_id",
+        *keep,
     )
-    run.append(LOG, entries)
+
+
+def append_to_log(
+    run: Run, entries: DataFrame, order: Sequence[str | Column], **maxima: object
+) -> DataFrame:
+    """Give entries the log's next ids in ``order``, append them and return them."""
+    start = int(run.base.maximum(LOG, "id") or 0) + 1
+    entries, end = assign_identity(entries, "id", order, start)
+    if end > start:
+        run.append(LOG, entries, id=end - 1, **maxima)
     return entries
 
 
-def log_differences(run: Run, changes: DataFrame, stamp: Column) -> None:
-    """Log unordered changes at one time: deletes, then updates, then inserts, each by student."""
+def append_as_latest(
+    run: Run, entries: DataFrame, order: Sequence[str | Column], logged_at: Moment | None
+) -> DataFrame:
+    """Append entries that must replay last: at ``logged_at`` or now, unless the log is later."""
+    times = (logged_at or datetime.now(), run.base.maximum(LOG, "action_date") or datetime.min)
+    stamp = max(map(to_datetime, times))
+    stamped = entries.withColumn("action_date", time_literal(stamp))
+    return append_to_log(run, stamped, order, action_date=stamp)
+
+
+def by_action_then_student(old_id: str, new_id: str) -> list[Column]:
+    """An order for changes that have none: deletes, then updates, then inserts, each by id."""
     phase = F.when(is_action(DELETE), 0).when(is_action(UPDATE), 1).otherwise(2)
-    order = [phase, F.coalesce("old_student_id", "new_student_id")]
-    run.report(NEW_ENTRIES, append_to_log(run, as_entries(changes.withColumn("at", stamp)), order))
+    return [phase, F.coalesce(old_id, new_id)]
+
+
+def log_differences(run: Run, changes: DataFrame, logged_at: Moment, latest: bool = False) -> None:
+    """Log unordered changes at ``logged_at``, or later if they have to be the ``latest``."""
+    entries = as_entries(changes.withColumn("at", time_literal(logged_at)))
+    order = by_action_then_student("old_student_id", "new_student_id")
+    if latest:
+        run.report(NEW_ENTRIES, append_as_latest(run, entries, order, logged_at))
+    else:
+        run.report(NEW_ENTRIES, append_to_log(run, entries, order))
 
 
 def load_requests(run: Run, inserts: DataFrame, spec: TableSpec) -> None:
     """Load inserts into a table, with outcomes, quarantine, sequence and the groups' counters."""
-    sequences = read_sequences(run.base)
+    sequences = next_ids(run)
     groups = run.read(GROUPS) if spec.foreign_key else None
     outcomes, sequences[spec.sequence] = validated_load(
         run.read(spec),
@@ -179,7 +202,7 @@ def load_requests(run: Run, inserts: DataFrame, spec: TableSpec) -> None:
     )
     save_sequences(run, sequences)
     readable = outcomes.select("request_no", *spec.columns, "status", "code", "message")
-    load = Load(run.keep(OUTCOMES, readable), None)
+    load = Load(run.keep(OUTCOMES, readable))
     run.append(spec, load.accepted)
     run.report(QUARANTINE, load.rejected)
     if spec.foreign_key:
@@ -191,13 +214,14 @@ def apply_requests(run: Run, requests: DataFrame, spec: TableSpec) -> DataFrame:
 
     Returns the applied changes.
     """
-    sequences = read_sequences(run.base)
+    sequences = next_ids(run)
     groups = run.read(GROUPS) if spec.foreign_key else None
     statements, sequences[spec.sequence] = request_statements(
         requests.where(is_action(*WRITES)), spec, "request_no", sequences[spec.sequence], groups
     )
     save_sequences(run, sequences)
-    outcomes = run_statements(run.read(spec), statements, spec)
+    key_changes = "new_id" in requests.columns
+    outcomes = run_statements(run.read(spec), statements, spec, key_changes=key_changes)
     readable = with_refusal(outcomes.withColumn(spec.key, F.col("new_id")), spec).select(
         F.col("seq").alias("request_no"),
         "action",

@@ -22,6 +22,9 @@ FEED_HALVES = """(
 
 LAST_LOG_ID = "(SELECT coalesce(max(id), 0) FROM students_log)"
 
+BY_ACTION_THEN_STUDENT = """ORDER BY list_position(['DELETE', 'UPDATE', 'INSERT'], action),
+    coalesce(old_student_id, new_student_id)"""
+
 
 def replayed(until: str = "TIMESTAMP 'infinity'") -> str:
     """The students after the entries up to a time, with the entry that last set each."""
@@ -62,9 +65,7 @@ def quoted(text: str) -> str:
 def logged(changes: str, stamp: str) -> str:
     """Changes as new log entries: deletes, updates and inserts, each by student id."""
     return f"""
-SELECT {LAST_LOG_ID} + row_number() OVER (
-           ORDER BY list_position(['DELETE', 'UPDATE', 'INSERT'], action),
-                    coalesce(old_student_id, new_student_id)) AS id,
+SELECT {LAST_LOG_ID} + row_number() OVER ({BY_ACTION_THEN_STUDENT}) AS id,
        action, new_student_id, old_student_id, student_name, group_id, {stamp} AS action_date
 FROM {changes}
 """

@@ -30,7 +30,7 @@ from rollbook.plans.steps import (
     OUTCOMES,
     QUARANTINE,
     adjust_counters,
-    append_to_log,
+    append_as_latest,
     apply_requests,
     as_entries,
     feed_changes,
@@ -38,7 +38,6 @@ from rollbook.plans.steps import (
     read_feed,
     read_history,
     set_aside_unknown,
-    stamp_after_log,
 )
 from rollbook.scratch import fresh_folder, materialize
 from rollbook.sources.catalog import Catalog, Source
@@ -102,7 +101,8 @@ def update_students(spark: SparkSession, source: Source, target: str | None = No
         groups = run.read(GROUPS)
         requests = read_feed(run.base, STUDENT_REQUESTS, UPDATE).where(F.isnull("new_id"))
         statements, _ = request_statements(requests, STUDENTS, "request_no", parent=groups)
-        outcomes = materialize(run_statements(run.read(STUDENTS), statements, STUDENTS))
+        outcomes = run_statements(run.read(STUDENTS), statements, STUDENTS, key_changes=False)
+        outcomes = materialize(outcomes)
         applied = outcomes.where(was_applied())
         run.merge(STUDENTS, net_patch(applied))
         adjust_counters(run, applied, "before.group_id", "after.group_id")
@@ -143,10 +143,12 @@ def move_students_by_name(
         )
         placed = students.join(deciding, "name", "left")
         group_id = F.coalesce("joined", "group_id").alias("group_id")
-        run.replace(STUDENTS, placed.select("id", "name", group_id, "moved_by"))
-        adjust_counters(run, placed.where(F.isnotnull("moved_by")), "group_id", "joined")
+        left = F.col("group_id").alias("old_group_id")
+        run.replace(STUDENTS, placed.select("id", "name", group_id, "moved_by", left))
+        moved = run.written(STUDENTS.name).where(F.isnotnull("moved_by"))
+        adjust_counters(run, moved, "old_group_id", "group_id")
 
-        namesakes = per_key(having_key(students, valid, "name"), "name", matched=F.count("*"))
+        namesakes = per_key(moved, "name", matched=F.count("*"))
         outcomes = requests.join(namesakes, "name", "left").select(
             "request_no",
             "name",
@@ -156,7 +158,8 @@ def move_students_by_name(
         )
         run.report(OUTCOMES, outcomes)
 
-    return commit_once(spark, source, target, "move_students_by_name", work).report(STUDENTS.name)
+    version = commit_once(spark, source, target, "move_students_by_name", work)
+    return version.report(STUDENTS.name).drop("old_group_id")
 
 
 def delete_students_and_recount(
@@ -189,8 +192,7 @@ def apply_student_batch(run: Run, requests: DataFrame, logged_at: Moment | None
     """
     applied = apply_requests(run, requests, STUDENTS)
     adjust_counters(run, applied, "before.group_id", "after.group_id")
-    stamped = applied.withColumn("at", stamp_after_log(run, logged_at))
-    append_to_log(run, as_entries(stamped, "seq"), ["seq"])
+    append_as_latest(run, as_entries(applied, "seq"), ["seq"], logged_at)
 
 
 def apply_student_requests(

@@ -2,7 +2,7 @@
 
 from rollbook.plans.steps_sql import FEED_HALVES, inserts_with_ids, quoted, requests
 
-_FAULT = """CASE WHEN name IS NULL OR name = '' OR group_id IS NULL THEN 'null_value'
+FAULT = """CASE WHEN name IS NULL OR name = '' OR group_id IS NULL THEN 'null_value'
                 WHEN strlen(name) > 20 THEN 'too_long'
                 WHEN group_id NOT IN (SELECT id FROM study_groups) THEN 'missing_group' END"""
 
@@ -15,7 +15,7 @@ FROM (SELECT request_no, id, name, group_id, CASE
           WHEN id IN (SELECT id FROM students)
             OR request_no > min(request_no) OVER (PARTITION BY id, fault) THEN 'duplicate_id'
           ELSE 'accepted' END AS status
-      FROM (SELECT *, {_FAULT} AS fault
+      FROM (SELECT *, {FAULT} AS fault
             FROM {inserts_with_ids("student_requests", "next_student_id")}))
 """
 
@@ -24,7 +24,7 @@ SELECT r.request_no, r.id, r.name, r.group_id, r.status,
        CASE WHEN s.id IS NOT NULL THEN coalesce(lag(r.name) OVER updates, s.name) END AS old_name,
        CASE WHEN s.id IS NOT NULL THEN coalesce(lag(r.group_id) OVER updates, s.group_id)
        END AS old_group_id
-FROM (SELECT *, CASE WHEN id IN (SELECT id FROM students) THEN coalesce({_FAULT}, 'updated')
+FROM (SELECT *, CASE WHEN id IN (SELECT id FROM students) THEN coalesce({FAULT}, 'updated')
                      ELSE 'not_found' END AS status
       FROM {requests("student_requests", "UPDATE")} WHERE new_id IS NULL) r
 LEFT JOIN students s ON s.id = r.id AND r.status = 'updated'

@@ -31,6 +31,7 @@ from rollbook.operators.statements import (
 from rollbook.plans.steps import (
     OUTCOMES,
     apply_requests,
+    next_ids,
     read_feed,
     read_sequences,
     save_sequences,
@@ -84,7 +85,7 @@ def fill_random_values(
         stored = run.base.read_or_empty(VALUES)
         size = max(stored.count(), MIN_RANDOM_ROWS) if rows is None else rows
         run.replace(VALUES, conform_schema(generate_random_rows(spark, size, seed=seed), VALUES))
-        save_sequences(run, read_sequences(run.base) | {VALUES.sequence: size + 1})
+        save_sequences(run, next_ids(run) | {VALUES.sequence: size + 1})
 
     version = commit_once(spark, source, target, "fill_random_values", work, rows=rows, seed=seed)
     return version.read(VALUES).withColumn("val", F.col("val").cast("bigint"))
@@ -118,7 +119,7 @@ def insert_values(spark: SparkSession, source: Source, target: str | None = None
     """
 
     def work(run: Run) -> None:
-        sequences = read_sequences(run.base)
+        sequences = next_ids(run)
         requests = read_feed(run.base, VALUE_REQUESTS, INSERT).select("request_no", "id", "val")
         (_, outcomes), sequences[VALUES.sequence] = insert_rows(
             run.read(VALUES), requests, VALUES, "request_no", sequences[VALUES.sequence]
@@ -187,7 +188,7 @@ def value_session_transcript(spark: SparkSession, source: Source) -> DataFrame:
     requests = read_feed(tables, VALUE_REQUESTS, *WRITES, EXPORT)
     start = read_sequences(tables)[VALUES.sequence]
     statements, _ = request_statements(requests, VALUES, "request_no", start)
-    calls = run_statements(values, statements, VALUES).withColumns(
+    calls = run_statements(values, statements, VALUES, key_changes=False).withColumns(
         {
             "id": addressed_id(),
             "val": F.when(is_action(EXPORT), F.col("before.val")).otherwise(F.col("after.val")),

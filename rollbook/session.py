@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a call site for every column expression slows down building large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark describes each plan anew after every stage, and the short form costs much less.
+    "spark.sql.ui.explainMode": "simple",
     # Micro-batches repeat the same plans, which need more than the default 100 classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

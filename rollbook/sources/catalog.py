@@ -13,6 +13,7 @@ from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook.operators.changes import apply_patch
@@ -30,11 +31,13 @@ class Layout:
     """Where a table's rows are.
 
     ``parts`` maps each path to the ISO day that all its rows are dated, or to None. ``patches``
-    are small sets of changed and removed rows that override the parts, oldest first.
+    are small sets of changed and removed rows that override the parts, oldest first. ``maxima``
+    has the largest values of some columns, as text, where the last writer knew them.
     """
 
     parts: dict[str, str | None] = field(default_factory=dict)
     patches: list[str] = field(default_factory=list)
+    maxima: dict[str, str] = field(default_factory=dict)
 
     def paths(self, first: date | None = None, last: date | None = None) -> list[str]:
         """The parts that may hold rows dated from ``first`` to ``last``."""
@@ -101,6 +104,11 @@ class Catalog:
         """A table's rows, or no rows if nothing has written the table yet."""
         return self.read(spec) if self.find(spec.name) else scan_table(self.spark, spec)
 
+    def maximum(self, spec: TableSpec, column: str) -> str | None:
+        """A column's largest value as text. The table is scanned only if that was not recorded."""
+        recorded = (self.find(spec.name) or Layout()).maxima.get(column)
+        return recorded or self.read_or_empty(spec).agg(F.max(column).cast("string")).first()[0]
+
     def report(self, name: str) -> DataFrame:
         """A report of the job that wrote this version, such as its outcomes or its quarantine."""
         entry = self.manifest["reports"][name]

@@ -43,7 +43,8 @@ def parse_fields(lines: DataFrame, spec: TableSpec) -> DataFrame:
     of fields, or a field that is not of its column's type. All its columns are null then.
     """
     split = lines.withColumn("_fields", F.split("line", r"\|", len(spec.columns) + 1))
-    texts = {name: F.nullif(F.get("_fields", at), F.lit("")) for at, name in enumerate(spec.columns)}
+    empty = F.lit("")
+    texts = {name: F.nullif(F.get("_fields", at), empty) for at, name in enumerate(spec.columns)}
     parsed = split.withColumns(
         {name: _typed(text, spec.columns[name]) for name, text in texts.items()}
     )

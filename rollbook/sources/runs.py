@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from rollbook.operators.changes import apply_patch, as_patch
 from rollbook.scratch import fresh_folder, materialize, scratch_space
+from rollbook.session import task_rows
 from rollbook.sources import files
 from rollbook.sources.catalog import MANIFEST, Catalog, Layout, Source
 from rollbook.spec import TableSpec
@@ -31,20 +32,26 @@ from rollbook.tables import STORED
 DAY = "log_day"
 CONCURRENT_WRITES = 6
 MAX_PATCHES = 16
+# Even few rows can fall on hundreds of days, and opening that many files in turn is slow.
+DAY_WRITERS = 8
 
 logger = logging.getLogger(__name__)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Write Parquet to a folder that must not exist yet.
+    """Write Parquet to a folder that must not exist yet, optionally with a subfolder per value."""
+    rows.write.parquet(path, mode="errorifexists", partitionBy=partition_by)
 
-    Partitioned rows are rebalanced, which gives small folders one file and spreads large ones
-    over many tasks.
+
+def gather_days(rows: DataFrame, spec: TableSpec, size: int) -> DataFrame:
+    """Bring each day's rows together, or else every task would write a file into every day.
+
+    ``size`` bounds the number of rows. Many rows are cut into ranges of time, which also spreads
+    a very busy day over many tasks.
     """
-    if partition_by is None:
-        rows.write.parquet(path)
-    else:
-        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
+    if size <= task_rows(rows.sparkSession):
+        return rows.repartition(DAY_WRITERS, F.col(spec.dated_by).cast("date"))
+    return rows.repartitionByRange(spec.dated_by, spec.key)
 
 
 class Run:
@@ -89,14 +96,19 @@ class Run:
         self._reports.pop(spec.name, None)
         self.report(spec.name, rows)
 
-    def append(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Add rows with new keys, without copying the table. Dated rows go into day folders."""
+    def append(self, spec: TableSpec, rows: DataFrame, **maxima: object) -> None:
+        """Add rows with new keys, without copying the table.
+
+        Dated rows go into day folders, so they should be in time order or gathered by day.
+        ``maxima`` saves later runs from scanning the whole table for its largest values.
+        """
         layout = self.base.find(spec.name) or Layout()
         rows = rows.select(*spec.columns)
         if layout.patches:
             self.merge(spec, as_patch(rows, spec.key))
         else:
-            self._add_parts(spec, layout.parts, rows, by_day=spec.dated_by is not None)
+            kept = Layout(layout.parts, maxima={name: str(top) for name, top in maxima.items()})
+            self._add_parts(spec, kept, rows, by_day=spec.dated_by is not None)
 
     def merge(self, spec: TableSpec, patch: DataFrame) -> None:
         """Set and clear rows. A stream writes only the patch, until too many have piled up."""
@@ -126,7 +138,9 @@ class Run:
         affected = set(layout.paths(first, last))
         others = {path: day for path, day in layout.parts.items() if path not in affected}
         by_day = by_day or all(layout.parts[path] for path in affected)
-        self._add_parts(spec, others, change(self.base.read(spec, first, last)), by_day)
+        rows = self.base.read(spec, first, last)
+        changed = gather_days(change(rows), spec, rows.count()) if by_day else change(rows)
+        self._add_parts(spec, Layout(others), changed, by_day)
 
     def report(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Write rows that describe this run, and that later jobs do not inherit."""
@@ -179,20 +193,18 @@ class Run:
         task = inheritable_thread_target(self.spark)(write)
         self._writes[name] = self._pool.submit(task, self._path(name))
 
-    def _add_parts(
-        self, spec: TableSpec, kept: dict[str, str | None], rows: DataFrame, by_day: bool
-    ) -> None:
-        def write_flat(path: str) -> None:
-            write_table(rows, path)
-            self._tables[spec.name] = Layout({**kept, path: None})
-
-        def write_days(path: str) -> None:
-            write_table(rows.withColumn(DAY, F.col(spec.dated_by).cast("date")), path, DAY)
-            names = files.list_names(self.spark, path, f"{DAY}=")
-            days = {f"{path}/{name}": _iso_day(name.partition("=")[2]) for name in names}
-            self._tables[spec.name] = Layout({**kept, **days})
-
-        self._start(spec.name, write_days if by_day else write_flat)
+    def _add_parts(self, spec: TableSpec, kept: Layout, rows: DataFrame, by_day: bool) -> None:
+        def write(path: str) -> None:
+            if by_day:
+                write_table(rows.withColumn(DAY, F.col(spec.dated_by).cast("date")), path, DAY)
+                names = files.list_names(self.spark, path, f"{DAY}=")
+                added = {f"{path}/{name}": _iso_day(name.partition("=")[2]) for name in names}
+            else:
+                write_table(rows, path)
+                added = {path: None}
+            self._tables[spec.name] = Layout(kept.parts | added, maxima=kept.maxima)
+
+        self._start(spec.name, write)
 
 
 def _iso_day(text: str) -> str | None:

@@ -17,10 +17,10 @@ from rollbook.plans.changelog import log_captured_changes
 from rollbook.plans.groups import group_moves
 from rollbook.plans.steps import NEW_ENTRIES, feed_changes, log_changes
 from rollbook.scratch import materialize
-from rollbook.sources.catalog import Source
+from rollbook.sources.catalog import Catalog, Source
 from rollbook.sources.runs import Run
 from rollbook.spec import TableSpec
-from rollbook.streaming.runner import Stream
+from rollbook.streaming.runner import Step, Stream, first_arrivals
 from rollbook.tables import GROUPS, LOG, STUDENT_CHANGES, STUDENTS
 
 CURRENT_STUDENTS = TableSpec(
@@ -48,16 +48,28 @@ HOURLY_CHANGES = TableSpec(
 )
 
 
-def _each_change_once(stream: Stream, files_per_batch: int | None) -> DataFrame:
-    return stream.watch(STUDENT_CHANGES, files_per_batch).dropDuplicates([STUDENT_CHANGES.key])
-
-
 def _publish(stream: Stream, spec: TableSpec, patches: DataFrame) -> DataFrame:
     """Merge the rows that each batch changed or removed into a table, and return that table."""
     latest = stream.drain(patches, lambda run, patch: run.merge(spec, patch), "update")
     return latest.read_or_empty(spec)
 
 
+def _drain_changes(stream: Stream, step: Step, files_per_batch: int | None) -> Catalog:
+    """Pass each captured change through ``step`` once, however late a copy of it comes."""
+    return stream.drain(
+        stream.watch(STUDENT_CHANGES, files_per_batch),
+        lambda run, batch: step(run, first_arrivals(run, batch, STUDENT_CHANGES.key)),
+    )
+
+
+def _add_counts(run: Run, spec: TableSpec, changed: DataFrame, counts: list[str]) -> None:
+    """Publish the ``changed`` rows, keyed by ``id``, adding their ``counts`` to earlier ones."""
+    earlier = as_patch(run.base.read_or_empty(spec), spec.key)
+    totals = {name: F.col(name) + F.zeroifnull(F.col("row")[name]) for name in counts}
+    summed = changed.join(earlier, "id", "left").withColumns(totals)
+    run.merge(spec, as_patch(summed.select("id", *spec.payload)))
+
+
 def stream_current_students(
     spark: SparkSession,
     source: Source,
@@ -98,22 +110,18 @@ def stream_group_counts(
     Returns the table ``group_counters``: each group that was joined or left, how often, and its
     counter now.
     """
-    stream = Stream(spark, source, target, "stream_group_counts")
-    moves = group_moves(_each_change_once(stream, files_per_batch))
-    totals = count_where(
-        membership_steps(moves, "left", "joined"),
-        {"joins": F.col("step") > 0, "leaves": F.col("step") < 0},
-        by=F.col("parent_id").alias("id"),
-    )
 
-    def publish(run: Run, changed: DataFrame) -> None:
-        # The totals run from the start of the stream, so they add to the counters of that time.
-        groups = materialize(changed, spark).join(stream.start.read(GROUPS), "id")
-        groups = groups.withColumn("c_val", F.col("c_val") + F.col("joins") - F.col("leaves"))
-        for spec in (GROUPS, GROUP_COUNTERS):
-            run.merge(spec, as_patch(groups.select("id", *spec.payload)))
+    def step(run: Run, changes: DataFrame) -> None:
+        steps = membership_steps(group_moves(changes), "left", "joined")
+        directions = {"joins": F.col("step") > 0, "leaves": F.col("step") < 0}
+        counts = count_where(steps, directions, by=F.col("parent_id").alias("id"))
+        c_val = F.col("c_val") + F.col("joins") - F.col("leaves")
+        groups = materialize(run.read(GROUPS).join(counts, "id").withColumn("c_val", c_val))
+        run.merge(GROUPS, as_patch(groups.select(*GROUPS.columns)))
+        _add_counts(run, GROUP_COUNTERS, groups, list(directions))
 
-    return stream.drain(totals, publish, "update").read_or_empty(GROUP_COUNTERS)
+    stream = Stream(spark, source, target, "stream_group_counts")
+    return _drain_changes(stream, step, files_per_batch).read_or_empty(GROUP_COUNTERS)
 
 
 def stream_hourly_changes(
@@ -123,7 +131,6 @@ def stream_hourly_changes(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Count inserts, updates, deletes, moves and id changes per clock hour, however late."""
-    stream = Stream(spark, source, target, "stream_hourly_changes")
     kinds = {
         "changes": F.lit(True),
         "inserts": is_action(INSERT),
@@ -133,8 +140,12 @@ def stream_hourly_changes(
         "id_changes": is_action(UPDATE) & (F.col("old_id") != F.col("new_id")),
     }
     hour = hour_start(F.col("changed_at")).alias("id")
-    hours = count_where(_each_change_once(stream, files_per_batch), kinds, by=hour)
-    return _publish(stream, HOURLY_CHANGES, as_patch(hours))
+
+    def step(run: Run, changes: DataFrame) -> None:
+        _add_counts(run, HOURLY_CHANGES, count_where(changes, kinds, by=hour), list(kinds))
+
+    stream = Stream(spark, source, target, "stream_hourly_changes")
+    return _drain_changes(stream, step, files_per_batch).read_or_empty(HOURLY_CHANGES)
 
 
 def stream_write_log(
@@ -147,10 +158,6 @@ def stream_write_log(
 
     Returns all entries written so far, each with its ``change_no``.
     """
-
-    def step(run: Run, batch: DataFrame) -> None:
-        log_captured_changes(run, materialize(batch, spark))
-
     stream = Stream(spark, source, target, "stream_write_log")
-    stream.drain(_each_change_once(stream, files_per_batch), step)
+    _drain_changes(stream, log_captured_changes, files_per_batch)
     return stream.report(NEW_ENTRIES, {"change_no": "bigint", **LOG.columns})

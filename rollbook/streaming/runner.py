@@ -123,7 +123,7 @@ class Stream:
         folder = inbox or f"{self._target}/inbox"
 
         def deduplicated(run: Run, batch: DataFrame) -> None:
-            step(run, _first_arrivals(run, batch, spec.key))
+            step(run, first_arrivals(run, batch, spec.key))
 
         def drain() -> None:
             reader = self.spark.readStream.option("recursiveFileLookup", True)
@@ -164,22 +164,24 @@ class Stream:
             yield f"{inbox}/instalment-{number:06d}", rows
 
 
-def _first_arrivals(run: Run, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of a batch whose number is new, each once.
+def first_arrivals(run: Run, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a batch whose number is new, each once. All go to the report ``received``.
 
-    Numbers mostly rise. So the earlier ones are consulted only if the batch reaches back into
-    them, and then only from its lowest number on, which lets Parquet skip nearly all of them.
+    A streaming ``dropDuplicates`` would send all copies of a row to one task, and hold every number
+    in its state for good. Here copies are merged before the shuffle. Numbers mostly rise, so the
+    earlier ones are consulted only if the batch reaches back into them, and then only from its
+    lowest number on, which lets Parquet skip nearly all of them.
     """
-    rows = materialize(batch.distinct(), run.spark)
+    rows = run.keep(RECEIVED, batch.distinct())
     lowest, highest = rows.agg(F.min(key), F.max(key)).first()
-    if lowest is not None:
-        reached = run.notes.get("highest_received", lowest - 1)
-        run.notes["highest_received"] = max(reached, highest)
-        if lowest <= reached:
-            earlier = run.base.report(RECEIVED).where(F.col(key) >= lowest)
-            rows = materialize(lacking_key(rows, earlier, key))
-    run.report(RECEIVED, rows.select(key))
-    return rows
+    if lowest is None:
+        return rows
+    reached = run.notes.get("highest_received", lowest - 1)
+    run.notes["highest_received"] = max(reached, highest)
+    if lowest > reached:
+        return rows
+    earlier = run.base.report(RECEIVED).where(F.col(key) >= lowest)
+    return materialize(lacking_key(rows, earlier, key))
 
 
 @contextmanager

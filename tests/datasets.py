@@ -43,7 +43,8 @@ EDGE_TIMES = [
 
 def write_file(path, name, rows):
     """Write tuples as one Parquet file with the columns of the table called ``name``."""
-    schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in SPECS[name].columns.items()])
+    columns = SPECS[name].columns
+    schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns.items()])
     Path(path).parent.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     pq.write_table(pa.Table.from_pylist(records, schema), path)
@@ -62,6 +63,41 @@ def read_tables(folder):
     return {name: pq.read_table(f"{folder}/{name}.parquet").to_pylist() for name in SPECS}
 
 
+def student_request(number, action, key=None, name=None, group=None, new_key=None):
+    return number, action, key, new_key, name, group, None, SENT
+
+
+def group_request(number, action, key=None, name=None, new_key=None, counter=None):
+    return number, action, key, new_key, name, counter, counter is not None, SENT
+
+
+def minute(number):
+    """A time long before the jobs' default restore points."""
+    return datetime(2024, 9, 1) + timedelta(minutes=number)
+
+
+# A log that is sound through entry 6, has gaps from entry 7 on and conflicts at entry 11.
+GAPPY_LOG = [
+    (number, *entry, minute(number))
+    for number, entry in enumerate(
+        [
+            ("INSERT", 1, None, "Ana", 1),
+            ("INSERT", 2, None, "Ben", 2),
+            ("INSERT", 3, None, "Cy", 1),
+            ("UPDATE", 1, 1, "Ana B", 1),
+            ("UPDATE", 20, 2, "Ben", 3),
+            ("DELETE", None, 3, "Cy", 1),
+            ("UPDATE", 3, 3, "Ghost", 1),
+            ("INSERT", 2, None, "Dee", 2),
+            ("UPDATE", 31, 30, "Phantom", 1),
+            ("UPDATE", 31, 31, "Phantom 2", 1),
+            ("INSERT", 1, None, "Double", 1),
+        ],
+        start=1,
+    )
+]
+
+
 class _Dice(random.Random):
     """Draws values from pools so small that they repeat all the time."""
 
@@ -95,6 +131,9 @@ class _Dice(random.Random):
         old = self.key()
         return self.maybe(old), self.maybe(old if self.random() < 0.6 else self.key())
 
+    def unchecked_student(self, key):
+        return key, self.maybe(self.name()), self.maybe(self.key(14))
+
     def numbers(self, count):
         return self.sample(range(-20, 2_000), count)
 
@@ -134,26 +173,23 @@ def tangled(seed):
     log_ids = dice.numbers(400)
     renumbered = [(key + 100, name, group) for key, name, group in students[:8]]
     roster = students[8:] + renumbered + [(200, "Newcomer", 1)]
-    roster += [
-        (dice.maybe(dice.choice(roster)[0]), dice.maybe(dice.name()), dice.maybe(dice.key(14)))
-        for _ in range(30)
-    ]
+    roster += [dice.unchecked_student(dice.maybe(dice.choice(roster)[0])) for _ in range(30)]
 
     def request(number, pool, *others):
         action = dice.maybe(dice.action(*others), 0.02)
         return number, action, dice.maybe(dice.key(pool), 0.4 if action == "INSERT" else 0.05)
 
-    def student_request(number):
-        row = dice.maybe(dice.key(), 0.5), dice.maybe(dice.name()), dice.maybe(dice.key(14))
+    def about_student(number):
+        row = dice.unchecked_student(dice.maybe(dice.key(), 0.5))
         return *request(number, 60, "MOVE", "LOOKUP"), *row, dice.maybe(dice.time()), SENT
 
-    def group_request(number):
+    def about_group(number):
         row = dice.maybe(dice.key(30), 0.6), dice.maybe(dice.group_name())
         counter = dice.choice([0, 0, 0, 5, None]), dice.random() < 0.3
         return *request(number, 30, "INSERT"), *row, *counter, SENT
 
     def change(number):
-        old, new = ((key, dice.maybe(dice.name()), dice.maybe(dice.key(14))) for key in dice.id_pair())
+        old, new = map(dice.unchecked_student, dice.id_pair())
         old = dice.choice(students) if dice.random() < 0.2 else old
         return number, dice.action(), *old, *new, dice.time()
 
@@ -172,8 +208,8 @@ def tangled(seed):
         ],
         "mytable": [(key, dice.amount()) for key in {dice.key() for _ in range(70)}],
         "id_sequences": [(20, 11, 35), (25, 4, 30)],
-        "student_requests": dice.with_copies([student_request(n) for n in dice.numbers(400)]),
-        "group_requests": dice.with_copies([group_request(n) for n in dice.numbers(200)]),
+        "student_requests": dice.with_copies([about_student(n) for n in dice.numbers(400)]),
+        "group_requests": dice.with_copies([about_group(n) for n in dice.numbers(200)]),
         "value_requests": dice.with_copies(
             [(*request(n, 60, "EXPORT"), dice.amount(), SENT) for n in dice.numbers(300)]
         ),

@@ -21,10 +21,14 @@ from rollbook.plans import (
     restore_sql,
     roster,
     roster_sql,
+    sequences,
+    sequences_sql,
     sql_access,
     sql_access_sql,
     students,
     students_sql,
+    undo,
+    undo_sql,
     values,
     values_sql,
 )
@@ -88,8 +92,10 @@ EXPECTED = {
     restore.restore_first_conflict: serial.restore_first_conflict,
     restore.replay_log_outcomes: serial.replay_log_outcomes,
     restore.roll_forward_restore: restore_sql.ROLLED_FORWARD_STUDENTS,
-    restore.undo_recent_changes: restore_sql.STUDENTS_AFTER_UNDO,
     restore.monthly_student_snapshots: restore_sql.MONTHLY_SNAPSHOTS,
+    undo.undo_recent_changes: undo_sql.STUDENTS_AFTER_UNDO,
+    undo.reinstate_mass_deleted: undo_sql.REINSTATEMENTS,
+    undo.export_undo_script: undo_sql.UNDO_SCRIPT,
     history.group_sizes_as_of: history_sql.PAST_GROUP_SIZES,
     history.daily_group_sizes: history_sql.DAILY_GROUP_SIZES,
     history.student_versions: history_sql.STUDENT_VERSIONS,
@@ -99,13 +105,15 @@ EXPECTED = {
     history.trace_student_ids: history_sql.LINEAGES,
     history.linked_id_clusters: history_sql.ID_CLUSTERS,
     audit.check_request_rules: audit_sql.BROKEN_REQUEST_RULES,
+    audit.check_requested_keys: audit_sql.CLASHING_INSERTS,
     audit.check_group_renames: audit_sql.CLASHING_RENAMES,
     audit.find_orphan_students: audit_sql.ORPHANS,
     audit.audit_log_gaps: audit_sql.LOG_GAPS,
     audit.audit_change_feed: audit_sql.MISFITTING_CHANGES,
     audit.reconcile_students_with_log: audit_sql.DISAGREEMENTS_WITH_LOG,
     audit.registry_integrity_report: audit_sql.INTEGRITY_REPORT,
-    audit.sequence_clash_report: audit_sql.SEQUENCE_CLASHES,
+    sequences.sequence_clash_report: sequences_sql.SEQUENCE_CLASHES,
+    sequences.advance_sequences: sequences_sql.ADVANCED_SEQUENCES,
     activity.find_mass_changes: activity_sql.MASS_CHANGES,
     requests.stream_load_students: requests_sql.ACCEPTED_STUDENTS,
     requests.stream_load_groups: serial.stream_load_groups,

@@ -5,18 +5,31 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import duckdb
+import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from rollbook.sources import files
+from rollbook.sources.catalog import MANIFEST
+from rollbook.tables import GROUPS, STUDENTS
 from tests.datasets import SPECS
 
 
-def rows(frame, *columns):
+def frame(spark, schema, data):
+    """A frame of literal rows, spread over several partitions."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in data]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def rows(result, *columns):
     """A frame's rows, or some of their columns, as a multiset of tuples."""
-    return Counter(tuple(row) for row in (frame.select(*columns) if columns else frame).collect())
+    return Counter(map(tuple, (result.select(*columns) if columns else result).collect()))
 
 
-def assert_rows(frame, expected):
+def assert_rows(result, expected):
     """Check that a frame, or a multiset of its rows, has exactly these rows in any order."""
-    actual = frame if isinstance(frame, Counter) else rows(frame)
+    actual = result if isinstance(result, Counter) else rows(result)
     expected = Counter(expected)
     surplus, missing = list(actual - expected), list(expected - actual)
     assert not surplus and not missing, f"surplus {surplus[:5]}, missing {missing[:5]}"
@@ -37,3 +50,28 @@ def local_path(uri):
 def text_of(folder):
     """The content of a folder's text files, read in name order."""
     return "".join(part.read_bytes().decode() for part in sorted(local_path(folder).glob("part-*")))
+
+
+def drift(tables):
+    """By how much each group's counter exceeds its number of students."""
+    sizes = rows(tables.read(STUDENTS), "group_id")
+    return {key: counter - sizes[(key,)] for key, _, counter in rows(tables.read(GROUPS))}
+
+
+class Stopped(Exception):
+    """Stands for the job's process being killed."""
+
+
+def stop_at_commit(monkeypatch, folder, committed=False):
+    """Stop the job once, just before or just after it commits the version in ``folder``."""
+    publish = files.publish_json
+
+    def stop_once(spark, path, content):
+        if not path.endswith(f"{folder}/{MANIFEST}"):
+            return publish(spark, path, content)
+        monkeypatch.setattr(files, "publish_json", publish)
+        if committed:
+            publish(spark, path, content)
+        raise Stopped
+
+    monkeypatch.setattr(files, "publish_json", stop_once)
