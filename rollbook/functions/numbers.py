@@ -18,7 +18,7 @@ def is_even(number: Column) -> Column:
 
 def parity_verdict(evens: Column, odds: Column) -> Column:
     """'TRUE' where even values prevail, 'FALSE' where odd ones do, otherwise 'EQUAL'."""
-    return F.when(evens == odds, "EQUAL").otherwise(F.upper((evens > odds).cast("string")))
+    return F.when(evens > odds, "TRUE").when(odds > evens, "FALSE").otherwise("EQUAL")
 
 
 def pay_status(salary: Column, percent: Column) -> Column:

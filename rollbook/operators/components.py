@@ -13,10 +13,10 @@ from rollbook.session import task_rows
 def connected_components(links: DataFrame) -> DataFrame:
     """Give every node of the two-column ``links`` a ``component``, named after one of its nodes.
 
-    The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-database
-    connected component analysis", 2020). Each pass merges every node into the neighbour with the
+    The graph is shrunk by randomized contraction (Bögeholz, Brand and Todor, "In-database
+    connected component analysis", 2020). Each pass merges every node into the neighbor with the
     smallest hash, which removes a constant share of the nodes whether they form long chains or
-    surround a hub. What is left once it fits a task is labelled directly. Links with a null end
+    surround a hub. What is left once it fits a task is labeled directly. Links with a null end
     or with equal ends are ignored.
     """
     remaining = _tidy(links.toDF("a", "b"))
@@ -45,7 +45,7 @@ def _tidy(links: DataFrame) -> DataFrame:
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the smallest hash among itself and its neighbours."""
+    """For each node, the one with the smallest hash among itself and its neighbors."""
     ranked = [
         F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
         for end in ("a", "b")

@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 from rollbook.operators.changes import DELETE, ORDER, is_action, per_touched_key
 from rollbook.operators.components import connected_components
 from rollbook.operators.grouping import having_key, stack
-from rollbook.operators.kernels import APPLIED, decide_in_order
+from rollbook.operators.kernels import decide_in_order
 from rollbook.operators.timeline import Timeline
 from rollbook.scratch import materialize
 from rollbook.session import task_rows
+from rollbook.statuses import APPLIED
 
 _PIECE = ("cluster", "slice")
 _RESULT = ("seq", "verdict", "cargo")
@@ -33,13 +34,13 @@ _RESULT = ("seq", "verdict", "cargo")
 def settle(statements: DataFrame, stored: DataFrame) -> DataFrame:
     """Return ``(seq, verdict, cargo)`` as if the statements ran one at a time.
 
-    ``statements`` are changes and ``stored`` has the ``id`` of each row that they start from.
+    ``statements`` are changes that lack no key, and ``stored`` has the ``id`` of each existing row.
     Instead of a row image, both have three columns, null where they are not needed:
 
     ``label``
         A value that a statement may take only if no other row has it.
     ``expires``
-        The ``seq`` from which the row counts as deleted.
+        The ``seq`` from which the row's id counts as free. Its label stays taken.
     ``cargo``
         Anything that stays with a row through updates. The result has that of the changed row.
     """

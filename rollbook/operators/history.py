@@ -23,16 +23,12 @@ from rollbook.operators.changes import (
     stored_events,
 )
 from rollbook.operators.grouping import having_key, latest_per_key, stack
-from rollbook.operators.kernels import APPLIED, NOT_FOUND
 from rollbook.operators.statements import statement_statuses, was_applied
 from rollbook.operators.timeline import Timeline
 from rollbook.operators.validate import with_parent_flag
 from rollbook.scratch import materialize
 from rollbook.spec import FOREIGN_KEY, TableSpec
-
-IGNORED = "ignored"
-NO_MATCH = "no_match"
-NULL_ID = "null_id"
+from rollbook.statuses import APPLIED, IGNORED, NOT_FOUND, NO_MATCH, NULL_ID
 
 
 def up_to(moment: Moment) -> Column:

@@ -1,25 +1,23 @@
 """The two loops that run in Python, each on one bounded piece of work that Spark prepared.
 
-The module imports nothing from the package and is sent along with the task, so executors need
+The module uses only constants from the package and is sent along with the task, so executors need
 NumPy, pandas and Arrow but not the library itself.
 """
 
 from __future__ import annotations
 
 import sys
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from rollbook.statuses import APPLIED, DUPLICATE_ID, DUPLICATE_NAME, NOT_FOUND
 
-APPLIED = "applied"
-NOT_FOUND = "not_found"
-DUPLICATE_ID = "duplicate_id"
-DUPLICATE_NAME = "duplicate_name"
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def label_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -39,55 +37,79 @@ def label_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     yield pa.record_batch({"node": nodes, "component": nodes[root]})
 
 
+class _Row(NamedTuple):
+    label: str | None
+    expires: int | None
+    cargo: object
+
+
 class _Holdings:
     """Which ids and labels are taken while one piece's statements run."""
 
     def __init__(self) -> None:
-        self.rows: dict[int, tuple] = {}
-        self.holders: Counter = Counter()
-
-    def _row(self, key: int, now: int) -> tuple | None:
-        row = self.rows.get(key)
-        return row if row and (row[1] is None or row[1] > now) else None
-
-    def take(self, action, seq, old_id, new_id, label, expires, cargo, holders) -> tuple:
-        """Note an opening balance or try a statement. Returns the verdict and the row's cargo."""
-        if action is None:
-            if new_id is None:
-                self.holders[label] = holders
-            elif holders:
-                self.rows[new_id] = (label, expires, cargo)
-            return None, None
-
+        self._rows: dict[int, _Row] = {}
+        self._holders: defaultdict[str | None, int] = defaultdict(int)
+
+    def open_with(self, key: int | None, row: _Row, holders: int) -> None:
+        """Note an opening balance: the row at ``key``, or else how many rows have its label."""
+        if key is None:
+            self._holders[row.label] = holders
+        elif holders:
+            self._rows[key] = row
+
+    def attempt(
+        self, seq: int, old_id: int | None, new_id: int | None, wanted: _Row
+    ) -> tuple[str, object]:
+        """Try to clear ``old_id`` and set ``new_id``. Returns the verdict and the row's cargo."""
         own = self._row(old_id, seq)
-        if own is None and action != "INSERT":
+        if old_id is not None and not own:
             return NOT_FOUND, None
         if new_id != old_id and self._row(new_id, seq):
             return DUPLICATE_ID, None
-        if label is not None and self.holders[label] > (own is not None and own[0] == label):
+        held_by_itself = 1 if own and own.label == wanted.label else 0
+        if wanted.label is not None and self._holders[wanted.label] > held_by_itself:
             return DUPLICATE_NAME, None
+
         if own:
-            old_label, _, cargo = self.rows.pop(old_id)
-            self.holders[old_label] -= 1
+            del self._rows[old_id]
+            self._holders[own.label] -= 1
+            wanted = _Row(wanted.label, wanted.expires, own.cargo)
         if new_id is not None:
-            self.rows[new_id] = (label, expires, cargo)
-            self.holders[label] += 1
-        return APPLIED, cargo
+            self._rows[new_id] = wanted
+            self._holders[wanted.label] += 1
+        return APPLIED, wanted.cargo
+
+    def _row(self, key: int | None, seq: int) -> _Row | None:
+        row = self._rows.get(key)
+        return row if row and (row.expires is None or row.expires > seq) else None
 
 
 def decide_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fill in ``verdict`` and ``cargo``. Each piece's opening balances precede its statements."""
-    fields = ("action", "seq", "old_id", "new_id", "label", "expires", "cargo", "holders")
+    """Fill in ``verdict`` and ``cargo``.
+
+    The rows come sorted by piece. Each piece starts with its opening balances, which have no
+    ``seq`` and are not passed on.
+    """
     current, holdings = None, _Holdings()
     for batch in batches:
-        frame = batch.select(["cluster", "slice", *fields]).to_pandas(integer_object_nulls=True)
+        pieces = zip(*_lists(batch, "cluster", "slice"), strict=True)
+        rows = map(_Row, *_lists(batch, *_Row._fields))
+        details = _lists(batch, "seq", "old_id", "new_id", "holders")
         verdicts, cargoes = [], []
-        for row in zip(*(frame[name].tolist() for name in frame.columns), strict=True):
-            if row[:2] != current:
-                current, holdings = row[:2], _Holdings()
-            verdict, cargo = holdings.take(*row[2:])
+        for piece, row, seq, old_id, new_id, holders in zip(pieces, rows, *details, strict=True):
+            if piece != current:
+                current, holdings = piece, _Holdings()
+            if seq is None:
+                holdings.open_with(new_id, row, holders)
+                continue
+            verdict, cargo = holdings.attempt(seq, old_id, new_id, row)
             verdicts.append(verdict)
             cargoes.append(cargo)
-        columns = dict(zip(batch.schema.names, batch.columns, strict=True))
-        decided = pa.record_batch({**columns, "verdict": verdicts, "cargo": cargoes}, batch.schema)
-        yield decided.filter(decided["verdict"].is_valid())
+        statements = batch.filter(batch["seq"].is_valid())
+        columns = dict(zip(batch.schema.names, statements.columns, strict=True))
+        yield pa.record_batch({**columns, "verdict": verdicts, "cargo": cargoes}, batch.schema)
+
+
+def _lists(batch: pa.RecordBatch, *names: str) -> list[list]:
+    """Columns as Python lists. Going through pandas is several times faster than ``to_pylist``."""
+    return [batch[name].to_pandas(integer_object_nulls=True).tolist() for name in names]

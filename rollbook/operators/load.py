@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.changes import INSERT
-from rollbook.operators.kernels import APPLIED, DUPLICATE_NAME
 from rollbook.operators.keys import fill_missing_ids
 from rollbook.operators.schema import apply_defaults, conform_schema
 from rollbook.operators.statements import verdicts_in_order
 from rollbook.operators.validate import first_claims, with_fault, with_refusal
 from rollbook.scratch import materialize
 from rollbook.spec import UNIQUE_KEY, UNIQUE_NAME, TableSpec
-
-ACCEPTED = "accepted"
+from rollbook.statuses import ACCEPTED, APPLIED, DUPLICATE_NAME
 
 
 class Load(NamedTuple):
@@ -47,16 +46,16 @@ def validated_load(
     """Decide a batch of inserts as if they ran one at a time in the unique ``order``.
 
     Defaults are applied and null keys drawn from ``start`` first, so a rejected row spends its
-    id. Pass None for a table without a sequence. A row's status is its first broken rule: column
+    id. With None, every row must bring its key. A row's status is its first broken rule: column
     rules, then the foreign key to ``parent``, the key and the unique name. A rejected row claims
     neither its key nor its name.
     """
     fitted = conform_schema(apply_defaults(batch, spec.defaults), spec, keep_others=True)
-    checked = with_fault(fitted, spec, parent)
     if start is None:
-        checked = materialize(checked)
+        keyed = replace(spec, required=(spec.key, *spec.required))
+        checked = materialize(with_fault(fitted, keyed, parent))
     else:
-        checked, start = fill_missing_ids(checked, spec.key, order, start)
+        checked, start = fill_missing_ids(with_fault(fitted, spec, parent), spec.key, order, start)
 
     status = (
         F.when(F.isnotnull("fault"), F.col("fault"))

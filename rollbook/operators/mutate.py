@@ -9,14 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.grouping import having_key, lacking_key, per_key
-from rollbook.operators.kernels import NOT_FOUND
-from rollbook.operators.load import ACCEPTED, validated_load
+from rollbook.operators.load import validated_load
 from rollbook.scratch import materialize
 from rollbook.spec import TableSpec
-
-INSERTED = "inserted"
-UPDATED = "updated"
-DELETED = "deleted"
+from rollbook.statuses import ACCEPTED, DELETED, INSERTED, NOT_FOUND, UPDATED
 
 
 class Mutation(NamedTuple):

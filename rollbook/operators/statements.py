@@ -28,12 +28,12 @@ from rollbook.operators.changes import (
 )
 from rollbook.operators.contention import settle
 from rollbook.operators.grouping import having_key, stack
-from rollbook.operators.kernels import APPLIED, DUPLICATE_ID, NOT_FOUND
 from rollbook.operators.keys import Numbered, fill_missing_ids
 from rollbook.operators.schema import apply_defaults
 from rollbook.operators.timeline import Timeline
 from rollbook.operators.validate import with_fault
 from rollbook.spec import TableSpec
+from rollbook.statuses import APPLIED, DUPLICATE_ID, NOT_FOUND
 
 
 def was_applied() -> Column:
@@ -99,8 +99,10 @@ def run_statements(
         key_changes: Pass False if no statement can change a key, to save looking for one.
     """
     kept = (*spec.initial, *kept)
-    if spec.unique_name or kept or expires:
+    if spec.unique_name or kept:
         decided = _decide_all(table, statements, spec, kept, expires)
+    elif expires:
+        decided = _decide_expiring(table, statements, spec, expires)
     elif key_changes:
         decided = _decide_key_changes(table, statements, spec)
     else:
@@ -121,6 +123,10 @@ def _is_sound() -> Column:
     return is_action(*WRITES) & F.isnull("fault") & addressed_id().isNotNull()
 
 
+def _addressing(statements: DataFrame, keys: DataFrame) -> DataFrame:
+    return having_key(statements.withColumn("id", addressed_id()), keys, "id")
+
+
 def _decide_all(
     table: DataFrame,
     statements: DataFrame,
@@ -136,6 +142,19 @@ def _decide_all(
     return statements.join(verdicts, "seq", "left").withColumn("after", after).drop("cargo")
 
 
+def _decide_expiring(
+    table: DataFrame, statements: DataFrame, spec: TableSpec, expires: str
+) -> DataFrame:
+    """Give a ``verdict`` to the sound statements on keys that are traded or may lose their row."""
+    sound = statements.where(_is_sound())
+    unsettled = stack(
+        per_touched_key(sound.where(changes_key() | F.col("after")[expires].isNotNull())),
+        table.where(F.isnotnull(expires)).select(F.col(spec.key).alias("id")),
+    )
+    verdicts = verdicts_in_order(table, _addressing(sound, unsettled), spec, expires=expires)
+    return statements.join(verdicts.drop("cargo"), "seq", "left")
+
+
 def _decide_key_changes(table: DataFrame, statements: DataFrame, spec: TableSpec) -> DataFrame:
     """Give the sound key changes their ``verdict``.
 
@@ -143,11 +162,7 @@ def _decide_key_changes(table: DataFrame, statements: DataFrame, spec: TableSpec
     """
     trades = (_is_sound() & changes_key()).eqNullSafe(True)
     takes_or_frees = statements.where(_is_sound() & ~F.col("old_id").eqNullSafe(F.col("new_id")))
-    contested = having_key(
-        takes_or_frees.withColumn("id", addressed_id()),
-        per_touched_key(statements.where(trades)),
-        "id",
-    )
+    contested = _addressing(takes_or_frees, per_touched_key(statements.where(trades)))
     verdicts = verdicts_in_order(table, contested, spec).drop("cargo")
     return stack(statements.where(trades).join(verdicts, "seq"), statements.where(~trades))
 

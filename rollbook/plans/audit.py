@@ -39,13 +39,13 @@ from rollbook.scratch import materialize
 from rollbook.sources.catalog import Catalog, Source
 from rollbook.spec import FOREIGN_KEY, UNIQUE_KEY, UNIQUE_NAME, TableSpec
 from rollbook.tables import (
-    GROUP_REQUESTS,
     GROUPS,
+    GROUP_REQUESTS,
     LOG,
     NAME_BYTES,
+    STUDENTS,
     STUDENT_CHANGES,
     STUDENT_REQUESTS,
-    STUDENTS,
 )
 
 

@@ -44,16 +44,15 @@ from rollbook.scratch import materialize
 from rollbook.sources.catalog import Catalog, Source, scan_table
 from rollbook.sources.lines import decode_lines, encode_lines, parse_fields
 from rollbook.sources.runs import DAY, Run, commit_once, gather_days
-from rollbook.tables import LOG, LOG_LINES, STUDENT_CHANGES, STUDENTS
+from rollbook.tables import LOG, LOG_LINES, STUDENTS, STUDENT_CHANGES
 
 
 def log_captured_changes(run: Run, feed: DataFrame) -> None:
     """Append an entry per valid change, and quarantine the changes that the log cannot hold."""
-    changes = feed_changes(feed).withColumn("keyless", lacks_key())
-    entries = as_entries(changes, "seq", "keyless").withColumnRenamed("seq", "id")
+    changes = feed_changes(feed).withColumns({"change_no": F.col("seq"), "keyless": lacks_key()})
+    checked = with_fault(as_entries(changes, "change_no", "keyless"), LOG)
     status = F.coalesce("fault", F.when(F.col("keyless"), "missing_id"))
-    checked = with_fault(entries, LOG).withColumn("status", status).drop("fault", "keyless")
-    checked = checked.withColumnRenamed("id", "change_no")
+    checked = checked.withColumn("status", status).drop("fault", "keyless")
     invalid = checked.where(F.isnotnull("status")).select("change_no", "status")
     run.report(QUARANTINE, feed.join(invalid, "change_no"))
     valid = checked.where(F.isnull("status")).drop("status")

@@ -18,7 +18,7 @@ from rollbook.plans.steps import (
 )
 from rollbook.sources.catalog import Catalog, Source
 from rollbook.sources.runs import Run, commit_once
-from rollbook.tables import GROUP_REQUESTS, GROUPS, STUDENT_CHANGES, STUDENTS
+from rollbook.tables import GROUPS, GROUP_REQUESTS, STUDENTS, STUDENT_CHANGES
 
 
 def group_moves(feed: DataFrame) -> DataFrame:

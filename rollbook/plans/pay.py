@@ -24,14 +24,14 @@ def annual_compensation(spark: SparkSession, source: Source) -> DataFrame:
 def compensation_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Total the valid submissions, and count the others by the reason for refusing them."""
     status = numbers.pay_status(F.col("monthly_salary"), F.col("bonus_percent"))
-    base = F.when(F.isnotnull("compensation"), F.col("monthly_salary") * numbers.MONTHS)
+    yearly_salary = (F.col("monthly_salary") * numbers.MONTHS).cast("decimal(38,2)")
     return (
         annual_compensation(spark, source)
         .groupBy(status.alias("status"))
         .agg(
             F.count("*").alias("submissions"),
             F.count_distinct("employee_id").alias("employees"),
-            F.sum(base).cast("decimal(38,2)").alias("base_total"),
+            F.sum(F.when(F.isnotnull("compensation"), yearly_salary)).alias("base_total"),
             F.sum("compensation").alias("compensation_total"),
         )
     )

@@ -32,7 +32,6 @@ from rollbook.operators.changes import (
 from rollbook.operators.counters import recount_children
 from rollbook.operators.grouping import having_key, per_key, stack
 from rollbook.operators.history import lookup_as_of
-from rollbook.operators.kernels import APPLIED
 from rollbook.operators.statements import (
     addressed_id,
     request_statements,
@@ -53,7 +52,8 @@ from rollbook.scratch import materialize
 from rollbook.sources.catalog import Source
 from rollbook.sources.runs import Run, commit_once
 from rollbook.spec import TableSpec
-from rollbook.tables import GROUP_REQUESTS, GROUPS, STUDENT_REQUESTS, STUDENTS
+from rollbook.statuses import APPLIED
+from rollbook.tables import GROUPS, GROUP_REQUESTS, STUDENTS, STUDENT_REQUESTS
 
 
 def run_registry_session(

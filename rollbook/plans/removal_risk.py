@@ -67,7 +67,7 @@ def student_features(changes: DataFrame, moment: datetime) -> DataFrame:
 
 
 def training_examples(changes: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """The students of ``start``, labelled by whether a DELETE named them by ``end``.
+    """The students of ``start``, labeled by whether a DELETE named them by ``end``.
 
     Students with the same label and nearly the same features become one example with the weight
     ``students``, so the optimizer's many passes read a small table however large the log is.

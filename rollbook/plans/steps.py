@@ -23,6 +23,7 @@ from rollbook.operators.counters import adjust_child_counts
 from rollbook.operators.history import up_to
 from rollbook.operators.keys import assign_identity
 from rollbook.operators.load import Load, validated_load
+from rollbook.operators.schema import apply_defaults
 from rollbook.operators.statements import (
     addressed_id,
     request_statements,
@@ -192,17 +193,12 @@ def load_requests(run: Run, inserts: DataFrame, spec: TableSpec) -> None:
     """Load inserts into a table, with outcomes, quarantine, sequence and the groups' counters."""
     sequences = next_ids(run)
     groups = run.read(GROUPS) if spec.foreign_key else None
+    batch = apply_defaults(inserts, spec.defaults).select("request_no", *spec.columns)
     outcomes, sequences[spec.sequence] = validated_load(
-        run.read(spec),
-        inserts.drop("action", "new_id", "as_of", "requested_at"),
-        spec,
-        "request_no",
-        sequences[spec.sequence],
-        groups,
+        run.read(spec), batch, spec, "request_no", sequences[spec.sequence], groups
     )
     save_sequences(run, sequences)
-    readable = outcomes.select("request_no", *spec.columns, "status", "code", "message")
-    load = Load(run.keep(OUTCOMES, readable))
+    load = Load(run.keep(OUTCOMES, outcomes))
     run.append(spec, load.accepted)
     run.report(QUARANTINE, load.rejected)
     if spec.foreign_key:

@@ -20,8 +20,7 @@ from rollbook.operators.changes import (
 from rollbook.operators.counters import recount_children
 from rollbook.operators.export import export_insert_statements
 from rollbook.operators.grouping import having_key, latest_per_key, per_key
-from rollbook.operators.kernels import APPLIED
-from rollbook.operators.mutate import DELETED, UPDATED, delete_by_key, update_key
+from rollbook.operators.mutate import delete_by_key, update_key
 from rollbook.operators.selection import lookup_by_key
 from rollbook.operators.statements import request_statements, run_statements, was_applied
 from rollbook.operators.validate import check_foreign_key, with_parent_flag
@@ -43,7 +42,8 @@ from rollbook.scratch import fresh_folder, materialize
 from rollbook.sources.catalog import Catalog, Source
 from rollbook.sources.runs import Run, commit_once
 from rollbook.spec import FOREIGN_KEY
-from rollbook.tables import GROUPS, STUDENT_CHANGES, STUDENT_REQUESTS, STUDENTS
+from rollbook.statuses import APPLIED, DELETED, UPDATED
+from rollbook.tables import GROUPS, STUDENTS, STUDENT_CHANGES, STUDENT_REQUESTS
 
 MOVE = "MOVE"
 LOOKUP = "LOOKUP"

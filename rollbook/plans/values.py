@@ -12,9 +12,7 @@ from rollbook.operators import selection
 from rollbook.operators.changes import DELETE, INSERT, UPDATE, WRITES, is_action
 from rollbook.operators.export import export_insert_statements, insert_statement, not_found_message
 from rollbook.operators.generate import generate_random_rows
-from rollbook.operators.kernels import NOT_FOUND
 from rollbook.operators.mutate import (
-    INSERTED,
     delete_by_key,
     delete_where,
     insert_rows,
@@ -39,7 +37,8 @@ from rollbook.plans.steps import (
 )
 from rollbook.sources.catalog import Catalog, Source
 from rollbook.sources.runs import Run, commit_once
-from rollbook.tables import VALUE_REQUESTS, VALUES
+from rollbook.statuses import INSERTED, NOT_FOUND
+from rollbook.tables import VALUES, VALUE_REQUESTS
 
 EXPORT = "EXPORT"
 MIN_RANDOM_ROWS = 10_000

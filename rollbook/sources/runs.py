@@ -12,6 +12,7 @@ import logging
 import uuid
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import closing
 from dataclasses import asdict
 from datetime import date
 from typing import Any
@@ -62,9 +63,7 @@ class Run:
     previous batch's reports and ``notes``.
     """
 
-    def __init__(
-        self, base: Catalog, target: str, pool: ThreadPoolExecutor, previous: dict[str, Any] | None
-    ) -> None:
+    def __init__(self, base: Catalog, target: str, previous: dict[str, Any] | None) -> None:
         self.spark = base.spark
         self.base = base
         self.incremental = previous is not None
@@ -73,7 +72,7 @@ class Run:
         self.notes: dict[str, Any] = dict(previous.get("notes", {}))
         self._target = target
         self._attempt = uuid.uuid4().hex[:12]
-        self._pool = pool
+        self._pool = ThreadPoolExecutor(CONCURRENT_WRITES)
         self._writes: dict[str, Future] = {}
         self._inherited = [*(spec.name for spec in STORED), *previous.get("tables", {})]
         self._tables: dict[str, Layout] = {}
@@ -184,14 +183,25 @@ class Run:
             "notes": self.notes,
         }
 
+    def close(self) -> None:
+        """Cancel the writes that are still under way, as happens when another step has failed."""
+        self._pool.shutdown(wait=False, cancel_futures=True)
+        self.spark.sparkContext.cancelJobsWithTag(self._attempt)
+        self._pool.shutdown()
+
     def _path(self, name: str) -> str:
         return f"{self._target}/{name}/{self._attempt}"
 
     def _start(self, name: str, write: Callable[[str], None]) -> None:
         if name in self._writes:
             raise ValueError(f"A run can write {name} only once.")
-        task = inheritable_thread_target(self.spark)(write)
-        self._writes[name] = self._pool.submit(task, self._path(name))
+
+        @inheritable_thread_target(self.spark)
+        def tagged_write() -> None:
+            self.spark.sparkContext.addJobTag(self._attempt)
+            write(self._path(name))
+
+        self._writes[name] = self._pool.submit(tagged_write)
 
     def _add_parts(self, spec: TableSpec, kept: Layout, rows: DataFrame, by_day: bool) -> None:
         def write(path: str) -> None:
@@ -250,8 +260,7 @@ def commit_once(
     if incremental:
         continues = all(base.manifest.get(name) == identity[name] for name in ("job", "parameters"))
         previous = base.manifest if continues else {}
-    with scratch_space(spark), ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
-        run = Run(base, target, pool, previous)
+    with scratch_space(spark), closing(Run(base, target, previous)) as run:
         work(run)
         contents = run.finish()
     files.publish_json(spark, f"{target}/{MANIFEST}", identity | contents)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from rollbook.statuses import DUPLICATE_ID, DUPLICATE_NAME
+
 NOT_NULL = "not_null"
 MAX_LENGTH = "max_length"
 ALLOWED_VALUES = "allowed_values"
@@ -29,8 +31,8 @@ DEFAULT_REFUSALS = {
     ALLOWED_VALUES: Refusal("bad_value"),
     INITIAL_VALUE: Refusal("bad_initial_value"),
     FOREIGN_KEY: Refusal("missing_parent"),
-    UNIQUE_KEY: Refusal("duplicate_id"),
-    UNIQUE_NAME: Refusal("duplicate_name"),
+    UNIQUE_KEY: Refusal(DUPLICATE_ID),
+    UNIQUE_NAME: Refusal(DUPLICATE_NAME),
 }
 
 

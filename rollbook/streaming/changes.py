@@ -21,7 +21,7 @@ from rollbook.sources.catalog import Catalog, Source
 from rollbook.sources.runs import Run
 from rollbook.spec import TableSpec
 from rollbook.streaming.runner import Step, Stream, first_arrivals
-from rollbook.tables import GROUPS, LOG, STUDENT_CHANGES, STUDENTS
+from rollbook.tables import GROUPS, LOG, STUDENTS, STUDENT_CHANGES
 
 CURRENT_STUDENTS = TableSpec(
     name="current_students", columns={**STUDENTS.columns, "log_id": "bigint"}, key="id"

@@ -2,7 +2,7 @@
 
 They run the same steps as the batch jobs, once per micro-batch, so neither batch boundaries nor
 restarts change the result. Each takes an ``inbox`` folder that senders deliver files to. Without
-one, it works off the source's own table in ``instalments``.
+one, it works off the source's own table in ``installments``.
 """
 
 from __future__ import annotations
@@ -13,23 +13,23 @@ from pyspark.sql import functions as F
 from rollbook.functions.numbers import is_even, parity_verdict
 from rollbook.operators.changes import INSERT, is_action
 from rollbook.operators.grouping import stack
-from rollbook.operators.load import ACCEPTED
 from rollbook.plans.changelog import import_lines
 from rollbook.plans.steps import OUTCOMES, apply_requests, load_requests, set_aside_unknown
 from rollbook.plans.students import apply_student_batch
 from rollbook.sources.catalog import Source
 from rollbook.sources.runs import Run
 from rollbook.spec import TableSpec
-from rollbook.streaming.runner import DEFAULT_INSTALMENTS, Stream
+from rollbook.statuses import ACCEPTED
+from rollbook.streaming.runner import DEFAULT_INSTALLMENTS, Stream
 from rollbook.tables import (
-    GROUP_REQUESTS,
     GROUPS,
+    GROUP_REQUESTS,
     LOG,
     LOG_LINES,
-    STUDENT_REQUESTS,
     STUDENTS,
-    VALUE_REQUESTS,
+    STUDENT_REQUESTS,
     VALUES,
+    VALUE_REQUESTS,
 )
 
 PARITY = TableSpec(
@@ -49,12 +49,12 @@ def _accepted(stream: Stream, columns: dict[str, str]) -> DataFrame:
 
 
 def _load(
-    stream: Stream, requests: TableSpec, table: TableSpec, inbox: str | None, instalments: int
+    stream: Stream, requests: TableSpec, table: TableSpec, inbox: str | None, installments: int
 ) -> DataFrame:
     def step(run: Run, batch: DataFrame) -> None:
         load_requests(run, batch.where(is_action(INSERT)), table)
 
-    stream.drain_in_order(requests, step, inbox, instalments)
+    stream.drain_in_order(requests, step, inbox, installments)
     return _accepted(stream, {"request_no": "bigint", **table.columns})
 
 
@@ -63,11 +63,11 @@ def stream_load_students(
     source: Source,
     target: str | None = None,
     inbox: str | None = None,
-    instalments: int = DEFAULT_INSTALMENTS,
+    installments: int = DEFAULT_INSTALLMENTS,
 ) -> DataFrame:
     """Validate and load student inserts as they arrive. Returns all that were accepted so far."""
     stream = Stream(spark, source, target, "stream_load_students")
-    return _load(stream, STUDENT_REQUESTS, STUDENTS, inbox, instalments)
+    return _load(stream, STUDENT_REQUESTS, STUDENTS, inbox, installments)
 
 
 def stream_load_groups(
@@ -75,11 +75,11 @@ def stream_load_groups(
     source: Source,
     target: str | None = None,
     inbox: str | None = None,
-    instalments: int = DEFAULT_INSTALMENTS,
+    installments: int = DEFAULT_INSTALLMENTS,
 ) -> DataFrame:
     """Validate and load group inserts as they arrive. Returns all that were accepted so far."""
     stream = Stream(spark, source, target, "stream_load_groups")
-    return _load(stream, GROUP_REQUESTS, GROUPS, inbox, instalments)
+    return _load(stream, GROUP_REQUESTS, GROUPS, inbox, installments)
 
 
 def stream_apply_student_requests(
@@ -87,7 +87,7 @@ def stream_apply_student_requests(
     source: Source,
     target: str | None = None,
     inbox: str | None = None,
-    instalments: int = DEFAULT_INSTALMENTS,
+    installments: int = DEFAULT_INSTALLMENTS,
 ) -> DataFrame:
     """Apply student requests as they arrive, keeping the table, the counters and the log current.
 
@@ -99,7 +99,7 @@ def stream_apply_student_requests(
         apply_student_batch(run, batch)
 
     stream = Stream(spark, source, target, "stream_apply_student_requests")
-    stream.drain_in_order(STUDENT_REQUESTS, step, inbox, instalments)
+    stream.drain_in_order(STUDENT_REQUESTS, step, inbox, installments)
     columns = {"request_no": "bigint", "action": "string", "id": "bigint", "status": "string"}
     return stream.report(OUTCOMES, columns)
 
@@ -109,14 +109,14 @@ def stream_import_log_lines(
     source: Source,
     target: str | None = None,
     inbox: str | None = None,
-    instalments: int = DEFAULT_INSTALMENTS,
+    installments: int = DEFAULT_INSTALLMENTS,
 ) -> DataFrame:
     """Watch a folder of numbered text lines and append each valid new log entry once.
 
     Bad lines are quarantined and never stop the stream. Returns all entries imported so far.
     """
     stream = Stream(spark, source, target, "stream_import_log_lines")
-    stream.drain_in_order(LOG_LINES, import_lines, inbox, instalments, as_text=True)
+    stream.drain_in_order(LOG_LINES, import_lines, inbox, installments, as_text=True)
     return _accepted(stream, dict(LOG.columns))
 
 
@@ -125,7 +125,7 @@ def stream_parity_balance(
     source: Source,
     target: str | None = None,
     inbox: str | None = None,
-    instalments: int = DEFAULT_INSTALMENTS,
+    installments: int = DEFAULT_INSTALLMENTS,
 ) -> DataFrame:
     """Apply calls to the value table as they arrive, and publish its parity after each batch.
 
@@ -141,7 +141,7 @@ def stream_parity_balance(
         run.replace(PARITY, _balance(stack(so_far, gone, come)))
 
     stream = Stream(spark, source, target, "stream_parity_balance")
-    latest = stream.drain_in_order(VALUE_REQUESTS, step, inbox, instalments)
+    latest = stream.drain_in_order(VALUE_REQUESTS, step, inbox, installments)
     if latest is stream.start:
         return _balance(_tallies(latest.read(VALUES), F.col("val"), 1))
     return latest.read(PARITY)

@@ -26,7 +26,7 @@ from rollbook.spec import TableSpec
 
 Step = Callable[[Run, DataFrame], None]
 
-DEFAULT_INSTALMENTS = 3
+DEFAULT_INSTALLMENTS = 3
 RECEIVED = "received"
 
 _BATCH = "batch-"
@@ -111,14 +111,14 @@ class Stream:
         spec: TableSpec,
         step: Step,
         inbox: str | None = None,
-        instalments: int = DEFAULT_INSTALMENTS,
+        installments: int = DEFAULT_INSTALLMENTS,
         as_text: bool = False,
     ) -> Catalog:
         """Pass numbered input through ``step``, each number once, for jobs that depend on order.
 
         Whatever is new in ``inbox`` is the next batch, so senders must not deliver a number after
         a higher one was worked off; it would be applied on arrival. Without an inbox, the source's
-        own table is a backlog in no order, which is delivered in ``instalments`` of rising numbers.
+        own table is a fixed backlog in no order, delivered in ``installments`` of rising numbers.
         """
         folder = inbox or f"{self._target}/inbox"
 
@@ -135,7 +135,7 @@ class Stream:
         if inbox is not None:
             drain()
             return self.latest
-        for path, rows in self._pending_instalments(spec, folder, instalments):
+        for path, rows in self._pending_installments(spec, folder, installments):
             # A delivery that was cut short is repeated. Its copies count once, like any others.
             if not files.exists(self.spark, f"{path}/_SUCCESS"):
                 writer = (encode_lines(rows) if as_text else rows).write.mode("append")
@@ -146,22 +146,22 @@ class Stream:
     def _folder(self, number: int) -> str:
         return f"{self._target}/{_BATCH}{number:09d}"
 
-    def _pending_instalments(
+    def _pending_installments(
         self, spec: TableSpec, inbox: str, count: int
     ) -> Iterator[tuple[str, DataFrame]]:
         """Equal ranges of the backlog's numbers, from the last one that an earlier call began."""
         backlog = self.start.read(spec)
-        plan = f"{self._target}/instalments.json"
+        plan = f"{self._target}/installments.json"
         ranges = files.read_json(self.spark, plan)
         if ranges is None:
             low, high = (end or 0 for end in backlog.agg(F.min(spec.key), F.max(spec.key)).first())
             width = (high - low) // count + 1
             ranges = [[at, min(at + width - 1, high)] for at in range(low, high + 1, width)]
             files.publish_json(self.spark, plan, ranges)
-        begun = len(files.list_names(self.spark, inbox, "instalment-"))
+        begun = len(files.list_names(self.spark, inbox, "installment-"))
         for number in range(max(begun - 1, 0), len(ranges)):
             rows = backlog.where(F.col(spec.key).between(*ranges[number]))
-            yield f"{inbox}/instalment-{number:06d}", rows
+            yield f"{inbox}/installment-{number:06d}", rows
 
 
 def first_arrivals(run: Run, batch: DataFrame, key: str) -> DataFrame:
@@ -195,6 +195,7 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     }
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:

@@ -9,6 +9,7 @@ from rollbook.spec import (
     Refusal,
     TableSpec,
 )
+from rollbook.statuses import DUPLICATE_ID, DUPLICATE_NAME
 
 NAME_BYTES = 20
 
@@ -22,7 +23,7 @@ STUDENTS = TableSpec(
     sequence="next_student_id",
     refusals={
         FOREIGN_KEY: Refusal("missing_group", -20001, "Exception: group_id does not exist"),
-        UNIQUE_KEY: Refusal("duplicate_id", -20001, "Student ID must be unique {id}"),
+        UNIQUE_KEY: Refusal(DUPLICATE_ID, -20001, "Student ID must be unique {id}"),
     },
 )
 
@@ -38,8 +39,8 @@ GROUPS = TableSpec(
     sequence="next_group_id",
     refusals={
         INITIAL_VALUE: Refusal("nonzero_counter", -20002, "c_val must be 0 upon insertion"),
-        UNIQUE_KEY: Refusal("duplicate_id", -20001, "group_id must be unique"),
-        UNIQUE_NAME: Refusal("duplicate_name", -20001, "group_name must be unique"),
+        UNIQUE_KEY: Refusal(DUPLICATE_ID, -20001, "group_id must be unique"),
+        UNIQUE_NAME: Refusal(DUPLICATE_NAME, -20001, "group_name must be unique"),
     },
 )
 
@@ -55,7 +56,7 @@ LOG = TableSpec(
         "action_date": "timestamp_ntz",
     },
     key="id",
-    required=("id", "action", "student_name", "group_id", "action_date"),
+    required=("action", "student_name", "group_id", "action_date"),
     max_bytes={"student_name": NAME_BYTES},
     allowed={"action": ("INSERT", "UPDATE", "DELETE")},
     dated_by="action_date",

@@ -15,7 +15,7 @@ from rollbook.operators.kernels import label_components
 from rollbook.operators.statements import request_statements, run_statements
 from rollbook.operators.timeline import Timeline
 from rollbook.sources.catalog import Catalog
-from rollbook.tables import GROUP_REQUESTS, GROUPS
+from rollbook.tables import GROUPS, GROUP_REQUESTS
 from tests import serial
 from tests.datasets import group_request, minute, read_tables
 from tests.support import assert_rows, frame, rows
@@ -76,7 +76,7 @@ def merged_one_by_one(links):
 
 @settings(deadline=None, database=None)
 @given(st.lists(st.tuples(st.integers(-15, 15), st.integers(-15, 15)), min_size=1))
-def test_labelling_a_small_graph(links):
+def test_labeling_a_small_graph(links):
     batch = pa.record_batch(dict(zip("ab", zip(*links, strict=True), strict=True)))
     (labels,) = label_components(iter([batch]))
     pairs = zip(*labels.to_pydict().values(), strict=True)
