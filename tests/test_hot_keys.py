@@ -1,17 +1,20 @@
 """The operators that split hot keys and long chains give the results of a single pass in order."""
 
 import random
+import subprocess
+import sys
 from itertools import groupby
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from rollbook.operators import timeline as timeline_module
 from rollbook.operators.components import connected_components
-from rollbook.operators.kernels import label_components
+from rollbook.operators.kernels import decide_in_order, label_components
 from rollbook.operators.statements import request_statements, run_statements
 from rollbook.operators.timeline import Timeline
 from rollbook.sources.catalog import Catalog
@@ -125,3 +128,9 @@ def test_one_cluster_too_large_for_a_task_is_decided_exactly(cramped, make_sourc
         expected.append((request["request_no"], status, counter))
     counter = F.when(F.col("status") == "applied", F.col("after.c_val"))
     assert_rows(rows(outcomes, "seq", "status", counter), expected)
+
+
+def test_executors_can_load_the_python_loops_without_the_package(tmp_path):
+    blocked = "import pickle, sys; sys.modules['rollbook'] = None; pickle.load(sys.stdin.buffer)"
+    shipped = cloudpickle.dumps([decide_in_order, label_components])
+    subprocess.run([sys.executable, "-c", blocked], input=shipped, cwd=tmp_path, check=True)
