@@ -86,6 +86,12 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _is_required(parameter: inspect.Parameter) -> bool:
+    """A command has to say where its version goes and which times it means, despite any default."""
+    names_times = parameter.annotation in ("Moment", "Sequence[Moment]")
+    return parameter.default is parameter.empty or parameter.name == "target" or names_times
+
+
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="rollbook", description="Maintain a student registry.")
@@ -96,11 +102,9 @@ def build_parser() -> argparse.ArgumentParser:
             name, help=about.splitlines()[0].replace("%", "%%"), description=about
         )
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            # A version without a target would end up where nobody looks for it.
-            required = parameter.default is parameter.empty or parameter.name == "target"
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
-                required=required,
+                required=_is_required(parameter),
                 default=argparse.SUPPRESS,
                 **_OPTIONS[parameter.annotation.removesuffix(" | None")],
             )

@@ -13,7 +13,9 @@ COMPENSATION_TYPE = "decimal(30,6)"
 
 def is_even(number: Column) -> Column:
     """Whether a number is an exact multiple of two. A fraction is not, and a null is unknown."""
-    return number % 2 == 0
+    # The remainder of a decimal is slow, so it is left for the numbers that exceed 64 bits.
+    whole = number.try_cast("bigint")
+    return F.coalesce((whole == number) & (whole % 2 == 0), number % 2 == 0)
 
 
 def parity_verdict(evens: Column, odds: Column) -> Column:

@@ -81,6 +81,14 @@ def net_patch(changes: DataFrame) -> DataFrame:
     return latest_per_key(key_events(changes), ["id"], ORDER)
 
 
+def combine_patches(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """One patch with the effect of both."""
+    layers = later.select("id", "row", F.lit(1).alias("layer")).unionByName(
+        earlier.select("id", "row", F.lit(0).alias("layer"))
+    )
+    return latest_per_key(layers, ["id"], ["layer"]).drop("layer")
+
+
 def as_patch(table: DataFrame, key: str = "id") -> DataFrame:
     """A table's rows as the events that would set them."""
     payload = [name for name in table.columns if name != key]

@@ -50,7 +50,7 @@ def settle(statements: DataFrame, stored: DataFrame) -> DataFrame:
         return _decide(pieces, _stored_balances(pieces, stored)).select(*_RESULT)
 
     clustered = materialize(_with_cluster(statements, stored))
-    timeline = Timeline(clustered, "cluster", ORDER)
+    timeline = Timeline(clustered, "cluster", ORDER, balance=False)
     pieces = clustered.withColumn("slice", timeline.slice_number())
     whole = pieces.where(F.col("slice") == 0)
     decided = _decide(whole, _stored_balances(whole, stored))
@@ -75,7 +75,7 @@ def _with_cluster(statements: DataFrame, stored: DataFrame) -> DataFrame:
         )
     ]
     return (
-        statements.withColumn("node", F.xxhash64(F.coalesce("old_id", "new_id", "seq")))
+        statements.withColumn("node", F.xxhash64(F.coalesce("old_id", "new_id")))
         .join(connected_components(stack(*links)), "node", "left")
         .select(*statements.columns, F.coalesce("component", "node").alias("cluster"))
     )

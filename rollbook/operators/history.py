@@ -153,15 +153,18 @@ def replay_log(changes: DataFrame, spec: TableSpec, parent: DataFrame | None = N
     an UPDATE or DELETE of an absent row, the conflicts 'null_id', missing parent and
     'duplicate_id', and otherwise 'applied'.
     """
-    writes = changes.where(is_action(*WRITES))
-    fault = F.when(F.isnull("new_id"), NULL_ID)
+    checked, fault = changes, F.when(F.isnull("new_id"), NULL_ID)
     if parent is not None:
-        writes = with_parent_flag(writes, parent, f"after.{spec.foreign_key}")
+        checked = with_parent_flag(changes, parent, f"after.{spec.foreign_key}")
         fault = fault.when(~F.col("has_parent"), spec.refusal(FOREIGN_KEY).status)
     fault = F.when(is_action(INSERT, UPDATE), fault)
-    statements = materialize(writes.select(*changes.columns, fault.alias("fault")))
+    statements = materialize(checked.select(*changes.columns, fault.alias("fault")))
 
     empty = changes.limit(0).select(F.col("new_id").alias(spec.key), "after.*")
+    status = (
+        F.when(~is_action(*WRITES), IGNORED)
+        .when(F.col("status") == NOT_FOUND, NO_MATCH)
+        .otherwise(F.col("status"))
+    )
     outcomes = statement_statuses(empty, statements, spec)
-    ignored = changes.where(~is_action(*WRITES)).withColumn("status", F.lit(IGNORED))
-    return Replay(materialize(stack(outcomes.replace(NOT_FOUND, NO_MATCH, ["status"]), ignored)))
+    return Replay(materialize(outcomes.withColumn("status", status)))

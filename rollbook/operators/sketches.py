@@ -81,7 +81,8 @@ def decimal_percentiles(rows: DataFrame, column: str, percentiles: Sequence[int]
     """
     amount = F.col(column)
     decimal_type = rows.schema[column].dataType
-    rough = amount.cast("double")
+    rows = rows.select(column, amount.cast("double").alias("_rough"))
+    rough = F.col("_rough")
     shares = [percentile / 100 for percentile in percentiles]
     estimates = rows.agg(F.percentile_approx(rough, shares, QUANTILE_ACCURACY)).first()[0]
     steps = array_literal([step / _TIE_STEPS for step in range(_TIE_STEPS + 1)], DoubleType())

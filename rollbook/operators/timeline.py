@@ -1,7 +1,7 @@
 """Running windows over each key's rows that do not put a hot key into one task.
 
 A plain window sorts all rows of a key in a single task. A timeline first samples its input. Keys
-with more rows than a task should take are cut into slices of consecutive rows. Every slice gets
+with more than a task's share of the rows are cut into slices of consecutive rows. Every slice gets
 its own window, and a one-row summary of each slice carries the running value into later ones.
 The sample only decides where the cuts fall: results are exact for any cuts, and without a hot key
 the plan is a plain window.
@@ -13,15 +13,17 @@ from collections.abc import Callable, Mapping, Sequence
 from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rollbook.functions.search import bucket_number
 from rollbook.scratch import materialize
 from rollbook.session import task_rows
 
-SAMPLES_PER_SLICE = 20
-MAX_SAMPLE = 200_000
+# A task's worth of rows gets this many samples, and no slice is cut from fewer than the minimum.
+SAMPLES_PER_TASK = 200
+MIN_SAMPLES_PER_SLICE = 10
+MAX_SAMPLE = 100_000
 
 
 class _Fold(NamedTuple):
@@ -52,14 +54,19 @@ class Timeline:
 
     ``rows`` is only sampled. The methods accept any frame with the key and order columns, so a
     cheap frame can stand in for a costly one that has about the same keys.
+
+    A key is cut if it would keep one task busy long after the others. Without ``balance``, that
+    happens only if it has more than ``task_rows``.
     """
 
-    def __init__(self, rows: DataFrame, key: str, order: Sequence[str]) -> None:
+    def __init__(
+        self, rows: DataFrame, key: str, order: Sequence[str], balance: bool = True
+    ) -> None:
         self._key = key
         self._order = list(order)
         places = rows.select(key, *order)
         self._cut_type = places.schema
-        self._cuts = _sample_cuts(places)
+        self._cuts = _sample_cuts(places, balance)
 
     @property
     def has_hot_keys(self) -> bool:
@@ -120,7 +127,7 @@ class Timeline:
         )
         earlier_slices = earlier([self._key], ["_slice"])
         carried = [fold.running(F.col(name)).over(earlier_slices).alias(name) for name in values]
-        # One row per slice, and there are at most 2 * MAX_SAMPLE / SAMPLES_PER_SLICE slices.
+        # One row per slice, and there are at most 2 * MAX_SAMPLE / MIN_SAMPLES_PER_SLICE slices.
         carries = F.broadcast(summaries.select("_slice", F.struct(*carried).alias("_carry")))
         combined = {name: fold.combine(F.col(name), F.col("_carry")[name]) for name in values}
         return (
@@ -131,15 +138,24 @@ class Timeline:
         )
 
 
-def _sample_cuts(places: DataFrame) -> list[dict[str, object]]:
-    """Where the slices of hot keys begin, sorted. ``places`` has the key, then the order."""
-    slice_rows = task_rows(places.sparkSession)
-    per_slice = min(SAMPLES_PER_SLICE, slice_rows)
-    drawn = places.sample(fraction=per_slice / slice_rows, seed=0)
+def _sorted_sample(places: DataFrame, fraction: float) -> tuple[list[Row], float]:
+    """A ``fraction`` of the rows, or less to stay within MAX_SAMPLE, and the fraction drawn."""
+    drawn = places.sample(fraction=fraction, seed=0)
     while len(sample := drawn.limit(MAX_SAMPLE + 1).sort(*places.columns).collect()) > MAX_SAMPLE:
-        # A very large input gets larger slices rather than ever more of them.
         drawn = materialize(drawn)
-        drawn = drawn.sample(fraction=0.9 * MAX_SAMPLE / drawn.count(), seed=0)
+        thinning = 0.9 * MAX_SAMPLE / drawn.count()
+        drawn, fraction = drawn.sample(fraction=thinning, seed=0), fraction * thinning
+    return sample, fraction
+
+
+def _sample_cuts(places: DataFrame, balance: bool) -> list[dict[str, object]]:
+    """Where the slices of hot keys begin, sorted. ``places`` has the key, then the order."""
+    spark = places.sparkSession
+    sample, fraction = _sorted_sample(places, min(1.0, SAMPLES_PER_TASK / task_rows(spark)))
+    per_slice = int(task_rows(spark) * fraction)
+    if balance:
+        per_slice = min(per_slice, len(sample) // (2 * spark.sparkContext.defaultParallelism))
+    per_slice = max(per_slice, MIN_SAMPLES_PER_SLICE)
 
     cuts = []
     for key, group in groupby(sample, key=lambda place: place[0]):

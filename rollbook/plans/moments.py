@@ -1,4 +1,4 @@
-"""The times that jobs use when the caller names none."""
+"""The times that jobs use when a call from Python names none."""
 
 from datetime import datetime
 

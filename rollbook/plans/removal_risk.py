@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timedelta
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -25,18 +26,13 @@ FEATURES = ["group_risk", "activity", "idleness"]
 # A group's share of deletes is pulled toward the whole log's as if it had this many more entries.
 SMOOTHING = 10
 
-# Two imaginary students, of whom the one in the riskier group left. They keep the model defined,
-# and pointing the right way, while the log is too short to hold both outcomes.
-_PRIOR = """
-SELECT group_risk, 0D AS activity, 0D AS idleness, label, 1L AS students
-FROM VALUES (1D, 1D), (-1D, 0D) AS prior(group_risk, label)
-"""
+logger = logging.getLogger(__name__)
 
 
 def student_features(changes: DataFrame, moment: datetime) -> DataFrame:
     """Describe each student who is present at ``moment``, from what the log knew by then.
 
-    ``group_risk`` compares the share of deletes in the student's group with that in the whole log.
+    ``group_risk`` compares the ``delete_share`` of the student's group with that of the whole log.
     ``activity`` counts the id's entries and ``idleness`` the days since the last one. All three
     are logarithms.
     """
@@ -60,6 +56,7 @@ def student_features(changes: DataFrame, moment: datetime) -> DataFrame:
     return students.join(groups, "group_id").select(
         "id",
         "group_id",
+        share.alias("delete_share"),
         F.log(share / overall).alias("group_risk"),
         F.log("events").alias("activity"),
         F.log1p(idle_days).alias("idleness"),
@@ -83,6 +80,16 @@ def training_examples(changes: DataFrame, start: datetime, end: datetime) -> Dat
     )
 
 
+def _train(examples: DataFrame, folder: str) -> PipelineModel:
+    """Fit a model, save it and return the saved one."""
+    stages = [
+        VectorAssembler(inputCols=FEATURES, outputCol="features"),
+        LogisticRegression(weightCol="students", regParam=0.01),
+    ]
+    Pipeline(stages=stages).fit(examples).save(folder)
+    return PipelineModel.load(folder)
+
+
 def predict_student_removal(
     spark: SparkSession,
     source: Source,
@@ -94,22 +101,22 @@ def predict_student_removal(
 
     A logistic regression learns from the students of one horizon earlier, whose outcomes are known
     by the cutoff. It is saved in the folder ``model``, and the saved model gives the scores.
-    Entries after the cutoff are not read.
+    Entries after the cutoff are not read. While the log is too short to hold both outcomes, there
+    is no model, and a student's score is the share of deletes in the group.
     """
     cutoff = to_datetime(cutoff)
 
     def work(run: Run) -> None:
         changes = read_history(run.base, until=cutoff)
-        examples = training_examples(changes, cutoff - timedelta(days=horizon_days), cutoff)
-        stages = [
-            VectorAssembler(inputCols=FEATURES, outputCol="features"),
-            LogisticRegression(weightCol="students", regParam=0.01, family="binomial"),
-        ]
-        model = Pipeline(stages=stages).fit(materialize(examples.unionByName(spark.sql(_PRIOR))))
-        model.save(run.folder("model"))
-        saved = PipelineModel.load(run.folder("model"))
-        scored = saved.transform(student_features(changes, cutoff))
-        score = F.round(vector_to_array(F.col("probability"))[1], 8)
+        start = cutoff - timedelta(days=horizon_days)
+        examples = materialize(training_examples(changes, start, cutoff))
+        scored = student_features(changes, cutoff)
+        if examples.agg(F.min("label") < F.max("label")).first()[0]:
+            scored = _train(examples, run.folder("model")).transform(scored)
+            score = F.round(vector_to_array(F.col("probability"))[1], 8)
+        else:
+            logger.warning("The log up to %s is too short to learn from.", cutoff)
+            score = F.col("delete_share")
         run.report("scores", scored.select("id", "group_id", score.alias("score")))
 
     parameters = {"cutoff": cutoff, "horizon_days": horizon_days}

@@ -234,7 +234,7 @@ def truncate_fractional_values(
 ) -> DataFrame:
     """Make all values whole by cutting their fractions off toward zero."""
     return update_values_where(
-        spark, source, target, condition="val % 1 != 0", assignments={"val": "val - val % 1"}
+        spark, source, target, condition="val != bigint(val)", assignments={"val": "bigint(val)"}
     )
 
 
@@ -253,4 +253,4 @@ def delete_values_where(
 
 def delete_odd_values(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Delete all values that are not exact multiples of two. Rows without a value stay."""
-    return delete_values_where(spark, source, target, condition="val % 2 != 0")
+    return delete_values_where(spark, source, target, "val != bigint(val) OR bigint(val) % 2 != 0")

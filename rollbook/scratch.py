@@ -14,6 +14,12 @@ from rollbook.sources.files import hadoop_path
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Scratch tables are short-lived, so writing fast matters more than size or a completion marker.
+_WRITE_OPTIONS = {
+    "parquet.enable.dictionary": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 _own_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
@@ -42,7 +48,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     spark = spark or rows.sparkSession
     own = _own_folder.get()
     path = f"{own}/{uuid.uuid4().hex}" if own else fresh_folder(spark, "scratch")
-    rows.write.parquet(path)
+    rows.write.options(**_WRITE_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

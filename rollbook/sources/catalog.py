@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook.operators.changes import apply_patch
-from rollbook.operators.grouping import latest_per_key
 from rollbook.sources import files
 from rollbook.spec import TableSpec
 
@@ -30,13 +29,16 @@ Source = str | Sequence[str]
 class Layout:
     """Where a table's rows are.
 
-    ``parts`` maps each path to the ISO day that all its rows are dated, or to None. ``patches``
-    are small sets of changed and removed rows that override the parts, oldest first. ``maxima``
-    has the largest values of some columns, as text, where the last writer knew them.
+    Attributes:
+        parts: Each path, with the ISO day that all its rows are dated, or else None.
+        patch: The path of the rows that a stream has changed or removed since the parts.
+        patched_batches: How many batches that patch sums up.
+        maxima: The largest values of some columns, as text, where the last writer knew them.
     """
 
     parts: dict[str, str | None] = field(default_factory=dict)
-    patches: list[str] = field(default_factory=list)
+    patch: str | None = None
+    patched_batches: int = 0
     maxima: dict[str, str] = field(default_factory=dict)
 
     def paths(self, first: date | None = None, last: date | None = None) -> list[str]:
@@ -53,6 +55,12 @@ def scan_table(spark: SparkSession, spec: TableSpec, *paths: str) -> DataFrame:
     return spark.read.schema(spec.schema).parquet(*paths)
 
 
+def scan_patch(spark: SparkSession, spec: TableSpec, path: str) -> DataFrame:
+    """Read a patch for the table: each key as ``id``, with its ``row`` or null."""
+    fields = ", ".join(f"`{name}`: {spec.columns[name]}" for name in spec.payload)
+    return spark.read.schema(f"id {spec.columns[spec.key]}, row struct<{fields}>").parquet(path)
+
+
 class Catalog:
     """The tables of one or more folders. The first folder that has a table provides it."""
 
@@ -91,14 +99,9 @@ class Catalog:
         """A table's rows. Day folders before ``first`` or after ``last`` are not opened."""
         layout = self.layout(spec)
         rows = scan_table(self.spark, spec, *layout.paths(first, last))
-        if not layout.patches:
-            return rows
-        fields = ", ".join(f"`{name}`: {spec.columns[name]}" for name in spec.payload)
-        schema = f"id {spec.columns[spec.key]}, row struct<{fields}>, layer int"
-        layers = self.spark.read.schema(schema).parquet(*layout.patches)
-        if len(layout.patches) > 1:
-            layers = latest_per_key(layers, ["id"], ["layer"])
-        return apply_patch(rows, layers, key=spec.key)
+        if layout.patch:
+            return apply_patch(rows, scan_patch(self.spark, spec, layout.patch), key=spec.key)
+        return rows
 
     def read_or_empty(self, spec: TableSpec) -> DataFrame:
         """A table's rows, or no rows if nothing has written the table yet."""

@@ -15,6 +15,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import closing
 from dataclasses import asdict
 from datetime import date
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -22,17 +23,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rollbook.operators.changes import apply_patch, as_patch
+from rollbook.operators.changes import apply_patch, as_patch, combine_patches
 from rollbook.scratch import fresh_folder, materialize, scratch_space
 from rollbook.session import task_rows
 from rollbook.sources import files
-from rollbook.sources.catalog import MANIFEST, Catalog, Layout, Source
+from rollbook.sources.catalog import MANIFEST, Catalog, Layout, Source, scan_patch
 from rollbook.spec import TableSpec
 from rollbook.tables import STORED
 
 DAY = "log_day"
 CONCURRENT_WRITES = 6
-MAX_PATCHES = 16
+MAX_PATCHED_BATCHES = 16
 # Even few rows can fall on hundreds of days, and opening that many files in turn is slow.
 DAY_WRITERS = 8
 
@@ -63,12 +64,12 @@ class Run:
     previous batch's reports and ``notes``.
     """
 
-    def __init__(self, base: Catalog, target: str, previous: dict[str, Any] | None) -> None:
+    def __init__(self, base: Catalog, target: str, incremental: bool, continues: bool) -> None:
         self.spark = base.spark
         self.base = base
-        self.incremental = previous is not None
-        self.continues = bool(previous)
-        previous = previous or {}
+        self.incremental = incremental
+        self.continues = continues
+        previous = base.manifest if continues else {}
         self.notes: dict[str, Any] = dict(previous.get("notes", {}))
         self._target = target
         self._attempt = uuid.uuid4().hex[:12]
@@ -103,23 +104,26 @@ class Run:
         """
         layout = self.base.find(spec.name) or Layout()
         rows = rows.select(*spec.columns)
-        if layout.patches:
+        if layout.patch:
             self.merge(spec, as_patch(rows, spec.key))
         else:
             kept = Layout(layout.parts, maxima={name: str(top) for name, top in maxima.items()})
             self._add_parts(spec, kept, rows, by_day=spec.dated_by is not None)
 
     def merge(self, spec: TableSpec, patch: DataFrame) -> None:
-        """Set and clear rows. A stream writes only the patch, until too many have piled up."""
+        """Set and clear rows. A stream extends the table's patch, and applies it only at times."""
         layout = self.base.find(spec.name) or Layout()
-        if self.incremental and len(layout.patches) < MAX_PATCHES:
-            layer = patch.select("id", "row", F.lit(len(layout.patches)).alias("layer"))
-            self._tables[spec.name] = Layout(layout.parts, [*layout.patches, self._path(spec.name)])
-            self._start(spec.name, lambda path: write_table(layer, path))
+        if not self.incremental or layout.patched_batches >= MAX_PATCHED_BATCHES:
+            # The patch is read twice, which a micro-batch with state does not allow.
+            patch = materialize(patch, self.spark) if self.incremental else patch
+            self.replace(spec, apply_patch(self.base.read_or_empty(spec), patch, key=spec.key))
             return
-        if self.incremental:
-            patch = materialize(patch, self.spark)
-        self.replace(spec, apply_patch(self.base.read_or_empty(spec), patch, key=spec.key))
+        if layout.patch:
+            patch = combine_patches(scan_patch(self.spark, spec, layout.patch), patch)
+        path, batches = self._path(spec.name), layout.patched_batches + 1
+        self._tables[spec.name] = Layout(layout.parts, path, batches)
+        self._reports.pop(spec.name, None)
+        self._start(spec.name, partial(write_table, patch.select("id", "row")))
 
     def rewrite_days(
         self,
@@ -145,7 +149,7 @@ class Run:
         """Write rows that describe this run, and that later jobs do not inherit."""
         paths = [*self._reports.get(name, {}).get("paths", []), self._path(name)]
         self._reports[name] = {"schema": rows.schema.jsonValue(), "paths": paths}
-        self._start(name, lambda path: write_table(rows, path, partition_by))
+        self._start(name, partial(write_table, rows, partition_by=partition_by))
 
     def written(self, name: str) -> DataFrame:
         """Wait for a report or a replaced table, and return it from its files."""
@@ -200,6 +204,7 @@ class Run:
         def tagged_write() -> None:
             self.spark.sparkContext.addJobTag(self._attempt)
             write(self._path(name))
+            logger.info("Wrote %s", self._path(name))
 
         self._writes[name] = self._pool.submit(tagged_write)
 
@@ -256,11 +261,9 @@ def commit_once(
         logger.info("%s has already committed %s", job, target)
         return version
 
-    previous = None
-    if incremental:
-        continues = all(base.manifest.get(name) == identity[name] for name in ("job", "parameters"))
-        previous = base.manifest if continues else {}
-    with scratch_space(spark), closing(Run(base, target, previous)) as run:
+    same_job = all(base.manifest.get(name) == identity[name] for name in ("job", "parameters"))
+    run = Run(base, target, incremental, continues=incremental and same_job)
+    with scratch_space(spark), closing(run):
         work(run)
         contents = run.finish()
     files.publish_json(spark, f"{target}/{MANIFEST}", identity | contents)

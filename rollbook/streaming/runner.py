@@ -30,6 +30,8 @@ DEFAULT_INSTALLMENTS = 3
 RECEIVED = "received"
 
 _BATCH = "batch-"
+# By default, Spark would skip a late file whose modification time is more than a week old.
+_FILE_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -73,7 +75,7 @@ class Stream:
         for path in layout.parts or [f"{self._target}/{spec.name}"]:
             parent, _, name = path.rpartition("/")
             names[parent].append(name)
-        reader = self.spark.readStream.schema(spec.schema).option("recursiveFileLookup", True)
+        reader = self.spark.readStream.options(**_FILE_OPTIONS).schema(spec.schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream takes one folder or one pattern, and only a pattern can name a single file.
@@ -126,7 +128,7 @@ class Stream:
             step(run, first_arrivals(run, batch, spec.key))
 
         def drain() -> None:
-            reader = self.spark.readStream.option("recursiveFileLookup", True)
+            reader = self.spark.readStream.options(**_FILE_OPTIONS)
             if as_text:
                 self.drain(decode_lines(reader.text(folder)), deduplicated)
             else:

@@ -1,5 +1,7 @@
 """Neither arrival order, copies, batch boundaries nor restarts change what a stream computes."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -28,7 +30,7 @@ def run_with_stops(monkeypatch, start):
 
 
 def feed_in_three_files(spark, tangled, tmp_path, monkeypatch, job, table):
-    """Deliver a table in no order, with copies in other files and a last file that comes late."""
+    """Deliver a table in no order, with copies in other files and a very old file that comes last."""
     given = datasets.tangled(seed=1)[table]
     feed = tmp_path / "feed"
 
@@ -39,6 +41,7 @@ def feed_in_three_files(spark, tangled, tmp_path, monkeypatch, job, table):
         write_file(feed / f"{table}.parquet/{part}.parquet", table, given[part::3])
     run_with_stops(monkeypatch, start)
     write_file(feed / f"{table}.parquet/2.parquet", table, given[2::3] + given[:40])
+    os.utime(feed / f"{table}.parquet/2.parquet", (1_000, 1_000))
     return start()
 
 
@@ -51,8 +54,8 @@ def feed_in_three_files(spark, tangled, tmp_path, monkeypatch, job, table):
     ],
 )
 def test_changes_in_any_order(spark, tangled, tmp_path, monkeypatch, job, table):
-    # With so few patches allowed, the second batch folds them into the table.
-    monkeypatch.setattr(runs, "MAX_PATCHES", 1)
+    # With this limit, the second batch applies the patch to the table.
+    monkeypatch.setattr(runs, "MAX_PATCHED_BATCHES", 1)
     result = feed_in_three_files(spark, tangled, tmp_path, monkeypatch, job, table)
     assert_rows(result, expected_rows(job, tangled))
 
