@@ -171,6 +171,8 @@ def tangled(seed):
     dice = _Dice(seed)
     students = [(key, dice.name(), dice.key(14)) for key in {dice.key() for _ in range(70)}]
     log_ids = dice.numbers(400)
+    mass_delete = [("DELETE", datetime(2025, 1, 5))] * 25
+    log_actions = mass_delete + [(dice.action(), dice.time()) for _ in log_ids[len(mass_delete) :]]
     renumbered = [(key + 100, name, group) for key, name, group in students[:8]]
     roster = students[8:] + renumbered + [(200, "Newcomer", 1)]
     roster += [dice.unchecked_student(dice.maybe(dice.choice(roster)[0])) for _ in range(30)]
@@ -203,8 +205,8 @@ def tangled(seed):
             for key in (0, 1, 2, 3, 5, 6, 7, 9, 10, 12, 16, 17, 2**53 + 1)
         ],
         "students_log": [
-            (number, dice.action(), *dice.id_pair(), dice.name(), dice.key(14), dice.time())
-            for number in log_ids
+            (number, action, *dice.id_pair(), dice.name(), dice.key(14), time)
+            for number, (action, time) in zip(log_ids, log_actions, strict=True)
         ],
         "mytable": [(key, dice.amount()) for key in {dice.key() for _ in range(70)}],
         "id_sequences": [(20, 11, 35), (25, 4, 30)],

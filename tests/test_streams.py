@@ -30,7 +30,7 @@ def run_with_stops(monkeypatch, start):
 
 
 def feed_in_three_files(spark, tangled, tmp_path, monkeypatch, job, table):
-    """Deliver a table in no order, with copies in other files and a very old file that comes last."""
+    """Deliver a table in no order, with copies in other files and a very old file coming last."""
     given = datasets.tangled(seed=1)[table]
     feed = tmp_path / "feed"
 
