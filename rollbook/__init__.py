@@ -1,7 +1,8 @@
 """Keep a student registry, its counters and its change log correct on Spark.
 
-``functions`` holds column expressions, ``operators`` DataFrame transformations, ``sources`` the
-readers and writers, ``plans`` the batch jobs and ``streaming`` the streaming jobs.
+From the bottom up: ``functions`` holds column expressions, ``operators`` DataFrame transformations
+for any table, ``sources`` the readers and writers, and ``steps`` the registry's building blocks.
+``plans`` has the batch jobs and ``streaming`` the streaming jobs.
 """
 
 __version__ = "0.1.0"

@@ -33,15 +33,15 @@ from rollbook.operators.validate import (
     not_null,
     with_parent_flag,
 )
-from rollbook.plans.steps import feed_changes, read_feed, read_history
-from rollbook.plans.students import MOVE
 from rollbook.scratch import materialize
 from rollbook.sources.catalog import Catalog, Source
 from rollbook.spec import FOREIGN_KEY, UNIQUE_KEY, UNIQUE_NAME, TableSpec
+from rollbook.steps.feeds import feed_changes, read_feed, read_history
 from rollbook.tables import (
     GROUPS,
     GROUP_REQUESTS,
     LOG,
+    MOVE,
     NAME_BYTES,
     STUDENTS,
     STUDENT_CHANGES,

@@ -1,7 +1,7 @@
 """The findings of the audits in DuckDB SQL."""
 
 from rollbook.plans.groups_sql import SIZED_GROUPS
-from rollbook.plans.steps_sql import FEED_HALVES, LOG_HALVES, replayed, requests
+from rollbook.plans.shared_sql import FEED_HALVES, LOG_HALVES, replayed, requests
 
 BROKEN_REQUEST_RULES = """
 WITH pending AS (

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.times import Moment, time_literal, to_datetime
@@ -17,49 +16,28 @@ from rollbook.operators.changes import (
     WRITES,
     capture_changes,
     is_action,
-    lacks_key,
     live_rows,
     net_patch,
 )
-from rollbook.operators.export import change_statement
-from rollbook.operators.keys import number_rows
-from rollbook.operators.load import Load, validated_load
 from rollbook.operators.selection import filter_rows
-from rollbook.operators.validate import with_fault
 from rollbook.plans.moments import LATER_RESTORE_POINT, RESTORE_POINT, TABLES_STORED_AT
-from rollbook.plans.steps import (
-    NEW_ENTRIES,
-    OUTCOMES,
-    QUARANTINE,
-    append_to_log,
-    as_entries,
-    feed_changes,
+from rollbook.scratch import materialize
+from rollbook.sources.catalog import Catalog, Source
+from rollbook.sources.lines import decode_lines, encode_lines
+from rollbook.sources.runs import DAY, Run, commit_once
+from rollbook.steps.entries import (
+    drop_entries_since,
+    import_lines,
     insert_entries,
-    log_changes,
+    log_captured_changes,
     log_differences,
-    read_feed,
-    read_history,
 )
-from rollbook.scratch import materialize
-from rollbook.sources.catalog import Catalog, Source, scan_table
-from rollbook.sources.lines import decode_lines, encode_lines, parse_fields
-from rollbook.sources.runs import DAY, Run, commit_once, gather_days
+from rollbook.steps.feeds import log_changes, read_feed, read_history
+from rollbook.steps.reports import NEW_ENTRIES, OUTCOMES, SCRIPT_STEPS
+from rollbook.steps.scripts import export_script
 from rollbook.tables import LOG, LOG_LINES, STUDENTS, STUDENT_CHANGES
 
 
-def log_captured_changes(run: Run, feed: DataFrame) -> None:
-    """Append an entry per valid change, and quarantine the changes that the log cannot hold."""
-    changes = feed_changes(feed).withColumns({"change_no": F.col("seq"), "keyless": lacks_key()})
-    checked = with_fault(as_entries(changes, "change_no", "keyless"), LOG)
-    status = F.coalesce("fault", F.when(F.col("keyless"), "missing_id"))
-    checked = checked.withColumn("status", status).drop("fault", "keyless")
-    invalid = checked.where(F.isnotnull("status")).select("change_no", "status")
-    run.report(QUARANTINE, feed.join(invalid, "change_no"))
-    valid = checked.where(F.isnull("status")).drop("status")
-    logged = append_to_log(run, valid, ["action_date", "change_no"])
-    run.report(NEW_ENTRIES, logged.select("change_no", *LOG.columns))
-
-
 def write_students_log(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Log the captured student changes in time order, and return the new entries.
 
@@ -73,16 +51,6 @@ def write_students_log(spark: SparkSession, source: Source, target: str | None =
     return version.report(NEW_ENTRIES).drop("change_no")
 
 
-def import_lines(run: Run, lines: DataFrame) -> None:
-    """Append the lines that are valid new entries, and quarantine the others with their text."""
-    existing = run.base.read_or_empty(LOG)
-    outcomes, _ = validated_load(existing, parse_fields(lines, LOG), LOG, "line_no", start=None)
-    status = F.when(F.col("malformed"), "malformed").otherwise(F.col("status")).alias("status")
-    load = Load(run.keep(OUTCOMES, outcomes.select("line_no", status, *LOG.columns, "line")))
-    run.report(QUARANTINE, load.rejected.select("line_no", "line", "status"))
-    run.append(LOG, gather_days(load.accepted, LOG, load.outcomes.count()))
-
-
 def import_log_lines(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Import a text export of log entries, enforcing the log's constraints.
 
@@ -119,12 +87,6 @@ def store_log_by_day(
     return version.read(LOG).withColumn(DAY, F.col(LOG.dated_by).cast("date"))
 
 
-def drop_entries_since(run: Run, cutoff: Moment) -> None:
-    """Remove the entries stamped at or after ``cutoff``, leaving earlier day folders alone."""
-    first = to_datetime(cutoff).date()
-    run.rewrite_days(LOG, lambda log: history.trim_log(log, cutoff, LOG.dated_by), first)
-
-
 def trim_log(
     spark: SparkSession,
     source: Source,
@@ -203,16 +165,6 @@ def restore_correction_entries(
     return version.report(NEW_ENTRIES)
 
 
-def export_script(
-    run: Run, changes: DataFrame, order: Sequence[str | Column], *keep: str | Column
-) -> None:
-    """Write changes to the students as SQL statements, numbered by ``step`` in ``order``."""
-    statement = change_statement(STUDENTS.name, scan_table(run.spark, STUDENTS).schema, "id")
-    run.export("script", changes.orderBy(*order).select(statement))
-    steps, _ = number_rows(changes, "step", order)
-    run.report("steps", steps.select("step", *keep, statement.alias("statement")))
-
-
 def export_redo_script(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Export the log as a SQL script that replays it in another database.
 
@@ -224,7 +176,7 @@ def export_redo_script(spark: SparkSession, source: Source, target: str | None =
         changes = read_history(run.base).where(is_action(*WRITES))
         export_script(run, changes, ORDER, F.col("seq").alias("log_id"))
 
-    return commit_once(spark, source, target, "export_redo_script", work).report("steps")
+    return commit_once(spark, source, target, "export_redo_script", work).report(SCRIPT_STEPS)
 
 
 def filter_log_entries(

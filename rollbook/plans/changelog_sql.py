@@ -1,6 +1,6 @@
 """The results of the log jobs in DuckDB SQL."""
 
-from rollbook.plans.steps_sql import (
+from rollbook.plans.shared_sql import (
     LAST_LOG_ID,
     LATER_RESTORE_POINT,
     RESTORE_POINT,

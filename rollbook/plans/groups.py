@@ -5,31 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.operators.changes import DELETE, INSERT, UPDATE, WRITES, is_action
+from rollbook.operators.changes import DELETE, INSERT, WRITES, is_action
 from rollbook.operators.counters import adjust_child_counts, recount_children
 from rollbook.operators.grouping import lacking_key, per_key
 from rollbook.operators.mutate import cascade_delete, delete_by_key
-from rollbook.plans.steps import (
-    OUTCOMES,
-    apply_requests,
-    load_requests,
-    read_feed,
-    set_aside_unknown,
-)
 from rollbook.sources.catalog import Catalog, Source
 from rollbook.sources.runs import Run, commit_once
+from rollbook.steps.feeds import group_moves, read_feed
+from rollbook.steps.reports import OUTCOMES
+from rollbook.steps.requests import apply_requests, load_requests, set_aside_unknown
 from rollbook.tables import GROUPS, GROUP_REQUESTS, STUDENTS, STUDENT_CHANGES
 
 
-def group_moves(feed: DataFrame) -> DataFrame:
-    """The group that each captured change ``left`` and ``joined``, with its ``action``."""
-    return feed.select(
-        "action",
-        F.when(is_action(UPDATE, DELETE), F.col("old_group_id")).alias("left"),
-        F.when(is_action(INSERT, UPDATE), F.col("new_group_id")).alias("joined"),
-    )
-
-
 def commit_group_load(spark: SparkSession, source: Source, target: str | None) -> Catalog:
     """Do the work of ``load_groups`` and return the whole version."""
 

@@ -1,6 +1,6 @@
 """The results of the group jobs that SQL can state, in DuckDB SQL."""
 
-from rollbook.plans.steps_sql import requests
+from rollbook.plans.shared_sql import requests
 
 SIZED_GROUPS = """(
     SELECT g.*, (SELECT count(*) FROM students s WHERE s.group_id = g.id) AS members

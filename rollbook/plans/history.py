@@ -15,11 +15,10 @@ from rollbook.operators.counters import membership_steps, recount_children
 from rollbook.operators.grouping import latest_per_key
 from rollbook.operators.lineage import linked_keys, trace_lineage
 from rollbook.plans.moments import LATER_RESTORE_POINT, RESTORE_POINT
-from rollbook.plans.steps import read_feed, read_history
-from rollbook.plans.students import LOOKUP
 from rollbook.sources.catalog import Catalog, Source
 from rollbook.sources.runs import Run, commit_once
-from rollbook.tables import GROUPS, STUDENT_REQUESTS
+from rollbook.steps.feeds import read_feed, read_history
+from rollbook.tables import GROUPS, LOOKUP, STUDENT_REQUESTS
 
 
 def _memberships(changes: DataFrame) -> DataFrame:

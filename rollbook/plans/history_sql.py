@@ -1,6 +1,6 @@
 """The answers to questions about the past, in DuckDB SQL."""
 
-from rollbook.plans.steps_sql import (
+from rollbook.plans.shared_sql import (
     LATER_RESTORE_POINT,
     LOG_HALVES,
     RESTORE_POINT,

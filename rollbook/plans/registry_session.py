@@ -39,21 +39,16 @@ from rollbook.operators.statements import (
     was_applied,
 )
 from rollbook.operators.timeline import Timeline
-from rollbook.plans.steps import (
-    OUTCOMES,
-    append_as_latest,
-    as_entries,
-    next_ids,
-    read_feed,
-    save_sequences,
-)
-from rollbook.plans.students import MISSING_GROUP, MOVE
 from rollbook.scratch import materialize
 from rollbook.sources.catalog import Source
 from rollbook.sources.runs import Run, commit_once
 from rollbook.spec import TableSpec
 from rollbook.statuses import APPLIED
-from rollbook.tables import GROUPS, GROUP_REQUESTS, STUDENTS, STUDENT_REQUESTS
+from rollbook.steps.bookkeeping import next_ids, save_sequences
+from rollbook.steps.entries import append_as_latest, as_entries
+from rollbook.steps.feeds import read_feed
+from rollbook.steps.reports import OUTCOMES
+from rollbook.tables import GROUPS, GROUP_REQUESTS, MISSING_GROUP, MOVE, STUDENTS, STUDENT_REQUESTS
 
 
 def run_registry_session(

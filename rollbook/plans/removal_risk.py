@@ -16,10 +16,10 @@ from rollbook.functions.times import Moment, time_literal, to_datetime
 from rollbook.operators.changes import DELETE, ORDER, is_action, key_events
 from rollbook.operators.history import up_to
 from rollbook.plans.moments import FORECAST_CUTOFF
-from rollbook.plans.steps import read_history
 from rollbook.scratch import materialize
 from rollbook.sources.catalog import Source
 from rollbook.sources.runs import Run, commit_once
+from rollbook.steps.feeds import read_history
 
 FEATURES = ["group_risk", "activity", "idleness"]
 

@@ -17,12 +17,13 @@ from rollbook.operators import history
 from rollbook.operators.changes import apply_patch, net_patch
 from rollbook.operators.counters import recount_children
 from rollbook.operators.statements import was_applied
-from rollbook.plans.changelog import drop_entries_since
 from rollbook.plans.moments import LATER_RESTORE_POINT, MONTH_STARTS, RESTORE_POINT
-from rollbook.plans.steps import OUTCOMES, QUARANTINE, as_entries, read_history
 from rollbook.scratch import fresh_folder
 from rollbook.sources.catalog import Catalog, Source
 from rollbook.sources.runs import Run, commit_once
+from rollbook.steps.entries import as_entries, drop_entries_since
+from rollbook.steps.feeds import read_history
+from rollbook.steps.reports import OUTCOMES, QUARANTINE
 from rollbook.tables import GROUPS, LOG, STUDENTS
 
 

@@ -1,7 +1,7 @@
 """The results of the restores that trust the log, in DuckDB SQL."""
 
 from rollbook.plans.history_sql import STUDENT_VERSIONS
-from rollbook.plans.steps_sql import LATER_RESTORE_POINT, RESTORE_POINT, replayed
+from rollbook.plans.shared_sql import LATER_RESTORE_POINT, RESTORE_POINT, replayed
 
 PAST_STUDENTS = f"SELECT id, name, group_id FROM {replayed(RESTORE_POINT)}"
 

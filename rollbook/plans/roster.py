@@ -10,10 +10,12 @@ from rollbook.operators.changes import as_patch, differences, pair_key_changes
 from rollbook.operators.grouping import lacking_key, latest_per_key, stack
 from rollbook.operators.validate import check_primary_key, with_fault
 from rollbook.plans.moments import ROSTER_RECEIVED_AT
-from rollbook.plans.steps import NEW_ENTRIES, QUARANTINE, adjust_counters, log_differences
 from rollbook.scratch import materialize
 from rollbook.sources.catalog import Catalog, Source
 from rollbook.sources.runs import Run, commit_once
+from rollbook.steps.bookkeeping import adjust_counters
+from rollbook.steps.entries import log_differences
+from rollbook.steps.reports import NEW_ENTRIES, QUARANTINE
 from rollbook.tables import GROUPS, ROSTER, STUDENTS
 
 

@@ -1,6 +1,6 @@
 """The results of the roster jobs in DuckDB SQL."""
 
-from rollbook.plans.steps_sql import difference, logged
+from rollbook.plans.shared_sql import difference, logged
 
 _RECEIVED_AT = "TIMESTAMP '2025-06-01'"
 _COMPLETE = "strlen(name) BETWEEN 1 AND 20 AND group_id IS NOT NULL"

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.grouping import stack
 from rollbook.operators.keys import runs_ahead
-from rollbook.plans.steps import OUTCOMES, read_sequences
 from rollbook.sources.catalog import Catalog, Source
 from rollbook.sources.runs import Run, commit_once
+from rollbook.steps.bookkeeping import read_sequences
+from rollbook.steps.reports import OUTCOMES
 from rollbook.tables import GROUPS, LOG, SEQUENCES, STUDENTS, VALUES
 
 _SEQUENCED = (STUDENTS, GROUPS, VALUES)

@@ -10,11 +10,10 @@ from rollbook.operators.sql_functions import (
     register_value_functions,
 )
 from rollbook.plans.moments import LATER_RESTORE_POINT
-from rollbook.plans.steps import log_changes
-from rollbook.plans.values import EXPORT_NAME
 from rollbook.sources.catalog import Catalog, Source
 from rollbook.spec import TableSpec
-from rollbook.tables import GROUPS, LOG, PAY_INPUTS, STORED, VALUES
+from rollbook.steps.feeds import log_changes
+from rollbook.tables import EXPORT_NAME, GROUPS, LOG, PAY_INPUTS, STORED, VALUES
 
 _CALL_EVERY_FUNCTION = """
 SELECT 'parity' AS routine, CAST(NULL AS BIGINT) AS id, value_parity() AS result,

@@ -1,7 +1,7 @@
 """The results of the calls to the SQL functions, in DuckDB SQL without those functions."""
 
 from rollbook.plans.pay_sql import ANNUAL_COMPENSATION
-from rollbook.plans.steps_sql import LATER_RESTORE_POINT, replayed
+from rollbook.plans.shared_sql import LATER_RESTORE_POINT, replayed
 from rollbook.plans.values_sql import PARITY_BALANCE, value_statement
 
 FUNCTION_RESULTS = f"""

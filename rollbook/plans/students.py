@@ -25,29 +25,23 @@ from rollbook.operators.selection import lookup_by_key
 from rollbook.operators.statements import request_statements, run_statements, was_applied
 from rollbook.operators.validate import check_foreign_key, with_parent_flag
 from rollbook.plans.groups import commit_group_load
-from rollbook.plans.steps import (
-    OUTCOMES,
-    QUARANTINE,
-    adjust_counters,
-    append_as_latest,
-    apply_requests,
-    as_entries,
-    feed_changes,
-    load_requests,
-    read_feed,
-    read_history,
-    set_aside_unknown,
-)
 from rollbook.scratch import fresh_folder, materialize
 from rollbook.sources.catalog import Catalog, Source
 from rollbook.sources.runs import Run, commit_once
-from rollbook.spec import FOREIGN_KEY
 from rollbook.statuses import APPLIED, DELETED, UPDATED
-from rollbook.tables import GROUPS, STUDENTS, STUDENT_CHANGES, STUDENT_REQUESTS
-
-MOVE = "MOVE"
-LOOKUP = "LOOKUP"
-MISSING_GROUP = STUDENTS.refusal(FOREIGN_KEY).status
+from rollbook.steps.bookkeeping import adjust_counters
+from rollbook.steps.feeds import feed_changes, read_feed, read_history
+from rollbook.steps.reports import OUTCOMES, QUARANTINE
+from rollbook.steps.requests import apply_student_batch, load_requests, set_aside_unknown
+from rollbook.tables import (
+    GROUPS,
+    LOOKUP,
+    MISSING_GROUP,
+    MOVE,
+    STUDENTS,
+    STUDENT_CHANGES,
+    STUDENT_REQUESTS,
+)
 
 
 def _commit_student_load(spark: SparkSession, source: Source, target: str | None) -> Catalog:
@@ -184,17 +178,6 @@ def delete_students_and_recount(
     return version.report(GROUPS.name)
 
 
-def apply_student_batch(run: Run, requests: DataFrame, logged_at: Moment | None = None) -> None:
-    """Apply student requests together with their counter changes and log entries.
-
-    All entries get one time, that of the commit. The senders' own times may disagree with the
-    request order, and a restore would then replay the entries in the wrong order.
-    """
-    applied = apply_requests(run, requests, STUDENTS)
-    adjust_counters(run, applied, "before.group_id", "after.group_id")
-    append_as_latest(run, as_entries(applied, "seq"), ["seq"], logged_at)
-
-
 def apply_student_requests(
     spark: SparkSession, source: Source, target: str | None = None, logged_at: Moment | None = None
 ) -> DataFrame:

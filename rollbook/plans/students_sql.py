@@ -1,6 +1,6 @@
 """The results of the student jobs that SQL can state, in DuckDB SQL."""
 
-from rollbook.plans.steps_sql import FEED_HALVES, inserts_with_ids, quoted, requests
+from rollbook.plans.shared_sql import FEED_HALVES, inserts_with_ids, quoted, requests
 
 FAULT = """CASE WHEN name IS NULL OR name = '' OR group_id IS NULL THEN 'null_value'
                 WHEN strlen(name) > 20 THEN 'too_long'

@@ -11,19 +11,15 @@ from rollbook.operators.grouping import latest_per_key
 from rollbook.operators.history import undo_patch
 from rollbook.operators.load import Load, validated_load
 from rollbook.plans.activity import bulk_statements
-from rollbook.plans.changelog import export_script
 from rollbook.plans.moments import LATER_RESTORE_POINT
-from rollbook.plans.steps import (
-    OUTCOMES,
-    adjust_counters,
-    append_as_latest,
-    by_action_then_student,
-    insert_entries,
-    read_history,
-)
 from rollbook.scratch import materialize
 from rollbook.sources.catalog import Source
 from rollbook.sources.runs import Run, commit_once
+from rollbook.steps.bookkeeping import adjust_counters
+from rollbook.steps.entries import append_as_latest, by_action_then_student, insert_entries
+from rollbook.steps.feeds import read_history
+from rollbook.steps.reports import OUTCOMES, SCRIPT_STEPS
+from rollbook.steps.scripts import export_script
 from rollbook.tables import GROUPS, LOG, STUDENTS
 
 
@@ -66,7 +62,7 @@ def export_undo_script(
         export_script(run, changes, by_action_then_student("old_id", "new_id"), student_id)
 
     version = commit_once(spark, source, target, "export_undo_script", work, moment=moment)
-    return version.report("steps")
+    return version.report(SCRIPT_STEPS)
 
 
 def reinstate_mass_deleted(

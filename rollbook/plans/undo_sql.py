@@ -2,7 +2,7 @@
 
 from rollbook.plans.activity_sql import MASS_CHANGES
 from rollbook.plans.changelog_sql import CHANGE_STATEMENT
-from rollbook.plans.steps_sql import (
+from rollbook.plans.shared_sql import (
     BY_ACTION_THEN_STUDENT,
     LATER_RESTORE_POINT,
     LOG_HALVES,

@@ -26,25 +26,18 @@ from rollbook.operators.statements import (
     run_statements,
     was_applied,
 )
-from rollbook.plans.steps import (
-    OUTCOMES,
-    apply_requests,
-    next_ids,
-    read_feed,
-    read_sequences,
-    save_sequences,
-    set_aside_unknown,
-)
 from rollbook.sources.catalog import Catalog, Source
 from rollbook.sources.runs import Run, commit_once
 from rollbook.statuses import INSERTED, NOT_FOUND
-from rollbook.tables import VALUES, VALUE_REQUESTS
+from rollbook.steps.bookkeeping import next_ids, read_sequences, save_sequences
+from rollbook.steps.feeds import read_feed
+from rollbook.steps.reports import OUTCOMES
+from rollbook.steps.requests import apply_requests, set_aside_unknown
+from rollbook.tables import EXPORT, EXPORT_NAME, VALUES, VALUE_REQUESTS
 
-EXPORT = "EXPORT"
 MIN_RANDOM_ROWS = 10_000
 
-# The value table's name in exported statements, and the answers that callers get.
-EXPORT_NAME = "MyTable"
+# The answers that callers get.
 MESSAGES = {
     INSERT: "Inserted: val = {val}",
     UPDATE: "Updated: ID = {id}, new val = {val}",

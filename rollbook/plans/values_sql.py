@@ -1,6 +1,6 @@
 """The results of the value table's jobs in DuckDB SQL."""
 
-from rollbook.plans.steps_sql import inserts_with_ids, number_text, requests
+from rollbook.plans.shared_sql import inserts_with_ids, number_text, requests
 
 VERDICT = """CASE WHEN even_count > odd_count THEN 'TRUE' WHEN even_count < odd_count THEN 'FALSE'
             ELSE 'EQUAL' END"""

@@ -13,13 +13,13 @@ from rollbook.functions.times import hour_start
 from rollbook.operators.changes import DELETE, INSERT, UPDATE, as_patch, is_action, net_patch
 from rollbook.operators.counters import membership_steps
 from rollbook.operators.selection import count_where
-from rollbook.plans.changelog import log_captured_changes
-from rollbook.plans.groups import group_moves
-from rollbook.plans.steps import NEW_ENTRIES, feed_changes, log_changes
 from rollbook.scratch import materialize
 from rollbook.sources.catalog import Catalog, Source
 from rollbook.sources.runs import Run
 from rollbook.spec import TableSpec
+from rollbook.steps.entries import log_captured_changes
+from rollbook.steps.feeds import feed_changes, group_moves, log_changes
+from rollbook.steps.reports import NEW_ENTRIES
 from rollbook.streaming.runner import Step, Stream, first_arrivals
 from rollbook.tables import GROUPS, LOG, STUDENTS, STUDENT_CHANGES
 

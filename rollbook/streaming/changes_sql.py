@@ -1,6 +1,6 @@
 """The final results of the change streams in DuckDB SQL."""
 
-from rollbook.plans.steps_sql import replayed
+from rollbook.plans.shared_sql import replayed
 from rollbook.plans.students_sql import MERGED_STUDENTS
 
 CURRENT_STUDENTS = f"SELECT id, name, group_id, log_id FROM {replayed()}"

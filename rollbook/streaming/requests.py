@@ -13,13 +13,18 @@ from pyspark.sql import functions as F
 from rollbook.functions.numbers import is_even, parity_verdict
 from rollbook.operators.changes import INSERT, is_action
 from rollbook.operators.grouping import stack
-from rollbook.plans.changelog import import_lines
-from rollbook.plans.steps import OUTCOMES, apply_requests, load_requests, set_aside_unknown
-from rollbook.plans.students import apply_student_batch
 from rollbook.sources.catalog import Source
 from rollbook.sources.runs import Run
 from rollbook.spec import TableSpec
 from rollbook.statuses import ACCEPTED
+from rollbook.steps.entries import import_lines
+from rollbook.steps.reports import OUTCOMES
+from rollbook.steps.requests import (
+    apply_requests,
+    apply_student_batch,
+    load_requests,
+    set_aside_unknown,
+)
 from rollbook.streaming.runner import DEFAULT_INSTALLMENTS, Stream
 from rollbook.tables import (
     GROUPS,

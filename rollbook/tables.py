@@ -12,6 +12,15 @@ from rollbook.spec import (
 from rollbook.statuses import DUPLICATE_ID, DUPLICATE_NAME
 
 NAME_BYTES = 20
+MISSING_GROUP = "missing_group"
+
+# Requests can ask for these besides INSERT, UPDATE and DELETE.
+MOVE = "MOVE"
+LOOKUP = "LOOKUP"
+EXPORT = "EXPORT"
+
+# The value table's name in exported statements.
+EXPORT_NAME = "MyTable"
 
 STUDENTS = TableSpec(
     name="students",
@@ -22,7 +31,7 @@ STUDENTS = TableSpec(
     foreign_key="group_id",
     sequence="next_student_id",
     refusals={
-        FOREIGN_KEY: Refusal("missing_group", -20001, "Exception: group_id does not exist"),
+        FOREIGN_KEY: Refusal(MISSING_GROUP, -20001, "Exception: group_id does not exist"),
         UNIQUE_KEY: Refusal(DUPLICATE_ID, -20001, "Student ID must be unique {id}"),
     },
 )
@@ -91,7 +100,7 @@ STUDENT_REQUESTS = TableSpec(
         "requested_at": "timestamp_ntz",
     },
     key="request_no",
-    allowed={"action": ("INSERT", "UPDATE", "DELETE", "MOVE", "LOOKUP")},
+    allowed={"action": ("INSERT", "UPDATE", "DELETE", MOVE, LOOKUP)},
 )
 
 GROUP_REQUESTS = TableSpec(
@@ -120,7 +129,7 @@ VALUE_REQUESTS = TableSpec(
         "requested_at": "timestamp_ntz",
     },
     key="request_no",
-    allowed={"action": ("INSERT", "UPDATE", "DELETE", "EXPORT")},
+    allowed={"action": ("INSERT", "UPDATE", "DELETE", EXPORT)},
 )
 
 STUDENT_CHANGES = TableSpec(

@@ -14,7 +14,7 @@ from rollbook.operators.sketches import frequent_values
 from rollbook.plans import activity, pay
 from rollbook.plans.moments import FORECAST_CUTOFF
 from rollbook.plans.removal_risk import predict_student_removal
-from rollbook.plans.steps_sql import replayed
+from rollbook.plans.shared_sql import replayed
 from rollbook.sources.catalog import Catalog
 from tests import datasets
 from tests.datasets import read_tables, write_tables

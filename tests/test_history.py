@@ -9,8 +9,8 @@ from rollbook.operators.changes import capture_changes
 from rollbook.operators.history import replay_log, restore_as_of
 from rollbook.plans import changelog, restore, roster, sql_access, students, undo
 from rollbook.plans.moments import LATER_RESTORE_POINT, RESTORE_POINT
-from rollbook.plans.steps import log_changes, read_history
 from rollbook.sources.catalog import Catalog
+from rollbook.steps.feeds import log_changes, read_history
 from rollbook.tables import GROUPS, LOG, STUDENTS
 from tests import serial
 from tests.datasets import GAPPY_LOG, minute, read_tables

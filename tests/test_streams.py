@@ -8,9 +8,10 @@ from pyspark.errors import StreamingQueryException
 from rollbook.operators.history import restore_as_of
 from rollbook.plans import changelog, groups, students, values
 from rollbook.plans.changelog_sql import VALID_CHANGES
-from rollbook.plans.steps import read_history, read_sequences
 from rollbook.sources import runs
 from rollbook.sources.catalog import Catalog
+from rollbook.steps.bookkeeping import read_sequences
+from rollbook.steps.feeds import read_history
 from rollbook.streaming import changes, requests
 from rollbook.streaming.runner import latest_version
 from rollbook.tables import GROUPS, LOG, STUDENTS, VALUES

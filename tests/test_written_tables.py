@@ -8,8 +8,9 @@ import pytest
 
 from rollbook.operators.history import restore_as_of
 from rollbook.plans import changelog, groups, registry_session, roster, sequences, students, values
-from rollbook.plans.steps import read_history, read_sequences
 from rollbook.sources.catalog import Catalog
+from rollbook.steps.bookkeeping import read_sequences
+from rollbook.steps.feeds import read_history
 from rollbook.tables import GROUPS, LOG, STUDENTS, VALUES
 from tests import serial
 from tests.datasets import group_request, read_tables, student_request
