@@ -34,8 +34,10 @@ from rollbook.plans import (
 )
 from rollbook.scratch import scratch_space
 from rollbook.session import build_session
+from rollbook.sources.catalog import Catalog
 from rollbook.sources.runs import write_table
 from rollbook.streaming import changes, requests
+from rollbook.tables import INPUTS, STORED
 
 _JOB_MODULES = (
     values,
@@ -120,6 +122,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("rollbook").setLevel(logging.INFO)
     spark = build_session()
+    tables = Catalog(spark, options["source"])
+    for spec in (*STORED, *INPUTS):
+        tables.check_columns(spec)
     with scratch_space(spark):
         result = job(spark, **options)
         if output:

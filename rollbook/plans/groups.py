@@ -13,7 +13,7 @@ from rollbook.sources.catalog import Catalog, Source
 from rollbook.sources.runs import Run, commit_once
 from rollbook.steps.feeds import group_moves, read_feed
 from rollbook.steps.reports import OUTCOMES
-from rollbook.steps.requests import apply_requests, load_requests, set_aside_unknown
+from rollbook.steps.requests import apply_requests, load_requests, set_aside_others
 from rollbook.tables import GROUPS, GROUP_REQUESTS, STUDENTS, STUDENT_CHANGES
 
 
@@ -45,7 +45,7 @@ def apply_group_requests(
     """
 
     def work(run: Run) -> None:
-        set_aside_unknown(run, run.read(GROUP_REQUESTS), GROUP_REQUESTS)
+        set_aside_others(run, run.read(GROUP_REQUESTS), GROUP_REQUESTS)
         apply_requests(run, read_feed(run.base, GROUP_REQUESTS, *WRITES), GROUPS)
 
     return commit_once(spark, source, target, "apply_group_requests", work).read(GROUPS)

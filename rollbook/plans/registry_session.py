@@ -43,7 +43,7 @@ from rollbook.scratch import materialize
 from rollbook.sources.catalog import Source
 from rollbook.sources.runs import Run, commit_once
 from rollbook.spec import TableSpec
-from rollbook.statuses import APPLIED
+from rollbook.statuses import APPLIED, SKIPPED
 from rollbook.steps.bookkeeping import next_ids, save_sequences
 from rollbook.steps.entries import append_as_latest, as_entries
 from rollbook.steps.feeds import read_feed
@@ -237,7 +237,7 @@ def _answers(
 
     def skipped(spec: TableSpec, *handled: str) -> DataFrame:
         others = run.read(spec).where(~is_action(*handled).eqNullSafe(True))
-        rows = others.withColumns({"seq": F.col("request_no"), "status": F.lit("skipped")})
+        rows = others.withColumns({"seq": F.col("request_no"), "status": F.lit(SKIPPED)})
         return answer(spec, rows, F.col("id"), F.lit(0)).distinct()
 
     removed = cascaded.groupBy(F.col("deleted_by").alias("seq")).count()

@@ -32,7 +32,7 @@ from rollbook.statuses import APPLIED, DELETED, UPDATED
 from rollbook.steps.bookkeeping import adjust_counters
 from rollbook.steps.feeds import feed_changes, read_feed, read_history
 from rollbook.steps.reports import OUTCOMES, QUARANTINE
-from rollbook.steps.requests import apply_student_batch, load_requests, set_aside_unknown
+from rollbook.steps.requests import apply_student_batch, load_requests, set_aside_others
 from rollbook.tables import (
     GROUPS,
     LOOKUP,
@@ -188,7 +188,7 @@ def apply_student_requests(
     """
 
     def work(run: Run) -> None:
-        set_aside_unknown(run, run.read(STUDENT_REQUESTS), STUDENT_REQUESTS)
+        set_aside_others(run, run.read(STUDENT_REQUESTS), STUDENT_REQUESTS)
         apply_student_batch(run, read_feed(run.base, STUDENT_REQUESTS, *WRITES), logged_at)
 
     job = "apply_student_requests"

@@ -32,7 +32,7 @@ from rollbook.statuses import INSERTED, NOT_FOUND
 from rollbook.steps.bookkeeping import next_ids, read_sequences, save_sequences
 from rollbook.steps.feeds import read_feed
 from rollbook.steps.reports import OUTCOMES
-from rollbook.steps.requests import apply_requests, set_aside_unknown
+from rollbook.steps.requests import apply_requests, set_aside_others
 from rollbook.tables import EXPORT, EXPORT_NAME, VALUES, VALUE_REQUESTS
 
 MIN_RANDOM_ROWS = 10_000
@@ -160,11 +160,11 @@ def apply_value_requests(
 ) -> DataFrame:
     """Run inserts, updates and deletes in request order, each seeing all earlier ones.
 
-    Writes an outcome per request and sets aside unknown actions. Returns the next table.
+    Writes an outcome for each and sets aside all other requests. Returns the next table.
     """
 
     def work(run: Run) -> None:
-        set_aside_unknown(run, run.read(VALUE_REQUESTS), VALUE_REQUESTS)
+        set_aside_others(run, run.read(VALUE_REQUESTS), VALUE_REQUESTS)
         apply_requests(run, read_feed(run.base, VALUE_REQUESTS, *WRITES), VALUES)
 
     return commit_once(spark, source, target, "apply_value_requests", work).read(VALUES)

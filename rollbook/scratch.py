@@ -10,6 +10,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.session import is_local
 from rollbook.sources.files import hadoop_path
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -28,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="rollbook-"))
     return spark.sparkContext.getCheckpointDir()

@@ -29,6 +29,11 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("rollbook").config(map=chosen).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def task_rows(spark: SparkSession) -> int:
     """How many rows that depend on each other one task may take; more than that are split."""
     return int(spark.conf.get(TASK_ROWS, str(DEFAULT_TASK_ROWS)))

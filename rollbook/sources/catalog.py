@@ -93,6 +93,14 @@ class Catalog:
             raise FileNotFoundError(f"No table {spec.name} in {', '.join(self.folders)}.")
         return layout
 
+    def check_columns(self, spec: TableSpec) -> None:
+        """Fail if a table lacks a declared column, which reading would silently fill with nulls."""
+        paths = (self.find(spec.name) or Layout()).paths()
+        if scan_table(self.spark, spec, *paths[:1]).inputFiles():
+            found = {name.lower() for name in self.spark.read.parquet(paths[0]).columns}
+            if missing := [name for name in spec.columns if name not in found]:
+                raise ValueError(f"{paths[0]} lacks the columns {', '.join(missing)}.")
+
     def read(
         self, spec: TableSpec, first: date | None = None, last: date | None = None
     ) -> DataFrame:
@@ -114,9 +122,15 @@ class Catalog:
 
     def report(self, name: str) -> DataFrame:
         """A report of the job that wrote this version, such as its outcomes or its quarantine."""
-        entry = self.manifest["reports"][name]
+        entry = self._output("reports", name)
         return self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*entry["paths"])
 
     def folder(self, name: str) -> str:
         """Where that job put output other than tables, such as a script or a model."""
-        return self.manifest["folders"][name]
+        return self._output("folders", name)
+
+    def _output(self, kind: str, name: str) -> Any:
+        outputs = self.manifest.get(kind, {})
+        if name not in outputs:
+            raise KeyError(f"{self.folders[0]} has the {kind} {sorted(outputs)}, but not {name}.")
+        return outputs[name]

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook.operators.changes import apply_patch, as_patch, combine_patches
-from rollbook.scratch import fresh_folder, materialize, scratch_space
+from rollbook.scratch import fresh_folder, scratch_space
 from rollbook.session import task_rows
 from rollbook.sources import files
 from rollbook.sources.catalog import MANIFEST, Catalog, Layout, Source, scan_patch
@@ -114,8 +114,6 @@ class Run:
         """Set and clear rows. A stream extends the table's patch, and applies it only at times."""
         layout = self.base.find(spec.name) or Layout()
         if not self.incremental or layout.patched_batches >= MAX_PATCHED_BATCHES:
-            # The patch is read twice, which a micro-batch with state does not allow.
-            patch = materialize(patch, self.spark) if self.incremental else patch
             self.replace(spec, apply_patch(self.base.read_or_empty(spec), patch, key=spec.key))
             return
         if layout.patch:

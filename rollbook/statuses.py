@@ -10,6 +10,9 @@ NOT_FOUND = "not_found"
 DUPLICATE_ID = "duplicate_id"
 DUPLICATE_NAME = "duplicate_name"
 
+SKIPPED = "skipped"
+UNKNOWN_ACTION = "unknown_action"
+
 IGNORED = "ignored"
 NO_MATCH = "no_match"
 NULL_ID = "null_id"

@@ -4,6 +4,8 @@
 OUTCOMES = "outcomes"
 # The input that was refused, with the reason as its ``status``.
 QUARANTINE = "quarantine"
+# The requests whose action the job does not handle.
+SET_ASIDE = "set_aside"
 # The entries that were appended to the log.
 NEW_ENTRIES = "new_entries"
 # The statements of an exported script, with their numbers.

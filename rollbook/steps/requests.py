@@ -18,18 +18,21 @@ from rollbook.operators.statements import (
 from rollbook.operators.validate import with_refusal
 from rollbook.sources.runs import Run
 from rollbook.spec import TableSpec
+from rollbook.statuses import SKIPPED, UNKNOWN_ACTION
 from rollbook.steps.bookkeeping import adjust_counters, next_ids, save_sequences
 from rollbook.steps.entries import append_as_latest, as_entries
-from rollbook.steps.reports import OUTCOMES, QUARANTINE
+from rollbook.steps.reports import OUTCOMES, QUARANTINE, SET_ASIDE
 from rollbook.tables import GROUPS, STUDENTS
 
 
-def set_aside_unknown(run: Run, requests: DataFrame, spec: TableSpec) -> None:
-    """Quarantine the requests whose action the feed does not define."""
-    unknown = requests.where(~is_action(*spec.allowed["action"]).eqNullSafe(True))
-    run.report(
-        QUARANTINE, unknown.dropDuplicates([spec.key]).withColumn("status", F.lit("unknown_action"))
-    )
+def set_aside_others(run: Run, requests: DataFrame, spec: TableSpec) -> None:
+    """Report the requests that are no insert, update or delete, so that none goes unanswered.
+
+    Their status is 'skipped' if another job handles their action, and else 'unknown_action'.
+    """
+    others = requests.where(~is_action(*WRITES).eqNullSafe(True)).dropDuplicates([spec.key])
+    status = F.when(is_action(*spec.allowed["action"]), SKIPPED).otherwise(UNKNOWN_ACTION)
+    run.report(SET_ASIDE, others.withColumn("status", status))
 
 
 def load_requests(run: Run, inserts: DataFrame, spec: TableSpec) -> None:

@@ -1,7 +1,8 @@
 """Streams of changes that may arrive in any order, late and more than once.
 
 They read the source's table in place, so producers simply add files to its folder.
-``files_per_batch`` limits how much of a large backlog one micro-batch takes.
+``files_per_batch`` limits how much of a large backlog one micro-batch takes. Where a stream keeps
+a table, the report ``changed`` lists each batch's keys with their new row, or null if removed.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from rollbook.spec import TableSpec
 from rollbook.steps.entries import log_captured_changes
 from rollbook.steps.feeds import feed_changes, group_moves, log_changes
 from rollbook.steps.reports import NEW_ENTRIES
-from rollbook.streaming.runner import Step, Stream, first_arrivals
+from rollbook.streaming.runner import BATCH, Step, Stream, first_arrivals
 from rollbook.tables import GROUPS, LOG, STUDENTS, STUDENT_CHANGES
 
 CURRENT_STUDENTS = TableSpec(
@@ -48,9 +49,15 @@ HOURLY_CHANGES = TableSpec(
 )
 
 
-def _publish(stream: Stream, spec: TableSpec, patches: DataFrame) -> DataFrame:
-    """Merge the rows that each batch changed or removed into a table, and return that table."""
-    latest = stream.drain(patches, lambda run, patch: run.merge(spec, patch), "update")
+def _publish(run: Run, spec: TableSpec, patch: DataFrame) -> None:
+    """Merge a batch's changed and removed rows into a table, and list them in ``changed``."""
+    numbered = patch.select(F.lit(run.notes[BATCH]).alias(BATCH), "id", "row")
+    run.merge(spec, run.keep("changed", numbered))
+
+
+def _mirror(stream: Stream, spec: TableSpec, patches: DataFrame) -> DataFrame:
+    """Keep a table equal to a streaming aggregate, and return that table."""
+    latest = stream.drain(patches, lambda run, patch: _publish(run, spec, patch), "update")
     return latest.read_or_empty(spec)
 
 
@@ -67,7 +74,7 @@ def _add_counts(run: Run, spec: TableSpec, changed: DataFrame, counts: list[str]
     earlier = as_patch(run.base.read_or_empty(spec), spec.key)
     totals = {name: F.col(name) + F.zeroifnull(F.col("row")[name]) for name in counts}
     summed = changed.join(earlier, "id", "left").withColumns(totals)
-    run.merge(spec, as_patch(summed.select("id", *spec.payload)))
+    _publish(run, spec, as_patch(summed.select("id", *spec.payload)))
 
 
 def stream_current_students(
@@ -84,7 +91,7 @@ def stream_current_students(
     stream = Stream(spark, source, target, "stream_current_students")
     latest = net_patch(log_changes(stream.watch(LOG, files_per_batch)))
     patches = latest.withColumn("row", F.col("row").withField("log_id", F.col("seq")))
-    return _publish(stream, CURRENT_STUDENTS, patches)
+    return _mirror(stream, CURRENT_STUDENTS, patches)
 
 
 def stream_merge_students(
@@ -96,7 +103,7 @@ def stream_merge_students(
     """Keep the stored students in step with captured changes; the latest change of an id wins."""
     stream = Stream(spark, source, target, "stream_merge_students")
     patches = net_patch(feed_changes(stream.watch(STUDENT_CHANGES, files_per_batch)))
-    return _publish(stream, STUDENTS, patches)
+    return _mirror(stream, STUDENTS, patches)
 
 
 def stream_group_counts(

@@ -23,7 +23,7 @@ from rollbook.steps.requests import (
     apply_requests,
     apply_student_batch,
     load_requests,
-    set_aside_unknown,
+    set_aside_others,
 )
 from rollbook.streaming.runner import DEFAULT_INSTALLMENTS, Stream
 from rollbook.tables import (
@@ -100,7 +100,7 @@ def stream_apply_student_requests(
     """
 
     def step(run: Run, batch: DataFrame) -> None:
-        set_aside_unknown(run, batch, STUDENT_REQUESTS)
+        set_aside_others(run, batch, STUDENT_REQUESTS)
         apply_student_batch(run, batch)
 
     stream = Stream(spark, source, target, "stream_apply_student_requests")
@@ -138,7 +138,7 @@ def stream_parity_balance(
     """
 
     def step(run: Run, batch: DataFrame) -> None:
-        set_aside_unknown(run, batch, VALUE_REQUESTS)
+        set_aside_others(run, batch, VALUE_REQUESTS)
         applied = apply_requests(run, batch, VALUES)
         so_far = run.read(PARITY) if run.continues else _tallies(run.read(VALUES), F.col("val"), 1)
         gone = _tallies(applied.where(F.isnotnull("before")), F.col("before.val"), -1)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.grouping import lacking_key, stack
 from rollbook.scratch import fresh_folder, materialize
+from rollbook.session import is_local
 from rollbook.sources import files
 from rollbook.sources.catalog import Catalog, Source, scan_table
 from rollbook.sources.lines import decode_lines, encode_lines
@@ -28,8 +29,10 @@ Step = Callable[[Run, DataFrame], None]
 
 DEFAULT_INSTALLMENTS = 3
 RECEIVED = "received"
+# The note that tells a step the number of its batch.
+BATCH = "batch"
 
-_BATCH = "batch-"
+_VERSION_PREFIX = "batch-"
 # By default, Spark would skip a late file whose modification time is more than a week old.
 _FILE_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -37,7 +40,7 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 def latest_version(spark: SparkSession, target: str) -> Catalog | None:
     """The newest complete version that a stream has written below ``target``, if any."""
-    for name in reversed(files.list_names(spark, target, _BATCH)):
+    for name in reversed(files.list_names(spark, target, _VERSION_PREFIX)):
         version = Catalog(spark, f"{target}/{name}")
         if version.manifest:
             return version
@@ -85,19 +88,19 @@ class Stream:
         """Pass all available input through ``step``, one committed version per micro-batch."""
 
         def commit(batch: DataFrame, number: int) -> None:
-            if Catalog(self.spark, self._folder(number)).manifest:
+            def work(run: Run) -> None:
+                run.notes[BATCH] = number
+                step(run, batch)
+
+            folder = self._folder(number)
+            base = self._folder(number - 1) if number else self.start.folders
+            if Catalog(self.spark, folder).manifest:
                 # Spark saves a batch's state only if the batch is computed.
                 batch.write.format("noop").mode("append").save()
-                return
-            commit_once(
-                self.spark,
-                self._folder(number - 1) if number else self.start.folders,
-                self._folder(number),
-                self._job,
-                lambda run: step(run, batch),
-                incremental=True,
-                stream=self._target,
-            )
+            else:
+                commit_once(
+                    self.spark, base, folder, self._job, work, incremental=True, stream=self._target
+                )
 
         writer = rows.writeStream.outputMode(mode).foreachBatch(commit).trigger(availableNow=True)
         with _state_defaults(self.spark):
@@ -146,7 +149,7 @@ class Stream:
         return self.latest
 
     def _folder(self, number: int) -> str:
-        return f"{self._target}/{_BATCH}{number:09d}"
+        return f"{self._target}/{_VERSION_PREFIX}{number:09d}"
 
     def _pending_installments(
         self, spec: TableSpec, inbox: str, count: int
@@ -191,10 +194,11 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """While a query starts and copies the settings, fill in those that the session leaves open.
 
     The number of state partitions is fixed for the life of a checkpoint, and is not adapted at
-    run time, so it should follow the cluster's size rather than Spark's default of 200.
+    run time. So it follows the number of cores, except on a cluster that may still be growing.
     """
+    cores = spark.sparkContext.defaultParallelism
     defaults = {
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.shuffle.partitions": str(cores if is_local(spark) else max(cores, 200)),
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",

@@ -170,3 +170,13 @@ PAY_INPUTS = TableSpec(
         "bonus_percent": "decimal(7,2)",
     },
 )
+
+INPUTS = (
+    STUDENT_REQUESTS,
+    GROUP_REQUESTS,
+    VALUE_REQUESTS,
+    STUDENT_CHANGES,
+    ROSTER,
+    LOG_LINES,
+    PAY_INPUTS,
+)

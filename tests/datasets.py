@@ -8,10 +8,9 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from rollbook import tables
-from rollbook.spec import TableSpec
+from rollbook.tables import INPUTS, STORED
 
-SPECS = {spec.name: spec for spec in vars(tables).values() if isinstance(spec, TableSpec)}
+SPECS = {spec.name: spec for spec in (*STORED, *INPUTS)}
 
 SENT = datetime(2025, 5, 2)
 

@@ -61,6 +61,15 @@ def test_changes_in_any_order(spark, tangled, tmp_path, monkeypatch, job, table)
     assert_rows(result, expected_rows(job, tangled))
 
 
+def test_a_batch_publishes_only_what_it_changed_or_removed(spark, tmp_path, target):
+    log = tmp_path / "feed/students_log.parquet"
+    for number, entries in enumerate([datasets.GAPPY_LOG[:4], datasets.GAPPY_LOG[4:6]]):
+        write_file(log / f"{number}.parquet", "students_log", entries)
+        changes.stream_current_students(spark, str(log.parent), target)
+    second = latest_version(spark, target).report("changed").where("batch = 1")
+    assert_rows(rows(second, "id", "row.name"), [(2, None), (3, None), (20, "Ben")])
+
+
 def test_streamed_counters_equal_the_batch_jobs(spark, tangled, tmp_path, monkeypatch):
     job = changes.stream_group_counts
     result = feed_in_three_files(spark, tangled, tmp_path, monkeypatch, job, "student_changes")

@@ -195,16 +195,18 @@ def test_only_found_rows_are_exported(spark, tangled, target):
     assert Counter(lines) == Counter(answer.statement for answer in answers if answer.found)
 
 
-def test_every_value_request_is_answered_set_aside_or_an_export(spark, tangled, target):
+def test_every_value_request_is_answered_or_set_aside(spark, tangled, target):
     values.apply_value_requests(spark, tangled, target)
     version = Catalog(spark, target)
-    unknown = rows(version.report("quarantine"), "request_no", "action")
+    answered, others = version.report("outcomes"), version.report("set_aside")
     requests = serial.in_order(read_tables(tangled)["value_requests"])
-    assert unknown and not any(action in serial.WRITES for _, action in unknown)
     assert_rows(
-        rows(version.report("outcomes"), "request_no", "action") + unknown,
-        [(row["request_no"], row["action"]) for row in requests if row["action"] != "EXPORT"],
+        rows(answered, "request_no", "action") + rows(others, "request_no", "action"),
+        [(request["request_no"], request["action"]) for request in requests],
     )
+    for action, status in rows(others, "action", "status"):
+        assert action not in serial.WRITES
+        assert status == ("skipped" if action == "EXPORT" else "unknown_action")
 
 
 def test_every_change_is_logged_by_day_or_quarantined(spark, tangled, target):
