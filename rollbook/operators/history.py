@@ -110,7 +110,9 @@ def lookup_as_of(events: DataFrame, probes: DataFrame, time: str = "at") -> Data
     many probes costs their sum, not their product.
     """
     asked = probes.select("id", time, F.struct(*probes.columns).alias("probe"))
-    order = list(dict.fromkeys([time, "is_probe", "seq"]))
+    # Probes for one id and time get an arbitrary order, so that they too can be cut into slices.
+    asked = asked.withColumn("spread", F.xxhash64("probe"))
+    order = list(dict.fromkeys([time, "is_probe", "seq", "spread"]))
 
     def merged(known: DataFrame) -> DataFrame:
         return stack(known, asked).withColumn("is_probe", F.isnotnull("probe"))

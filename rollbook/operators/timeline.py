@@ -56,7 +56,8 @@ class Timeline:
     cheap frame can stand in for a costly one that has about the same keys.
 
     A key is cut if it would keep one task busy long after the others. Without ``balance``, that
-    happens only if it has more than ``task_rows``.
+    happens only if it has more than ``task_rows``. Rows that tie in ``order`` are never cut apart,
+    so the order should end in a column that tells them apart.
     """
 
     def __init__(

@@ -14,6 +14,8 @@ So no request is ever joined to all the students whom it moves or deletes.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,40 +68,52 @@ def run_registry_session(
     Returns every request with its ``status`` and the number of ``students`` that it inserted,
     updated, moved by name or deleted. Requests that do not write are 'skipped'.
     """
-
-    def work(run: Run) -> None:
-        sequences = next_ids(run)
-        groups = run.read(GROUPS).withColumn("origin", _origin("stored", "id"))
-        group_outcomes = _run_group_requests(run, groups, sequences)
-        group_changes = group_outcomes.where(was_applied())
-        homes = materialize(_homes(groups, group_changes))
-
-        rows = materialize(_with_last_home(_student_rows(run, homes, sequences)))
-        save_sequences(run, sequences)
-        stored = rows.where(F.isnull("seq")).select(F.col("new_id").alias("id"), "after.*")
-        statements = rows.where(is_action(*WRITES))
-        outcomes = materialize(run_statements(stored, statements, STUDENTS, expires="deleted_by"))
-        applied = outcomes.where(was_applied())
-        last = materialize(_last_versions(stored, applied))
-
-        students = last.where(F.isnull("deleted_by")).select(
-            "id", "name", F.col("final_group_id").alias("group_id")
-        )
-        run.replace(STUDENTS, students)
-        final_groups = apply_patch(groups, net_patch(group_changes)).drop("origin")
-        run.replace(GROUPS, recount_children(final_groups, students, "id", "group_id", "c_val"))
-
-        cascaded = last.where(F.isnotnull("deleted_by"))
-        moves = _count_namesakes(rows.where(is_action(MOVE)), stored, applied, cascaded)
-        run.report(OUTCOMES, _answers(run, group_outcomes, outcomes, moves, cascaded))
-        entries = as_entries(_student_changes(applied, last), "seq", "requested")
-        order = [F.asc_nulls_last("seq"), "requested", "old_student_id"]
-        append_as_latest(run, entries, order, logged_at)
-
+    work = partial(_run_session, logged_at=logged_at)
     version = commit_once(spark, source, target, "run_registry_session", work, logged_at=logged_at)
     return version.report(OUTCOMES)
 
 
+def _run_session(run: Run, logged_at: Moment | None) -> None:
+    sequences = next_ids(run)
+    group_statements, student_statements = (
+        request_statements(
+            read_feed(run.base, requests, *WRITES), spec, "request_no", sequences[spec.sequence]
+        )
+        for requests, spec in ((GROUP_REQUESTS, GROUPS), (STUDENT_REQUESTS, STUDENTS))
+    )
+    sequences[GROUPS.sequence] = group_statements.next_start
+    sequences[STUDENTS.sequence] = student_statements.next_start
+    save_sequences(run, sequences)
+
+    groups = run.read(GROUPS).withColumn("origin", _origin("stored", "id"))
+    group_outcomes = materialize(_run_group_statements(groups, group_statements.rows))
+    group_changes = group_outcomes.where(was_applied())
+    homes = materialize(_homes(groups, group_changes))
+
+    rows = materialize(_student_rows(run, student_statements.rows, homes))
+    rows = materialize(_with_last_home(rows))
+    stored = rows.where(F.isnull("seq")).select(F.col("new_id").alias("id"), "after.*")
+    statements = rows.where(is_action(*WRITES))
+    outcomes = materialize(run_statements(stored, statements, STUDENTS, expires="deleted_by"))
+    applied = outcomes.where(was_applied())
+    last = materialize(_last_versions(stored, applied))
+
+    _write_tables(run, apply_patch(groups, net_patch(group_changes)).drop("origin"), last)
+    cascaded = last.where(F.isnotnull("deleted_by"))
+    moves = _count_namesakes(rows.where(is_action(MOVE)), stored, applied, cascaded)
+    run.report(OUTCOMES, _answers(run, group_outcomes, outcomes, moves, cascaded))
+    entries = as_entries(_student_changes(applied, last), "seq", "requested")
+    order = [F.asc_nulls_last("seq"), "requested", "old_student_id"]
+    append_as_latest(run, entries, order, logged_at)
+
+
+def _write_tables(run: Run, groups: DataFrame, last: DataFrame) -> None:
+    survivors = last.where(F.isnull("deleted_by"))
+    students = survivors.select("id", "name", F.col("final_group_id").alias("group_id"))
+    run.replace(STUDENTS, students)
+    run.replace(GROUPS, recount_children(groups, students, "id", "group_id", "c_val"))
+
+
 def _origin(kind: str, number: str) -> Column:
     """What identifies a group while its id changes: its stored id, or the request that made it."""
     return F.concat_ws(" ", F.lit(kind), F.col(number).cast("string"))
@@ -110,14 +124,9 @@ def _home(final_group_id: Column, deleted_by: Column | None = None) -> Column:
     return F.struct(final_group_id.alias("final_group_id"), deleted_by.alias("deleted_by"))
 
 
-def _run_group_requests(run: Run, groups: DataFrame, sequences: dict[str, int]) -> DataFrame:
-    requests = read_feed(run.base, GROUP_REQUESTS, *WRITES)
-    statements, sequences[GROUPS.sequence] = request_statements(
-        requests, GROUPS, "request_no", sequences[GROUPS.sequence]
-    )
+def _run_group_statements(groups: DataFrame, statements: DataFrame) -> DataFrame:
     after = F.col("after").withField("origin", _origin("request", "seq"))
-    outcomes = run_statements(groups, statements.withColumn("after", after), GROUPS, ("origin",))
-    return materialize(outcomes)
+    return run_statements(groups, statements.withColumn("after", after), GROUPS, kept=("origin",))
 
 
 def _homes(groups: DataFrame, changes: DataFrame) -> DataFrame:
@@ -132,15 +141,11 @@ def _homes(groups: DataFrame, changes: DataFrame) -> DataFrame:
     return events.join(endings, "origin", "left").select("id", "seq", home.alias("row"))
 
 
-def _student_rows(run: Run, homes: DataFrame, sequences: dict[str, int]) -> DataFrame:
+def _student_rows(run: Run, statements: DataFrame, homes: DataFrame) -> DataFrame:
     """Statements, moves and stored rows, the last without a ``seq``, each with its ``home``.
 
     A stored orphan belongs to the first group that takes the missing id, if one ever does.
     """
-    requests = read_feed(run.base, STUDENT_REQUESTS, *WRITES)
-    statements, sequences[STUDENTS.sequence] = request_statements(
-        requests, STUDENTS, "request_no", sequences[STUDENTS.sequence]
-    )
     row = F.struct(*STUDENTS.payload).alias("after")
     moves = read_feed(run.base, STUDENT_REQUESTS, MOVE)
     moves = moves.select(F.col("request_no").alias("seq"), "action", row)
@@ -157,13 +162,13 @@ def _student_rows(run: Run, homes: DataFrame, sequences: dict[str, int]) -> Data
     first_homes = per_key(offered, "group_id", home=F.min(F.struct("seq", "row"))["row"])
     home = F.coalesce("home", _home(F.col("group_id"))).alias("home")
     stored = run.read(STUDENTS).join(first_homes, "group_id", "left")
-    return materialize(stack(requested, stored.select(F.col("id").alias("new_id"), row, home)))
+    return stack(requested, stored.select(F.col("id").alias("new_id"), row, home))
 
 
 def _with_last_home(rows: DataFrame) -> DataFrame:
     """Extend ``after`` by where later moves would leave the row, and by ``set_by``, its own seq."""
     named = rows.withColumn("name", F.col("after.name"))
-    timeline = Timeline(named, "name", ["seq"])
+    timeline = Timeline(named, "name", ["seq", "new_id"])
     moves = is_action(MOVE) & F.isnull("fault") & ~is_missing(F.col("name"))
     stays = F.isnull("next_move") | (F.col("home.deleted_by") <= F.col("next_move"))
     named = timeline.following(named, next_move=F.when(moves, F.col("seq")))
@@ -209,17 +214,18 @@ def _count_namesakes(
         return rows.select(name, seq, F.lit(step)).toDF("name", "seq", "step")
 
     moves = moves.select("seq", "action", "fault", "after.name")
-    headcount = stack(
+    asked = moves.where(F.isnull("fault") & ~is_missing(F.col("name")))
+    all_steps = stack(
         steps(stored, "name", "set_by", 1),
         steps(applied, "after.name", "seq", 1),
         steps(applied, "before.name", "seq", -1),
         steps(cascaded, "name", "deleted_by", -1),
-    ).where(F.isnotnull("name"))
-    asked = moves.where(F.isnull("fault") & ~is_missing(F.col("name")))
+    )
+    net_steps = all_steps.groupBy("name", "seq").agg(F.sum("step").alias("step"))
+    rows = materialize(stack(having_key(net_steps, asked, "name"), moves))
     # Steps have no action, so they sort before a move with the same number.
-    timeline = Timeline(stack(headcount, moves), "name", ["seq", "action"])
-    relevant = stack(having_key(headcount, asked, "name"), moves)
-    return timeline.total_before(relevant, students=F.col("step")).where(is_action(MOVE))
+    timeline = Timeline(rows, "name", ["seq", "action"])
+    return timeline.total_before(rows, students=F.col("step")).where(is_action(MOVE))
 
 
 def _answers(

@@ -117,7 +117,7 @@ def _id_changes(tables: Catalog) -> DataFrame:
     students = tables.read(STUDENTS)
     lines = tables.read(ROSTER).where(F.isnotnull("id"))
     vanished = lacking_key(students, lines, "id").withColumnRenamed("id", "old_id")
-    newcomers = latest_per_key(lines.join(students, "id", "left_anti"), ["id"], ["line_no"])
+    newcomers = latest_per_key(lines, ["id"], ["line_no"]).join(students, "id", "left_anti")
     sole = [F.when(F.count(side) == 1, F.max(side)).alias(side) for side in ("old_id", "new_id")]
     return (
         stack(vanished, newcomers.withColumnRenamed("id", "new_id"))

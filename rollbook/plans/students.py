@@ -236,10 +236,11 @@ def merge_student_changes(
 
 def _last_existing_groups(orphans: DataFrame, changes: DataFrame, groups: DataFrame) -> DataFrame:
     """Each orphan's latest entry with an existing group, unless the id was taken anew since."""
-    entries = having_key(changes.withColumn("id", F.col("new_id")), orphans, "id")
-    entry = F.struct(*ORDER, "after.group_id")
+    logged = changes.select(F.col("new_id").alias("id"), "old_id", *ORDER, "after.group_id")
+    entries = materialize(having_key(logged, orphans, "id"))
+    entry = F.struct(*ORDER, "group_id")
     traces = (
-        with_parent_flag(entries, groups, "after.group_id")
+        with_parent_flag(entries, groups, "group_id")
         .groupBy("id")
         .agg(
             F.max(F.when(~F.col("id").eqNullSafe(F.col("old_id")), entry)).alias("arrival"),

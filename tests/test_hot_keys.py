@@ -3,6 +3,7 @@
 import random
 import subprocess
 import sys
+from collections import Counter
 from itertools import groupby
 
 import pyarrow as pa
@@ -134,3 +135,34 @@ def test_executors_can_load_the_python_loops_without_the_package(tmp_path):
     blocked = "import pickle, sys; sys.modules['rollbook'] = None; pickle.load(sys.stdin.buffer)"
     shipped = cloudpickle.dumps([decide_in_order, label_components])
     subprocess.run([sys.executable, "-c", blocked], input=shipped, cwd=tmp_path, check=True)
+
+
+GROUP_IDS = st.integers(1, 4)
+GROUP_NAMES = st.sampled_from("abc")
+
+
+@settings(deadline=None, database=None)
+@given(
+    st.dictionaries(GROUP_IDS, GROUP_NAMES),
+    st.lists(st.tuples(st.sampled_from(serial.WRITES), GROUP_IDS, GROUP_NAMES, GROUP_IDS)),
+)
+def test_the_loop_agrees_with_a_serial_run_across_batches_and_pieces(stored, requests):
+    groups = [{"id": key, "name": name, "c_val": 0} for key, name in stored.items()]
+    registry = serial.Registry({"students": [], "study_groups": groups, "id_sequences": []})
+    piece = [{"new_id": key, "label": name, "holders": 1} for key, name in stored.items()]
+    piece += [{"label": name, "holders": n} for name, n in Counter(stored.values()).items()]
+    expected = []
+    for seq, (action, key, name, new_key) in enumerate(requests):
+        request = group_request(seq, action, key, name, new_key)
+        request = dict(zip(GROUP_REQUESTS.columns, request, strict=True))
+        _, new_key, status = registry.group_request(request)
+        expected.append(status)
+        clears = {} if action == "INSERT" else {"old_id": key}
+        sets = {} if action == "DELETE" else {"new_id": new_key, "label": name}
+        piece.append({"seq": seq, **clears, **sets})
+
+    numbers = ("cluster", "slice", "seq", "old_id", "new_id", "holders", "expires", "cargo")
+    schema = pa.schema(dict.fromkeys(numbers, "int64") | {"label": "string", "verdict": "string"})
+    twice = pa.Table.from_pylist([row | {"slice": n} for n in (1, 2) for row in piece], schema)
+    decided = pa.Table.from_batches(decide_in_order(iter(twice.to_batches(3))), schema)
+    assert decided["verdict"].to_pylist() == expected * 2
