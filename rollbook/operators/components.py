@@ -29,6 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             remaining = joined.drop(end).withColumnRenamed("leader", end)
         remaining = _tidy(remaining)
 
+    # The loop's count has shown that no more than task_rows links are left.
     labels = remaining.coalesce(1).mapInArrow(label_components, "node bigint, component bigint")
     for leaders in reversed(merges):
         known = materialize(labels).toDF("leader", "component")

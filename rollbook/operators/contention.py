@@ -46,6 +46,7 @@ def settle(statements: DataFrame, stored: DataFrame) -> DataFrame:
     """
     statements = materialize(statements)
     if statements.count() <= task_rows(statements.sparkSession):
+        # So few statements fit one piece; finding their clusters would cost more than it saves.
         pieces = statements.withColumns({name: F.lit(0) for name in _PIECE})
         return _decide(pieces, _stored_balances(pieces, stored)).select(*_RESULT)
 

@@ -17,21 +17,16 @@ from rollbook.operators.lineage import linked_keys, trace_lineage
 from rollbook.plans.moments import LATER_RESTORE_POINT, RESTORE_POINT
 from rollbook.sources.catalog import Catalog, Source
 from rollbook.sources.runs import Run, commit_once
-from rollbook.steps.feeds import read_feed, read_history
+from rollbook.steps.feeds import read_feed, read_history, without_names
 from rollbook.tables import GROUPS, LOOKUP, STUDENT_REQUESTS
 
 
-def _memberships(changes: DataFrame) -> DataFrame:
-    """The changes without the students' names, which then are neither read nor shuffled."""
-    return changes.withColumn("after", F.struct("after.group_id"))
-
-
 def group_sizes_as_of(
     spark: SparkSession, source: Source, moment: Moment = RESTORE_POINT
 ) -> DataFrame:
     """Tell how many ``members`` each of today's groups had at ``moment``."""
     tables = Catalog(spark, source)
-    students = history.restore_as_of(_memberships(read_history(tables, until=moment)))
+    students = history.restore_as_of(without_names(read_history(tables, until=moment)))
     groups = tables.read(GROUPS).select("id", "name")
     return recount_children(groups, students, "id", "group_id", "members")
 
@@ -42,7 +37,7 @@ def daily_group_sizes(spark: SparkSession, source: Source) -> DataFrame:
     The log does not say which group a student left, so that comes from the id's previous day.
     Both windows see at most one row per calendar day, however busy an id or a group is.
     """
-    events = key_events(_memberships(read_history(Catalog(spark, source))))
+    events = key_events(without_names(read_history(Catalog(spark, source))))
     dated = events.select("id", F.col("at").cast("date").alias("log_day"), *ORDER, "row.group_id")
     day_before = F.lag("group_id").over(Window.partitionBy("id").orderBy("log_day"))
     days = latest_per_key(dated, ["id", "log_day"], ORDER).withColumn("left", day_before)
@@ -112,7 +107,7 @@ def net_changes_between(
 
 def group_transfer_flows(spark: SparkSession, source: Source) -> DataFrame:
     """Count the moves from each group to each other one, with the first and the last time."""
-    changes = _memberships(read_history(Catalog(spark, source)))
+    changes = without_names(read_history(Catalog(spark, source)))
     destination = F.when(F.isnotnull("new_id"), F.col("after.group_id"))
     events = key_events(changes.withColumn("to_group_id", destination), "old_id", "to_group_id")
     times = (F.min("at").alias("first_at"), F.max("at").alias("last_at"))

@@ -22,7 +22,7 @@ from rollbook.scratch import fresh_folder
 from rollbook.sources.catalog import Catalog, Source
 from rollbook.sources.runs import Run, commit_once
 from rollbook.steps.entries import as_entries, drop_entries_since
-from rollbook.steps.feeds import read_history
+from rollbook.steps.feeds import read_history, without_names
 from rollbook.steps.reports import OUTCOMES, QUARANTINE
 from rollbook.tables import GROUPS, LOG, STUDENTS
 
@@ -94,7 +94,8 @@ def restore_first_conflict(spark: SparkSession, source: Source) -> DataFrame:
     ``rows_before`` is the size of the table at that point. A sound log gives no row.
     """
     tables = Catalog(spark, source)
-    return _conflict_report(history.replay_log(read_history(tables), STUDENTS, tables.read(GROUPS)))
+    changes = without_names(read_history(tables))
+    return _conflict_report(history.replay_log(changes, STUDENTS, tables.read(GROUPS)))
 
 
 def replay_log_outcomes(

@@ -58,6 +58,7 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
     """Make a new folder for what the block materializes, and remove it when the block ends."""
     folder = fresh_folder(spark, "scratch")
     filesystem, path = hadoop_path(spark, folder)
+    filesystem.mkdirs(path)
     token = _own_folder.set(folder)
     try:
         yield

@@ -66,3 +66,8 @@ def read_history(
     if after is not None:
         changes = changes.where(~up_to(after))
     return changes if until is None else changes.where(up_to(until))
+
+
+def without_names(changes: DataFrame) -> DataFrame:
+    """The changes without the students' names, which then are neither read nor shuffled."""
+    return changes.withColumn("after", F.struct("after.group_id"))
