@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.kernels import label_components
-from rollbook.scratch import materialize
+from rollbook.scratch import materialize, materialize_counted
 from rollbook.session import task_rows
 
 
@@ -19,15 +19,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     surround a hub. What is left once it fits a task is labeled directly. Links with a null end
     or with equal ends are ignored.
     """
-    remaining = _tidy(links.toDF("a", "b"))
+    remaining, count = _tidy(links.toDF("a", "b"))
     merges: list[DataFrame] = []
-    while remaining.count() > task_rows(links.sparkSession):
+    while count > task_rows(links.sparkSession):
         leaders = materialize(_leaders(remaining, seed=len(merges)))
         merges.append(leaders)
         for end in ("a", "b"):
             joined = remaining.join(leaders.toDF(end, "leader"), end)
             remaining = joined.drop(end).withColumnRenamed("leader", end)
-        remaining = _tidy(remaining)
+        remaining, count = _tidy(remaining)
 
     # The loop's count has shown that no more than task_rows links are left.
     labels = remaining.coalesce(1).mapInArrow(label_components, "node bigint, component bigint")
@@ -39,10 +39,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     return materialize(labels)
 
 
-def _tidy(links: DataFrame) -> DataFrame:
+def _tidy(links: DataFrame) -> tuple[DataFrame, int]:
     real = links.where(F.col("a") != F.col("b"))
     ordered = real.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.distinct())
+    return materialize_counted(ordered.distinct())
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:

@@ -1,57 +1,14 @@
-"""Gapless numbering and surrogate keys, without a window over the whole table."""
+"""Surrogate keys from identity columns and sequences."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
-from rollbook.functions.search import array_literal
-from rollbook.operators.grouping import stack
+from rollbook.operators.numbering import Numbered, number_rows
 from rollbook.operators.timeline import Timeline
-from rollbook.scratch import materialize
-
-# monotonically_increasing_id() keeps a row's place in its partition in this many low bits.
-_ROW_BITS = 33
-
-
-class Numbered(NamedTuple):
-    """Rows that were given numbers, and the first number that is still unused."""
-
-    rows: DataFrame
-    next_start: int
-
-
-def number_rows(
-    rows: DataFrame,
-    name: str,
-    order: Sequence[str | Column],
-    start: int = 1,
-    where: Column | None = None,
-) -> Numbered:
-    """Add a column that counts up from ``start`` in ``order``, which must not have ties.
-
-    A distributed sort numbers the rows within each of its partitions, and the partitions' sizes
-    give the offsets. The sorted rows are materialized, so a retried task cannot renumber them and
-    the result is cheap to read again. Rows that fail ``where`` get null.
-    """
-    chosen = rows if where is None else rows.where(where)
-    seated = chosen.orderBy(*order).withColumn("_seat", F.monotonically_increasing_id())
-    if where is not None:
-        seated = stack(seated, rows.where(~where.eqNullSafe(True)))
-    seated = materialize(seated)
-
-    partition = F.shiftright("_seat", _ROW_BITS).cast("int")
-    sizes = dict(seated.where(F.isnotnull("_seat")).groupBy(partition).count().collect())
-    in_order = [sizes.get(index, 0) for index in range(max(sizes, default=0) + 1)]
-    firsts = list(accumulate(in_order, initial=start))
-    first = F.get(array_literal(firsts, LongType()), partition)
-    number = first + F.col("_seat") % (1 << _ROW_BITS)
-    return Numbered(seated.withColumn(name, number).drop("_seat"), firsts[-1])
 
 
 def assign_identity(

@@ -28,7 +28,8 @@ from rollbook.operators.changes import (
 )
 from rollbook.operators.contention import settle
 from rollbook.operators.grouping import having_key, stack
-from rollbook.operators.keys import Numbered, fill_missing_ids
+from rollbook.operators.keys import fill_missing_ids
+from rollbook.operators.numbering import Numbered
 from rollbook.operators.schema import apply_defaults
 from rollbook.operators.timeline import Timeline
 from rollbook.operators.validate import with_fault

@@ -4,26 +4,27 @@ A plain window sorts all rows of a key in a single task. A timeline first sample
 with more than a task's share of the rows are cut into slices of consecutive rows. Every slice gets
 its own window, and a one-row summary of each slice carries the running value into later ones.
 The sample only decides where the cuts fall: results are exact for any cuts, and without a hot key
-the plan is a plain window.
+the plan is a plain window. Sample and cuts are tables, so there may be any number of either.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rollbook.functions.search import bucket_number
+from rollbook.operators.numbering import number_rows
 from rollbook.scratch import materialize
 from rollbook.session import task_rows
 
 # A task's worth of rows gets this many samples, and no slice is cut from fewer than the minimum.
 SAMPLES_PER_TASK = 200
 MIN_SAMPLES_PER_SLICE = 10
-MAX_SAMPLE = 100_000
+
+# A row finds its slice in a search tree over its key's cuts, whose nodes have this many children.
+FAN_OUT = 32
 
 
 class _Fold(NamedTuple):
@@ -65,14 +66,14 @@ class Timeline:
     ) -> None:
         self._key = key
         self._order = list(order)
-        places = rows.select(key, *order)
-        self._cut_type = places.schema
-        self._cuts = _sample_cuts(places, balance)
+        self._place = F.struct(*order)
+        places = rows.select(F.struct(key).alias("key"), self._place.alias("place"))
+        self._levels = _search_tree(_cuts(places, balance))
 
     @property
     def has_hot_keys(self) -> bool:
         """Whether any key is cut into slices."""
-        return bool(self._cuts)
+        return bool(self._levels)
 
     def previous(self, rows: DataFrame, **values: Column) -> DataFrame:
         """Add each value as it last was, not null, on an earlier row of the same key."""
@@ -87,17 +88,17 @@ class Timeline:
         totals = self._scan(rows, values, _TOTAL, F.asc)
         return totals.withColumns({name: F.zeroifnull(name) for name in values})
 
-    def slice_number(self) -> Column:
-        """0 for an ordinary key. A hot key's slices have rising numbers that no other key has."""
-        if not self._cuts:
-            return F.lit(0)
-        number = bucket_number(F.struct(self._key, *self._order), self._cuts, self._cut_type)
-        return F.when(self._is_hot(), number).otherwise(0)
-
-    def _is_hot(self) -> Column:
-        keys = {cut[self._key] for cut in self._cuts}
-        listed = F.col(self._key).isin(sorted(keys - {None}))
-        return F.col(self._key).isNull() | listed if None in keys else listed
+    def with_slice(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each row's slice: 0 for an ordinary key, and rising from 1 within a hot one."""
+        rows = rows.withColumn(name, F.lit(0))
+        for stride, nodes in self._levels:
+            at = F.greatest(name, F.lit(1))
+            node = F.struct(F.struct(self._key).alias("key"), at.alias("first"))
+            passed = F.size(F.filter("_cuts", lambda cut: cut <= self._place))
+            number = F.when(F.isnotnull("_cuts"), at + stride * passed).otherwise(F.col(name))
+            found = rows.withColumn("_node", node).join(nodes, "_node", "left")
+            rows = found.withColumn(name, number).drop("_node", "_cuts")
+        return rows
 
     def _scan(
         self,
@@ -116,52 +117,61 @@ class Timeline:
                 {name: fold.running(value).over(window) for name, value in values.items()}
             )
 
-        if not self._cuts:
+        if not self.has_hot_keys:
             return with_running(rows, self._key)
 
-        sliced = rows.withColumn("_slice", self.slice_number())
-        place = F.struct(*self._order)
-        summaries = (
-            sliced.where(self._is_hot())
-            .groupBy(self._key, "_slice")
-            .agg(*[fold.of_slice(value, place).alias(name) for name, value in values.items()])
-        )
-        earlier_slices = earlier([self._key], ["_slice"])
+        sliced = self.with_slice(rows, "_number")
+        sliced = sliced.withColumn("_slice", F.struct(self._key, "_number"))
+        folded = [fold.of_slice(value, self._place).alias(name) for name, value in values.items()]
+        summaries = sliced.where(F.col("_number") > 0).groupBy("_slice").agg(*folded)
+        earlier_slices = earlier([f"_slice.{self._key}"], ["_slice._number"])
         carried = [fold.running(F.col(name)).over(earlier_slices).alias(name) for name in values]
-        # One row per slice, and there are at most 2 * MAX_SAMPLE / MIN_SAMPLES_PER_SLICE slices.
-        carries = F.broadcast(summaries.select("_slice", F.struct(*carried).alias("_carry")))
+        carries = summaries.select("_slice", F.struct(*carried).alias("_carry"))
         combined = {name: fold.combine(F.col(name), F.col("_carry")[name]) for name in values}
         return (
-            with_running(sliced, self._key, "_slice")
+            with_running(sliced, "_slice")
             .join(carries, "_slice", "left")
             .withColumns(combined)
-            .drop("_slice", "_carry")
+            .drop("_number", "_slice", "_carry")
         )
 
 
-def _sorted_sample(places: DataFrame, fraction: float) -> tuple[list[Row], float]:
-    """A ``fraction`` of the rows, or less to stay within MAX_SAMPLE, and the fraction drawn."""
-    drawn = places.sample(fraction=fraction, seed=0)
-    while len(sample := drawn.limit(MAX_SAMPLE + 1).sort(*places.columns).collect()) > MAX_SAMPLE:
-        drawn = materialize(drawn)
-        thinning = 0.9 * MAX_SAMPLE / drawn.count()
-        drawn, fraction = drawn.sample(fraction=thinning, seed=0), fraction * thinning
-    return sample, fraction
-
-
-def _sample_cuts(places: DataFrame, balance: bool) -> list[dict[str, object]]:
-    """Where the slices of hot keys begin, sorted. ``places`` has the key, then the order."""
+def _cuts(places: DataFrame, balance: bool) -> DataFrame | None:
+    """The ``key`` and ``place`` at which each further slice begins, or None if no key is hot."""
     spark = places.sparkSession
-    sample, fraction = _sorted_sample(places, min(1.0, SAMPLES_PER_TASK / task_rows(spark)))
+    fraction = min(1.0, SAMPLES_PER_TASK / task_rows(spark))
+    sample = places.sample(fraction=fraction, seed=0)
+    total, most = sample.groupBy("key").count().agg(F.sum("count"), F.max("count")).first()
     per_slice = int(task_rows(spark) * fraction)
     if balance:
-        per_slice = min(per_slice, len(sample) // (2 * spark.sparkContext.defaultParallelism))
+        per_slice = min(per_slice, (total or 0) // (2 * spark.sparkContext.defaultParallelism))
     per_slice = max(per_slice, MIN_SAMPLES_PER_SLICE)
+    if (most or 0) <= per_slice:
+        return None
 
-    cuts = []
-    for key, group in groupby(sample, key=lambda place: place[0]):
-        inner = list(group)[per_slice::per_slice]
-        if inner:
-            cuts.append({places.columns[0]: key})
-            cuts.extend(place.asDict() for place in inner)
-    return cuts
+    ranked, _ = number_rows(materialize(sample), "rank", ["key", "place"])
+    spans = ranked.groupBy("key").agg(
+        (F.min("rank") + per_slice).alias("second"), F.max("rank").alias("last")
+    )
+    ranks = F.explode(F.sequence("second", "last", F.lit(per_slice))).alias("rank")
+    chosen = spans.where(F.col("second") <= F.col("last")).select(ranks)
+    return ranked.join(chosen, "rank").drop("rank")
+
+
+def _search_tree(cuts: DataFrame | None) -> list[tuple[int, DataFrame]]:
+    """The levels from the root down, each with the number of slices between a node's cuts."""
+    if cuts is None:
+        return []
+    index = F.col("index")
+    # The window sees one row per slice.
+    numbered = materialize(
+        cuts.withColumn("index", F.row_number().over(Window.partitionBy("key").orderBy("place")))
+    )
+    most, stride, levels = numbered.agg(F.max(index)).first()[0] or 0, 1, []
+    while stride <= most:
+        within = index % (stride * FAN_OUT)
+        node = F.struct("key", (index - within + 1).alias("first")).alias("_node")
+        own = numbered.where((index % stride == 0) & (within > 0))
+        levels.append((stride, own.groupBy(node).agg(F.collect_list("place").alias("_cuts"))))
+        stride *= FAN_OUT
+    return [(stride, materialize(nodes)) for stride, nodes in reversed(levels)]

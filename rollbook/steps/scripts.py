@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 
 from rollbook.operators.export import change_statement
-from rollbook.operators.keys import number_rows
+from rollbook.operators.numbering import number_rows
 from rollbook.sources.catalog import scan_table
 from rollbook.sources.runs import Run
 from rollbook.steps.reports import SCRIPT_STEPS

@@ -10,7 +10,8 @@ from rollbook.operators import mutate
 from rollbook.operators.counters import adjust_child_counts, recount_children
 from rollbook.operators.export import export_insert_statements
 from rollbook.operators.generate import generate_random_rows
-from rollbook.operators.keys import assign_identity, fill_missing_ids, number_rows, runs_ahead
+from rollbook.operators.keys import assign_identity, fill_missing_ids, runs_ahead
+from rollbook.operators.numbering import number_rows
 from rollbook.operators.selection import count_where, filter_rows, lookup_by_key, parity_balance
 from rollbook.tables import VALUES
 from tests.support import assert_rows, frame, rows
