@@ -2,15 +2,17 @@
 
 A statement that claims two things at once, such as an old and a new id, or an id and a unique
 name, succeeds only if earlier statements left both available. Such dependencies form chains of
-any length, which no fixed number of windows can follow. They are resolved in three steps:
+any length, which no fixed number of windows can follow. They are resolved in four steps:
 
-1. Connected components over the ids and names split the statements into independent *clusters*.
-2. Spark sorts each cluster's statements behind the stored rows that they touch, and a short loop
+1. Joins tell each statement what the stored table has of its ids and its name. That decides every
+   statement which shares none of them with another.
+2. Connected components split the others into independent *clusters*.
+3. Spark sorts each cluster's statements behind the stored rows that they touch, and a short loop
    reads them in order. No task keeps more than one bounded piece in memory.
-3. A cluster that is too large for that, such as the one around a hot id or name, is cut into
-   consecutive *slices* that run in parallel from assumed opening balances. Slices whose
-   assumption proves wrong run again. The first wrong slice is always corrected, so this ends with
-   the exact serial result, typically after two or three passes.
+4. A cluster that is too large for that, such as the one around a hot id or name, is cut into
+   consecutive *slices* that run in parallel from assumed opening balances. The slices before the
+   first wrong assumption are proved and put aside, and the others run again. Every pass proves at
+   least one more, so this ends with the exact serial result, typically after two or three passes.
 """
 
 from __future__ import annotations
@@ -18,17 +20,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rollbook.operators.changes import DELETE, ORDER, is_action, per_touched_key
+from rollbook.operators.changes import DELETE, ORDER, changes_key, is_action, per_touched_key
 from rollbook.operators.components import connected_components
-from rollbook.operators.grouping import having_key, stack
+from rollbook.operators.grouping import having_key, per_key, stack
 from rollbook.operators.kernels import decide_in_order
 from rollbook.operators.timeline import Timeline
-from rollbook.scratch import materialize
-from rollbook.session import task_rows
-from rollbook.statuses import APPLIED
+from rollbook.scratch import materialize, materialize_counted
+from rollbook.statuses import APPLIED, DUPLICATE_ID, DUPLICATE_NAME, NOT_FOUND
 
 _PIECE = ("cluster", "slice")
 _RESULT = ("seq", "verdict", "cargo")
+_ROW = ("label", "expires", "cargo")
+_STORED = ("at_old_id", "at_new_id", "namesakes")
 
 
 def settle(statements: DataFrame, stored: DataFrame) -> DataFrame:
@@ -44,79 +47,132 @@ def settle(statements: DataFrame, stored: DataFrame) -> DataFrame:
     ``cargo``
         Anything that stays with a row through updates. The result has that of the changed row.
     """
-    statements = materialize(statements)
-    if statements.count() <= task_rows(statements.sparkSession):
-        # So few statements fit one piece; finding their clusters would cost more than it saves.
-        pieces = statements.withColumns({name: F.lit(0) for name in _PIECE})
-        return _decide(pieces, _stored_balances(pieces, stored)).select(*_RESULT)
-
-    clustered = materialize(_with_cluster(statements, stored))
-    timeline = Timeline(clustered, "cluster", ORDER, balance=False)
-    pieces = clustered.withColumn("slice", timeline.slice_number())
+    known = materialize(_with_stored(statements, stored))
+    clusters = connected_components(_rivalries(known)).toDF("seq", "cluster")
+    alone = known.join(clusters, "seq", "left_anti")
+    contested = known.join(clusters, "seq")
+
+    timeline = Timeline(contested, "cluster", ORDER, balance=False)
+    pieces = timeline.with_slice(contested, "slice")
     whole = pieces.where(F.col("slice") == 0)
-    decided = _decide(whole, _stored_balances(whole, stored))
+    decided = [_decide_alone(alone), _decide(whole, _stored_balances(whole))]
     if timeline.has_hot_keys:
-        decided = decided.unionByName(_decide_slices(pieces.where(F.col("slice") > 0), stored))
-    return materialize(decided.select(*_RESULT))
+        decided += _decide_slices(materialize(pieces.where(F.col("slice") > 0)))
+    return stack(*[part.select(*_RESULT) for part in decided])
 
 
-def _with_cluster(statements: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add ``cluster``. Ids and labels are hashed into one graph; a collision only merges two."""
+def _with_stored(statements: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add the stored rows at both ids, and as ``namesakes`` how many stored rows have the label."""
+    rows = stored.select("id", F.struct(*_ROW))
+    labelled = stored.where(F.isnotnull("label"))
+    return (
+        statements.join(rows.toDF("old_id", "at_old_id"), "old_id", "left")
+        .join(rows.toDF("new_id", "at_new_id"), "new_id", "left")
+        .join(per_key(labelled, "label", namesakes=F.count("*")), "label", "left")
+    )
 
-    def node(value: Column) -> Column:
-        return F.when(value.isNotNull(), F.xxhash64(value))
 
-    touched = having_key(stored, per_touched_key(statements), "id")
-    links = [
-        rows.select(node(F.col(one)).alias("a"), node(F.col(other)).alias("b"))
-        for rows, one, other in (
-            (statements, "new_id", "old_id"),
-            (statements, "new_id", "label"),
-            (touched, "id", "label"),
-        )
-    ]
-    return (
-        statements.withColumn("node", F.xxhash64(F.coalesce("old_id", "new_id")))
-        .join(connected_components(stack(*links)), "node", "left")
-        .select(*statements.columns, F.coalesce("component", "node").alias("cluster"))
+def _rivalries(known: DataFrame) -> DataFrame:
+    """Link each statement to the first one that takes or frees the same id or label.
+
+    Ids and labels are hashed into one kind of claim; a collision only merges two clusters.
+    """
+    named = ("old_id", "new_id", "label", "at_old_id.label")
+    hashes = [F.when(F.isnotnull(name), F.xxhash64(name)) for name in named]
+    claims = known.select("seq", F.explode(F.array(*hashes)).alias("claim")).dropna()
+    return claims.join(per_key(claims, "claim", first=F.min("seq")), "claim").select("seq", "first")
+
+
+def _decide_alone(known: DataFrame) -> DataFrame:
+    def present(row: str) -> Column:
+        return F.isnotnull(row) & ~(F.col(f"{row}.expires") <= F.col("seq")).eqNullSafe(True)
+
+    own_label = (F.col("label") == F.col("at_old_id.label")).eqNullSafe(True)
+    verdict = (
+        F.when(F.isnotnull("old_id") & ~present("at_old_id"), NOT_FOUND)
+        .when(~F.col("new_id").eqNullSafe(F.col("old_id")) & present("at_new_id"), DUPLICATE_ID)
+        .when(F.col("namesakes") > own_label.cast("int"), DUPLICATE_NAME)
+        .otherwise(APPLIED)
     )
+    cargo = F.when(F.isnull("old_id"), F.col("cargo")).otherwise(F.col("at_old_id.cargo"))
+    return known.withColumns({"verdict": verdict, "cargo": F.when(verdict == APPLIED, cargo)})
 
 
-def _stored_balances(pieces: DataFrame, stored: DataFrame) -> DataFrame:
-    """What the stored table holds of the ids and labels that each piece names.
+def _stored_balances(pieces: DataFrame) -> DataFrame:
+    """What the stored table holds of the ids and labels that each piece names, with repeats.
 
     A balance has ``new_id`` and the row at that id, or else just a ``label``. ``holders`` is the
     number of rows that have the id or label.
     """
-    ids = per_touched_key(pieces).select(*_PIECE, "id").distinct()
-    labels = pieces.select(*_PIECE, "label").distinct()
-    holders = stored.where(F.isnotnull("label")).groupBy("label").agg(F.count("*").alias("holders"))
-    return stack(
-        ids.join(stored, "id").withColumnRenamed("id", "new_id").withColumn("holders", F.lit(1)),
-        labels.join(holders, "label"),
-    )
+    ends = [
+        F.struct(F.col(end).alias("new_id"), F.col(f"at_{end}").alias("row"))
+        for end in ("old_id", "new_id")
+    ]
+    rows = pieces.select(*_PIECE, F.inline(F.array(*ends))).where(F.isnotnull("row"))
+    labels = pieces.select(*_PIECE, "label", F.col("namesakes").alias("holders")).dropna()
+    return stack(rows.select(*_PIECE, "new_id", "row.*", F.lit(1).alias("holders")), labels)
 
 
 def _decide(pieces: DataFrame, balances: DataFrame) -> DataFrame:
-    rows = stack(pieces, balances).withColumn("verdict", F.lit(None).cast("string"))
+    rows = stack(pieces.drop(*_STORED), balances).withColumn("verdict", F.lit(None).cast("string"))
     ordered = rows.repartition(*_PIECE).sortWithinPartitions(*_PIECE, *ORDER)
     return ordered.mapInArrow(decide_in_order, rows.schema.toNullable()).drop("holders")
 
 
-def _decide_slices(pieces: DataFrame, stored: DataFrame) -> DataFrame:
-    """Decide the slices of large clusters, first assuming that every statement applies."""
-    pieces = materialize(pieces)
-    initial = materialize(_stored_balances(pieces, stored))
-    assumed = materialize(_opening_balances(pieces.withColumn("verdict", F.lit(APPLIED)), initial))
-    decided = materialize(_decide(pieces, assumed))
+def _decide_slices(pieces: DataFrame) -> list[DataFrame]:
+    """Decide the slices of large clusters, first assuming that every statement applies.
+
+    Returns what each pass proved. Those slices are neither read nor written by later passes.
+    """
+    initial = materialize(_stored_balances(pieces).distinct())
+    believed = pieces.withColumn("verdict", F.lit(APPLIED))
+    is_open = F.col("slice") >= F.col("first_wrong")
+    proved = []
     while True:
-        actual = materialize(_opening_balances(decided, initial))
-        wrong = actual.exceptAll(assumed).select("slice").distinct().collect()
-        if not wrong:
-            return decided
-        again = F.col("slice").isin([row.slice for row in wrong])
-        corrected = _decide(pieces.where(again), actual.where(again))
-        decided, assumed = materialize(decided.where(~again).unionByName(corrected)), actual
+        assumed = materialize(_opening_balances(believed, initial))
+        decided = materialize(_decide(pieces, assumed))
+        mistaken = _opening_balances(decided, initial).exceptAll(assumed)
+        wrong, count = materialize_counted(
+            per_key(mistaken, "cluster", first_wrong=F.min("slice"))
+        )
+        if not count:
+            return [*proved, decided]
+        decided = decided.join(wrong, "cluster", "left")
+        proved.append(decided.where(~is_open.eqNullSafe(True)))
+
+        # From here on, what the proved slices leave takes the place of the stored table.
+        undone = {name: F.when(~is_open, F.col(name)) for name in ("action", "verdict")}
+        left = _opening_balances(decided.withColumns(undone), initial).where("holders > 0")
+        initial = materialize(left.join(wrong, "cluster").where(is_open).drop("first_wrong"))
+        pieces = materialize(pieces.join(wrong, "cluster").where(is_open).drop("first_wrong"))
+        believed = _without_phantoms(decided.where(is_open), initial)
+
+
+def _without_phantoms(decided: DataFrame, initial: DataFrame) -> DataFrame:
+    """Take back each chain of key changes that starts from a row which was not there.
+
+    A slice moves a row that it wrongly assumed, and so makes the next slice assume it too. Left
+    alone, the error would die out at one slice per pass. Connected components end the whole chain
+    in a logarithmic number of steps.
+    """
+    in_place = F.col("old_id").eqNullSafe(F.col("new_id"))
+    changes = decided.where((F.col("verdict") == APPLIED) & ~in_place | is_action(DELETE))
+    stored = initial.select("new_id").dropna().distinct().withColumn("id", F.col("new_id"))
+    events = stack(per_touched_key(changes.select(*ORDER, "old_id", "new_id")), stored)
+    sets = F.col("id").eqNullSafe(F.col("new_id"))
+    left = F.struct("seq", sets.alias("present"))
+    visits = Timeline(events, "id", ORDER, balance=False).previous(events, found=left)
+    hops = materialize(visits.where(changes_key() & ~sets).select("seq", "found"))
+
+    present = F.col("found.present").eqNullSafe(True)
+    if hops.where(~present).isEmpty():
+        return decided
+    chains = connected_components(hops.where(present).select("seq", "found.seq"))
+    chained = hops.join(chains.toDF("seq", "chain"), "seq", "left")
+    chained = chained.withColumn("chain", F.coalesce("chain", "seq"))
+    phantoms = having_key(chained, chained.where(~present), "chain").select("seq", "chain")
+    verdict = F.when(F.isnotnull("chain"), NOT_FOUND).otherwise(F.col("verdict"))
+    return decided.join(phantoms, "seq", "left").withColumn("verdict", verdict)
 
 
 def _slices_of(column: str, through: int) -> WindowSpec:

@@ -13,11 +13,15 @@ from hypothesis import strategies as st
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from rollbook.operators import contention
 from rollbook.operators import timeline as timeline_module
 from rollbook.operators.components import connected_components
 from rollbook.operators.kernels import decide_in_order, label_components
 from rollbook.operators.statements import request_statements, run_statements
 from rollbook.operators.timeline import Timeline
+from rollbook.plans.groups import apply_group_requests
+from rollbook.plans.restore import replay_log_outcomes
+from rollbook.session import TASK_ROWS, task_rows
 from rollbook.sources.catalog import Catalog
 from rollbook.tables import GROUPS, GROUP_REQUESTS
 from tests import serial
@@ -46,15 +50,29 @@ def scanned_one_by_one(data):
             yield row[2], (earlier or [None])[-1], (later or [None])[0], sum(earlier)
 
 
-@pytest.mark.parametrize(("max_sample", "largest_slice"), [(200_000, 80), (150, 400)])
-def test_a_timeline_cuts_hot_keys_without_changing_results(
-    cramped, monkeypatch, max_sample, largest_slice
-):
-    monkeypatch.setattr(timeline_module, "MAX_SAMPLE", max_sample)
+def largest_slice(timeline, data):
+    sizes = timeline.with_slice(data, "slice").groupBy("key", "slice").count()
+    return sizes.agg(F.max("count")).first()[0]
+
+
+def test_no_slice_is_too_large_however_many_keys_are(cramped):
+    data = cramped.range(400_000).select((F.col("id") % 2_000).alias("key"), "id")
+    assert largest_slice(Timeline(data, "key", ["id"]), data) <= task_rows(cramped)
+
+
+def test_a_thin_sample_keeps_slices_within_twice_the_limit(spark):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS, "1000")
+    data = session.range(1_500_000).select(F.sqrt("id").cast("int").alias("key"), "id")
+    assert largest_slice(Timeline(data, "key", ["id"]), data) <= 2_000
+
+
+@pytest.mark.parametrize("fan_out", [32, 3])
+def test_a_timeline_cuts_hot_keys_without_changing_results(cramped, monkeypatch, fan_out):
+    monkeypatch.setattr(timeline_module, "FAN_OUT", fan_out)
     data = frame(cramped, "key string, at timestamp_ntz, seq bigint, value bigint", skewed_rows())
     timeline = Timeline(data, "key", ["at", "seq"])
-    sizes = data.groupBy("key", timeline.slice_number()).count()
-    assert sizes.agg(F.max("count")).first()[0] <= largest_slice
+    assert largest_slice(timeline, data) <= task_rows(cramped)
 
     value = F.col("value")
     scanned = timeline.previous(data, previous=value)
@@ -131,6 +149,45 @@ def test_one_cluster_too_large_for_a_task_is_decided_exactly(cramped, make_sourc
     assert_rows(rows(outcomes, "seq", "status", counter), expected)
 
 
+@pytest.fixture
+def passes(monkeypatch):
+    """The ``(cluster, slice, seq)`` of the statements that go to Python, for each time that any do."""
+    seen, decide = [], contention._decide
+
+    def recording(pieces, balances):
+        if sent := rows(pieces, "cluster", "slice", "seq"):
+            seen.append(sent)
+        return decide(pieces, balances)
+
+    monkeypatch.setattr(contention, "_decide", recording)
+    return seen
+
+
+def test_only_contested_statements_reach_python_and_in_separate_pieces(spark, make_source, passes):
+    contested = [("INSERT", 10, "a"), ("INSERT", 11, "A"), ("DELETE", 1), ("INSERT", 12, "oak")]
+    alone = [("INSERT", 2, "b"), ("INSERT", 13, "ELM"), ("UPDATE", 3, "ASH", 14), ("DELETE", 9)]
+    source = make_source(
+        study_groups=[(1, "Oak", 0), (2, "Elm", 0), (3, "Ash", 5)],
+        group_requests=[group_request(n, *request) for n, request in enumerate(contested + alone)],
+    )
+    expected = serial.apply_group_requests(read_tables(source))
+    assert_rows(apply_group_requests(spark, source), expected)
+    (sent,) = passes
+    pieces = clusters_of((seq, cluster) for cluster, _, seq in sent)
+    assert pieces == {frozenset([0, 1]), frozenset([2, 3])}
+
+
+@pytest.mark.parametrize("slices", [4, 32])
+def test_a_dangling_chain_takes_two_passes_however_long(spark, make_source, passes, slices):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS, "200")
+    log = [(n, "UPDATE", n + 1, n, "Ana", 1, minute(n)) for n in range(200 * slices)]
+    source = make_source(students_log=log, study_groups=[(1, "Oak", 0)])
+    assert_rows(replay_log_outcomes(session, source), [(entry[0], "no_match") for entry in log])
+    run = [{number for _, number, _ in sent} for sent in passes]
+    assert run == [set(range(1, slices + 1)), set(range(2, slices + 1))]
+
+
 def test_executors_can_load_the_python_loops_without_the_package(tmp_path):
     blocked = "import pickle, sys; sys.modules['rollbook'] = None; pickle.load(sys.stdin.buffer)"
     shipped = cloudpickle.dumps([decide_in_order, label_components])
