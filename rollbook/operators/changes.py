@@ -50,7 +50,7 @@ def lacks_key() -> Column:
 
 
 def as_changes(
-    rows: DataFrame, *, at: str, seq: str, old_id: str, new_id: str, **images: Column
+    rows: DataFrame, *, at: str, seq: str, old_id: str, new_id: str, **others: Column
 ) -> DataFrame:
     """Bring a feed into the common shape. Keys that an action has no use for are ignored."""
     return rows.select(
@@ -59,7 +59,7 @@ def as_changes(
         "action",
         F.when(is_action(UPDATE, DELETE), F.col(old_id)).alias("old_id"),
         F.when(is_action(INSERT, UPDATE), F.col(new_id)).alias("new_id"),
-        *[image.alias(name) for name, image in images.items()],
+        *[column.alias(name) for name, column in others.items()],
     )
 
 

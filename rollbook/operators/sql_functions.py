@@ -51,6 +51,7 @@ def register_value_functions(values: DataFrame, table_name: str) -> None:
 def register_restore_function(changes: DataFrame, name: str) -> None:
     """Define the table function ``<name>(day_first_text)``: the table as of that time.
 
+    The changes have the ``day`` of the folder that they are stored in, so later days are skipped.
     Also defines ``day_first_time(text)``, which fails the query on a text that it cannot read.
     """
     spark = changes.sparkSession
@@ -65,7 +66,7 @@ def register_restore_function(changes: DataFrame, name: str) -> None:
                NULL),
             raise_error(format_string('Cannot read "%s" as a day-first time.', given)))""",
     )
-    key_events(changes).createOrReplaceTempView(f"rollbook_{name}_events")
+    key_events(changes, "day").createOrReplaceTempView(f"rollbook_{name}_events")
     _define(
         spark,
         f"{name}(moment STRING)",
@@ -74,6 +75,7 @@ def register_restore_function(changes: DataFrame, name: str) -> None:
             FROM (SELECT id, max(struct(`at`, seq, `row`)) AS latest
                   FROM rollbook_{name}_events
                   WHERE `at` <= day_first_time(moment)
+                    AND (day IS NULL OR day <= date(day_first_time(moment)))
                   GROUP BY id)
             WHERE latest.row IS NOT NULL""",
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollbook.operators.sql_functions import (
     register_pay_function,
@@ -10,7 +11,7 @@ from rollbook.operators.sql_functions import (
     register_value_functions,
 )
 from rollbook.plans.moments import LATER_RESTORE_POINT
-from rollbook.sources.catalog import Catalog, Source
+from rollbook.sources.catalog import DAY, Catalog, Source
 from rollbook.spec import TableSpec
 from rollbook.steps.feeds import log_changes
 from rollbook.tables import EXPORT_NAME, GROUPS, LOG, PAY_INPUTS, STORED, VALUES
@@ -47,7 +48,8 @@ def register_sql_functions(spark: SparkSession, source: Source, *specs: TableSpe
         if spec is VALUES:
             register_value_functions(rows, EXPORT_NAME)
         elif spec is LOG:
-            register_restore_function(log_changes(rows), "students_as_of")
+            changes = log_changes(tables.read_with_day(LOG), day=F.col(DAY))
+            register_restore_function(changes, "students_as_of")
 
 
 def call_sql_functions(spark: SparkSession, source: Source) -> DataFrame:

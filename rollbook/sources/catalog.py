@@ -21,6 +21,7 @@ from rollbook.sources import files
 from rollbook.spec import TableSpec
 
 MANIFEST = "_manifest.json"
+DAY = "log_day"
 
 Source = str | Sequence[str]
 
@@ -71,6 +72,7 @@ class Catalog:
         self._manifests = [
             files.read_json(spark, f"{folder}/{MANIFEST}") or {} for folder in self.folders
         ]
+        self._maxima: dict[str, dict[str, str | None]] = {}
 
     @property
     def manifest(self) -> dict[str, Any]:
@@ -115,10 +117,23 @@ class Catalog:
         """A table's rows, or no rows if nothing has written the table yet."""
         return self.read(spec) if self.find(spec.name) else scan_table(self.spark, spec)
 
-    def maximum(self, spec: TableSpec, column: str) -> str | None:
-        """A column's largest value as text. The table is scanned only if that was not recorded."""
-        recorded = (self.find(spec.name) or Layout()).maxima.get(column)
-        return recorded or self.read_or_empty(spec).agg(F.max(column).cast("string")).first()[0]
+    def read_with_day(self, spec: TableSpec) -> DataFrame:
+        """A table with the day of each row's day folder, or null if it lies in none.
+
+        A condition on that column keeps Spark from opening the files of other days.
+        """
+        folder = F.regexp_extract("_metadata.file_path", rf"/{DAY}=([0-9-]{{10}})/[^/]*$", 1)
+        day = F.lit(None) if self.layout(spec).patch or not self.layout(spec).parts else folder
+        return self.read(spec).withColumn(DAY, day.try_cast("date"))
+
+    def maxima(self, spec: TableSpec) -> dict[str, str | None]:
+        """A dated table's largest key and time as text, from one scan unless they were recorded."""
+        names = (spec.key, spec.dated_by)
+        known = self._maxima.get(spec.name) or (self.find(spec.name) or Layout()).maxima
+        if not known.keys() >= set(names):
+            tops = [F.max(name).cast("string").alias(name) for name in names]
+            known = self._maxima[spec.name] = self.read_or_empty(spec).agg(*tops).first().asDict()
+        return known
 
     def report(self, name: str) -> DataFrame:
         """A report of the job that wrote this version, such as its outcomes or its quarantine."""

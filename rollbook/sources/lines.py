@@ -2,6 +2,7 @@
 
 Text files have no row order, so each line is stored behind its number and a tab. A null line is
 just its number. Line breaks within a line are percent-encoded, which keeps the files splittable.
+A plain export without numbers can be read too; its order is that of file names and positions.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from rollbook.spec import TableSpec
 _ESCAPES = (("%", "%25"), ("\n", "%0A"), ("\r", "%0D"))
 _WHOLE_NUMBER = r"\A-?[0-9]{1,18}\z"
 
+PLACE = "place"
+
 
 def encode_lines(lines: DataFrame) -> DataFrame:
     """Turn ``(line_no, line)`` into the single column that ``write.text`` takes."""
@@ -26,21 +29,33 @@ def encode_lines(lines: DataFrame) -> DataFrame:
 
 
 def decode_lines(stored: DataFrame) -> DataFrame:
-    """Turn what ``read.text`` returns into ``(line_no, line)``. Unnumbered text is kept whole."""
+    """Turn rows of ``read.text`` into ``(line_no, line, block)``. Unnumbered text stays whole."""
     halves = F.split("value", "\t", 2)
     text = F.get(halves, 1)
     for plain, escaped in reversed(_ESCAPES):
         text = F.replace(text, F.lit(escaped), F.lit(plain))
     number = halves[0].try_cast("bigint")
     line = F.when(number.isNull(), F.col("value")).otherwise(text)
-    return stored.select(number.alias("line_no"), line.alias("line"))
+    block = F.when(number.isNull(), F.struct("_metadata.file_path", "_metadata.file_block_start"))
+    return stored.select(number.alias("line_no"), line.alias("line"), block.alias("block"))
+
+
+def with_place(decoded: DataFrame) -> DataFrame:
+    """Replace ``block`` by a ``place`` that orders the lines, and that only copies share.
+
+    A copy has the number and the text of another line. Unnumbered lines come first and are never
+    copies. The rows must still be in the order in which they were read.
+    """
+    within = F.when(F.isnull("line_no"), F.monotonically_increasing_id())
+    place = F.struct("line_no", "block", F.coalesce(within, F.xxhash64("line")).alias("within"))
+    return decoded.withColumn(PLACE, place).drop("block")
 
 
 def parse_fields(lines: DataFrame, spec: TableSpec) -> DataFrame:
     """Add the table's columns, read from the unquoted, '|'-separated fields of ``line``.
 
-    An empty field is null. A line is ``malformed`` if it has no number or no text, another number
-    of fields, or a field that is not of its column's type. All its columns are null then.
+    An empty field is null. A line is ``malformed`` if it has no text, another number of fields,
+    or a field that is not of its column's type. All its columns are null then.
     """
     split = lines.withColumn("_fields", F.split("line", r"\|", len(spec.columns) + 1))
     empty = F.lit("")
@@ -48,7 +63,7 @@ def parse_fields(lines: DataFrame, spec: TableSpec) -> DataFrame:
     parsed = split.withColumns(
         {name: _typed(text, spec.columns[name]) for name, text in texts.items()}
     )
-    readable = F.isnotnull("line_no") & (F.array_size("_fields") == len(spec.columns))
+    readable = F.array_size("_fields") == len(spec.columns)
     for name, text in texts.items():
         readable &= text.isNull() | F.isnotnull(name)
     flagged = parsed.withColumn("malformed", ~readable.eqNullSafe(True))

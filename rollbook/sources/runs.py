@@ -27,13 +27,14 @@ from rollbook.operators.changes import apply_patch, as_patch, combine_patches
 from rollbook.scratch import fresh_folder, scratch_space
 from rollbook.session import task_rows
 from rollbook.sources import files
-from rollbook.sources.catalog import MANIFEST, Catalog, Layout, Source, scan_patch
+from rollbook.sources.catalog import DAY, MANIFEST, Catalog, Layout, Source, scan_patch
 from rollbook.spec import TableSpec
 from rollbook.tables import STORED
 
-DAY = "log_day"
 CONCURRENT_WRITES = 6
 MAX_PATCHED_BATCHES = 16
+# A stream merges this many parts of a report into one, and as many of those again, and so on.
+REPORT_FAN_IN = 16
 # Even few rows can fall on hundreds of days, and opening that many files in turn is slow.
 DAY_WRITERS = 8
 
@@ -145,8 +146,14 @@ class Run:
 
     def report(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Write rows that describe this run, and that later jobs do not inherit."""
-        paths = [*self._reports.get(name, {}).get("paths", []), self._path(name)]
-        self._reports[name] = {"schema": rows.schema.jsonValue(), "paths": paths}
+        earlier = self._reports.get(name, {})
+        batches = earlier.get("batches", 0)
+        paths = self._merge_parts(name, rows.schema, earlier.get("paths", []), batches)
+        self._reports[name] = {
+            "schema": rows.schema.jsonValue(),
+            "paths": [*paths, self._path(name)],
+            "batches": batches + 1,
+        }
         self._start(name, partial(write_table, rows, partition_by=partition_by))
 
     def written(self, name: str) -> DataFrame:
@@ -206,6 +213,19 @@ class Run:
 
         self._writes[name] = self._pool.submit(tagged_write)
 
+    def _merge_parts(
+        self, name: str, schema: StructType, paths: list[str], batches: int
+    ) -> list[str]:
+        """Keep the paths of a report over many batches logarithmic in their number."""
+        count = 1
+        while batches and batches % REPORT_FAN_IN == 0:
+            count, batches = count + REPORT_FAN_IN - 1, batches // REPORT_FAN_IN
+        if count == 1:
+            return paths
+        rows = self.spark.read.schema(schema).parquet(*paths[-count:])
+        self._start(f"earlier_{name}", partial(write_table, rows))
+        return [*paths[:-count], self._path(f"earlier_{name}")]
+
     def _add_parts(self, spec: TableSpec, kept: Layout, rows: DataFrame, by_day: bool) -> None:
         def write(path: str) -> None:
             if by_day:

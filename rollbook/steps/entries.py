@@ -14,7 +14,7 @@ from rollbook.operators.history import trim_log
 from rollbook.operators.keys import assign_identity
 from rollbook.operators.load import Load, validated_load
 from rollbook.operators.validate import with_fault
-from rollbook.sources.lines import parse_fields
+from rollbook.sources.lines import PLACE, parse_fields
 from rollbook.sources.runs import Run, gather_days
 from rollbook.steps.feeds import feed_changes
 from rollbook.steps.reports import NEW_ENTRIES, OUTCOMES, QUARANTINE
@@ -51,7 +51,7 @@ def append_to_log(
     run: Run, entries: DataFrame, order: Sequence[str | Column], **maxima: object
 ) -> DataFrame:
     """Give entries the log's next ids in ``order``, append them and return them."""
-    start = int(run.base.maximum(LOG, "id") or 0) + 1
+    start = int(run.base.maxima(LOG)["id"] or 0) + 1
     entries, end = assign_identity(entries, "id", order, start)
     if end > start:
         run.append(LOG, entries, id=end - 1, **maxima)
@@ -62,7 +62,7 @@ def append_as_latest(
     run: Run, entries: DataFrame, order: Sequence[str | Column], logged_at: Moment | None
 ) -> DataFrame:
     """Append entries that must replay last: at ``logged_at`` or now, unless the log is later."""
-    times = (logged_at or datetime.now(), run.base.maximum(LOG, "action_date") or datetime.min)
+    times = (logged_at or datetime.now(), run.base.maxima(LOG)["action_date"] or datetime.min)
     stamp = max(map(to_datetime, times))
     stamped = entries.withColumn("action_date", time_literal(stamp))
     return append_to_log(run, stamped, order, action_date=stamp)
@@ -99,12 +99,15 @@ def log_captured_changes(run: Run, feed: DataFrame) -> None:
 
 def import_lines(run: Run, lines: DataFrame) -> None:
     """Append the lines that are valid new entries, and quarantine the others with their text."""
-    existing = run.base.read_or_empty(LOG)
-    outcomes, _ = validated_load(existing, parse_fields(lines, LOG), LOG, "line_no", start=None)
+    parsed = parse_fields(lines, LOG)
+    count, lowest, highest = parsed.agg(F.count("*"), F.min("id"), F.max("id")).first()
+    # Ids follow the order of writing, so this range lets Parquet skip most of the log.
+    existing = run.base.read_or_empty(LOG).where(F.col("id").between(lowest, highest))
+    outcomes, _ = validated_load(existing, parsed, LOG, PLACE, start=None)
     status = F.when(F.col("malformed"), "malformed").otherwise(F.col("status")).alias("status")
     load = Load(run.keep(OUTCOMES, outcomes.select("line_no", status, *LOG.columns, "line")))
     run.report(QUARANTINE, load.rejected.select("line_no", "line", "status"))
-    run.append(LOG, gather_days(load.accepted, LOG, load.outcomes.count()))
+    run.append(LOG, gather_days(load.accepted, LOG, count))
 
 
 def drop_entries_since(run: Run, cutoff: Moment) -> None:

@@ -16,15 +16,15 @@ from rollbook.tables import LOG
 def read_feed(catalog: Catalog, spec: TableSpec, *actions: str) -> DataFrame:
     """Each request or change of an at-least-once feed once; only ``actions``, if any are named."""
     rows = catalog.read(spec)
-    return (rows.where(is_action(*actions)) if actions else rows).dropDuplicates([spec.key])
+    return (rows.where(is_action(*actions)) if actions else rows).distinct()
 
 
 def _student(name: str, group_id: str) -> Column:
     return F.struct(F.col(name).alias("name"), F.col(group_id).alias("group_id"))
 
 
-def log_changes(log: DataFrame) -> DataFrame:
-    """Log entries as changes."""
+def log_changes(log: DataFrame, **others: Column) -> DataFrame:
+    """Log entries as changes, with any ``others`` columns."""
     return as_changes(
         log,
         at="action_date",
@@ -32,6 +32,7 @@ def log_changes(log: DataFrame) -> DataFrame:
         old_id="old_student_id",
         new_id="new_student_id",
         after=_student("student_name", "group_id"),
+        **others,
     )
 
 

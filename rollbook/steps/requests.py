@@ -30,7 +30,7 @@ def set_aside_others(run: Run, requests: DataFrame, spec: TableSpec) -> None:
 
     Their status is 'skipped' if another job handles their action, and else 'unknown_action'.
     """
-    others = requests.where(~is_action(*WRITES).eqNullSafe(True)).dropDuplicates([spec.key])
+    others = requests.where(~is_action(*WRITES).eqNullSafe(True)).distinct()
     status = F.when(is_action(*spec.allowed["action"]), SKIPPED).otherwise(UNKNOWN_ACTION)
     run.report(SET_ASIDE, others.withColumn("status", status))
 

@@ -13,7 +13,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.grouping import lacking_key, stack
@@ -21,7 +21,7 @@ from rollbook.scratch import fresh_folder, materialize
 from rollbook.session import is_local
 from rollbook.sources import files
 from rollbook.sources.catalog import Catalog, Source, scan_table
-from rollbook.sources.lines import decode_lines, encode_lines
+from rollbook.sources.lines import PLACE, decode_lines, encode_lines, with_place
 from rollbook.sources.runs import Run, commit_once
 from rollbook.spec import TableSpec
 
@@ -123,12 +123,16 @@ class Stream:
 
         Whatever is new in ``inbox`` is the next batch, so senders must not deliver a number after
         a higher one was worked off; it would be applied on arrival. Without an inbox, the source's
-        own table is a fixed backlog in no order, delivered in ``installments`` of rising numbers.
+        own table is a backlog in no order. Each call delivers the rows that it has not received
+        yet, in ``installments`` of rising numbers.
         """
         folder = inbox or f"{self._target}/inbox"
 
         def deduplicated(run: Run, batch: DataFrame) -> None:
-            step(run, first_arrivals(run, batch, spec.key))
+            if as_text:
+                step(run, first_arrivals(run, with_place(batch), spec.key, identity=PLACE))
+            else:
+                step(run, first_arrivals(run, batch, spec.key))
 
         def drain() -> None:
             reader = self.spark.readStream.options(**_FILE_OPTIONS)
@@ -140,7 +144,9 @@ class Stream:
         if inbox is not None:
             drain()
             return self.latest
-        for path, rows in self._pending_installments(spec, folder, installments):
+        identity = list(spec.columns) if as_text else [spec.key]
+        for name, rows in self._pending_installments(spec, identity, installments):
+            path = f"{folder}/{name}"
             # A delivery that was cut short is repeated. Its copies count once, like any others.
             if not files.exists(self.spark, f"{path}/_SUCCESS"):
                 writer = (encode_lines(rows) if as_text else rows).write.mode("append")
@@ -152,33 +158,55 @@ class Stream:
         return f"{self._target}/{_VERSION_PREFIX}{number:09d}"
 
     def _pending_installments(
-        self, spec: TableSpec, inbox: str, count: int
+        self, spec: TableSpec, identity: list[str], count: int
     ) -> Iterator[tuple[str, DataFrame]]:
-        """Equal ranges of the backlog's numbers, from the last one that an earlier call began."""
-        backlog = self.start.read(spec)
-        plan = f"{self._target}/installments.json"
-        ranges = files.read_json(self.spark, plan)
-        if ranges is None:
-            low, high = (end or 0 for end in backlog.agg(F.min(spec.key), F.max(spec.key)).first())
-            width = (high - low) // count + 1
-            ranges = [[at, min(at + width - 1, high)] for at in range(low, high + 1, width)]
-            files.publish_json(self.spark, plan, ranges)
-        begun = len(files.list_names(self.spark, inbox, "installment-"))
-        for number in range(max(begun - 1, 0), len(ranges)):
-            rows = backlog.where(F.col(spec.key).between(*ranges[number]))
-            yield f"{inbox}/installment-{number:06d}", rows
-
-
-def first_arrivals(run: Run, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of a batch whose number is new, each once. All go to the report ``received``.
+        """The last installment that an earlier call began, then equal ranges of what is left.
+
+        A range is recorded before it is delivered, so that a stop cannot leave a gap in it.
+        """
+        plans = f"{self._target}/installments"
+        begun = [name for name in files.list_names(self.spark, plans) if name.isdigit()]
+        if begun:
+            low, high = files.read_json(self.spark, f"{plans}/{begun[-1]}")
+            yield begun[-1], self._backlog(spec, identity).where(F.col(spec.key).between(low, high))
+
+        backlog = self._backlog(spec, identity)
+        lowest, highest = backlog.agg(F.min(spec.key), F.max(spec.key)).first()
+        if lowest is None:
+            return
+        width = (highest - lowest) // count + 1
+        for number, low in enumerate(range(lowest, highest + 1, width), len(begun)):
+            name, high = f"{number:09d}", min(low + width - 1, highest)
+            files.publish_json(self.spark, f"{plans}/{name}", [low, high])
+            yield name, backlog.where(F.col(spec.key).between(low, high))
+
+    def _backlog(self, spec: TableSpec, identity: list[str]) -> DataFrame:
+        """The rows of a source table that no committed batch has received."""
+        rows, latest = self.start.read(spec), self.latest
+        if latest is self.start:
+            return rows
+        own, seen = (
+            some.withColumn("_identity", F.struct(*identity))
+            for some in (rows, latest.report(RECEIVED))
+        )
+        return lacking_key(own, seen, "_identity").drop("_identity")
+
+
+def first_arrivals(run: Run, batch: DataFrame, key: str, identity: str | None = None) -> DataFrame:
+    """The rows of a batch that are new, each once. All go to the report ``received``.
+
+    A row is a copy if its number ``key`` has come before, or where numbers can be used again, its
+    ``identity``.
 
     A streaming ``dropDuplicates`` would send all copies of a row to one task, and hold every number
     in its state for good. Here copies are merged before the shuffle. Numbers mostly rise, so the
     earlier ones are consulted only if the batch reaches back into them, and then only from its
     lowest number on, which lets Parquet skip nearly all of them.
     """
-    rows = run.keep(RECEIVED, batch.distinct())
-    lowest, highest = rows.agg(F.min(key), F.max(key)).first()
+    seen = Observation()
+    ends = F.min(key).alias("lowest"), F.max(key).alias("highest")
+    rows = run.keep(RECEIVED, batch.distinct().observe(seen, *ends))
+    lowest, highest = seen.get.get("lowest"), seen.get.get("highest")
     if lowest is None:
         return rows
     reached = run.notes.get("highest_received", lowest - 1)
@@ -186,7 +214,7 @@ def first_arrivals(run: Run, batch: DataFrame, key: str) -> DataFrame:
     if lowest > reached:
         return rows
     earlier = run.base.report(RECEIVED).where(F.col(key) >= lowest)
-    return materialize(lacking_key(rows, earlier, key))
+    return materialize(lacking_key(rows, earlier, identity or key))
 
 
 @contextmanager

@@ -2,12 +2,16 @@
 
 import contextlib
 import io
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook.operators.validate import check_primary_key
+from rollbook.operators.load import validated_load
+from rollbook.operators.validate import check_primary_key, with_parent_flag
 from rollbook.plans import changelog, history, sql_access, values
+from rollbook.steps import entries
+from rollbook.streaming.requests import stream_import_log_lines
 
 
 def plan_of(result, mode="formatted"):
@@ -43,15 +47,69 @@ def test_the_time_given_to_the_sql_restore_reaches_the_scan(spark, tangled):
     assert "LessThanOrEqual(action_date" in plan_of(sql_access.call_sql_restore(spark, tangled))
 
 
-def test_a_join_to_a_per_key_summary_splits_its_hot_key(spark):
+def scan_metric(result, name):
+    """Run a query, and add up a metric of the scans that read the log."""
+    result.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")
+    result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(index) for index in range(leaves.size())]
+    of_log = [scan for scan in scans if "c_val" not in scan.relation().schema().simpleString()]
+    return sum(scan.metrics().apply(name).value() for scan in of_log)
+
+
+@pytest.fixture
+def nine_days(spark, make_source, tmp_path):
+    """A log with one entry a day, stored by day, and a line that repeats the last entry."""
+    log = [(day, "INSERT", day, None, "Ana", 1, datetime(2025, 1, day)) for day in range(1, 10)]
+    lines = [(1, "9|INSERT|9||Ana|1|09/01/25 00:00:00.000000000")]
+    source = make_source(students_log=log, log_lines=lines)
+    changelog.store_log_by_day(spark, source, f"{tmp_path}/days")
+    return [f"{tmp_path}/days", source]
+
+
+def test_the_sql_restore_opens_only_the_days_up_to_its_time(spark, nine_days):
+    past = sql_access.call_sql_restore(spark.newSession(), nine_days, "03/01/25 12:00:00.000000000")
+    assert scan_metric(past, "numFiles") == past.count() == 3
+
+
+def test_an_import_reads_only_the_entries_in_its_range_of_ids(spark, nine_days, monkeypatch):
+    compared = []
+
+    def recording(existing, *arguments, **options):
+        compared.append(existing)
+        return validated_load(existing, *arguments, **options)
+
+    monkeypatch.setattr(entries, "validated_load", recording)
+    assert stream_import_log_lines(spark.newSession(), nine_days).isEmpty()
+    assert [scan_metric(existing, "numOutputRows") for existing in compared] == [1]
+
+
+@pytest.fixture
+def skewable(spark):
+    """A session with Spark's own handling of skew, at thresholds that small tables reach."""
     session = spark.newSession()
     for setting, value in {
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
     }.items():
         session.conf.set(setting, value)
+    return session
+
+
+def skewed(session):
     key = F.when(F.col("id") % 4 > 0, 0).otherwise(F.col("id") % 5_000)
-    offending = check_primary_key(session.range(0, 100_000, 1, 8).withColumn("key", key), "key")
+    return session.range(0, 100_000, 1, 8).withColumn("key", key)
+
+
+def test_a_join_to_a_per_key_summary_splits_its_hot_key(skewable):
+    offending = check_primary_key(skewed(skewable), "key")
     offending.collect()
     assert "skew=true" in plan_of(offending, "simple")
+
+
+def test_the_join_of_entries_to_their_groups_splits_a_hot_group(skewable):
+    checked = with_parent_flag(skewed(skewable), skewable.range(3_000), "key")
+    checked.collect()
+    assert "skew=true" in plan_of(checked, "simple")

@@ -146,3 +146,37 @@ def test_bad_text_does_not_stop_the_import(spark, make_source, tmp_path, target)
         rows(latest.report("quarantine").where("status = 'malformed'"), "line_no", "line"),
         [(None, "header"), (None, "noise"), (2, "8|INSERT|2|")],
     )
+
+
+def test_rows_added_to_the_source_table_are_taken_by_the_next_run(spark, make_source, target):
+    first = [group_request(5, "INSERT", name="Oak"), group_request(9, "INSERT", name="Elm")]
+    added = [group_request(7, "INSERT", name="Ash"), group_request(50, "INSERT", name="Yew")]
+    source = make_source(group_requests=first)
+    requests.stream_load_groups(spark, source, target, installments=1)
+    write_file(f"{source}/group_requests.parquet", "group_requests", first + added)
+    for _ in range(2):
+        accepted = requests.stream_load_groups(spark, source, target, installments=1)
+        assert_rows(rows(accepted, "request_no", "id"), [(5, 1), (9, 2), (7, 3), (50, 4)])
+
+
+def test_exports_that_start_anew_or_have_no_numbers(spark, make_source, tmp_path, monkeypatch):
+    def line(key, name):
+        return f"{key}|INSERT|{key}||{name}|1|01/09/24 00:01:00.000000000\n"
+
+    monkeypatch.setattr(runs, "REPORT_FAN_IN", 2)
+    source, inbox, target = make_source(), tmp_path / "inbox", f"{tmp_path}/target"
+    inbox.mkdir()
+    for delivery in (
+        {"first": "1\t" + line(1, "Ana")},
+        {"second": "1\t" + line(2, "Ben"), "copy": "1\t" + line(1, "Ana")},
+        {"plain-b": line(3, "Late") + line(4, "Dee"), "plain-a": line(3, "Cy") + line(3, "Again")},
+    ):
+        for name, text in delivery.items():
+            (inbox / name).write_text(text)
+        imported = requests.stream_import_log_lines(spark, source, target, str(inbox))
+    names = [(1, "Ana"), (2, "Ben"), (3, "Cy"), (4, "Dee")]
+    assert_rows(rows(imported, "id", "student_name"), names)
+    latest = latest_version(spark, target)
+    refused = [(line(3, name).strip(), "duplicate_id") for name in ("Again", "Late")]
+    assert_rows(rows(latest.report("quarantine"), "line", "status"), refused)
+    assert {len(report["paths"]) for report in latest.manifest["reports"].values()} == {2}
