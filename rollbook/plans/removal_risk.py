@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import datetime, timedelta
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.times import Moment, time_literal, to_datetime
 from rollbook.operators.changes import DELETE, ORDER, is_action, key_events
+from rollbook.operators.grouping import stack
 from rollbook.operators.history import up_to
 from rollbook.plans.moments import FORECAST_CUTOFF
 from rollbook.scratch import materialize
@@ -26,13 +26,15 @@ FEATURES = ["group_risk", "activity", "idleness"]
 # A group's share of deletes is pulled toward the whole log's as if it had this many more entries.
 SMOOTHING = 10
 
-logger = logging.getLogger(__name__)
+# The prior belief that a risky group loses more students, as ``(group_risk, label, students)``.
+# It weighs about as much as one student, and matters only while the log has too few outcomes.
+PRIOR = ((-1.0, 0.0, 0.5), (-1.0, 1.0, 0.02), (1.0, 0.0, 0.5), (1.0, 1.0, 0.12))
 
 
 def student_features(changes: DataFrame, moment: datetime) -> DataFrame:
     """Describe each student who is present at ``moment``, from what the log knew by then.
 
-    ``group_risk`` compares the ``delete_share`` of the student's group with that of the whole log.
+    ``group_risk`` compares the share of deletes in the student's group with that of the whole log.
     ``activity`` counts the id's entries and ``idleness`` the days since the last one. All three
     are logarithms.
     """
@@ -56,7 +58,6 @@ def student_features(changes: DataFrame, moment: datetime) -> DataFrame:
     return students.join(groups, "group_id").select(
         "id",
         "group_id",
-        share.alias("delete_share"),
         F.log(share / overall).alias("group_risk"),
         F.log("events").alias("activity"),
         F.log1p(idle_days).alias("idleness"),
@@ -81,7 +82,10 @@ def training_examples(changes: DataFrame, start: datetime, end: datetime) -> Dat
 
 
 def _train(examples: DataFrame, folder: str) -> PipelineModel:
-    """Fit a model, save it and return the saved one."""
+    """Fit a model to the examples and the prior, save it and return the saved one."""
+    beliefs = F.inline(F.array(*[F.struct(*map(F.lit, belief)) for belief in PRIOR]))
+    prior = examples.sparkSession.range(0, 1, numPartitions=1).select(beliefs)
+    examples = stack(examples, prior.toDF("group_risk", "label", "students")).fillna(0.0)
     stages = [
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
         LogisticRegression(weightCol="students", regParam=0.01),
@@ -101,8 +105,8 @@ def predict_student_removal(
 
     A logistic regression learns from the students of one horizon earlier, whose outcomes are known
     by the cutoff. It is saved in the folder ``model``, and the saved model gives the scores.
-    Entries after the cutoff are not read. While the log is too short to hold both outcomes, there
-    is no model, and a student's score is the share of deletes in the group.
+    Entries after the cutoff are not read. While the log is too short to hold any outcome, the
+    model has only its weak prior, and ranks students by their group's share of deletes.
     """
     cutoff = to_datetime(cutoff)
 
@@ -110,13 +114,8 @@ def predict_student_removal(
         changes = read_history(run.base, until=cutoff)
         start = cutoff - timedelta(days=horizon_days)
         examples = materialize(training_examples(changes, start, cutoff))
-        scored = student_features(changes, cutoff)
-        if examples.agg(F.min("label") < F.max("label")).first()[0]:
-            scored = _train(examples, run.folder("model")).transform(scored)
-            score = F.round(vector_to_array(F.col("probability"))[1], 8)
-        else:
-            logger.warning("The log up to %s is too short to learn from.", cutoff)
-            score = F.col("delete_share")
+        scored = _train(examples, run.folder("model")).transform(student_features(changes, cutoff))
+        score = F.round(vector_to_array(F.col("probability"))[1], 8)
         run.report("scores", scored.select("id", "group_id", score.alias("score")))
 
     parameters = {"cutoff": cutoff, "horizon_days": horizon_days}

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from rollbook.operators.sketches import frequent_values
 from rollbook.plans import activity, pay
 from rollbook.plans.moments import FORECAST_CUTOFF
-from rollbook.plans.removal_risk import predict_student_removal
+from rollbook.plans.removal_risk import predict_student_removal, student_features
 from rollbook.plans.shared_sql import replayed
 from rollbook.sources.catalog import Catalog
+from rollbook.steps.feeds import read_history
 from tests import datasets
 from tests.datasets import read_tables, write_tables
 from tests.expectations import expected_rows
@@ -126,10 +127,15 @@ def test_later_entries_do_not_affect_the_forecast(spark, tangled, make_source):
     assert scores and scores == rows(predict_student_removal(spark, tangled))
 
 
-def test_a_log_too_short_to_learn_from_still_ranks_by_group(spark, make_source):
+def test_a_log_too_short_to_learn_from_still_ranks_by_group(spark, make_source, target):
     entries = [("INSERT", 1, None, "Ana", 1), ("INSERT", 2, None, "Ben", 2)]
     entries.append(("DELETE", None, 3, "Cy", 2))
     log = [(number, *entry, FORECAST_CUTOFF) for number, entry in enumerate(entries)]
-    scores = predict_student_removal(spark, make_source(students_log=log))
+    scores = predict_student_removal(spark, make_source(students_log=log), target)
     safer, riskier = scores.orderBy("id").collect()
     assert safer.score < riskier.score
+
+    version = Catalog(spark, target)
+    features = student_features(read_history(version), FORECAST_CUTOFF).orderBy("id")
+    again = PipelineModel.load(version.folder("model")).transform(features).collect()
+    assert [row.probability[1] for row in again] == pytest.approx([safer.score, riskier.score])
