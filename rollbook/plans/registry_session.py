@@ -8,8 +8,9 @@ No group request depends on a student, so the session is worked out in layers:
 3. Every row that is stored or might be set follows the later moves for its name to its last home.
    That tells when a cascade would delete the row, or else in which group it would end.
 4. The student requests run, with each row vanishing when its cascade comes.
+5. For the log, every version of a row is joined to the changes of group during its life.
 
-So no request is ever joined to all the students whom it moves or deletes.
+So a request meets only the students whose rows it changes, and only in order to log that.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from rollbook.operators.changes import (
     WRITES,
     apply_patch,
     as_patch,
+    changes_key,
     is_action,
     key_events,
     net_patch,
@@ -34,6 +36,7 @@ from rollbook.operators.changes import (
 from rollbook.operators.counters import recount_children
 from rollbook.operators.grouping import having_key, per_key, stack
 from rollbook.operators.history import lookup_as_of
+from rollbook.operators.intervals import events_within
 from rollbook.operators.statements import (
     addressed_id,
     request_statements,
@@ -52,6 +55,9 @@ from rollbook.steps.feeds import read_feed
 from rollbook.steps.reports import OUTCOMES
 from rollbook.tables import GROUPS, GROUP_REQUESTS, MISSING_GROUP, MOVE, STUDENTS, STUDENT_REQUESTS
 
+# Who comes first where a group request and a student request share a number.
+_GROUP_TURN, _STUDENT_TURN = 0, 1
+
 
 def run_registry_session(
     spark: SparkSession, source: Source, target: str | None = None, logged_at: Moment | None = None
@@ -62,8 +68,9 @@ def run_registry_session(
     takes along everyone who has the name at that point. Where two requests share a number, the
     group's comes first. All counters are recounted at the end.
 
-    The log gets an entry for each applied insert, update and delete and for each student removed
-    by a cascade, stamped ``logged_at``. Moves are logged by their net effect, once per student.
+    The log gets an entry, stamped ``logged_at``, for each applied insert, update and delete, and for
+    each student whom a request takes to another group id or removes by a cascade. A DELETE has the
+    row as it was at that point.
 
     Returns every request with its ``status`` and the number of ``students`` that it inserted,
     updated, moved by name or deleted. Requests that do not write are 'skipped'.
@@ -96,15 +103,16 @@ def _run_session(run: Run, logged_at: Moment | None) -> None:
     statements = rows.where(is_action(*WRITES))
     outcomes = materialize(run_statements(stored, statements, STUDENTS, expires="deleted_by"))
     applied = outcomes.where(was_applied())
-    last = materialize(_last_versions(stored, applied))
+    versions = materialize(_versions(stored, applied))
+    last = versions.where(F.isnull("replaced_by"))
 
     _write_tables(run, apply_patch(groups, net_patch(group_changes)).drop("origin"), last)
     cascaded = last.where(F.isnotnull("deleted_by"))
     moves = _count_namesakes(rows.where(is_action(MOVE)), stored, applied, cascaded)
     run.report(OUTCOMES, _answers(run, group_outcomes, outcomes, moves, cascaded))
-    entries = as_entries(_student_changes(applied, last), "seq", "requested")
-    order = [F.asc_nulls_last("seq"), "requested", "old_student_id"]
-    append_as_latest(run, entries, order, logged_at)
+    regroupings = _regroupings(versions, rows.where(_is_valid_move()), group_changes)
+    entries = as_entries(_student_changes(applied, versions, regroupings), "tick")
+    append_as_latest(run, materialize(entries), ["tick", "old_student_id"], logged_at)
 
 
 def _write_tables(run: Run, groups: DataFrame, last: DataFrame) -> None:
@@ -121,7 +129,27 @@ def _origin(kind: str, number: str) -> Column:
 
 def _home(final_group_id: Column, deleted_by: Column | None = None) -> Column:
     deleted_by = F.lit(None).cast("bigint") if deleted_by is None else deleted_by
-    return F.struct(final_group_id.alias("final_group_id"), deleted_by.alias("deleted_by"))
+    return F.struct(
+        final_group_id.alias("final_group_id"),
+        deleted_by.alias("deleted_by"),
+        F.lit(None).cast("string").alias("origin"),
+        F.lit(None).cast("bigint").alias("offered_by"),
+    )
+
+
+def _tick(seq: Column | str, turn: int) -> Column:
+    """A point in the session. Stored rows have no ``seq``, and so come before all requests."""
+    return F.named_struct(F.lit("seq"), seq, F.lit("turn"), F.lit(turn))
+
+
+def _first_tick(**turns: int) -> Column:
+    """The earliest of the requests in the named columns, or the end of the session."""
+    ticks = [F.when(F.isnotnull(name), _tick(name, turn)) for name, turn in turns.items()]
+    return F.least(*ticks, _tick(F.lit(2**63 - 1), _STUDENT_TURN + 1))
+
+
+def _is_valid_move() -> Column:
+    return is_action(MOVE) & F.isnull("fault") & ~is_missing(F.col("after.name"))
 
 
 def _run_group_statements(groups: DataFrame, statements: DataFrame) -> DataFrame:
@@ -138,6 +166,7 @@ def _homes(groups: DataFrame, changes: DataFrame) -> DataFrame:
     )
     events = stack(as_patch(groups), key_events(changes)).select("id", "seq", "row.origin")
     home = F.when(F.isnotnull("origin"), F.coalesce("home", _home(F.col("id"))))
+    home = home.withField("origin", F.col("origin")).withField("offered_by", F.col("seq"))
     return events.join(endings, "origin", "left").select("id", "seq", home.alias("row"))
 
 
@@ -169,40 +198,97 @@ def _with_last_home(rows: DataFrame) -> DataFrame:
     """Extend ``after`` by where later moves would leave the row, and by ``set_by``, its own seq."""
     named = rows.withColumn("name", F.col("after.name"))
     timeline = Timeline(named, "name", ["seq", "new_id"])
-    moves = is_action(MOVE) & F.isnull("fault") & ~is_missing(F.col("name"))
+    moves = _is_valid_move()
     stays = F.isnull("next_move") | (F.col("home.deleted_by") <= F.col("next_move"))
-    named = timeline.following(named, next_move=F.when(moves, F.col("seq")))
+    named = timeline.following(
+        named,
+        next_move=F.when(moves, F.col("seq")),
+        next_group_id=F.when(moves, F.col("after.group_id")),
+    )
     named = timeline.following(named, later_home=F.when(moves & stays, F.col("home")))
-    settled = named.withColumn("home", F.when(stays, F.col("home")).otherwise(F.col("later_home")))
-    after = F.struct("after.*", F.col("seq").alias("set_by"), "home.*")
+    settled = named.withColumn("last", F.when(stays, F.col("home")).otherwise(F.col("later_home")))
+    after = F.struct(
+        "after.*",
+        F.col("seq").alias("set_by"),
+        *("home.origin", "home.offered_by", "next_move", "next_group_id"),
+        *("last.final_group_id", "last.deleted_by"),
+    )
     return settled.withColumn("after", F.when(F.isnotnull("after"), after)).select(
         *rows.drop("home").columns
     )
 
 
-def _last_versions(stored: DataFrame, applied: DataFrame) -> DataFrame:
-    """The row versions that no student request replaced: they survive or fall to a cascade."""
+def _versions(stored: DataFrame, applied: DataFrame) -> DataFrame:
+    """Every version of a row, with the student request that it was ``replaced_by``, if any."""
     created = applied.where(F.isnotnull("after")).select(F.col("new_id").alias("id"), "after.*")
-    replaced = applied.where(F.isnotnull("before")).select("old_id", "before")
+    replaced = applied.where(F.isnotnull("before")).select(
+        "old_id", "before", F.col("seq").alias("replaced_by")
+    )
     same = (F.col("id") == F.col("old_id")) & F.col("set_by").eqNullSafe(F.col("before.set_by"))
-    return stack(stored, created).join(replaced, same, "left_anti")
+    return stack(stored, created).join(replaced, same, "left").drop("old_id", "before")
+
 
+def _regroupings(versions: DataFrame, moves: DataFrame, group_changes: DataFrame) -> DataFrame:
+    """``(id, tick, name, group_id)`` wherever a move or a group's new id may change a student.
 
-def _student_changes(applied: DataFrame, last: DataFrame) -> DataFrame:
-    """What to log: the requested changes, cascades at their place, and net moves at the end."""
-    survives = F.isnull("deleted_by")
-    indirect = last.where(~survives | (F.col("final_group_id") != F.col("group_id"))).select(
-        F.col("deleted_by").alias("seq"),
-        F.when(survives, UPDATE).otherwise(DELETE).alias("action"),
+    A row follows its own group's id until the next move for its name. From then on it shares the
+    way of all its namesakes, which is worked out once per name, without the moves that change
+    nothing.
+    """
+    since = F.greatest(_tick("offered_by", _GROUP_TURN), _tick("set_by", _STUDENT_TURN))
+    ends = _first_tick(replaced_by=_STUDENT_TURN, deleted_by=_GROUP_TURN)
+    moved = _first_tick(next_move=_STUDENT_TURN)
+    moves = moves.select("after.*")
+
+    renumberings = group_changes.where(changes_key())
+    new_ids = renumberings.select("after.origin", _tick("seq", _GROUP_TURN), "new_id")
+    members = stack(versions, moves)
+    stays = members.select("id", "set_by", "name", "origin", since, F.least(ends, moved))
+    followed = materialize(_changes_during(stays, new_ids))
+
+    ways = stack(
+        moves.select("name", _tick("set_by", _STUDENT_TURN).alias("tick"), "group_id"),
+        followed.where(F.isnull("id")).drop("id"),
+    )
+    ways = Timeline(ways, "name", ["tick"]).previous(ways, left=F.col("group_id"))
+    turns = materialize(ways.where(F.col("left") != F.col("group_id")).drop("left"))
+    joining = versions.where(moved < ends)
+    first = joining.select("id", moved, "name", "next_group_id").toDF(*followed.columns)
+    later = _changes_during(joining.select("id", "set_by", "name", "name", moved, ends), turns)
+    return materialize(stack(followed.where(F.isnotnull("id")), first, later))
+
+
+def _changes_during(spans: DataFrame, events: DataFrame) -> DataFrame:
+    spans = spans.toDF("id", "set_by", "name", "track", "since", "until")
+    found = events_within(spans, events.toDF("track", "tick", "group_id"))
+    return found.select("id", "tick", "name", "group_id")
+
+
+def _student_changes(applied: DataFrame, versions: DataFrame, regroupings: DataFrame) -> DataFrame:
+    """What to log, each with its ``tick``. A deleted row has the group that it was last in."""
+    requested = applied.withColumn("tick", _tick("seq", _STUDENT_TURN))
+    cascaded = versions.where(F.isnull("replaced_by") & F.isnotnull("deleted_by"))
+    deletes = stack(
+        requested.where(is_action(DELETE)).selectExpr("old_id AS id", "tick", "before.name"),
+        cascaded.select("id", _tick("deleted_by", _GROUP_TURN).alias("tick"), "name"),
+    )
+    steps = stack(
+        regroupings.withColumn("action", F.lit(UPDATE)), deletes.withColumn("action", F.lit(DELETE))
+    )
+    starts = versions.select("id", _tick("set_by", _STUDENT_TURN).alias("tick"), "group_id")
+    steps = stack(steps, having_key(starts, steps, "id"))
+    steps = Timeline(steps, "id", ["tick"]).previous(steps, left=F.col("group_id"))
+    changed = is_action(DELETE) | is_action(UPDATE) & (F.col("left") != F.col("group_id"))
+    derived = steps.where(changed).select(
+        "tick",
+        "action",
         F.col("id").alias("old_id"),
-        F.when(survives, F.col("id")).alias("new_id"),
-        F.struct("name", "group_id").alias("before"),
-        F.struct("name", F.col("final_group_id").alias("group_id")).alias("after"),
-        F.lit(False).alias("requested"),
+        F.when(is_action(UPDATE), F.col("id")).alias("new_id"),
+        F.struct("name", F.col("left").alias("group_id")).alias("before"),
+        F.struct("name", "group_id").alias("after"),
     )
-    images = {side: F.struct(f"{side}.name", f"{side}.group_id") for side in ("before", "after")}
-    direct = applied.withColumns({**images, "requested": F.lit(True)})
-    return stack(direct, indirect)
+    sets = requested.where(~is_action(DELETE)).drop("before")
+    return stack(derived, sets.withColumn("after", F.struct("after.name", "after.group_id")))
 
 
 def _count_namesakes(
