@@ -10,11 +10,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import binary_column, changes, flat_bytes, offsets_of, ranges
-from rollbook.llm.corpus import attach, document_key, or_empty, shuffle_partitions
+from rollbook.llm.corpus import (
+    attach,
+    discarding_shuffles,
+    document_key,
+    or_empty,
+    shuffle_partitions,
+)
 from rollbook.llm.passages import shared_passages
 from rollbook.llm.suffix_arrays import longest_previous_factors
 from rollbook.operators.grouping import per_key
-from rollbook.scratch import materialize
+from rollbook.scratch import materialize, result_only
 
 _VERDICT = "key binary, doc_id long, start long, stop long, repeated boolean, bytes binary"
 
@@ -34,7 +40,9 @@ def remove_repeated_substrings(
     with a null id has no place in the order: it stays whole and takes nothing from others. Other
     columns are ignored, and no rows give no rows.
     """
-    spans = repeated_spans(docs, min_length, shard_bytes)
+    spark = docs.sparkSession
+    with discarding_shuffles(spark):
+        spans = result_only(spark, lambda: repeated_spans(docs, min_length, shard_bytes))
     joined, facts = attach(docs.select("doc_id", "text"), spans, "left")
     whole = joined.select(
         "doc_id",
