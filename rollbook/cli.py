@@ -19,11 +19,13 @@ from rollbook.plans import (
     activity,
     audit,
     changelog,
+    conditional,
     groups,
     history,
     pay,
     registry_session,
     removal_risk,
+    repair,
     restore,
     roster,
     sequences,
@@ -45,6 +47,8 @@ _JOB_MODULES = (
     groups,
     students,
     registry_session,
+    conditional,
+    repair,
     roster,
     changelog,
     restore,
@@ -70,6 +74,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "Moment": {"metavar": "TIME"},
     "Sequence[Moment]": {"nargs": "+", "metavar": "TIME"},
     "Sequence[int]": {"nargs": "+", "type": int},
+    "Sequence[Statement]": {"type": json.loads, "metavar": "JSON"},
     "Mapping[str, str]": {"type": json.loads, "metavar": "JSON"},
 }
 

@@ -22,9 +22,9 @@ from rollbook.operators.changes import (
 from rollbook.operators.selection import filter_rows
 from rollbook.plans.moments import LATER_RESTORE_POINT, RESTORE_POINT, TABLES_STORED_AT
 from rollbook.scratch import materialize
-from rollbook.sources.catalog import Catalog, Source
-from rollbook.sources.lines import decode_lines, encode_lines
-from rollbook.sources.runs import DAY, Run, commit_once
+from rollbook.sources.catalog import DAY, Catalog, Source
+from rollbook.sources.lines import decode_lines, encode_lines, with_place
+from rollbook.sources.runs import Run, commit_once
 from rollbook.steps.entries import (
     drop_entries_since,
     import_lines,
@@ -60,7 +60,7 @@ def import_log_lines(spark: SparkSession, source: Source, target: str | None = N
 
     def work(run: Run) -> None:
         run.export("export", encode_lines(run.read(LOG_LINES)))
-        import_lines(run, decode_lines(spark.read.text(run.completed("export"))))
+        import_lines(run, with_place(decode_lines(spark.read.text(run.completed("export")))))
 
     version = commit_once(spark, source, target, "import_log_lines", work)
     return version.report(OUTCOMES).drop("line")
@@ -88,10 +88,7 @@ def store_log_by_day(
 
 
 def trim_log(
-    spark: SparkSession,
-    source: Source,
-    target: str | None = None,
-    call_time: Moment = LATER_RESTORE_POINT,
+    spark: SparkSession, source: Source, target: str | None = None, *, call_time: Moment
 ) -> DataFrame:
     """Remove the entries stamped since a restore was called, and return the rest of the log."""
 
@@ -102,7 +99,7 @@ def trim_log(
 
 
 def compact_log(
-    spark: SparkSession, source: Source, target: str | None = None, cutoff: Moment = RESTORE_POINT
+    spark: SparkSession, source: Source, target: str | None = None, *, cutoff: Moment
 ) -> DataFrame:
     """Replace the history up to ``cutoff`` by one INSERT per student who is present then.
 

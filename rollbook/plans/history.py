@@ -15,6 +15,7 @@ from rollbook.operators.counters import membership_steps, recount_children
 from rollbook.operators.grouping import latest_per_key
 from rollbook.operators.lineage import linked_keys, trace_lineage
 from rollbook.plans.moments import LATER_RESTORE_POINT, RESTORE_POINT
+from rollbook.scratch import result_only
 from rollbook.sources.catalog import Catalog, Source
 from rollbook.sources.runs import Run, commit_once
 from rollbook.steps.feeds import read_feed, read_history, without_names
@@ -125,10 +126,11 @@ def trace_student_ids(spark: SparkSession, source: Source) -> DataFrame:
 
     The identity is the entry and the id with which the row first appeared.
     """
-    traced = trace_lineage(read_history(Catalog(spark, source)))
+    traced = result_only(spark, lambda: trace_lineage(read_history(Catalog(spark, source))))
     return traced.toDF("log_id", "student_id", "first_log_id", "first_student_id", "id_changes")
 
 
 def linked_id_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Find the sets of ids tied together by id changes, which a partial restore must not split."""
-    return linked_keys(read_history(Catalog(spark, source))).withColumnRenamed("id", "student_id")
+    clusters = result_only(spark, lambda: linked_keys(read_history(Catalog(spark, source))))
+    return clusters.withColumnRenamed("id", "student_id")

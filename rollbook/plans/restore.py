@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from rollbook.functions.times import Moment, time_literal, to_datetime
 from rollbook.operators import history
 from rollbook.operators.changes import apply_patch, net_patch
-from rollbook.operators.counters import recount_children
 from rollbook.operators.statements import was_applied
 from rollbook.plans.moments import LATER_RESTORE_POINT, MONTH_STARTS, RESTORE_POINT
-from rollbook.scratch import fresh_folder
+from rollbook.scratch import fresh_folder, result_only
 from rollbook.sources.catalog import Catalog, Source
 from rollbook.sources.runs import Run, commit_once
+from rollbook.steps.bookkeeping import replace_students_and_recount
 from rollbook.steps.entries import as_entries, drop_entries_since
 from rollbook.steps.feeds import read_history, without_names
 from rollbook.steps.reports import OUTCOMES, QUARANTINE
@@ -75,12 +75,10 @@ def restore_students(
         run.notes["restored"] = run.keep("conflict", _conflict_report(replay)).isEmpty()
         if not run.notes["restored"]:
             return
-        run.replace(STUDENTS, replay.table)
         recent = run.base.read(LOG, first=cutoff.date())
         if not recent.where(F.col(LOG.dated_by) >= time_literal(cutoff)).isEmpty():
             drop_entries_since(run, cutoff)
-        restored = run.written(STUDENTS.name)
-        run.replace(GROUPS, recount_children(groups, restored, "id", "group_id", "c_val"))
+        replace_students_and_recount(run, replay.table)
 
     times = {"moment": to_datetime(moment), "call_time": call_time}
     version = commit_once(spark, source, target, "restore_students", work, **times)
@@ -95,7 +93,9 @@ def restore_first_conflict(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = Catalog(spark, source)
     changes = without_names(read_history(tables))
-    return _conflict_report(history.replay_log(changes, STUDENTS, tables.read(GROUPS)))
+    return result_only(
+        spark, lambda: _conflict_report(history.replay_log(changes, STUDENTS, tables.read(GROUPS)))
+    )
 
 
 def replay_log_outcomes(
@@ -103,16 +103,17 @@ def replay_log_outcomes(
 ) -> DataFrame:
     """Salvage a damaged log: replay it under the table's rules, skipping what does not apply.
 
-    The result becomes the students table. Returns the ``status`` of every entry.
+    The result becomes the students table, and the groups are recounted. Returns the ``status`` of
+    every entry.
     """
 
     def work(run: Run) -> None:
         replay = history.replay_log(read_history(run.base), STUDENTS, run.read(GROUPS))
-        run.replace(STUDENTS, replay.table)
         entries = as_entries(replay.outcomes.withColumn("before", F.col("after")), "seq", "status")
         run.report(OUTCOMES, entries.select(F.col("seq").alias("log_id"), "status"))
         skipped = entries.where(~was_applied()).withColumnRenamed("seq", "id")
         run.report(QUARANTINE, skipped.select(*LOG.columns, "status"))
+        replace_students_and_recount(run, replay.table)
 
     return commit_once(spark, source, target, "replay_log_outcomes", work).report(OUTCOMES)
 

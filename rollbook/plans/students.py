@@ -29,7 +29,7 @@ from rollbook.scratch import fresh_folder, materialize
 from rollbook.sources.catalog import Catalog, Source
 from rollbook.sources.runs import Run, commit_once
 from rollbook.statuses import APPLIED, DELETED, UPDATED
-from rollbook.steps.bookkeeping import adjust_counters
+from rollbook.steps.bookkeeping import adjust_counters, replace_students_and_recount
 from rollbook.steps.feeds import feed_changes, read_feed, read_history
 from rollbook.steps.reports import OUTCOMES, QUARANTINE
 from rollbook.steps.requests import apply_student_batch, load_requests, set_aside_others
@@ -212,7 +212,7 @@ def renumber_students(spark: SparkSession, source: Source, target: str | None =
         conflicts = plan.where("conflict")
         run.report("conflicts", conflicts)
         if conflicts.isEmpty():
-            run.replace(STUDENTS, plan.select(*STUDENTS.columns))
+            replace_students_and_recount(run, plan.select(*STUDENTS.columns))
 
     return commit_once(spark, source, target, "renumber_students", work).report(OUTCOMES)
 

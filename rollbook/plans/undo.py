@@ -2,22 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.times import Moment
-from rollbook.operators.changes import DELETE, apply_patch, as_patch, differences, is_action
-from rollbook.operators.grouping import latest_per_key
-from rollbook.operators.history import undo_patch
+from rollbook.functions.times import Moment, time_literal, to_datetime
+from rollbook.operators.changes import (
+    DELETE,
+    ORDER,
+    UPDATE,
+    apply_patch,
+    as_patch,
+    differences,
+    is_action,
+)
+from rollbook.operators.grouping import latest_per_key, per_key, stack
+from rollbook.operators.history import row_versions, undo_patch
+from rollbook.operators.lineage import trace_lineage
 from rollbook.operators.load import Load, validated_load
-from rollbook.plans.activity import bulk_statements
+from rollbook.operators.validate import with_fault
 from rollbook.plans.moments import LATER_RESTORE_POINT
 from rollbook.scratch import materialize
 from rollbook.sources.catalog import Source
 from rollbook.sources.runs import Run, commit_once
-from rollbook.steps.bookkeeping import adjust_counters
+from rollbook.statuses import REFUSED, REVERTED, SUPERSEDED
+from rollbook.steps.bookkeeping import adjust_counters, replace_students_and_recount
 from rollbook.steps.entries import append_as_latest, by_action_then_student, insert_entries
-from rollbook.steps.feeds import read_history
+from rollbook.steps.feeds import log_changes, read_history
 from rollbook.steps.reports import OUTCOMES, SCRIPT_STEPS
 from rollbook.steps.scripts import export_script
 from rollbook.tables import GROUPS, LOG, STUDENTS
@@ -31,13 +43,14 @@ def undo_recent_changes(
 ) -> DataFrame:
     """Take back the logged changes after ``moment``, keeping what was never logged.
 
-    Returns the next students table, with ``reverted`` marking the rows that came from the log.
+    The groups are recounted. Returns the next students table, with ``reverted`` marking the rows
+    that came from the log.
     """
 
     def work(run: Run) -> None:
         patch = materialize(undo_patch(read_history(run.base), moment))
         students = apply_patch(run.read(STUDENTS), patch, F.lit(True).alias("reverted"))
-        run.replace(STUDENTS, students.fillna({"reverted": False}))
+        replace_students_and_recount(run, students.fillna({"reverted": False}))
 
     version = commit_once(spark, source, target, "undo_recent_changes", work, moment=moment)
     return version.report(STUDENTS.name)
@@ -66,33 +79,124 @@ def export_undo_script(
 
 
 def reinstate_mass_deleted(
-    spark: SparkSession, source: Source, target: str | None = None, logged_at: Moment | None = None
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    *,
+    moment: Moment,
+    logged_at: Moment | None = None,
 ) -> DataFrame:
-    """Bring back the students whom a bulk DELETE removed, without losing what happened since.
+    """Bring back the students whom the DELETE at exactly ``moment`` removed, however few.
 
-    They are loaded under their old ids like any new student, so one whose id is in use or whose
-    group is gone is rejected. The others are counted and logged. Returns each with the ``log_id``
-    of the deletion and a status.
+    A student whose id a later entry set again is 'superseded', and stays as that history left
+    them. The others are loaded under their old ids like any new student, so one whose id is in use
+    or whose group is gone is rejected, and the rest are counted and logged. Returns each with the
+    ``log_id`` of the deletion and a status. Days before the statement are not read.
     """
+    moment = to_datetime(moment)
 
     def work(run: Run) -> None:
-        log = run.read(LOG)
-        deletes = log.where(is_action(DELETE) & F.isnotnull("old_student_id"))
-        deleted = deletes.join(bulk_statements(log), ["action_date", "action"], "left_semi").select(
-            F.col("id").alias("log_id"),
-            F.col("old_student_id").alias("id"),
-            F.col("student_name").alias("name"),
-            "group_id",
-            "action_date",
+        changes = log_changes(run.base.read(LOG, first=moment.date()))
+        since = changes.where(F.col("at") >= time_literal(moment))
+        deletes = since.where(is_action(DELETE) & (F.col("at") == time_literal(moment)))
+        sets = since.withColumnRenamed("new_id", "id")
+        deleted = (
+            latest_per_key(deletes.where(F.isnotnull("old_id")), ["old_id"], ORDER)
+            .select(F.col("seq").alias("log_id"), F.col("old_id").alias("id"), "after.*", *ORDER)
+            .join(per_key(sets, "id", last_set=F.max(F.struct(*ORDER))), "id", "left")
         )
-        last = latest_per_key(deleted, ["id"], ["action_date", "log_id"])
-        outcomes, _ = validated_load(
-            run.read(STUDENTS), last, STUDENTS, "log_id", start=None, parent=run.read(GROUPS)
+        superseded = (F.col("last_set") > F.struct(*ORDER)).eqNullSafe(True)
+        returning = deleted.where(~superseded)
+        tried, _ = validated_load(
+            run.read(STUDENTS), returning, STUDENTS, "log_id", start=None, parent=run.read(GROUPS)
         )
+        outcomes = stack(tried, deleted.where(superseded).withColumn("status", F.lit(SUPERSEDED)))
         load = Load(run.keep(OUTCOMES, outcomes.select("log_id", *STUDENTS.columns, "status")))
         run.append(STUDENTS, load.accepted)
         adjust_counters(run, load.accepted, None, "group_id")
         append_as_latest(run, insert_entries(load.accepted), ["new_student_id"], logged_at)
 
-    job = "reinstate_mass_deleted"
-    return commit_once(spark, source, target, job, work, logged_at=logged_at).report(OUTCOMES)
+    times = {"moment": moment, "logged_at": logged_at}
+    version = commit_once(spark, source, target, "reinstate_mass_deleted", work, **times)
+    return version.report(OUTCOMES)
+
+
+def revert_mass_update(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    *,
+    moment: Moment,
+    logged_at: Moment | None = None,
+) -> DataFrame:
+    """Take back what the entries dated exactly ``moment`` did to names and groups.
+
+    Students are followed through id changes, which stay. Each changed value goes back unless a
+    later entry or the stored row has another value there. A student is 'superseded' if nothing
+    goes back, 'refused' if the result would break a rule, and else 'reverted', counted and logged.
+    Returns the stored rows of the changed students as they are afterwards, with that status.
+    """
+    moment = to_datetime(moment)
+
+    def work(run: Run) -> None:
+        students = run.read(STUDENTS)
+        changed = _changed_at(read_history(run.base), moment).join(as_patch(students), "id")
+        wanted = changed.withColumns({name: _reverted(name) for name in STUDENTS.payload})
+        status = (
+            F.when(F.struct(*STUDENTS.payload) == F.col("row"), SUPERSEDED)
+            .when(F.isnotnull("fault"), REFUSED)
+            .otherwise(REVERTED)
+        )
+        result = F.when(status == REVERTED, F.struct(*STUDENTS.payload)).otherwise(F.col("row"))
+        outcomes = (
+            with_fault(wanted, STUDENTS, run.read(GROUPS))
+            .withColumns({"status": status, "result": result})
+            .select("id", "result.*", "status", F.col("row.group_id").alias("stored_group_id"))
+        )
+        reverted = run.keep(OUTCOMES, outcomes).where(F.col("status") == REVERTED)
+        run.replace(STUDENTS, apply_patch(students, as_patch(reverted.select(*STUDENTS.columns))))
+        adjust_counters(run, reverted, "stored_group_id", "group_id")
+        as_update = {"action": F.lit(UPDATE), "old_student_id": F.col("new_student_id")}
+        entries = insert_entries(reverted).withColumns(as_update)
+        append_as_latest(run, entries, ["new_student_id"], logged_at)
+
+    times = {"moment": moment, "logged_at": logged_at}
+    version = commit_once(spark, source, target, "revert_mass_update", work, **times)
+    return version.report(OUTCOMES).drop("stored_group_id")
+
+
+def _changed_at(changes: DataFrame, moment: Moment) -> DataFrame:
+    """The final ``id`` of each student whose row ``after`` the moment is not the one ``before``.
+
+    ``least`` and ``greatest`` bound the values that later entries gave the student.
+    """
+    at, end, time = F.col("at"), F.col("end.at"), time_literal(moment)
+    held_before = (at < time) & (end.isNull() | (end >= time))
+    held_after = (at <= time) & (end.isNull() | (end > time))
+
+    def later(extreme: Callable[[Column], Column]) -> Column:
+        values = {name: F.when(at > time, F.col("row")[name]) for name in STUDENTS.payload}
+        return F.struct(*[extreme(value).alias(name) for name, value in values.items()])
+
+    return (
+        row_versions(changes)
+        .join(trace_lineage(changes).select("seq", "first_seq"), "seq")
+        .groupBy("first_seq")
+        .agg(
+            F.max(F.when(end.isNull(), F.col("id"))).alias("id"),
+            F.max(F.when(held_before, F.col("row"))).alias("before"),
+            F.max(F.when(held_after, F.col("row"))).alias("after"),
+            later(F.min).alias("least"),
+            later(F.max).alias("greatest"),
+        )
+        .where(F.col("before") != F.col("after"))
+    )
+
+
+def _reverted(name: str) -> Column:
+    """The value before the statement if nothing has differed from its result, else the stored."""
+    stored, before, after, least, greatest = (
+        F.col(image)[name] for image in ("row", "before", "after", "least", "greatest")
+    )
+    untouched = (F.least(stored, least) == after) & (F.greatest(stored, greatest) == after)
+    return F.when(untouched, before).otherwise(stored)

@@ -1,6 +1,5 @@
 """The results of the jobs that take changes back, in DuckDB SQL."""
 
-from rollbook.plans.activity_sql import MASS_CHANGES
 from rollbook.plans.changelog_sql import CHANGE_STATEMENT
 from rollbook.plans.shared_sql import (
     BY_ACTION_THEN_STUDENT,
@@ -25,11 +24,17 @@ FROM {difference("students", f"({STUDENTS_AFTER_UNDO})")}
 """
 
 REINSTATEMENTS = f"""
-SELECT *, coalesce({FAULT}, CASE WHEN id IN (SELECT id FROM students) THEN 'duplicate_id'
-                                 ELSE 'accepted' END) AS status
-FROM (SELECT l.id AS log_id, old_student_id AS id, student_name AS name, group_id
-      FROM students_log l SEMI JOIN ({MASS_CHANGES}) USING (action_date, action)
+SELECT * EXCLUDE (deleted_at),
+       CASE WHEN EXISTS (FROM students_log later
+                         WHERE later.action IN ('INSERT', 'UPDATE') AND later.new_student_id = d.id
+                           AND (later.action_date, later.id) > (deleted_at, log_id))
+            THEN 'superseded'
+            ELSE coalesce({FAULT}, if(id IN (SELECT id FROM students), 'duplicate_id', 'accepted'))
+       END AS status
+FROM (SELECT l.id AS log_id, old_student_id AS id, student_name AS name, group_id,
+             action_date AS deleted_at
+      FROM students_log l
       WHERE action = 'DELETE' AND old_student_id IS NOT NULL
-      QUALIFY row_number() OVER (
-          PARTITION BY old_student_id ORDER BY action_date DESC, l.id DESC) = 1)
+        AND action_date = TIMESTAMP '2025-02-08 17:21:04.118230'
+      QUALIFY row_number() OVER (PARTITION BY old_student_id ORDER BY l.id DESC) = 1) d
 """

@@ -16,3 +16,8 @@ UNKNOWN_ACTION = "unknown_action"
 IGNORED = "ignored"
 NO_MATCH = "no_match"
 NULL_ID = "null_id"
+
+REFUSED = "refused"
+REVERTED = "reverted"
+SUPERSEDED = "superseded"
+HAS_STUDENTS = "has_students"

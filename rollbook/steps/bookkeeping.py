@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.changes import as_patch
-from rollbook.operators.counters import adjust_child_counts
+from rollbook.operators.counters import adjust_child_counts, recount_children
 from rollbook.sources.catalog import Catalog
 from rollbook.sources.runs import Run
-from rollbook.tables import GROUPS, SEQUENCES
+from rollbook.tables import GROUPS, SEQUENCES, STUDENTS
 
 
 def read_sequences(catalog: Catalog) -> dict[str, int]:
@@ -43,3 +43,11 @@ def adjust_counters(run: Run, students: DataFrame, left: str | None, joined: str
         run.merge(GROUPS, as_patch(groups.where(F.col("change") != 0).drop("change")))
     else:
         run.replace(GROUPS, groups.drop("change"))
+
+
+def replace_students_and_recount(run: Run, students: DataFrame) -> None:
+    """Make ``students`` the table, and set every counter to the truth if the source has groups."""
+    run.replace(STUDENTS, students)
+    if run.base.find(GROUPS.name):
+        written = run.written(STUDENTS.name)
+        run.replace(GROUPS, recount_children(run.read(GROUPS), written, "id", "group_id", "c_val"))

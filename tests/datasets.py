@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from rollbook.plans.moments import MASS_DELETE_AT, MASS_UPDATE_AT
 from rollbook.tables import INPUTS, STORED
 
 SPECS = {spec.name: spec for spec in (*STORED, *INPUTS)}
@@ -165,12 +166,28 @@ def _log_line(dice, log_ids):
     return "|".join(fields)
 
 
+def _mass_update(dice):
+    """Students and their log entries before, in and after a bulk UPDATE, with some id changes."""
+    students, entries = [], []
+    for key in range(1_000, 1_400, 10):
+        old, name, group = None, "Ana", 1
+        for days in (-1, 0, 0, 1, 2)[: dice.randint(2, 5)]:
+            name = dice.name(0.2) if dice.random() < 0.5 else name
+            group = dice.key(14) if dice.random() < 0.5 else group
+            key += dice.random() < 0.3
+            time = MASS_UPDATE_AT + timedelta(days=days)
+            entries.append(("UPDATE" if old else "INSERT", key, old, name, group, time))
+            old = key
+        students.append((key, name, group if dice.random() < 0.9 else 2))
+    return students, [(number, *entry) for number, entry in enumerate(entries, 2_100)]
+
+
 def tangled(seed):
     """Rows for every table, with hot keys, ties, copies, nulls and chains of id changes."""
     dice = _Dice(seed)
     students = [(key, dice.name(), dice.key(14)) for key in {dice.key() for _ in range(70)}]
     log_ids = dice.numbers(400)
-    mass_delete = [("DELETE", datetime(2025, 1, 5))] * 25
+    mass_delete = [("DELETE", MASS_DELETE_AT)] * 25
     log_actions = mass_delete + [(dice.action(), dice.time()) for _ in log_ids[len(mass_delete) :]]
     renumbered = [(key + 100, name, group) for key, name, group in students[:8]]
     roster = students[8:] + renumbered + [(200, "Newcomer", 1)]
@@ -197,8 +214,9 @@ def tangled(seed):
     def pay():
         return dice.maybe(dice.key()), dice.amount(), dice.maybe(Decimal(dice.choice(PERCENTS)))
 
+    updated, update_entries = _mass_update(_Dice(seed))
     return {
-        "students": students,
+        "students": students + updated,
         "study_groups": [
             (key, dice.group_name(), dice.randrange(-1, 5))
             for key in (0, 1, 2, 3, 5, 6, 7, 9, 10, 12, 16, 17, 2**53 + 1)
@@ -206,7 +224,8 @@ def tangled(seed):
         "students_log": [
             (number, action, *dice.id_pair(), dice.name(), dice.key(14), time)
             for number, (action, time) in zip(log_ids, log_actions, strict=True)
-        ],
+        ]
+        + update_entries,
         "mytable": [(key, dice.amount()) for key in {dice.key() for _ in range(70)}],
         "id_sequences": [(20, 11, 35), (25, 4, 30)],
         "student_requests": dice.with_copies([about_student(n) for n in dice.numbers(400)]),

@@ -10,6 +10,7 @@ from rollbook.plans import (
     audit_sql,
     changelog,
     changelog_sql,
+    examples,
     groups,
     groups_sql,
     history,
@@ -17,6 +18,7 @@ from rollbook.plans import (
     pay,
     pay_sql,
     registry_session,
+    repair,
     restore,
     restore_sql,
     roster,
@@ -79,8 +81,8 @@ EXPECTED = {
     changelog.write_students_log: changelog_sql.ENTRIES_FOR_CHANGES,
     changelog.import_log_lines: changelog_sql.IMPORT_OUTCOMES,
     changelog.store_log_by_day: changelog_sql.LOG_WITH_DAYS,
-    changelog.trim_log: changelog_sql.TRIMMED_LOG,
-    changelog.compact_log: changelog_sql.COMPACTED_LOG,
+    examples.trim_after_restore: changelog_sql.TRIMMED_LOG,
+    examples.compact_old_history: changelog_sql.COMPACTED_LOG,
     changelog.catch_up_log: changelog_sql.CATCH_UP_ENTRIES,
     changelog.restore_correction_entries: changelog_sql.CORRECTION_ENTRIES,
     changelog.export_redo_script: changelog_sql.REDO_SCRIPT,
@@ -94,7 +96,13 @@ EXPECTED = {
     restore.roll_forward_restore: restore_sql.ROLLED_FORWARD_STUDENTS,
     restore.monthly_student_snapshots: restore_sql.MONTHLY_SNAPSHOTS,
     undo.undo_recent_changes: undo_sql.STUDENTS_AFTER_UNDO,
-    undo.reinstate_mass_deleted: undo_sql.REINSTATEMENTS,
+    examples.reinstate_february_delete: undo_sql.REINSTATEMENTS,
+    examples.revert_december_update: partial(
+        serial.revert_mass_update, moment=datetime(2024, 12, 2, 3, 15)
+    ),
+    examples.tidy_names_and_small_groups: serial.tidy_names_and_small_groups,
+    examples.purge_unlisted_students: serial.purge_unlisted_students,
+    repair.repair_registry: serial.repair_registry,
     undo.export_undo_script: undo_sql.UNDO_SCRIPT,
     history.group_sizes_as_of: history_sql.PAST_GROUP_SIZES,
     history.daily_group_sizes: history_sql.DAILY_GROUP_SIZES,

@@ -3,7 +3,7 @@
 Each function takes the tables as lists of dictionaries and returns the job's rows as tuples.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 WRITES = ("INSERT", "UPDATE", "DELETE")
 
@@ -26,6 +26,7 @@ class Registry:
     def __init__(self, tables):
         self.students = {row["id"]: (row["name"], row["group_id"]) for row in tables["students"]}
         self.groups = {row["id"]: (row["name"], row["c_val"]) for row in tables["study_groups"]}
+        self.log = []
         self.next = {
             name: max((row[name] for row in tables["id_sequences"]), default=1)
             for name in ("next_student_id", "next_group_id")
@@ -76,7 +77,7 @@ class Registry:
         if not inserting and key not in self.students:
             return "not_found"
         if request["action"] == "DELETE":
-            del self.students[key]
+            self.log.append(("DELETE", None, key, *self.students.pop(key)))
             return "applied"
         if fault := "null_value" if group is None else _name_fault(name):
             return fault
@@ -86,17 +87,26 @@ class Registry:
             return "duplicate_id"
         self.students.pop(key, None)
         self.students[new_key] = (name, group)
+        self.log.append((request["action"], new_key, None if inserting else key, name, group))
         return "applied"
 
     def regroup(self, matches, group):
         """Put the matching students into ``group``, or delete them. Returns their number."""
         keys = [key for key, row in self.students.items() if matches(*row)]
-        for key in keys:
-            name, _ = self.students.pop(key)
-            if group is not None:
+        for key in sorted(keys):
+            name, left = self.students[key]
+            if group is None:
+                self.log.append(("DELETE", None, key, *self.students.pop(key)))
+            elif group != left:
                 self.students[key] = (name, group)
+                self.log.append(("UPDATE", key, key, name, group))
         return len(keys)
 
+    def count(self, group, step):
+        if group in self.groups:
+            name, counter = self.groups[group]
+            self.groups[group] = (name, counter + step)
+
     def sizes(self):
         return Counter(group for _, group in self.students.values())
 
@@ -239,3 +249,104 @@ def restore_students(tables, until):
     if restore_first_conflict(tables, until):
         return [(*row.values(), False) for row in tables["students"]]
     return [(*row, True) for row in flat(replay(tables, until)[0])]
+
+
+def _both_tables(students, groups, marks):
+    for key, name, group in flat(students):
+        yield "students", key, name, group, None, marks.get(("students", key))
+    for key, name, counter in flat(groups):
+        yield "study_groups", key, name, None, counter, marks.get(("study_groups", key))
+
+
+def tidy_names_and_small_groups(tables):
+    registry, marks = Registry(tables), {}
+    students, groups = registry.students, registry.groups
+
+    def update_students(number, new):
+        if not any(_name_fault(name) or group not in groups for name, group in new.values()):
+            for key, row in new.items():
+                registry.count(students[key][1], -1)
+                registry.count(row[1], 1)
+                students[key], marks["students", key] = row, number
+
+    def rename_groups(number, new):
+        names = Counter(new.get(key, name).lower() for key, name, _ in flat(groups))
+        if not any(_name_fault(name) or names[name.lower()] > 1 for name in new.values()):
+            for key, name in new.items():
+                groups[key], marks["study_groups", key] = (name, groups[key][1]), number
+
+    def marked():
+        return {k: (f"{n} Updated", g) for k, n, g in flat(students) if len(n.encode()) <= 12}
+
+    update_students(1, marked())
+    first, large = min(groups, default=None), {key for key, _, size in flat(groups) if size >= 3}
+    update_students(2, {k: (n, first) for k, n, group in flat(students) if group not in large})
+    update_students(3, marked())
+    rename_groups(4, {key: name.rstrip(" ") for key, name, _ in flat(groups) if name.endswith(" ")})
+    rename_groups(5, {key: f"#{key}" for key, _, counter in flat(groups) if counter == 0})
+    return _both_tables(students, groups, marks)
+
+
+def purge_unlisted_students(tables):
+    registry, listed = Registry(tables), {line["id"] for line in tables["student_roster"]}
+    marks = {("students", key): 1 for key in registry.students if key not in listed}
+    for _, key in marks:
+        registry.count(registry.students[key][1], -1)
+    marks |= {("study_groups", key): 2 for key, _, size in flat(registry.groups) if size <= 0}
+    for key, _, group in flat(registry.students):
+        if ("study_groups", group) in marks:
+            marks.setdefault(("students", key), 2)
+    return _both_tables(registry.students, registry.groups, marks)
+
+
+def trusting_replay(tables, wanted=lambda time: True):
+    """Each id's student and row after the wanted entries, and every row that a student was given."""
+    held, given = {}, []
+    for entry in sorted(tables["students_log"], key=lambda e: (e["action_date"], e["id"])):
+        action, student = entry["action"], entry["id"]
+        if not wanted(entry["action_date"]):
+            break
+        if action in ("UPDATE", "DELETE") and entry["old_student_id"] in held:
+            student, _ = held.pop(entry["old_student_id"])
+        if action in ("INSERT", "UPDATE") and entry["new_student_id"] is not None:
+            row = entry["student_name"], entry["group_id"]
+            held[entry["new_student_id"]] = student, row
+            given.append((student, entry["action_date"], row))
+    return held, given
+
+
+def repair_registry(tables):
+    registry, firsts = Registry(tables), {}
+    home = {key: firsts.setdefault(n.lower(), key) for key, n, _ in sorted(flat(registry.groups))}
+    registry.students = {k: (n, home[g]) for k, n, g in flat(registry.students) if g in home}
+    sizes, marks = registry.sizes(), {}
+    groups = {key: (registry.groups[key][0], sizes[key]) for key in firsts.values()}
+    replayed = {key: row for key, (_, row) in trusting_replay(tables)[0].items()}
+    for key in replayed.keys() | registry.students.keys():
+        old, new = replayed.get(key), registry.students.get(key)
+        if old != new:
+            marks["students", key] = "UPDATE" if old and new else "DELETE" if old else "INSERT"
+    return _both_tables(dict.fromkeys(replayed, (None, None)) | registry.students, groups, marks)
+
+
+def revert_mass_update(tables, moment):
+    registry, later = Registry(tables), defaultdict(list)
+    before = dict(trusting_replay(tables, lambda time: time < moment)[0].values())
+    after = dict(trusting_replay(tables, lambda time: time <= moment)[0].values())
+    held, given = trusting_replay(tables)
+    for student, time, row in given:
+        later[student] += [row] * (time > moment)
+    for key, (student, _) in held.items():
+        old, new, stored = before.get(student), after.get(student), registry.students.get(key)
+        if not (old and stored) or old == new:
+            continue
+        name, group = (
+            old[at] if all(row[at] == new[at] for row in [stored, *later[student]]) else stored[at]
+            for at in (0, 1)
+        )
+        if (name, group) == stored:
+            yield key, *stored, "superseded"
+        elif _name_fault(name) or group not in registry.groups:
+            yield key, *stored, "refused"
+        else:
+            yield key, name, group, "reverted"

@@ -111,11 +111,11 @@ def test_following_id_changes_logs_the_same_roster_in_fewer_entries(spark, tangl
 
 
 def test_compaction_changes_no_later_restore_and_is_stable(spark, tangled, target):
-    compacted = rows(changelog.compact_log(spark, tangled, target))
+    compacted = rows(changelog.compact_log(spark, tangled, target, cutoff=RESTORE_POINT))
     assert compacted.total() < len(read_tables(tangled)["students_log"])
     for moment in (RESTORE_POINT, LATER_RESTORE_POINT, None):
         assert replayed(spark, target, moment) == replayed(spark, tangled, moment)
-    assert rows(changelog.compact_log(spark, target)) == compacted
+    assert rows(changelog.compact_log(spark, target, cutoff=RESTORE_POINT)) == compacted
 
 
 def test_day_folders_are_pruned_replaced_and_kept(spark, make_source, tmp_path):
@@ -140,7 +140,7 @@ def test_day_folders_are_pruned_replaced_and_kept(spark, make_source, tmp_path):
     assert sorted(new.values()) == sorted(old.values())
     assert [new[path] for path in new.keys() - old.keys()] == ["2025-01-02"]
 
-    trimmed = changelog.trim_log(spark, third, fourth, datetime(2025, 1, 2, 12))
+    trimmed = changelog.trim_log(spark, third, fourth, call_time=datetime(2025, 1, 2, 12))
     assert_rows(trimmed, [log[0], late])
     assert len(Catalog(spark, fourth).layout(LOG).parts.keys() & old.keys()) == 1
 
@@ -208,7 +208,7 @@ def test_mass_deleted_students_come_back_counted_and_logged(spark, make_source,
         students=[(5, "Successor", 1)],
         study_groups=[(1, "Oak", 1)],
     )
-    outcomes = undo.reinstate_mass_deleted(spark, source, target)
+    outcomes = undo.reinstate_mass_deleted(spark, source, target, moment=minute(1))
     refused = outcomes.where("status != 'accepted'")
     assert_rows(rows(refused, "id", "status"), [(3, "missing_group"), (5, "duplicate_id")])
     back = [(key, "Ana", 1) for key in range(12) if key not in (3, 5)]
@@ -217,6 +217,18 @@ def test_mass_deleted_students_come_back_counted_and_logged(spark, make_source,
     assert_rows(replayed(spark, target), back)
 
 
+@pytest.mark.parametrize("others", [0, 20_000])
+def test_reinstating_respects_later_history_in_a_log_of_any_size(spark, make_source, others):
+    log = [(key, "DELETE", None, key, "Ana", 1, minute(1)) for key in (1, 2, 3)]
+    later = [("INSERT", 1, None), ("DELETE", None, 1), ("INSERT", 2, None), ("UPDATE", 50, 2)]
+    later += [("UPDATE", 99, 99)] * others
+    log += [(number, *entry, "Ana", 1, minute(number)) for number, entry in enumerate(later, 4)]
+    source = make_source(students_log=log, students=[(50, "Ana", 1)], study_groups=[(1, "Oak", 1)])
+    outcomes = undo.reinstate_mass_deleted(spark, source, moment=minute(1))
+    expected = [(1, "superseded"), (2, "superseded"), (3, "accepted")]
+    assert_rows(rows(outcomes, "id", "status"), expected)
+
+
 def test_sql_users_call_the_routines_by_name(spark, make_source):
     session = spark.newSession()
     source = make_source(mytable=[(1, 42), (2, None)], students_log=GAPPY_LOG)

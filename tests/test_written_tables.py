@@ -7,7 +7,19 @@ from decimal import Decimal
 import pytest
 
 from rollbook.operators.history import restore_as_of
-from rollbook.plans import changelog, groups, registry_session, roster, sequences, students, values
+from rollbook.plans import (
+    changelog,
+    groups,
+    registry_session,
+    repair,
+    restore,
+    roster,
+    sequences,
+    students,
+    undo,
+    values,
+)
+from rollbook.plans.moments import MASS_UPDATE_AT
 from rollbook.sources.catalog import Catalog
 from rollbook.steps.bookkeeping import read_sequences
 from rollbook.steps.feeds import read_history
@@ -37,7 +49,14 @@ def test_counters_follow_the_students(spark, tangled, target, job):
 
 @pytest.mark.parametrize(
     "job",
-    [groups.recount_groups, groups.merge_duplicate_groups, students.delete_students_and_recount],
+    [
+        groups.recount_groups,
+        groups.merge_duplicate_groups,
+        students.delete_students_and_recount,
+        undo.undo_recent_changes,
+        restore.replay_log_outcomes,
+        repair.repair_registry,
+    ],
 )
 def test_recounting_jobs_leave_no_drift(spark, tangled, target, job):
     job(spark, tangled, target)
@@ -95,6 +114,29 @@ def test_a_session_writes_all_tables_as_a_serial_run_would(spark, tangled, tmp_p
     assert_rows(after.read(GROUPS), counted)
     assert_rows(restore_as_of(read_history(after)), serial.flat(registry.students))
     assert registry.next.items() <= read_sequences(after).items()
+    logged = after.read(LOG).exceptAll(Catalog(spark, f"{tmp_path}/1").read(LOG)).orderBy("id")
+    assert logged.drop("id", "action_date").collect() == registry.log
+
+
+def test_a_repaired_registry_replays_from_its_log_and_needs_no_second_repair(spark, tangled, target):
+    repair.repair_registry(spark, tangled, target)
+    repair.repair_registry(spark, target, f"{target}2")
+    once, twice = Catalog(spark, target), Catalog(spark, f"{target}2")
+    assert rows(restore_as_of(read_history(once))) == rows(once.read(STUDENTS))
+    assert all(rows(once.read(spec)) == rows(twice.read(spec)) for spec in (STUDENTS, GROUPS, LOG))
+    for spec, report in ((STUDENTS, "removed_orphans"), (GROUPS, "merged_groups")):
+        accounted = rows(once.read(spec), "id") + rows(once.report(report), "id")
+        assert accounted == rows(Catalog(spark, tangled).read(spec), "id")
+
+
+def test_reverting_an_update_keeps_counters_and_log_in_step(spark, tangled, target):
+    outcomes = undo.revert_mass_update(spark, tangled, target, moment=MASS_UPDATE_AT)
+    assert rows(outcomes, "status").keys() == {("reverted",), ("refused",), ("superseded",)}
+    reverted = rows(outcomes.where("status = 'reverted'").drop("status"))
+    before, after = Catalog(spark, tangled), Catalog(spark, target)
+    assert rows(after.read(STUDENTS)) - rows(before.read(STUDENTS)) == reverted
+    assert rows(restore_as_of(read_history(after))) >= reverted
+    assert drift(after) == drift(before)
 
 
 def test_in_a_session_a_move_decides_who_falls_to_a_cascade(spark, make_source, target):
@@ -115,6 +157,8 @@ def test_in_a_session_a_move_decides_who_falls_to_a_cascade(spark, make_source,
     )
     assert_rows(Catalog(spark, target).read(STUDENTS), [(10, "Ana", 1), (11, "Dee", 1)])
     assert_rows(Catalog(spark, target).read(GROUPS), [(1, "Oak", 2)])
+    log = Catalog(spark, target).read(LOG).orderBy("id").where("student_name = 'Cy'")
+    assert log.select("action", "group_id").collect() == [("UPDATE", 1), ("DELETE", 1)]
 
 
 def test_deleting_groups_with_and_without_their_students(spark, tangled, tmp_path):
@@ -135,11 +179,12 @@ def test_renumbering_changes_the_table_only_without_conflicts(spark, make_source
         ("swap", swap, [(2, "Ana", 1), (1, "Ben", 1)], 0),
         ("clash", swap[:1], stored, 2),
     ):
-        source = make_source(students=stored, student_requests=requests)
+        source = make_source(students=stored, student_requests=requests, study_groups=[(1, "A", 9)])
         students.renumber_students(spark, source, f"{tmp_path}/{name}")
         version = Catalog(spark, f"{tmp_path}/{name}")
         assert_rows(version.read(STUDENTS), table)
         assert version.report("conflicts").count() == conflicts
+        assert drift(version) == {1: 7 if conflicts else 0}
 
 
 def test_taking_over_the_same_input_again_changes_nothing(spark, tangled, tmp_path):
