@@ -24,7 +24,7 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 @contextmanager
 def discarding_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark free each finished query's shuffle files at once, not at a later garbage collection.
+    """Free each finished query's shuffle files at once, not at a later garbage collection.
 
     This suits steps that write their results, and so never read a shuffle again.
     """

@@ -44,7 +44,7 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, max_steps: int = 200) -> LabelModel:
-    """Run expectation-maximisation on distinct rows of votes and the number of documents of each."""
+    """Run expectation-maximisation on distinct rows of votes and their numbers of documents."""
     model = LabelModel(0.5, np.tile(_ASSUMED, (votes.shape[1], 1, 1)))
     given = np.eye(3)[votes + 1]
     for _ in range(max_steps):

@@ -120,7 +120,7 @@ def _offer_anchors(rows: pa.Table, stretches: _Stretches) -> pa.Table:
 
     firsts = np.flatnonzero(changes(anchor))
     times = 1 + (np.minimum.reduceat(row, firsts) != np.maximum.reduceat(row, firsts))
-    anchor, homes = np.repeat(anchor[firsts], times), np.minimum.reduceat(page, firsts).repeat(times)
+    anchor, homes = anchor[firsts].repeat(times), np.minimum.reduceat(page, firsts).repeat(times)
     bounds = np.append(np.flatnonzero(changes(anchor >> 32)), len(anchor))
     return pa.table(
         {

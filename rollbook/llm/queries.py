@@ -23,7 +23,7 @@ URL_RULES = (
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document a mix as large as the corpus takes, and its source's target."""
+    """The words that a mix as large as the corpus takes of each document, with the targets."""
     sizes = mixing.measure(read_table(spark, folder, "documents"))
     mix = mixing.plan_mix(sizes, mixing.cyclic_weights(sizes, SOURCE_WEIGHTS))
     draws = mix.schedule.groupBy("key").agg(
@@ -51,7 +51,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
-    """The five best matches among all quantized embeddings for each one with an id divisible by 50."""
+    """The five best matches among all quantized embeddings for each id divisible by 50."""
     embeddings = read_table(spark, folder, "embeddings")
     vectors = embeddings.select("vec_id", top_k.quantize("embedding").alias("vector"))
     return top_k.top_k_search(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
@@ -73,7 +73,7 @@ def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether to allow each page, by ``URL_RULES`` or by trees trained on the URLs that they label."""
+    """Whether to allow each page, by ``URL_RULES`` or by trees trained on what they label."""
     judged = urls.filter_urls(read_table(spark, folder, "pages"), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
 
@@ -102,8 +102,9 @@ def license_report(spark: SparkSession, folder: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens, with a checksum."""
     pieces = packing.pieces_of(packing.pack_sequences(read_table(spark, folder, "documents")))
-    checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from rollbook.llm.arrays import changes
 
 
 def eight_bytes(data: np.ndarray) -> np.ndarray:
-    """The eight bytes from each position as a number that sorts like them, with zeros at the end."""
+    """The eight bytes from each position, padded with zeros, as a number that sorts like them."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     return np.ndarray(len(data), ">u8", padded, strides=1).astype(np.uint64)
 
@@ -31,7 +31,8 @@ def longest_previous_factors(
     longest = np.zeros(len(order), np.int64)
     for neighbors in (previous_smaller(times), last - previous_smaller(times[::-1])[::-1]):
         has_one = np.flatnonzero((neighbors >= 0) & (neighbors <= last))
-        shared = _common_prefixes(names, keys, suffixes[has_one], suffixes[neighbors[has_one]], depth)
+        own, earlier = suffixes[has_one], suffixes[neighbors[has_one]]
+        shared = _common_prefixes(names, keys, own, earlier, depth)
         longest[has_one] = np.maximum(longest[has_one], shared)
     factors = np.empty_like(longest)
     factors[order] = longest
@@ -39,7 +40,7 @@ def longest_previous_factors(
 
 
 def previous_smaller(values: np.ndarray) -> np.ndarray:
-    """The index of the nearest strictly smaller value before each one, or -1, by pointer jumping."""
+    """The index of the nearest smaller value before each one, or -1, by pointer jumping."""
     pointers = np.arange(-1, len(values) - 1)
     moving = np.flatnonzero(values[:-1] >= values[1:]) + 1
     while len(moving):

@@ -18,6 +18,10 @@ from rollbook.scratch import materialize
 # How many scores, or histogram bins, a task holds at a time.
 _SCORES_AT_ONCE = 1 << 20
 
+# Some searches' columns, the candidates' ascending ids, and a row of scores per search.
+_Scored = tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]
+_TileWork = Callable[[Iterator[_Scored]], Iterator[dict[str, np.ndarray]]]
+
 
 def quantize(vector: Column | str, scale: int = 256) -> Column:
     """``floor(scale * x)`` of each component, or null if one of them is null or not finite."""
@@ -63,7 +67,7 @@ def top_k_search(
     columns = max(math.ceil(n_offered / block_rows), math.ceil(cores / rows))
     score = partial(_scores, width=width, bits=bits, skip_same_id=skip_same_id)
 
-    def each_tile(searches: DataFrame, work: Callable[..., Iterator[dict]], schema: str) -> DataFrame:
+    def each_tile(searches: DataFrame, work: _TileWork, schema: str) -> DataFrame:
         names = [field.split()[0] for field in schema.split(",")]
 
         def in_tile(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -127,10 +131,6 @@ def _narrow(searches: DataFrame, histograms: DataFrame) -> DataFrame:
     return searches.drop("low", "wanted").join(chosen, "row")
 
 
-# Some searches' columns, the candidates' ascending ids, and a row of scores per search.
-_Scored = tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]
-
-
 def _scores(
     searches: pa.Table, candidates: pa.Table, width: int, bits: int, skip_same_id: bool
 ) -> Iterator[_Scored]:

@@ -94,8 +94,8 @@ def split_words(texts: pa.Array, traits_of: np.ndarray) -> Words:
 def statistics(words: Words) -> dict[str, np.ndarray]:
     """Each text's ``n_words`` and its shares in ``STATISTICS``."""
     traits = np.arange(2 * ECHO)
-    cells = np.bincount(words.row * len(traits) + words.traits, None, len(words.counts) * len(traits))
-    by_traits, total = cells.reshape(-1, len(traits)), np.maximum(words.counts, 1)
+    cells, total = words.row * len(traits) + words.traits, np.maximum(words.counts, 1)
+    by_traits = np.bincount(cells, minlength=len(total) * len(traits)).reshape(-1, len(traits))
     shares = {
         name: by_traits[:, (traits & wanted > 0) & (traits & unwanted == 0)].sum(axis=1) / total
         for name, (wanted, unwanted) in STATISTICS.items()

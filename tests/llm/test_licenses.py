@@ -66,7 +66,8 @@ def test_every_template_is_found_within_prose(spark):
 
 @pytest.mark.parametrize("anchors", [1, 3])
 def test_key_phrases_are_mandatory_and_must_be_near_their_place(spark, anchors):
-    template = Template("own", "shared under the Quiet Owl terms, issue 7", ("Quiet Owl", "issue 7"))
+    notice = "shared under the Quiet Owl terms, issue 7"
+    template = Template("own", notice, ("Quiet Owl", "issue 7"))
     texts = [
         "Quiet Owl general terms, issue 7",
         "shared under the Quiet Owl terms, issue 8",

@@ -10,7 +10,7 @@ import pytest
 from rollbook.llm import queries
 from rollbook.llm.mixing import cyclic_weights, measure, mixed_documents, plan_mix
 from tests.llm.corpora import CLASHING, awkward, documents, stored_documents
-from tests.support import frame, rows
+from tests.support import assert_rows, frame, rows
 
 
 def size_of(text):
@@ -32,8 +32,8 @@ def exact_targets(data):
 
 
 def uneven():
-    chance = random.Random(1)
-    sources = chance.choices(["Z", "a", "b", "é", "🙂", "\uffff", None], [1, 60, 20, 4, 9, 6, 8], k=900)
+    chance, names = random.Random(1), ["Z", "a", "b", "é", "🙂", "\uffff", None]
+    sources = chance.choices(names, [1, 60, 20, 4, 9, 6, 8], k=900)
     return [(doc_id, "w " * chance.randint(0, 30), source) for doc_id, source in enumerate(sources)]
 
 
@@ -44,10 +44,12 @@ def mix_of(docs, **options):
 
 def check_report(report, data):
     sizes, targets = exact_targets(data)
-    assert Counter((r.doc_id, r.size) for r in report) == Counter((i, size_of(t)) for i, t, _ in data)
+    measured = Counter((doc_id, size_of(text)) for doc_id, text, _ in data)
+    assert Counter((row.doc_id, row.size) for row in report) == measured
     by_source = defaultdict(list)
     for row in report:
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert row.taken <= 3 * row.size
         by_source[row.source].append(row)
     for source, own in by_source.items():
@@ -84,7 +86,7 @@ def test_own_weights_and_budget(spark):
     sizes = measure(documents(spark, uneven()))
     weights = [("a", 0.25), ("a", 0.5), ("b", 0.25), ("é", 0.0), ("Z", None), ("absent", 9.0)]
     mix = plan_mix(sizes, frame(spark, "source string, weight double", weights), budget=1000)
-    assert rows(mix.targets.where("target > 0"), "source", "target") == {("a", 750): 1, ("b", 250): 1}
+    assert_rows(rows(mix.targets.where("target > 0"), "source", "target"), [("a", 750), ("b", 250)])
 
     schedule = mix.schedule.orderBy("finish_time", "key").collect()
     *positions, total = accumulate((draw.size for draw in schedule), initial=0)

@@ -37,17 +37,18 @@ def test_em_recovers_the_accuracies_of_labellers():
     model = fit_label_model(*np.unique(votes, axis=0, return_counts=True))
     assert model.accuracies == pytest.approx(accuracies, abs=0.015)
     assert model.good_share == pytest.approx(0.7, abs=0.015)
-    good = truth[:, 0] > 0
-    assert np.mean((model.posterior(votes) > 0.5) == good) > np.mean((votes.sum(axis=1) >= 0) == good)
+    good, majority = truth[:, 0] > 0, votes.sum(axis=1) >= 0
+    assert np.mean((model.posterior(votes) > 0.5) == good) > np.mean(majority == good)
 
 
 def test_statistics_stay_within_each_text():
     texts = pa.array(["a b c a b c", None, "c c", "", "LOUD! 12 x# é."])
-    found = word_features.statistics(word_features.split_words(texts, word_features.character_traits()))
+    words = word_features.split_words(texts, word_features.character_traits())
+    found = word_features.statistics(words)
     assert found["n_words"].tolist() == [6, 0, 2, 0, 4]
     assert found["echoed"].tolist() == [1 / 6, 0, 0, 0, 0]
     assert found["stuttered"].tolist() == [0, 0, 0.5, 0, 0]
-    assert [found[name][-1] for name in ("shouted", "letterless", "symbolic", "plain")] == [0.25] * 4
+    assert {found[name][-1] for name in ("shouted", "letterless", "symbolic", "plain")} == {0.25}
 
 
 def test_junk_goes_and_clean_documents_stay(spark):
@@ -62,7 +63,9 @@ def test_the_fit_does_not_depend_on_partitioning(spark):
     assert np.array_equal(one.weights, other.weights)
 
 
-@pytest.mark.parametrize("data", [awkward(), [(1, None, "s")], []], ids=["awkward", "null", "empty"])
+@pytest.mark.parametrize(
+    "data", [awkward(), [(1, None, "s")], []], ids=["awkward", "null", "empty"]
+)
 def test_odd_tables(spark, data):
     docs = documents(spark, data)
     scored = score_quality(docs, fit_quality_model(docs))

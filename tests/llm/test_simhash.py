@@ -45,10 +45,8 @@ def brute_force(data):
 def clustered(seed, count, centers, flips):
     chance = random.Random(seed)
     middles = [0, 2**64 - 1, *(chance.getrandbits(64) for _ in range(centers))]
-    return [
-        chance.choice(middles) ^ sum(1 << b for b in chance.sample(range(64), chance.randint(0, flips)))
-        for _ in range(count)
-    ]
+    flipped = [chance.sample(range(64), chance.randint(0, flips)) for _ in range(count)]
+    return [chance.choice(middles) ^ sum(1 << bit for bit in bits) for bits in flipped]
 
 
 @pytest.mark.parametrize("radius", [0, 1, 2, 3, 4, 7, 9])
@@ -58,7 +56,8 @@ def test_bit_sliced_distances(radius, count):
     ends = np.minimum((np.arange(count) // 90 + 1) * 90, count)
     found = zip(*close_pairs(np.array(prints, np.uint64), ends, radius), strict=True)
     pairs = [(i, j) for i in range(count) for j in range(i + 1, ends[i])]
-    assert sorted(found) == [(i, j) for i, j in pairs if (prints[i] ^ prints[j]).bit_count() <= radius]
+    close = [(i, j) for i, j in pairs if (prints[i] ^ prints[j]).bit_count() <= radius]
+    assert sorted(found) == close
 
 
 @pytest.mark.parametrize("tile_rows", [12, 2048])

@@ -41,7 +41,8 @@ def check(spark, data, length=50, **options):
 @given(st.lists(st.integers(0, 6), max_size=40))
 def test_previous_smaller_values(values):
     expected = [
-        max((j for j in range(i) if values[j] < value), default=-1) for i, value in enumerate(values)
+        max((j for j in range(i) if values[j] < value), default=-1)
+        for i, value in enumerate(values)
     ]
     assert previous_smaller(np.array(values)).tolist() == expected
 

@@ -69,8 +69,8 @@ def test_scores_that_could_overflow_are_refused(spark):
 
 def test_quantizing_floors_and_leaves_out_broken_vectors(spark):
     data = [[0.5, -0.001], [], None, [None], [math.nan], [1.0, -math.inf]]
-    floats = frame(spark, "x array<float>", [(x,) for x in data])
-    assert [row[0] for row in floats.select(quantize("x")).collect()] == [[128, -1], [], *[None] * 4]
+    quantized = frame(spark, "x array<float>", [(x,) for x in data]).select(quantize("x"))
+    assert [row[0] for row in quantized.collect()] == [[128, -1], [], *[None] * 4]
 
 
 def test_the_report_on_the_sample(spark, sample):

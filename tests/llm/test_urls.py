@@ -17,7 +17,7 @@ from rollbook.llm.urls import (
 from tests.support import assert_rows, frame
 
 CASES = [
-    ("https://WWW.Example.com/en/A?x=/#y", "www.example.com", "/en/A", "www.example.com/en/", ALLOW),
+    ("http://WWW.Example.com/en/A?x=/#y", "www.example.com", "/en/A", "www.example.com/en/", ALLOW),
     ("https://a.www.example.com/en/", "a.www.example.com", "/en/", "www.example.com/en/", ALLOW),
     ("https://awww.example.com/en/", "awww.example.com", "/en/", "example.com/en/", BLOCK),
     ("http://example.com/EN/", "example.com", "/EN/", "com/", ALLOW),
@@ -39,7 +39,8 @@ def pages(spark, urls):
 def labelled(seed, count):
     chance = random.Random(seed)
     for _ in range(count):
-        words = "/".join(chance.choices(["news", "garden", "recipes", "2024"], k=chance.randint(1, 4)))
+        depth = chance.randint(1, 4)
+        words = "/".join(chance.choices(["news", "garden", "recipes", "2024"], k=depth))
         noise = "".join(chance.choices("abcxyzqk0123456789", k=chance.randint(10, 18)))
         yield chance.choice(
             [
