@@ -45,10 +45,10 @@ def update_registry_where(
 ) -> DataFrame:
     """Run UPDATE statements in order. Each sets only the columns it names, on all rows or on none.
 
-    A statement is refused if a row that it matches would break a rule of its table, even in a column
-    that it leaves alone, or if it changes the id of a group that has students. Counters follow the
-    students who move, and every updated student is logged. The report ``outcomes`` has each
-    statement's status and number of ``matched`` rows, and ``quarantine`` the rows that made one fail.
+    A statement is refused if a row that it matches would break a rule of its table, even in a
+    column that it leaves alone, or if it changes the id of a group that has students. Counters
+    follow the students who move, and every updated student is logged. The report ``outcomes`` has
+    each statement's status and number of ``matched`` rows, and ``quarantine`` the offending rows.
 
     Returns the rows of both tables, with the number of the last statement they were ``updated_by``.
     """
@@ -79,7 +79,7 @@ def delete_registry_where(
     follow, and every removed student is logged. The report ``outcomes`` has each statement's number
     of ``matched`` and ``cascaded`` rows.
 
-    Returns the former rows of both tables, with the number of the statement they were ``deleted_by``.
+    Returns the former rows of both tables, with the statement that they were ``deleted_by``.
     """
     _check(statements, needs_assignments=False)
 
@@ -144,10 +144,12 @@ def _check(statements: Sequence[Statement], needs_assignments: bool) -> None:
     if not statements:
         raise ValueError("There are no statements.")
     for statement in statements:
-        if statement.get("table") not in _SPECS or not statement.keys() <= parts:
-            raise ValueError(f"{statement} needs a table of {sorted(_SPECS)} and only {sorted(parts)}.")
-        assigned = set(statement.get("set", ()))
-        if needs_assignments and not (assigned and assigned <= set(_SPECS[statement["table"]].columns)):
+        spec, assigned = _SPECS.get(statement.get("table")), set(statement.get("set", ()))
+        if spec is None:
+            raise ValueError(f"{statement} must name one of the tables {sorted(_SPECS)}.")
+        if not statement.keys() <= parts:
+            raise ValueError(f"{statement} may have only {sorted(parts)}.")
+        if needs_assignments and not (assigned and assigned <= set(spec.columns)):
             raise ValueError(f"{statement} must set columns of its table.")
 
 
@@ -190,7 +192,8 @@ def _offending(
     if spec is GROUPS:
         members = tables.rows[STUDENTS.name].selectExpr("group_id AS old_id")
         checked = checked.join(per_key(members, "old_id", members=F.count("*")), "old_id", "left")
-        faults.append(F.when((F.col("id") != F.col("old_id")) & F.isnotnull("members"), HAS_STUDENTS))
+        deserts = (F.col("id") != F.col("old_id")) & F.isnotnull("members")
+        faults.append(F.when(deserts, HAS_STUDENTS))
     statuses = checked.select("old_id", *spec.columns, F.coalesce(*faults).alias("status"))
     return statuses.where(F.isnotnull("status"))
 
@@ -215,14 +218,14 @@ def _replayable(matched: DataFrame) -> DataFrame:
 def _delete(tables: _Tables, number: int, statement: Statement) -> DataFrame:
     """Run one DELETE, and return the rows of both tables that it removed."""
     matched, count = tables.matching(statement, "*")
+    groups, everyone = tables.rows[GROUPS.name], tables.rows[STUDENTS.name]
     students, removed, cascaded = matched, [], 0
     if statement["table"] == GROUPS.name:
-        groups, everyone = tables.rows[GROUPS.name], tables.rows[STUDENTS.name]
         cascade = cascade_delete(groups, everyone, matched, "id", "group_id")
         tables.rows[GROUPS.name] = cascade.parent
         students, cascaded = materialize_counted(cascade.removed)
         removed.append(_named(matched, GROUPS))
-    tables.rows[STUDENTS.name] = materialize(lacking_key(tables.rows[STUDENTS.name], students, "id"))
+    tables.rows[STUDENTS.name] = materialize(lacking_key(everyone, students, "id"))
     tables.follow(number, capture_changes(students, students.limit(0)))
     tables.note(number, matched=count, cascaded=cascaded)
     return stack(_named(students, STUDENTS), *removed).withColumn("deleted_by", F.lit(number))

@@ -68,9 +68,9 @@ def run_registry_session(
     takes along everyone who has the name at that point. Where two requests share a number, the
     group's comes first. All counters are recounted at the end.
 
-    The log gets an entry, stamped ``logged_at``, for each applied insert, update and delete, and for
-    each student whom a request takes to another group id or removes by a cascade. A DELETE has the
-    row as it was at that point.
+    The log gets an entry, stamped ``logged_at``, for each applied insert, update and delete, and
+    for each student whom a request takes to another group id or removes by a cascade. A DELETE has
+    the row as it was at that point.
 
     Returns every request with its ``status`` and the number of ``students`` that it inserted,
     updated, moved by name or deleted. Requests that do not write are 'skipped'.

@@ -38,7 +38,8 @@ def repair_registry(
 
     def work(run: Run) -> None:
         named = run.read(GROUPS).withColumn("folded", F.lower("name"))
-        merges = materialize(named.join(per_key(named, "folded", merged_into=F.min("id")), "folded"))
+        firsts = per_key(named, "folded", merged_into=F.min("id"))
+        merges = materialize(named.join(firsts, "folded"))
         survives = F.col("id") == F.col("merged_into")
         merged = merges.where(~survives).drop("folded")
         run.report("merged_groups", merged.withColumn("status", F.lit(DUPLICATE_NAME)))
@@ -49,7 +50,8 @@ def repair_registry(
         housed = run.read(STUDENTS).join(homes, "group_id")
         run.replace(STUDENTS, housed.selectExpr("id", "name", "merged_into AS group_id"))
 
-        students, groups = run.written(STUDENTS.name), merges.where(survives).select(*GROUPS.columns)
+        students = run.written(STUDENTS.name)
+        groups = merges.where(survives).select(*GROUPS.columns)
         run.replace(GROUPS, recount_children(groups, students, "id", "group_id", "c_val"))
         replayed = restore_as_of(log_changes(run.base.read_or_empty(LOG)))
         missing = materialize(capture_changes(replayed, students))

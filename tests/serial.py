@@ -300,7 +300,7 @@ def purge_unlisted_students(tables):
 
 
 def trusting_replay(tables, wanted=lambda time: True):
-    """Each id's student and row after the wanted entries, and every row that a student was given."""
+    """Each id's student and row after the wanted entries, and all rows ever given."""
     held, given = {}, []
     for entry in sorted(tables["students_log"], key=lambda e: (e["action_date"], e["id"])):
         action, student = entry["action"], entry["id"]

@@ -151,7 +151,7 @@ def test_one_cluster_too_large_for_a_task_is_decided_exactly(cramped, make_sourc
 
 @pytest.fixture
 def passes(monkeypatch):
-    """The ``(cluster, slice, seq)`` of the statements that go to Python, for each time that any do."""
+    """The ``(cluster, slice, seq)`` of the statements that each pass sends to Python."""
     seen, decide = [], contention._decide
 
     def recording(pieces, balances):

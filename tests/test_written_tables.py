@@ -118,7 +118,7 @@ def test_a_session_writes_all_tables_as_a_serial_run_would(spark, tangled, tmp_p
     assert logged.drop("id", "action_date").collect() == registry.log
 
 
-def test_a_repaired_registry_replays_from_its_log_and_needs_no_second_repair(spark, tangled, target):
+def test_a_repaired_registry_replays_from_its_log_and_stays_repaired(spark, tangled, target):
     repair.repair_registry(spark, tangled, target)
     repair.repair_registry(spark, target, f"{target}2")
     once, twice = Catalog(spark, target), Catalog(spark, f"{target}2")
