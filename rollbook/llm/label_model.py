@@ -25,6 +25,11 @@ class LabelModel(NamedTuple):
     good_share: float
     answers: np.ndarray
 
+    @property
+    def prior_log_odds(self) -> float:
+        """The log odds that a document is good, before anything is known about it."""
+        return float(np.log(self.good_share / (1 - self.good_share)))
+
     @property
     def accuracies(self) -> np.ndarray:
         """How often each labeller is right when it does not abstain."""
@@ -34,8 +39,8 @@ class LabelModel(NamedTuple):
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability that a document is good, for each row of votes."""
         evidence = np.log(self.answers[:, 1] / self.answers[:, 0])
-        prior = np.log(self.good_share / (1 - self.good_share))
-        return sigmoid(prior + evidence[np.arange(len(evidence)), votes + 1].sum(axis=1))
+        given = evidence[np.arange(len(evidence)), votes + 1]
+        return sigmoid(self.prior_log_odds + given.sum(axis=1))
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:

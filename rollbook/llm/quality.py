@@ -21,6 +21,7 @@ _TEXT_BYTES_AT_ONCE = 1 << 17
 
 # Feature counts are divided by the number of words plus this, so short texts stay near the prior.
 _PRIOR_WORDS = 10
+_RIDGE = 1e-5
 
 _STATISTICS = ", ".join(["n_words long", *(f"{name} double" for name in STATISTICS)])
 
@@ -53,7 +54,6 @@ class QualityModel(NamedTuple):
 
     labels: LabelModel
     weights: np.ndarray
-    bias: float
 
 
 def fit_quality_model(
@@ -89,7 +89,7 @@ def fit_quality_model(
     described = _per_text(drawn, describe, schema).where("n_words > 0")
     sample = described.select(votes, "n_words", "features", "occurrences").toArrow()
     posterior = labels.posterior(pc.list_flatten(sample["votes"]).to_numpy().reshape(shape))
-    return QualityModel(labels, *_fit_scorer(sample, posterior, feature_bits))
+    return QualityModel(labels, _fit_scorer(sample, posterior, labels.prior_log_odds, feature_bits))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, output: str = "quality") -> DataFrame:
@@ -98,7 +98,7 @@ def score_quality(docs: DataFrame, model: QualityModel, output: str = "quality")
     All rows and columns are kept, repeated rows and null ids too, and a column named ``output``
     is replaced. Equal texts score the same. Null, empty and blank texts score 0.
     """
-    weights, bias = model.weights, model.bias
+    weights, bias = model.weights, model.labels.prior_log_odds
 
     def probability(words: Words) -> np.ndarray:
         features = word_features.hashed_features(words, len(weights).bit_length() - 1)
@@ -145,23 +145,23 @@ def _feature_counts(words: Words, bits: int) -> dict[str, pa.Array]:
 
 
 def _fit_scorer(
-    sample: pa.Table, targets: np.ndarray, bits: int, steps: int = 150, ridge: float = 1e-5
-) -> tuple[np.ndarray, float]:
+    sample: pa.Table, targets: np.ndarray, bias: float, bits: int, steps: int = 150
+) -> np.ndarray:
     """Minimize the cross entropy to soft ``targets`` by accelerated gradient descent."""
     if not sample.num_rows:
-        return np.zeros(1 << bits), 0.0
+        return np.zeros(1 << bits)
     lengths = pc.list_value_length(sample["features"]).to_numpy()
     firsts = np.cumsum(lengths) - lengths
     feature = pc.list_flatten(sample["features"]).to_numpy().astype(np.int64)
     totals = np.repeat(sample["n_words"].to_numpy() + _PRIOR_WORDS, lengths)
     value = pc.list_flatten(sample["occurrences"]).to_numpy() / totals
 
-    # The bias comes last. A row's squared norm is below 3, which bounds the curvature by 3 / 4.
-    best = ahead = np.zeros((1 << bits) + 1)
+    # Two features per word keep the curvature below 1 / 2, which allows steps of 2.
+    best = ahead = np.zeros(1 << bits)
     for step in range(steps):
-        predicted = sigmoid(ahead[-1] + np.add.reduceat(ahead[feature] * value, firsts))
+        predicted = sigmoid(bias + np.add.reduceat(ahead[feature] * value, firsts))
         error = (predicted - targets) / len(targets)
         slope = np.bincount(feature, np.repeat(error, lengths) * value, 1 << bits)
-        moved = ahead - 4 / 3 * np.append(slope + ridge * ahead[:-1], error.sum())
+        moved = ahead - 2 * (slope + _RIDGE * ahead)
         best, ahead = moved, moved + step / (step + 3) * (moved - best)
-    return best[:-1], float(best[-1])
+    return best

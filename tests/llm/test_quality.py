@@ -53,7 +53,7 @@ def test_statistics_stay_within_each_text():
 
 def test_junk_goes_and_clean_documents_stay(spark):
     model = fit_quality_model(documents(spark, corpus(range(700))), sample_size=300)
-    unseen = corpus(range(1000, 1300))
+    unseen = [*corpus(range(1000, 1300)), (1, "Kalo.", "s"), (2, "The renmi.", "s")]
     kept = keep_good_documents(documents(spark, unseen), model)
     assert_rows(kept, [(*row, *CLASHING) for row in unseen if row[0] % 7])
 
