@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import re
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +26,21 @@ def _byte_set(members: bytes) -> np.ndarray:
 _MAYBE_SPACE = _byte_set(bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3")
 _LETTER = _byte_set(bytes(range(ord("a"), ord("z") + 1)))
 
+# Latin and Cyrillic words, which a byte-level tokenizer passes to its model in one piece.
+_SIMPLE_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+$"
+
+# The byte-level alphabet: a visible byte stands for itself, and the others count up from U+0100.
+_VISIBLE = _byte_set(bytes([*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]))
+_ALPHABET = np.where(_VISIBLE, np.arange(256), 0xFF + np.cumsum(~_VISIBLE)).astype("<u2")
+
 
 class WordwiseTokenizer:
     """Gives the ids of a ``tokenizers`` definition, without special tokens added.
 
     A plain byte-level tokenizer never merges across a space that stands before a visible
     character, or across a letter and a following comma or full stop. Texts are cut there, and each
-    distinct piece is encoded once. Any other tokenizer is given whole texts.
+    distinct piece is encoded once; a simple word directly by the tokenizer's model. Any other
+    tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -66,24 +74,37 @@ class WordwiseTokenizer:
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
         if self._words.nbytes + self._ids.nbytes > _MEMORY_BYTES:
             self._forget()
-        places = pc.index_in(distinct, self._words).fill_null(-1).to_numpy().copy()
-        new = distinct.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-
-        strings = new.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        learned = [
-            self._ask(strings[first : first + _WORDS_PER_CALL])
-            for first in range(0, len(strings), _WORDS_PER_CALL)
-        ]
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, *learned])
+        # The hash table is built for the smaller side.
+        recalled = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[recalled[recalled >= 0]] = np.flatnonzero(recalled >= 0)
+        unknown = np.flatnonzero(places < 0)
+        new = distinct.take(unknown).cast(pa.string())
+        simple = np.asarray(pc.match_substring_regex(new, _SIMPLE_WORD)) & self._by_word
+        words, ids = [self._words], [self._ids]
+        for chosen, ask in ((unknown[simple], self._ask_model), (unknown[~simple], self._ask)):
+            places[chosen] = sum(map(len, words)) + np.arange(len(chosen))
+            for first in range(0, len(chosen), _WORDS_PER_CALL):
+                words.append(distinct.take(chosen[first : first + _WORDS_PER_CALL]))
+                ids.append(ask(words[-1]))
+        self._words, self._ids = pa.concat_arrays(words), pa.concat_arrays(ids)
         return self._ids.take(places)
 
-    def _ask(self, words: list[str]) -> pa.Array:
-        lists = [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def _ask(self, words: pa.Array) -> pa.Array:
+        strings = words.cast(pa.string()).to_pylist()
+        encoded = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        lists = [encoding.ids for encoding in encoded]
         offsets = offsets_of(np.fromiter(map(len, lists), np.int64))
-        ids = np.fromiter(chain.from_iterable(lists), np.uint32)
-        return pa.LargeListArray.from_arrays(offsets, ids)
+        return pa.LargeListArray.from_arrays(offsets, np.fromiter(chain(*lists), np.uint32))
+
+    def _ask_model(self, words: pa.Array) -> pa.Array:
+        data, bounds = flat_bytes(words)
+        spelled = _ALPHABET[data].tobytes().decode("utf-16-le")
+        tokenize, ids, offsets = self._tokenizer.model.tokenize, [], [0]
+        for start, end in pairwise(bounds.tolist()):
+            ids += [token.id for token in tokenize(spelled[start:end])]
+            offsets.append(len(ids))
+        return pa.LargeListArray.from_arrays(np.array(offsets), np.array(ids, np.uint32))
 
 
 def _splits_at_words(definition: dict) -> bool:
@@ -93,8 +114,9 @@ def _splits_at_words(definition: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(
-            token["lstrip"] or token["rstrip"] or re.search(r"[ ,.]", token["content"])
+        and all(
+            re.fullmatch(r"<[^ ,.]*>", token["content"])
+            and not (token["lstrip"] or token["rstrip"] or token["single_word"])
             for token in definition.get("added_tokens", [])
         )
     )

@@ -16,7 +16,7 @@ from rollbook.llm import queries, tokens
 from rollbook.llm.packing import DEFAULT_TOKENIZER, HarmonicBins, Piece, pack_sequences, pieces_of
 from tests.llm.corpora import awkward, documents, prose, stored_documents
 
-FRAGMENTS = [*" \t\n\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000.,'aZ7é語🙂", "'s", "  ", "<|endoftext|>"]
+FRAGMENTS = [*" \t\n\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000.,'aZ7éí×Ж҂語🙂", "'s", "  ", "<|endoftext|>"]
 
 
 def definition(name=DEFAULT_TOKENIZER):
