@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rollbook.llm import lines, mixing, packing, quality, simhash
 from rollbook.llm.corpus import read_table, unused_name
 from rollbook.llm.queries import SOURCE_WEIGHTS
-from rollbook.scratch import materialize, scratch_space
+from rollbook.scratch import result_only, scratch_space
 from rollbook.session import build_session
 
 
@@ -64,11 +64,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, each to the written result of the one before."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the folder's documents, each to the written result of the one before.
+
+    A stage's input and scratch tables are removed as soon as its own result is written.
+    """
+
+    def after(count: int) -> DataFrame:
+        if not count:
+            return read_table(spark, sf_dir, "documents")
+        _, stage = STAGES[count - 1]
+        return result_only(spark, lambda: stage(spark, after(count - 1), sf_dir))
+
+    return after(len(STAGES))
 
 
 def main() -> None:

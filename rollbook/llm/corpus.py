@@ -61,6 +61,16 @@ def document_key(*more: str) -> Column:
     return F.unhex(F.md5(F.concat_ws(":", label, "text")))
 
 
+def bounded_sample(rows: DataFrame, size: int, population: float, seed: int) -> DataFrame:
+    """At most ``size`` distinct ones of about ``population`` rows, chosen by a hash of the row.
+
+    The rows are thinned to about twice the sample before any of them is shuffled.
+    """
+    lot = F.xxhash64(F.lit(seed), *rows.columns)
+    thinned = rows.where((lot / 2.0**64 + 0.5) * population <= 2 * size)
+    return thinned.distinct().withColumn("_lot", lot).orderBy("_lot").limit(size).drop("_lot")
+
+
 def unused_name(rows: DataFrame, wanted: str) -> str:
     """``wanted``, with as many underscores as make it differ from every column of ``rows``."""
     taken = {name.lower() for name in rows.columns}

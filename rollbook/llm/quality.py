@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from rollbook.llm import word_features
 from rollbook.llm.arrays import text_portions
-from rollbook.llm.corpus import unused_name
+from rollbook.llm.corpus import bounded_sample, unused_name
 from rollbook.llm.label_model import ABSTAIN, GOOD, JUNK, LabelModel, fit_label_model, sigmoid
 from rollbook.llm.word_features import STATISTICS, Words
 
+THRESHOLD = 0.5
+
 _TEXT_BYTES_AT_ONCE = 1 << 17
 
 # Feature counts are divided by the number of words plus this, so short texts stay near the prior.
@@ -81,10 +83,7 @@ def fit_quality_model(
     def describe(words: Words) -> dict:
         return {**word_features.statistics(words), **_feature_counts(words, feature_bits)}
 
-    # The filter thins the texts to about twice the sample before any of them is shuffled.
-    lot = F.xxhash64(F.lit(seed), "text") / 2.0**64 + 0.5
-    thinned = docs.select("text", lot.alias("lot")).where(lot * counts.sum() <= 2 * sample_size)
-    drawn = thinned.distinct().orderBy("lot").limit(sample_size)
+    drawn = bounded_sample(docs.select("text"), sample_size, counts.sum(), seed)
     schema = f"{_STATISTICS}, features array<int>, occurrences array<int>"
     described = _per_text(drawn, describe, schema).where("n_words > 0")
     sample = described.select(votes, "n_words", "features", "occurrences").toArrow()
@@ -116,7 +115,9 @@ def score_quality(docs: DataFrame, model: QualityModel, output: str = "quality")
     return docs.withColumn(output, score(F.make_valid_utf8("text")))
 
 
-def keep_good_documents(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
+def keep_good_documents(
+    docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows that score ``threshold`` or more, with their own columns only."""
     score = unused_name(docs, "quality")
     return score_quality(docs, model, score).where(F.col(score) >= threshold).drop(score)

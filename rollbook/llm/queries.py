@@ -47,7 +47,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality score from a classifier trained on the corpus, and the decision."""
     docs = read_table(spark, folder, "documents")
     scored = quality.score_quality(docs, quality.fit_quality_model(docs), "score")
-    return scored.select("doc_id", "score", (F.col("score") >= 0.5).alias("keep"))
+    return scored.select("doc_id", "score", (F.col("score") >= quality.THRESHOLD).alias("keep"))
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
