@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.functions.numbers import COMPENSATION_TYPE, MONTHS
 from rollbook.functions.times import DAY_FIRST_AS_ISO, DAY_FIRST_PATTERN
 from rollbook.operators.changes import key_events
-from rollbook.operators.export import NOT_FOUND_TEMPLATE, export_insert_statements
+from rollbook.operators.export import NOT_FOUND_TEMPLATE
 from rollbook.operators.selection import parity_balance
 
 
@@ -36,14 +36,18 @@ def register_value_functions(values: DataFrame, table_name: str) -> None:
     parity_balance(values, "val").createOrReplaceTempView("rollbook_parity")
     _define(spark, "value_parity()", "STRING", "SELECT verdict FROM rollbook_parity")
 
-    statements = export_insert_statements(values, table_name, "id")
-    statements.createOrReplaceTempView("rollbook_value_statements")
+    # The numbers are looked up before they are formatted, so that no text is sorted or shuffled.
+    values.createOrReplaceTempView("rollbook_values")
+    trimmed = "trim(TRAILING '.' FROM trim(TRAILING '0' FROM string(max(val))))"
+    literal = f"coalesce(if(contains(string(max(val)), '.'), {trimmed}, string(max(val))), 'NULL')"
+    opening = f"INSERT INTO {table_name} (id, val) VALUES ("
+    insert = f"concat('{opening}', max(id), ', ', {literal}, ');')"
     not_found = NOT_FOUND_TEMPLATE.format(id="%s", table=table_name)
     _define(
         spark,
         "value_insert_statement(wanted BIGINT)",
         "STRING",
-        f"""coalesce((SELECT max(statement) FROM rollbook_value_statements WHERE id = wanted),
+        f"""coalesce((SELECT {insert} FROM rollbook_values WHERE id = wanted),
                      format_string('{not_found}', coalesce(string(wanted), '')))""",
     )
 
