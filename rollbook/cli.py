@@ -20,6 +20,7 @@ from rollbook.plans import (
     audit,
     changelog,
     conditional,
+    examples,
     groups,
     history,
     pay,
@@ -61,6 +62,7 @@ _JOB_MODULES = (
     sql_access,
     requests,
     changes,
+    examples,
 )
 
 # How an option is read, by the annotation of its parameter.
