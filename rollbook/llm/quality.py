@@ -157,12 +157,12 @@ def _fit_scorer(
     totals = np.repeat(sample["n_words"].to_numpy() + _PRIOR_WORDS, lengths)
     value = pc.list_flatten(sample["occurrences"]).to_numpy() / totals
 
-    # Two features per word keep the curvature below 1 / 2, which allows steps of 2.
+    # Three features per word keep the curvature below 3 / 4, which allows steps of 4 / 3.
     best = ahead = np.zeros(1 << bits)
     for step in range(steps):
         predicted = sigmoid(bias + np.add.reduceat(ahead[feature] * value, firsts))
         error = (predicted - targets) / len(targets)
         slope = np.bincount(feature, np.repeat(error, lengths) * value, 1 << bits)
-        moved = ahead - 2 * (slope + _RIDGE * ahead)
+        moved = ahead - 4 / 3 * (slope + _RIDGE * ahead)
         best, ahead = moved, moved + step / (step + 3) * (moved - best)
     return best

@@ -104,9 +104,11 @@ def statistics(words: Words) -> dict[str, np.ndarray]:
 
 
 def hashed_features(words: Words, bits: int) -> list[np.ndarray]:
-    """Two indexes below ``2 ** bits`` for each word: one for its spelling, one for its traits."""
-    kinds = (words.traits + 1).astype(np.uint64) * _ODD
-    return [(hashes >> np.uint64(64 - bits)).astype(np.int64) for hashes in (words.hashes, kinds)]
+    """Three indexes below ``2 ** bits`` for each word: its spelling, shape and repetition."""
+    repetition = words.traits & (STUTTER | ECHO)
+    shape = words.traits - repetition
+    kinds = [(traits + 1).astype(np.uint64) * _ODD for traits in (shape, repetition)]
+    return [(hashes >> np.uint64(64 - bits)).astype(np.int64) for hashes in (words.hashes, *kinds)]
 
 
 def _seen_before(values: np.ndarray) -> np.ndarray:

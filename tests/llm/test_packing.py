@@ -16,7 +16,8 @@ from rollbook.llm import queries, tokens
 from rollbook.llm.packing import DEFAULT_TOKENIZER, HarmonicBins, Piece, pack_sequences, pieces_of
 from tests.llm.corpora import awkward, documents, prose, stored_documents
 
-FRAGMENTS = [*" \t\n\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000.,'aZ7éí×Ж҂語🙂", "'s", "  ", "<|endoftext|>"]
+FRAGMENTS = [*" \t\n\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000.,'aZ7éí×Ж҂語🙂"]
+FRAGMENTS += ["'s", "  ", "<|endoftext|>"]
 
 
 def definition(name=DEFAULT_TOKENIZER):
@@ -82,7 +83,8 @@ def test_every_id_of_every_row_is_packed_once(spark, encode, data):
 
 def test_the_report_on_the_sample(spark, sample, encode):
     folder = sample / "sf0.001"
-    ids = {doc_id: np.array([*encode(text), 1], "<u4") for doc_id, text, _ in stored_documents(folder)}
+    stored = stored_documents(folder)
+    ids = {doc_id: np.array([*encode(text), 1], "<u4") for doc_id, text, _ in stored}
     pieces = queries.packed_pieces(spark, str(folder)).collect()
 
     covered, filled = defaultdict(int), defaultdict(int)
