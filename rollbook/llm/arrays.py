@@ -27,6 +27,12 @@ def binary_column(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def excerpts(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The bytes of these sizes at these starts, which may overlap, each as one binary value."""
+    spans = zip(starts.tolist(), (starts + sizes).tolist(), strict=True)
+    return pa.array([data[start:stop].tobytes() for start, stop in spans], pa.binary())
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where stretches of these lengths begin when laid end to end, and where the last ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.arrays import binary_column, changes, flat_bytes, offsets_of, portions, ranges
+from rollbook.llm.arrays import binary_column, changes, excerpts, flat_bytes, ranges
 from rollbook.llm.corpus import shuffle_partitions
 from rollbook.llm.suffix_arrays import eight_bytes
 
@@ -76,11 +76,11 @@ def _stretches(rows: pa.Table, length: int, lanes: int) -> _Stretches:
     forced[bounds[:-1] + n_windows] = True
 
     places, minima = [], []
-    for first, end in portions(np.diff(bounds), _BYTES_AT_ONCE):
-        part = slice(bounds[first], bounds[end])
-        smallest = _smallest_hashes(data[part], length)
-        found = np.flatnonzero(changes(smallest) | forced[part])
-        places.append(found + part.start)
+    for first in range(0, len(data), _BYTES_AT_ONCE):
+        end = first + _BYTES_AT_ONCE
+        smallest = _smallest_hashes(data[first : end + length], length)[:_BYTES_AT_ONCE]
+        found = np.flatnonzero(changes(smallest) | forced[first:end])
+        places.append(found + first)
         minima.append(smallest[found])
 
     place, mixed = np.concatenate(places), _mix(np.concatenate(minima))
@@ -174,6 +174,6 @@ def _cut_passages(rows: pa.Table, found: _Stretches, answers: pa.Table, length:
             "key": rows["key"].take(row),
             "doc_id": rows["doc_id"].take(row),
             "start": start,
-            "bytes": binary_column(data[ranges(bounds[row] + start, sizes)], offsets_of(sizes)),
+            "bytes": excerpts(data, bounds[row] + start, sizes),
         }
     )

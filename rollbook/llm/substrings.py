@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.llm.arrays import binary_column, changes, flat_bytes, offsets_of, ranges
+from rollbook.llm.arrays import changes, excerpts, flat_bytes, ranges
 from rollbook.llm.corpus import (
     attach,
     discarding_shuffles,
@@ -115,7 +115,6 @@ def _judge_shard(shard: pa.Table, length: int) -> pa.Table:
     firsts, sizes = firsts[wanted], sizes[wanted]
     row, places, repeated = row[firsts], places[firsts], factors[firsts] >= length
     start = shard["start"].to_numpy()[row] + places - bounds[row]
-    sent = sizes * ~repeated
     return pa.table(
         {
             "key": shard["key"].take(row),
@@ -123,7 +122,7 @@ def _judge_shard(shard: pa.Table, length: int) -> pa.Table:
             "start": start,
             "stop": start + sizes,
             "repeated": repeated,
-            "bytes": binary_column(data[ranges(places, sent)], offsets_of(sent)),
+            "bytes": excerpts(data, places, sizes * ~repeated),
         }
     )
 
