@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import cached_property
 from pathlib import Path
 from typing import NamedTuple
 
@@ -91,19 +90,6 @@ class HarmonicBins:
             yield current
 
 
-class _Vocabulary:
-    """One tokenizer file, which each worker loads when it first needs it."""
-
-    def __init__(self, definition: str) -> None:
-        self._definition = definition
-
-    @cached_property
-    def tokenizer(self) -> WordwiseTokenizer:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        return WordwiseTokenizer(self._definition)
-
-
 def pack_sequences(
     docs: DataFrame,
     tokenizer_file: str | None = None,
@@ -128,12 +114,12 @@ def pack_sequences(
         raise ValueError("capacity must be positive, and slack must not be negative.")
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     # A worker keeps a broadcast between tasks, and with it the words that it has already encoded.
-    shared = docs.sparkSession.sparkContext.broadcast(_Vocabulary(path.read_text(encoding="utf-8")))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": path.read_text("utf-8")})
     schema = StructType.fromDDL(_SEQUENCE)
     layout = to_arrow_schema(schema)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, bins = shared.value.tokenizer, HarmonicBins(capacity, slack)
+        tokenizer, bins = _loaded(shared.value), HarmonicBins(capacity, slack)
         for batch in text_portions(batches, _TEXT_BYTES_AT_ONCE):
             ids, offsets = tokenizer.encode(batch["text"])
             ended = np.insert(ids.astype("<u4"), offsets[1:], end_id)
@@ -156,6 +142,14 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
     return pieces.withColumn("token_ids", own_ids)
 
 
+def _loaded(shared: dict) -> WordwiseTokenizer:
+    if "tokenizer" not in shared:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        shared["tokenizer"] = WordwiseTokenizer(shared["definition"])
+    return shared["tokenizer"]
+
+
 def _as_batch(bins: Iterable[list[Piece]], layout: pa.Schema) -> pa.RecordBatch:
     rows = []
     for pieces in bins:

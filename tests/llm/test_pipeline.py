@@ -1,6 +1,10 @@
 """The stages of the corpus pipeline, each on what the one before it kept."""
 
+import os
+import subprocess
+import sys
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -64,3 +68,16 @@ def test_the_operators_that_promise_it_run_no_python_and_no_cross_join(spark, sa
         assert not any(node in plan for node in ("Python", "Arrow", "Cartesian", "NestedLoop"))
     for result in unshuffled:
         assert "Exchange" not in result._jdf.queryExecution().executedPlan().toString()
+
+
+def test_workers_do_not_need_the_package(tmp_path):
+    script = f"""
+import sys
+sys.path.insert(0, {str(Path(corpus_pipeline.__file__).parent)!r})
+from rollbook.llm import packing, simhash
+from rollbook.session import build_session
+docs = build_session({{"spark.master": "local[1]"}}).sql("SELECT 1 AS doc_id, 'a b c' AS text")
+assert packing.pack_sequences(docs).collect() and simhash.simhash(docs).collect()
+"""
+    environment = {**os.environ, "PYTHONPATH": ""}
+    subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=environment, check=True)
