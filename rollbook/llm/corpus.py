@@ -22,6 +22,17 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few megabytes at a time, unless the session names a size of its own.
+
+    Executor and worker each hold several copies of a batch. Plans run later than they are made, so
+    the setting has to stay; it changes no result.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, "3m")
+
+
 @contextmanager
 def discarding_shuffles(spark: SparkSession) -> Iterator[None]:
     """Free each finished query's shuffle files at once, not at a later garbage collection.

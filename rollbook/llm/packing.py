@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rollbook.llm.arrays import text_portions
+from rollbook.llm.corpus import limit_arrow_batches
 from rollbook.llm.tokens import WordwiseTokenizer
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -129,7 +130,9 @@ def pack_sequences(
                 full += bins.add(Piece(doc_id, 0, len(own), own))
             yield _as_batch(full, layout)
         yield _as_batch(bins.close(), layout)
+        pa.default_memory_pool().release_unused()
 
+    limit_arrow_batches(docs.sparkSession)
     packed = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, schema)
     return packed.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm import word_features
 from rollbook.llm.arrays import text_portions
-from rollbook.llm.corpus import bounded_sample, unused_name
+from rollbook.llm.corpus import bounded_sample, limit_arrow_batches, unused_name
 from rollbook.llm.label_model import ABSTAIN, GOOD, JUNK, LabelModel, fit_label_model, sigmoid
 from rollbook.llm.word_features import STATISTICS, Words
 
@@ -112,6 +112,7 @@ def score_quality(docs: DataFrame, model: QualityModel, output: str = "quality")
             scores = [probability(word_features.split_words(p["text"], traits)) for p in parts]
             yield pa.array(np.concatenate([[], *scores]))
 
+    limit_arrow_batches(docs.sparkSession)
     return docs.withColumn(output, score(F.make_valid_utf8("text")))
 
 
@@ -134,6 +135,7 @@ def _per_text(docs: DataFrame, describe: Callable[[Words], dict], schema: str) -
         for batch in text_portions(batches, _TEXT_BYTES_AT_ONCE):
             yield pa.record_batch(describe(word_features.split_words(batch["text"], traits)))
 
+    limit_arrow_batches(docs.sparkSession)
     return docs.select(F.make_valid_utf8("text").alias("text")).mapInArrow(work, schema)
 
 

@@ -16,6 +16,7 @@ from rollbook.llm.bit_slices import close_pairs
 from rollbook.llm.corpus import (
     ascii_lower,
     document_key,
+    limit_arrow_batches,
     salted_join,
     shuffle_partitions,
     unused_name,
@@ -50,6 +51,7 @@ def simhash(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
         words_of(ascii_lower("text")).alias("words"),
     )
     hashed = split.select("doc_id", "key", F.transform(starts, shingle_hash).alias("hashes"))
+    limit_arrow_batches(docs.sparkSession)
     return hashed.mapInArrow(_majority_bits, "doc_id long, key binary, fingerprint long")
 
 
