@@ -15,7 +15,7 @@ from rollbook.llm.corpus import ascii_lower, words_of
 from rollbook.llm.license_templates import TEMPLATES, Template
 
 # Runs of a to z, digits and everything outside ASCII, once A to Z are in lower case.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD = "[a-z0-9\x80-\U0010ffff]+"
 
 _ENTRY = (
     "label string, anchors int, length int, vocabulary array<string>,"

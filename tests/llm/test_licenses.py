@@ -6,10 +6,11 @@ import pytest
 
 from rollbook.llm import queries
 from rollbook.llm.license_templates import TEMPLATES, Template
-from rollbook.llm.licenses import WORD, scan_licenses
+from rollbook.llm.licenses import scan_licenses
 from tests.llm.corpora import awkward, documents, prose, stored_documents
 from tests.support import assert_rows
 
+WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
 TRICKY = [
