@@ -108,8 +108,9 @@ def pack_sequences(
     Returns a unique ``sequence_id``, ``length``, the ``token_ids`` as little-endian unsigned 32-bit
     integers without padding, and ``pieces``. Each piece has its ``doc_id``, its ``start`` and
     ``length`` in the document, the document's ``doc_tokens``, and its ``offset`` in the sequence.
-    A null or empty text is just ``end_id``. Repeated rows are packed as often as they come, and a
-    null id stays null. Other columns are ignored, and no rows give no sequences.
+    A null or empty text is just ``end_id``, and bytes that are not UTF-8 count as U+FFFD. Repeated
+    rows are packed as often as they come, and a null id stays null. Other columns are ignored, and
+    no rows give no sequences.
     """
     if capacity < 1 or slack < 0:
         raise ValueError("capacity must be positive, and slack must not be negative.")
@@ -133,10 +134,24 @@ def pack_sequences(
         pa.default_memory_pool().release_unused()
 
     limit_arrow_batches(docs.sparkSession)
-    packed = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, schema)
+    valid = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+    packed = valid.mapInArrow(pack, schema)
     return packed.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 
 
+def pad_sequences(sequences: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
+    """Fill the ``token_ids`` of packed sequences up to ``capacity`` with ``pad_id``.
+
+    A sequence whose length is a power of two can be batched as it is, and stays unpadded.
+    ``length`` still counts only the real ids, and no sequence is ever shortened.
+    """
+    length = F.col("length")
+    padded = F.when(F.bit_count(length) == 1, length).otherwise(F.greatest(length, F.lit(capacity)))
+    filler = F.lit(pad_id.to_bytes(_ID_BYTES, "little"))
+    filled = F.rpad("token_ids", (padded * _ID_BYTES).cast("int"), filler)
+    return sequences.withColumn("token_ids", filled)
+
+
 def pieces_of(sequences: DataFrame) -> DataFrame:
     """One row per piece of the packed sequences, with its ``sequence_id`` and ``token_ids``."""
     first = (F.col("offset") * _ID_BYTES + 1).cast("int")

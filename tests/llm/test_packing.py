@@ -13,8 +13,16 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from rollbook.llm import queries, tokens
-from rollbook.llm.packing import DEFAULT_TOKENIZER, HarmonicBins, Piece, pack_sequences, pieces_of
+from rollbook.llm.packing import (
+    DEFAULT_TOKENIZER,
+    HarmonicBins,
+    Piece,
+    pack_sequences,
+    pad_sequences,
+    pieces_of,
+)
 from tests.llm.corpora import awkward, documents, prose, stored_documents
+from tests.support import frame
 
 FRAGMENTS = [*" \t\n\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000.,'aZ7éí×Ж҂語🙂"]
 FRAGMENTS += ["'s", "  ", "<|endoftext|>"]
@@ -81,6 +89,13 @@ def test_every_id_of_every_row_is_packed_once(spark, encode, data):
     assert packed == Counter((i, len(ids), *item) for i, ids in texts for item in enumerate(ids))
 
 
+def test_padding_fills_all_lengths_but_powers_of_two(spark):
+    data = [(n, np.arange(n, dtype="<u4").tobytes()) for n in range(1, 8)]
+    padded = pad_sequences(frame(spark, "length long, token_ids binary", data), 6, pad_id=70_000)
+    found = {length: np.frombuffer(ids, "<u4").tolist() for length, ids in padded.collect()}
+    assert found == {n: [*range(n)] + [70_000] * {3: 3, 5: 1}.get(n, 0) for n in range(1, 8)}
+
+
 def test_the_report_on_the_sample(spark, sample, encode):
     folder = sample / "sf0.001"
     stored = stored_documents(folder)
