@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm import word_features
@@ -26,6 +26,7 @@ _PRIOR_WORDS = 10
 _RIDGE = 1e-5
 
 _STATISTICS = ", ".join(["n_words long", *(f"{name} double" for name in STATISTICS)])
+_SAVED_MODEL = "good_share double, answers array<array<array<double>>>, weights array<double>"
 
 
 class Labeller(NamedTuple):
@@ -91,6 +92,18 @@ def fit_quality_model(
     return QualityModel(labels, _fit_scorer(sample, posterior, labels.prior_log_odds, feature_bits))
 
 
+def save_quality_model(spark: SparkSession, model: QualityModel, folder: str) -> None:
+    """Write the model to a new folder, so that later batches can be held to the same standard."""
+    row = (float(model.labels.good_share), model.labels.answers.tolist(), model.weights.tolist())
+    spark.createDataFrame([row], _SAVED_MODEL).write.parquet(folder)
+
+
+def load_quality_model(spark: SparkSession, folder: str) -> QualityModel:
+    """The model that ``save_quality_model`` wrote."""
+    good_share, answers, weights = spark.read.schema(_SAVED_MODEL).parquet(folder).first()
+    return QualityModel(LabelModel(good_share, np.array(answers)), np.array(weights))
+
+
 def score_quality(docs: DataFrame, model: QualityModel, output: str = "quality") -> DataFrame:
     """Add the probability that each whole text is good, without any shuffle.
 

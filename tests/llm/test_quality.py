@@ -9,7 +9,13 @@ import pytest
 from rollbook.llm import queries, word_features
 from rollbook.llm.corpus import read_table
 from rollbook.llm.label_model import fit_label_model
-from rollbook.llm.quality import fit_quality_model, keep_good_documents, score_quality
+from rollbook.llm.quality import (
+    fit_quality_model,
+    keep_good_documents,
+    load_quality_model,
+    save_quality_model,
+    score_quality,
+)
 from tests.llm.corpora import CLASHING, awkward, by_sql, documents, prose
 from tests.support import assert_rows, rows
 
@@ -89,3 +95,12 @@ def test_the_report_on_the_sample(spark, sample):
     kept = dict(report.select("doc_id", "keep").collect())
     labels = by_sql(sample / "sf0.01", "SELECT doc_id, quality FROM labels")
     assert np.mean([kept[doc_id] == good for doc_id, good in labels]) >= 0.98
+
+
+def test_a_saved_model_gives_the_same_scores(spark, target):
+    model = fit_quality_model(documents(spark, corpus(range(100))))
+    save_quality_model(spark, model, target)
+    loaded, later = load_quality_model(spark, target), documents(spark, corpus(range(200, 230)))
+    assert loaded.labels.accuracies.tolist() == model.labels.accuracies.tolist()
+    before, after = (score_quality(later, m).select("doc_id", "quality") for m in (model, loaded))
+    assert sorted(after.collect()) == sorted(before.collect())

@@ -13,7 +13,10 @@ from rollbook.llm.urls import (
     filter_urls,
     fit_url_model,
     lexical_features,
+    load_url_model,
+    save_url_model,
 )
+from rollbook.scratch import scratch_space
 from tests.support import assert_rows, frame
 
 CASES = [
@@ -77,6 +80,17 @@ def test_fewer_than_two_kinds_of_label(spark, rules, verdict):
     assert_rows(judged.select("verdict"), [(verdict,)] * 2)
 
 
+@pytest.mark.parametrize("count", [200, 0], ids=["trees", "no_trees"])
+def test_a_saved_model_outlives_the_tables_of_its_fit(spark, target, count):
+    later = pages(spark, [url for url, _ in labelled(2, 40)])
+    with scratch_space(spark):
+        training = frame(spark, "url string, verdict string", list(labelled(1, count)))
+        model = fit_url_model(training, trees=2)
+        expected = filter_urls(later, [], model).collect()
+        save_url_model(spark, model, target)
+    assert_rows(filter_urls(later, [], load_url_model(spark, target)), map(tuple, expected))
+
+
 def test_no_pages(spark):
     assert filter_urls(pages(spark, []), queries.URL_RULES).count() == 0
 
