@@ -123,6 +123,10 @@ def lookup_as_of(events: DataFrame, probes: DataFrame, time: str = "at") -> Data
     return matched.where("is_probe").select("probe.*", "match")
 
 
+def _is_conflict() -> Column:
+    return ~F.col("status").isin(APPLIED, NO_MATCH, IGNORED)
+
+
 class Replay(NamedTuple):
     """The outcome of every entry of a log that was replayed under the table's rules."""
 
@@ -138,8 +142,7 @@ class Replay(NamedTuple):
 
         Up to that entry, skipping conflicts and aborting on them are the same thing.
         """
-        conflicts = self.outcomes.where(~F.col("status").isin(APPLIED, NO_MATCH, IGNORED))
-        first = conflicts.agg(F.min(F.struct(*ORDER))).scalar()
+        first = self.outcomes.where(_is_conflict()).agg(F.min(F.struct(*ORDER))).scalar()
         growth = F.when(is_action(INSERT), 1).when(is_action(DELETE), -1)
         totals = self.outcomes.where(F.struct(*ORDER) <= first).agg(
             F.max(F.struct(*ORDER, "new_id", "status")).alias("conflict"),
@@ -155,6 +158,18 @@ def replay_log(changes: DataFrame, spec: TableSpec, parent: DataFrame | None = N
     an UPDATE or DELETE of an absent row, the conflicts 'null_id', missing parent and
     'duplicate_id', and otherwise 'applied'.
     """
+    return Replay(materialize(_replayed(changes, spec, parent)))
+
+
+def dry_run(changes: DataFrame, spec: TableSpec, parent: DataFrame | None = None) -> DataFrame:
+    """The ``first_conflict`` of a replay, without writing the outcome of every entry."""
+    resizes = was_applied() & is_action(INSERT, DELETE)
+    telling = _replayed(changes, spec, parent).where(resizes | _is_conflict())
+    outcomes = materialize(telling.select(*ORDER, "action", "new_id", "status"))
+    return Replay(outcomes).first_conflict()
+
+
+def _replayed(changes: DataFrame, spec: TableSpec, parent: DataFrame | None) -> DataFrame:
     checked, fault = changes, F.when(F.isnull("new_id"), NULL_ID)
     if parent is not None:
         checked = with_parent_flag(changes, parent, f"after.{spec.foreign_key}")
@@ -168,5 +183,4 @@ def replay_log(changes: DataFrame, spec: TableSpec, parent: DataFrame | None = N
         .when(F.col("status") == NOT_FOUND, NO_MATCH)
         .otherwise(F.col("status"))
     )
-    outcomes = statement_statuses(empty, statements, spec)
-    return Replay(materialize(outcomes.withColumn("status", status)))
+    return statement_statuses(empty, statements, spec).withColumn("status", status)

@@ -43,8 +43,8 @@ def restore_as_of(
     return _commit_snapshot(spark, source, target, moment).read(STUDENTS)
 
 
-def _conflict_report(replay: history.Replay) -> DataFrame:
-    return replay.first_conflict().select(
+def _conflict_report(conflict: DataFrame) -> DataFrame:
+    return conflict.select(
         F.col("seq").alias("log_id"),
         F.col("at").alias("action_date"),
         F.col("new_id").alias("new_student_id"),
@@ -72,7 +72,8 @@ def restore_students(
         cutoff = to_datetime(call_time or datetime.now())
         groups = run.read(GROUPS)
         replay = history.replay_log(read_history(run.base, until=moment), STUDENTS, groups)
-        run.notes["restored"] = run.keep("conflict", _conflict_report(replay)).isEmpty()
+        conflict = run.keep("conflict", _conflict_report(replay.first_conflict()))
+        run.notes["restored"] = conflict.isEmpty()
         if not run.notes["restored"]:
             return
         recent = run.base.read(LOG, first=cutoff.date())
@@ -94,7 +95,7 @@ def restore_first_conflict(spark: SparkSession, source: Source) -> DataFrame:
     tables = Catalog(spark, source)
     changes = without_names(read_history(tables))
     return result_only(
-        spark, lambda: _conflict_report(history.replay_log(changes, STUDENTS, tables.read(GROUPS)))
+        spark, lambda: _conflict_report(history.dry_run(changes, STUDENTS, tables.read(GROUPS)))
     )
 
 
