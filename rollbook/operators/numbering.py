@@ -36,10 +36,12 @@ def number_rows(
 
     A distributed sort numbers the rows within each of its partitions, and the partitions' sizes
     give the offsets. The sorted rows are materialized, so a retried task cannot renumber them and
-    the result is cheap to read again. Rows that fail ``where`` get null.
+    the result is cheap to read again. Rows that fail ``where`` get null. Rows that are already
+    sorted need no ``order``.
     """
     chosen = rows if where is None else rows.where(where)
-    seated = chosen.orderBy(*order).withColumn("_seat", F.monotonically_increasing_id())
+    ordered = chosen.orderBy(*order) if order else chosen
+    seated = ordered.withColumn("_seat", F.monotonically_increasing_id())
     if where is not None:
         seated = stack(seated, rows.where(~where.eqNullSafe(True)))
     seated = materialize(seated)

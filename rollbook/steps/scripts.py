@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 
 from rollbook.operators.export import change_statement
@@ -17,8 +18,18 @@ from rollbook.tables import STUDENTS
 def export_script(
     run: Run, changes: DataFrame, order: Sequence[str | Column], *keep: str | Column
 ) -> None:
-    """Write changes to the students as SQL statements, numbered by ``step`` in ``order``."""
+    """Write changes to the students as SQL statements, numbered by ``step`` in ``order``.
+
+    Script and report share one sort. It is cached, because a written table would not be read back
+    in order. The order has no ties, so a lost partition is rebuilt exactly as it was.
+    """
     statement = change_statement(STUDENTS.name, scan_table(run.spark, STUDENTS).schema, "id")
-    run.export("script", changes.orderBy(*order).select(statement))
-    steps, _ = number_rows(changes, "step", order)
-    run.report(SCRIPT_STEPS, steps.select("step", *keep, statement.alias("statement")))
+    ordered = changes.orderBy(*order).select(*keep, statement.alias("statement"))
+    ordered.persist(StorageLevel.DISK_ONLY)
+    try:
+        steps, _ = number_rows(ordered, "step", order=())
+        run.report(SCRIPT_STEPS, steps.select("step", *ordered.columns))
+        run.export("script", ordered.select("statement"))
+        run.completed("script")
+    finally:
+        ordered.unpersist()
