@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.corpus import attach, document_key, salted_join
+from rollbook.llm.corpus import attach, document_key, salted_join, unused_name
 from rollbook.scratch import materialize
 
 _PADDING = " \t\r\x0b\x0c"
@@ -37,25 +37,21 @@ def remove_boilerplate(
     rows with a null id are all kept and cleaned. No rows give no rows.
     """
     lines = materialize(hashed_lines(docs, site))
-    boilerplate = widespread_lines(lines, min_sites, sketch_bits).withColumn("hit", F.lit(True))
-    marked = salted_join(lines, boilerplate, "line", F.struct("key", "line_no"), "left")
-    removals = (
-        marked.groupBy("key")
-        .agg(
-            F.collect_set(F.when(F.col("hit"), F.col("line_no"))).alias("line_nos"),
-            F.every(F.isnotnull("hit")).alias("mirror"),
-        )
-        .where((F.size("line_nos") > 0) & ~(F.col("mirror") & F.lit(spare_mirrors)))
-    )
+    boilerplate = widespread_lines(lines, min_sites, sketch_bits)
+    hits = salted_join(lines, boilerplate, "line", F.struct("key", "line_no"), "inner")
+    removals = hits.groupBy("key").agg(F.collect_set("line_no").alias("line_nos"))
 
     joined, facts = attach(docs, removals, "left")
-    gone = F.col(facts)["line_nos"]
-    return joined.withColumns(
-        {
-            "text": F.when(gone.isNull(), F.col("text")).otherwise(_without_lines(gone)),
-            count_as: F.coalesce(F.array_size(gone), F.lit(0)).cast("long"),
-        }
-    ).drop(facts)
+    gone, rest = F.col(facts)["line_nos"], unused_name(joined, "rest")
+    changed = F.isnotnull(rest)
+    if spare_mirrors:
+        changed &= F.btrim(rest, F.lit(_PADDING + "\n")) != ""
+    result = {
+        "text": F.when(changed, F.col(rest)).otherwise(F.col("text")),
+        count_as: F.when(changed, F.size(gone)).otherwise(0).cast("long"),
+    }
+    cut = joined.withColumn(rest, F.when(gone.isNotNull(), _without_lines(gone)))
+    return cut.withColumns(result).drop(*{facts, rest} - {count_as})
 
 
 def hashed_lines(docs: DataFrame, site: Column | str = "source") -> DataFrame:

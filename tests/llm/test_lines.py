@@ -41,6 +41,13 @@ def test_mirrored_texts_can_be_spared(spark):
     assert_rows(result.select("doc_id", "text"), [(1, "a\nb"), (2, "a\nb"), (3, "own")])
 
 
+def test_blank_lines_do_not_make_a_mirrored_text_original(spark):
+    data = [(1, "a\n \r\n\nb\n", "x"), (2, "b\n\na\nown", "y"), (3, " \n", "y"), (4, None, "y")]
+    result = remove_boilerplate(documents(spark, data), 2, spare_mirrors=True, count_as="rest")
+    expected = [(data[0][1], 0), ("\nown", 2), (" \n", 0), (None, 0)]
+    assert_rows(result.select("text", "rest"), expected)
+
+
 def test_the_threshold_is_exact_where_sketches_are_not(spark):
     spread = spark.range(1, 900).select(F.col("id").alias("line"))
     lines = spread.withColumn("site", F.explode(F.sequence(F.lit(1), "line")))
