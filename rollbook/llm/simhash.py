@@ -101,15 +101,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) ->
     has no other. Other columns are ignored, and no rows give no rows.
     """
     prints = materialize(simhash(docs, shingle_words))
-    components = connected_components(link_fingerprints(prints, radius))
-    seniority = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "key")
-    classes = materialize(
-        prints.groupBy("fingerprint")
-        .agg(F.min(seniority).alias("first"))
-        .join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-        .withColumn("component", F.coalesce("component", "fingerprint"))
-    )
-    firsts = classes.groupBy("component").agg(F.min("first").alias("first"))
+    classes = _classes(prints, radius)
+    firsts = _first_per_component(classes)
     named = salted_join(classes.drop("first"), firsts, "component", F.col("fingerprint"), "inner")
     groups = named.select(
         "fingerprint",
@@ -123,14 +116,30 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) ->
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """Keep exactly one row of each group of ``near_duplicates``, with all its columns."""
     key, copy = unused_name(docs, "key"), unused_name(docs, "copy")
-    groups = near_duplicates(docs, shingle_words, radius)
-    keepers = groups.select(F.col("keeper").alias(key)).distinct()
+    classes = _classes(materialize(simhash(docs, shingle_words)), radius)
+    keepers = _first_per_component(classes).select(F.col("first.key").alias(key))
     numbered = docs.withColumn(key, document_key()).withColumn(
         copy, F.row_number().over(Window.partitionBy(key).orderBy(_other_columns(docs)))
     )
     return numbered.where(F.col(copy) == 1).join(keepers, key, "left_semi").drop(key, copy)
 
 
+def _classes(prints: DataFrame, radius: int) -> DataFrame:
+    """Each distinct ``fingerprint`` with its ``component`` and its ``first`` document."""
+    components = connected_components(link_fingerprints(prints, radius))
+    seniority = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "key")
+    return materialize(
+        prints.groupBy("fingerprint")
+        .agg(F.min(seniority).alias("first"))
+        .join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+        .withColumn("component", F.coalesce("component", "fingerprint"))
+    )
+
+
+def _first_per_component(classes: DataFrame) -> DataFrame:
+    return classes.groupBy("component").agg(F.min("first").alias("first"))
+
+
 def _other_columns(docs: DataFrame) -> Column:
     """A value that orders rows with one id and text, whatever the types of their columns."""
     names = [name.replace("`", "``") for name in docs.columns if name.lower() != "text"]
