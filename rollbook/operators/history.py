@@ -26,7 +26,7 @@ from rollbook.operators.grouping import having_key, latest_per_key, stack
 from rollbook.operators.statements import statement_statuses, was_applied
 from rollbook.operators.timeline import Timeline
 from rollbook.operators.validate import with_parent_flag
-from rollbook.scratch import materialize
+from rollbook.scratch import materialize, materialize_counted
 from rollbook.spec import FOREIGN_KEY, TableSpec
 from rollbook.statuses import APPLIED, IGNORED, NOT_FOUND, NO_MATCH, NULL_ID
 
@@ -151,6 +151,13 @@ class Replay(NamedTuple):
         return totals.where(F.isnotnull("conflict")).select("conflict.*", "rows_before")
 
 
+class Restore(NamedTuple):
+    """The restored ``table`` and no row in ``conflict``, or None and the first conflict."""
+
+    table: DataFrame | None
+    conflict: DataFrame
+
+
 def replay_log(changes: DataFrame, spec: TableSpec, parent: DataFrame | None = None) -> Replay:
     """Replay a log that may have gaps into an empty table, skipping what conflicts.
 
@@ -163,10 +170,31 @@ def replay_log(changes: DataFrame, spec: TableSpec, parent: DataFrame | None = N
 
 def dry_run(changes: DataFrame, spec: TableSpec, parent: DataFrame | None = None) -> DataFrame:
     """The ``first_conflict`` of a replay, without writing the outcome of every entry."""
+    return _first_conflict(_replayed(changes, spec, parent))
+
+
+def strict_restore(changes: DataFrame, spec: TableSpec, parent: DataFrame | None = None) -> Restore:
+    """Replay a log into an empty table, all or nothing.
+
+    The outcomes are reduced to one row per key before anything is written. Only a log that has a
+    conflict is gone through again, to tell which came first.
+    """
+    outcomes, failed = _replayed(changes, spec, parent), F.col("failed")
+    telling = outcomes.withColumn("failed", _is_conflict()).where(was_applied() | failed)
+    # A conflict over a null id needs some key, or it would leave no event.
+    keyed = telling.withColumn("new_id", F.coalesce("new_id", F.when(failed, 0)))
+    last = latest_per_key(key_events(keyed, "failed"), ["id", "failed"], ORDER).drop(*ORDER)
+    patch, conflicts = materialize_counted(last.where(F.isnotnull("row") | failed), failed)
+    if conflicts:
+        return Restore(None, _first_conflict(outcomes))
+    sound = Replay(changes.withColumn("status", F.lit(APPLIED)))
+    return Restore(live_rows(patch), sound.first_conflict().limit(0))
+
+
+def _first_conflict(outcomes: DataFrame) -> DataFrame:
     resizes = was_applied() & is_action(INSERT, DELETE)
-    telling = _replayed(changes, spec, parent).where(resizes | _is_conflict())
-    outcomes = materialize(telling.select(*ORDER, "action", "new_id", "status"))
-    return Replay(outcomes).first_conflict()
+    telling = outcomes.where(resizes | _is_conflict()).select(*ORDER, "action", "new_id", "status")
+    return Replay(materialize(telling)).first_conflict()
 
 
 def _replayed(changes: DataFrame, spec: TableSpec, parent: DataFrame | None) -> DataFrame:

@@ -71,15 +71,16 @@ def restore_students(
     def work(run: Run) -> None:
         cutoff = to_datetime(call_time or datetime.now())
         groups = run.read(GROUPS)
-        replay = history.replay_log(read_history(run.base, until=moment), STUDENTS, groups)
-        conflict = run.keep("conflict", _conflict_report(replay.first_conflict()))
-        run.notes["restored"] = conflict.isEmpty()
-        if not run.notes["restored"]:
+        changes = read_history(run.base, until=moment)
+        table, conflict = history.strict_restore(changes, STUDENTS, groups)
+        run.report("conflict", _conflict_report(conflict))
+        run.notes["restored"] = table is not None
+        if table is None:
             return
         recent = run.base.read(LOG, first=cutoff.date())
         if not recent.where(F.col(LOG.dated_by) >= time_literal(cutoff)).isEmpty():
             drop_entries_since(run, cutoff)
-        replace_students_and_recount(run, replay.table)
+        replace_students_and_recount(run, table)
 
     times = {"moment": to_datetime(moment), "call_time": call_time}
     version = commit_once(spark, source, target, "restore_students", work, **times)

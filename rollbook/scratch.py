@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.session import is_local
@@ -54,10 +54,10 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Materialize ``rows``, and count them as they are written instead of in a job of its own."""
-    written = Observation()
-    stored = materialize(rows.observe(written, F.count("*").alias("rows")))
+def materialize_counted(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
+    """Materialize ``rows``, and count them, or those that meet ``where``, without a further job."""
+    written, count = Observation(), F.count("*") if where is None else F.count_if(where)
+    stored = materialize(rows.observe(written, count.alias("rows")))
     return stored, written.get.get("rows", 0)
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from rollbook.operators.changes import capture_changes
-from rollbook.operators.history import replay_log, restore_as_of
+from rollbook.operators.history import replay_log, restore_as_of, strict_restore
 from rollbook.plans import changelog, restore, roster, sql_access, students, undo
 from rollbook.plans.moments import LATER_RESTORE_POINT, RESTORE_POINT
 from rollbook.sources.catalog import Catalog
@@ -50,6 +50,7 @@ def test_a_restore_recounts_groups_and_trims_the_log_at_the_call_time(spark, gap
     version = Catalog(spark, target)
     assert_rows(rows(version.read(GROUPS), "id", "c_val"), [(1, 1), (2, 1), (3, 1), (4, 0)])
     assert_rows(version.read(LOG), GAPPY_LOG[:10])
+    assert_rows(version.report("conflict"), [])
 
 
 def test_a_conflict_is_reported_and_changes_no_table(spark, gappy, target):
@@ -60,6 +61,13 @@ def test_a_conflict_is_reported_and_changes_no_table(spark, gappy, target):
     assert all(version.layout(spec) == before.layout(spec) for spec in (STUDENTS, GROUPS, LOG))
 
 
+def test_a_conflict_that_touches_no_key_still_stops_a_restore(spark):
+    log = frame(spark, LOG.schema, [(1, "INSERT", None, None, "Ana", 1, minute(1))])
+    table, conflict = strict_restore(log_changes(log), STUDENTS)
+    assert table is None
+    assert_rows(conflict, [(minute(1), 1, None, "null_id", 0)])
+
+
 def test_salvaging_a_log_keeps_what_applies_and_quarantines_the_rest(spark, gappy, target):
     restore.replay_log_outcomes(spark, gappy, target)
     version = Catalog(spark, target)
