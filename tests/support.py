@@ -1,6 +1,9 @@
 """Helpers for comparing results."""
 
+import threading
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -75,3 +78,26 @@ def stop_at_commit(monkeypatch, folder, committed=False):
         raise Stopped
 
     monkeypatch.setattr(files, "publish_json", stop_once)
+
+
+@contextmanager
+def losing_shuffles(spark):
+    """Tell Spark, at most once per job, that the only worker is lost with all its shuffle files."""
+    context, status = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    host = context.env().blockManager().blockManagerId().host()
+    struck, over = set(), threading.Event()
+
+    def strike():
+        while not over.wait(0.01):
+            if started := set(status.getActiveJobsIds()) - struck:
+                struck.update(started)
+                context.dagScheduler().workerRemoved("only", host, "lost for a test")
+
+    with ThreadPoolExecutor(1) as pool:
+        striking = pool.submit(strike)
+        try:
+            yield
+        finally:
+            over.set()
+        striking.result()
+    assert struck
