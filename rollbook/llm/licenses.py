@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook.functions.search import array_literal
-from rollbook.llm.corpus import ascii_lower, words_of
+from rollbook.llm.corpus import ascii_lower, unused_name, words_of
 from rollbook.llm.license_templates import TEMPLATES, Template
 
 # Runs of a to z, digits and everything outside ASCII, once A to Z are in lower case.
@@ -36,33 +36,36 @@ def scan_licenses(
     the first key phrase stands exactly there, and every other one within ``slack`` words of where
     it belongs. Since anchors are mandatory words, the weights decide the cost but not the result.
 
-    Returns one row per input row, repeated rows and null ids included: ``doc_id``, ``n_words`` and
-    the sorted ``notices``. A notice has the ``word`` (from 0) at which its first key phrase starts,
-    its ``label``, and as ``score`` the share of the template's distinct words found around it.
-    Notices may overlap. Null and empty texts have no words. Other columns are ignored.
+    Returns every row with all its columns, repeated rows and null ids included, and adds or
+    replaces ``n_words`` and the sorted ``notices``. A notice has the ``word`` (from 0) at which its
+    first key phrase starts, its ``label``, and as ``score`` the share of the template's distinct
+    words found around it. Notices may overlap. Null and empty texts have no words, and no rows
+    give no rows.
     """
     if not templates or anchors < 1:
         raise ValueError("At least one template and one anchor are needed.")
     entries = [_entry(template, anchors) for template in templates]
-    texts = docs.select("doc_id", words_of(ascii_lower("text"), WORD).alias("words"))
-    weights = inverse_frequencies(texts, {w for e in entries for w in e["phrases"][0]["words"]})
+    split = words_of(ascii_lower("text"), WORD)
+    vocabulary = {word for entry in entries for word in entry["phrases"][0]["words"]}
+    weights = inverse_frequencies(docs.select(split.alias("words")), vocabulary)
     postings = _postings(entries, weights)
 
-    words, index = F.col("words"), array_literal(entries, StructType.fromDDL(_ENTRY))
-    voted = texts.withColumn("votes", _votes(words, postings))
+    words, votes = unused_name(docs, "words"), unused_name(docs, "votes")
+    index = array_literal(entries, StructType.fromDDL(_ENTRY))
+    voted = docs.withColumn(words, split).withColumn(votes, _votes(F.col(words), postings))
 
     def unanimous(vote: Column, rank: Column) -> Column:
-        return vote == F.get("votes", rank + index[vote["template"]]["anchors"] - 1)
+        return vote == F.get(votes, rank + index[vote["template"]]["anchors"] - 1)
 
     notices = F.transform(
-        F.filter("votes", unanimous),
-        lambda vote: _verified(words, index[vote["template"]], vote["start"], slack),
-    )
-    return voted.select(
-        "doc_id",
-        F.size(words).cast("long").alias("n_words"),
-        F.sort_array(F.array_compact(notices)).alias("notices"),
+        F.filter(votes, unanimous),
+        lambda vote: _verified(F.col(words), index[vote["template"]], vote["start"], slack),
     )
+    found = {
+        "n_words": F.size(words).cast("long"),
+        "notices": F.sort_array(F.array_compact(notices)),
+    }
+    return voted.withColumns(found).drop(words, votes)
 
 
 def inverse_frequencies(texts: DataFrame, vocabulary: Iterable[str]) -> dict[str, float]:

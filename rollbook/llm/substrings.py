@@ -33,29 +33,25 @@ def remove_repeated_substrings(
     Texts are UTF-8 bytes, and matches never cross documents. The first document to have a string
     keeps it, even if it repeats it. Strings are judged on the input, not on what is left.
 
-    Returns one row per input row: ``doc_id``, ``n_bytes``, the maximal removed ``spans`` as byte
-    offsets ``[start, stop)``, and the remaining bytes as ``kept``. A span may end inside a
-    character, so ``text`` has those bytes with broken characters replaced. A null text counts as
-    empty. Rows with the same id, repeated rows among them, take nothing from each other. A row
-    with a null id has no place in the order: it stays whole and takes nothing from others. Other
-    columns are ignored, and no rows give no rows.
+    Returns every row with all its columns and three more, which replace any of their names:
+    ``n_bytes``, the maximal removed ``spans`` as byte offsets ``[start, stop)``, and the remaining
+    bytes as ``kept``. A span may end inside a character, so ``text`` has those bytes with broken
+    characters replaced. A null text counts as empty. Rows with the same id, repeated rows among
+    them, take nothing from each other. A row with a null id has no place in the order: it stays
+    whole and takes nothing from others. No rows give no rows.
     """
     spark = docs.sparkSession
     with discarding_shuffles(spark):
         spans = result_only(spark, lambda: repeated_spans(docs, min_length, shard_bytes))
-    joined, facts = attach(docs.select("doc_id", "text"), spans, "left")
-    whole = joined.select(
-        "doc_id",
-        or_empty("text").cast("binary").alias("bytes"),
-        F.coalesce(F.col(facts)["spans"], F.array()).alias("spans"),
-    )
-    cut = whole.select(
-        "doc_id",
-        F.length("bytes").cast("long").alias("n_bytes"),
-        "spans",
-        _outside(F.col("bytes"), F.col("spans")).alias("kept"),
+    joined, facts = attach(docs, spans, "left")
+    return (
+        joined.withColumn("text", or_empty("text").cast("binary"))
+        .withColumn("n_bytes", F.length("text").cast("long"))
+        .withColumn("spans", F.coalesce(F.col(facts)["spans"], F.array()))
+        .withColumn("kept", _outside(F.col("text"), F.col("spans")))
+        .withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
+        .drop(facts)
     )
-    return cut.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
 
 def repeated_spans(docs: DataFrame, min_length: int, shard_bytes: int) -> DataFrame:

@@ -14,7 +14,7 @@ BROKEN = [b"caf\xe9 au lait", b"cut off \xe6\x97", b"\x80\xff\xfe", b"half \xed\
 # Every name under which an operator keeps a column of its own, some in another case.
 WORKING_NAMES = """
     KEY key_ Facts facts_ rest copy_ _salt _lot bytes chunk content epoch fingerprint first hashes
-    home line_no line_nos site spans start stripe queue votes at before
+    home line_no line_nos site spans start stripe queue votes at before words
 """.split()
 
 
@@ -29,11 +29,11 @@ KEEPING_COLUMNS = {
     "fingerprints": lambda docs: fingerprints.order_minhash(docs, output="signature"),
     "simhash": simhash.drop_near_duplicates,
     "lines": lambda docs: lines.remove_boilerplate(docs, 1),
+    "substrings": substrings.remove_repeated_substrings,
+    "licenses": licenses.scan_licenses,
 }
 OPERATORS = {
     **KEEPING_COLUMNS,
-    "substrings": substrings.remove_repeated_substrings,
-    "licenses": licenses.scan_licenses,
     "packing": lambda docs: packing.pieces_of(packing.pack_sequences(docs)).where("start = 0"),
 }
 
@@ -51,4 +51,5 @@ def test_broken_bytes_narrow_ids_and_working_names_lose_no_document(damaged, nam
     result = materialize(OPERATORS[name](damaged))
     assert sorted(row.doc_id for row in result.select("doc_id").collect()) == [0, 1, 2, 3]
     if name in KEEPING_COLUMNS:
-        assert set(result.select(*WORKING_NAMES).collect()) == {tuple(WORKING_NAMES)}
+        own = [column for column in WORKING_NAMES if (name, column) != ("substrings", "spans")]
+        assert set(result.select(*own).collect()) == {tuple(own)}

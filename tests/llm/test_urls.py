@@ -12,6 +12,7 @@ from rollbook.llm.urls import (
     apply_rules,
     filter_urls,
     fit_url_model,
+    keep_allowed_pages,
     lexical_features,
     load_url_model,
     save_url_model,
@@ -91,6 +92,16 @@ def test_a_saved_model_outlives_the_tables_of_its_fit(spark, target, count):
     assert_rows(filter_urls(later, [], load_url_model(spark, target)), map(tuple, expected))
 
 
+def test_allowed_pages_keep_their_own_columns(spark):
+    training = frame(spark, "url string, verdict string", list(labelled(1, 200)))
+    model, rules = fit_url_model(training, trees=2), [Rule(BLOCK, "example.org", "/news")]
+    given = pages(spark, [None, *(url for url, _ in labelled(2, 60))] * 2)
+    verdicts = dict(filter_urls(given, rules, model).select("url", "verdict").collect())
+    allowed = [tuple(row) for row in given.collect() if verdicts[row.url] == ALLOW]
+    assert 0 < len(allowed) < given.count()
+    assert_rows(keep_allowed_pages(given, rules, model), allowed)
+
+
 def test_no_pages(spark):
     assert filter_urls(pages(spark, []), queries.URL_RULES).count() == 0
 
