@@ -1,12 +1,14 @@
 """From raw documents to packed training sequences.
 
 Run it as ``spark-submit corpus_pipeline.py FOLDER OUTPUT``, where FOLDER has ``documents.parquet``.
-Every stage but the last returns the columns of the documents that it was given.
+Every stage but the last returns the columns of the documents that it was given. With ``--stages``,
+their results are kept, and the same command goes on after a stop.
 """
 
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,13 @@ from rollbook.llm.corpus import read_table, unused_name
 from rollbook.llm.queries import SOURCE_WEIGHTS
 from rollbook.scratch import result_only, scratch_space
 from rollbook.session import build_session
+from rollbook.sources.catalog import Catalog
+from rollbook.sources.runs import Run, commit_once
+
+# The report under which a kept stage has its rows.
+RESULT = "result"
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,14 +77,38 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     A stage's input and scratch tables are removed as soon as its own result is written.
     """
+    return result_only(spark, lambda: _after(spark, sf_dir, len(STAGES)))
+
+
+def run_restartable(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Like ``run``, but commit each stage to ``target/<name>``, and skip those that are there.
+
+    A stop costs only the stage that it interrupts. Each stage's manifest notes its ``rows_in`` and
+    ``rows_out``, and a target that was filled from another folder is refused.
+    """
+
+    def commit(name: str, stage: Stage, source: Catalog, docs: DataFrame) -> Catalog:
+        def work(attempt: Run) -> None:
+            result = attempt.keep(RESULT, stage(spark, docs, folder))
+            attempt.notes.update(rows_in=docs.count(), rows_out=result.count())
+
+        return commit_once(spark, source.folders, f"{target}/{name}", name, work)
+
+    version, rows = Catalog(spark, folder), read_table(spark, folder, "documents")
+    for name, stage in STAGES:
+        version = commit(name, stage, version, rows)
+        rows = version.report(RESULT)
+    return rows
 
-    def after(count: int) -> DataFrame:
-        if not count:
-            return read_table(spark, sf_dir, "documents")
-        _, stage = STAGES[count - 1]
-        return result_only(spark, lambda: stage(spark, after(count - 1), sf_dir))
 
-    return after(len(STAGES))
+def _after(spark: SparkSession, folder: str, count: int) -> DataFrame:
+    """The result of the first ``count`` stages, of which all but the last are written."""
+    if count > 1:
+        docs = result_only(spark, lambda: _after(spark, folder, count - 1))
+    else:
+        docs = read_table(spark, folder, "documents")
+    _, stage = STAGES[count - 1]
+    return stage(spark, docs, folder)
 
 
 def main() -> None:
@@ -83,10 +116,15 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("folder", help="the folder that has documents.parquet")
     parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("--stages", help="a folder in which to keep the result of every stage")
     options = parser.parse_args()
     spark = build_session()
     with scratch_space(spark):
-        run(spark, options.folder).write.parquet(options.output)
+        if options.stages:
+            packed = run_restartable(spark, options.folder, options.stages)
+        else:
+            packed = _after(spark, options.folder, len(STAGES))
+        packed.write.parquet(options.output)
 
 
 if __name__ == "__main__":

@@ -12,8 +12,9 @@ import corpus_pipeline
 from rollbook.llm import fingerprints, licenses, queries
 from rollbook.llm.corpus import read_table
 from rollbook.scratch import materialize
+from rollbook.sources.catalog import Catalog
 from tests.llm.corpora import awkward, documents, prose
-from tests.support import rows
+from tests.support import Stopped, rows, stop_at_commit
 
 
 def stage_results(spark, docs):
@@ -59,6 +60,36 @@ def test_a_run_equals_its_stages_and_keeps_lengths_true(spark, sample):
     assert rows(corpus_pipeline.run(spark, folder)) == rows(packed)
 
 
+def test_a_stopped_run_repeats_only_the_stage_that_was_cut_off(spark, tmp_path, monkeypatch):
+    documents(spark, awkward()[:-2]).write.parquet(str(tmp_path / "documents.parquet"))
+    started, names = [], [name for name, _ in corpus_pipeline.STAGES]
+
+    def noting(name, stage):
+        return name, lambda *arguments: started.append(name) or stage(*arguments)
+
+    def command(output, *options):
+        monkeypatch.setattr(sys, "argv", ["", str(tmp_path), f"{tmp_path}/{output}", *options])
+        corpus_pipeline.main()
+        return rows(spark.read.parquet(f"{tmp_path}/{output}"))
+
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    expected = command("unbroken")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [noting(*s) for s in corpus_pipeline.STAGES])
+    stop_at_commit(monkeypatch, names[1])
+    with pytest.raises(Stopped):
+        command("resumed", "--stages", f"{tmp_path}/stages")
+    assert command("resumed", "--stages", f"{tmp_path}/stages") == expected
+    assert started == names[:2] + names[1:]
+
+    notes = [Catalog(spark, f"{tmp_path}/stages/{name}").manifest["notes"] for name in names]
+    assert [note["rows_in"] for note in notes] == [12, *(note["rows_out"] for note in notes[:-1])]
+    assert notes[-1]["rows_out"] == expected.total() > 0
+
+    documents(spark, []).write.parquet(f"{tmp_path}/other/documents.parquet")
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run_restartable(spark, f"{tmp_path}/other", f"{tmp_path}/stages")
+
+
 def test_the_operators_that_promise_it_run_no_python_and_no_cross_join(spark, sample):
     folder = str(sample / "sf0.001")
     docs = read_table(spark, folder, "documents")
