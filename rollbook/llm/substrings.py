@@ -24,6 +24,9 @@ from rollbook.scratch import materialize, result_only
 
 _VERDICT = "key binary, doc_id long, start long, stop long, repeated boolean, bytes binary"
 
+# What a passage's row takes in a shuffle besides its text, which is more than a short text.
+_ROW_BYTES = 72
+
 
 def remove_repeated_substrings(
     docs: DataFrame, min_length: int = 50, shard_bytes: int = 1 << 19
@@ -81,7 +84,7 @@ def repeated_spans(docs: DataFrame, min_length: int, shard_bytes: int) -> DataFr
 
 def _with_shards(passages: DataFrame, shard_bytes: int) -> DataFrame:
     """Let small homes share a ``shard``, and mark those that are ``split`` over several."""
-    size = F.sum(F.length("bytes"))
+    size = F.sum(F.length("bytes") + _ROW_BYTES)
     homes = materialize(passages.groupBy("home").agg(size.alias("size")))
     large = homes.where(F.col("size") > shard_bytes)
     parts = materialize(large.select("home", F.ceil(F.col("size") / shard_bytes).alias("parts")))
