@@ -18,6 +18,9 @@ _ASSUMED = np.array([[0.5, 0.4, 0.1], [0.01, 0.49, 0.5]])
 # That assumption counts as this many documents of each class, so few documents change it little.
 _ASSUMED_DOCUMENTS = 10
 
+# The junk class may hold this many documents without any vote for junk per document with one.
+_UNACCUSED_JUNK = 0.05
+
 
 class LabelModel(NamedTuple):
     """The share of good documents, and ``answers[labeller, class, vote + 1]``, with junk first."""
@@ -49,12 +52,19 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, max_steps: int = 200) -> LabelModel:
-    """Run expectation-maximisation on distinct rows of votes and their numbers of documents."""
+    """Run expectation-maximisation on distinct rows of votes and their numbers of documents.
+
+    The method finds two classes in any corpus, and would split a clean one by style or length. So
+    each step limits how much of the junk class is made of documents that no labeller calls junk.
+    """
     model = LabelModel(0.5, np.tile(_ASSUMED, (votes.shape[1], 1, 1)))
-    given = np.eye(3)[votes + 1]
+    given, accused = np.eye(3)[votes + 1], (votes == JUNK).any(axis=1)
     for _ in range(max_steps):
-        good = model.posterior(votes)
-        members = np.stack([1 - good, good], axis=1) * counts[:, None]
+        junk = (1 - model.posterior(votes)) * counts
+        room, unaccused = _UNACCUSED_JUNK * junk[accused].sum(), junk[~accused].sum()
+        if unaccused > room:
+            junk[~accused] *= room / unaccused
+        members = np.stack([junk, counts - junk], axis=1)
         seen = np.einsum("pc,plv->lcv", members, given) + _ASSUMED_DOCUMENTS * _ASSUMED
         sizes = members.sum(axis=0) + _ASSUMED_DOCUMENTS
         before, model = model, LabelModel(sizes[1] / sizes.sum(), seen / sizes[:, None])

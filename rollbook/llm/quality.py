@@ -36,6 +36,7 @@ class Labeller(NamedTuple):
     good: str = "false"
 
 
+# These suit scripts that put spaces between words; other scripts need labellers of their own.
 LABELLERS = {
     "ordinary_words": Labeller("plain < 0.6", "plain > 0.85"),
     "running_prose": Labeller("fresh_plain < 0.55", "fresh_plain > 0.8"),

@@ -47,6 +47,13 @@ def test_em_recovers_the_accuracies_of_labellers():
     assert np.mean((model.posterior(votes) > 0.5) == good) > np.mean(majority == good)
 
 
+@pytest.mark.parametrize("scale", [1e2, 1e9])
+def test_abstaining_together_does_not_make_a_class_of_junk(scale):
+    votes = np.array([[1, 1, 1, 1], [1, 1, 0, 0], [-1, -1, -1, 0]])
+    model = fit_label_model(votes[:2], scale * np.array([2, 1]))
+    assert (model.posterior(votes) > 0.5).tolist() == [True, True, False]
+
+
 def test_statistics_stay_within_each_text():
     texts = pa.array(["a b c a b c", None, "c c", "", "LOUD! 12 x# é."])
     words = word_features.split_words(texts, word_features.character_traits())
@@ -64,6 +71,16 @@ def test_junk_goes_and_clean_documents_stay(spark):
     assert_rows(kept, [(*row, *CLASHING) for row in unseen if row[0] % 7])
 
 
+def test_a_clean_corpus_of_two_styles_loses_nothing(spark):
+    def headline(seed):
+        return " ".join(word.strip(".,") for word in prose(seed, 28).split() if len(word) > 4)
+
+    data = [(n, prose(n, 150) if n % 3 else headline(n), "s") for n in range(900)]
+    docs = documents(spark, data)
+    kept = keep_good_documents(docs, fit_quality_model(docs))
+    assert_rows(kept, [(*row, *CLASHING) for row in data])
+
+
 def test_the_fit_does_not_depend_on_partitioning(spark):
     one, other = (fit_quality_model(documents(spark, corpus(range(200)), n)) for n in (1, 5))
     assert np.array_equal(one.weights, other.weights)
