@@ -18,8 +18,11 @@ from rollbook.scratch import materialize
 # How many scores, or histogram bins, a task holds at a time.
 _SCORES_AT_ONCE = 1 << 20
 
-# Some searches' columns, the candidates' ascending ids, and a row of scores per search.
-_Scored = tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]
+# Scores beyond a long are cut off at these ends, which keeps them in order with all others.
+_LOWEST, _HIGHEST = -(2**63), 2**63 - 1
+
+# Some searches' columns, the candidates' ascending ids, and per search the scores and which count.
+_Scored = tuple[dict[str, np.ndarray], np.ndarray, np.ndarray, np.ndarray]
 _TileWork = Callable[[Iterator[_Scored]], Iterator[dict[str, np.ndarray]]]
 
 
@@ -49,23 +52,22 @@ def top_k_search(
     component take no part. Shorter vectors, the empty one too, are filled up with zeros. Each
     repeated row is a query or a candidate of its own, but ``skip_same_id`` leaves out all
     candidates with the query's id. Other columns are ignored, and an empty side gives no rows.
-    Vectors so long that a score could reach 2 ** 61 are refused.
+    Scores are exact however large the components are, and the search fails only if a score that
+    it has to return is not strictly within the range of a long.
     """
     if k < 1 or histogram_bits < 1:
         raise ValueError("k and histogram_bits must be at least 1.")
     (asked, n_asked, asked_width, asked_norm) = _prepare(queries)
     (offered, n_offered, offered_width, offered_norm) = _prepare(candidates)
     # By the Cauchy-Schwarz inequality, all scores lie strictly between -2 ** bits and 2 ** bits.
-    bits = math.ceil(asked_norm * offered_norm * 1.001).bit_length()
-    if bits > 61:
-        raise ValueError("The vectors are so long that their scores could overflow.")
+    bits = min(math.ceil(asked_norm * offered_norm * 1.001).bit_length(), 63)
 
     width = max(asked_width, offered_width, 1)
     block_rows = max(block_values // width, 1)
     rows = math.ceil(n_asked / block_rows) or 1
     cores = queries.sparkSession.sparkContext.defaultParallelism
     columns = max(math.ceil(n_offered / block_rows), math.ceil(cores / rows))
-    score = partial(_scores, width=width, bits=bits, skip_same_id=skip_same_id)
+    score = partial(_scores, width=width, skip_same_id=skip_same_id)
 
     def each_tile(searches: DataFrame, work: _TileWork, schema: str) -> DataFrame:
         names = [field.split()[0] for field in schema.split(",")]
@@ -91,7 +93,10 @@ def top_k_search(
 
     found = each_tile(searches, _winners, "row long, query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    best = found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    overflow = F.raise_error(F.format_string("A score of query %s overflows.", "query_id"))
+    checked = F.when(F.col("score").isin(_LOWEST, _HIGHEST), overflow).otherwise(F.col("score"))
+    return best.withColumn("score", checked)
 
 
 def _prepare(vectors: DataFrame) -> tuple[DataFrame, int, int, float]:
@@ -132,28 +137,40 @@ def _narrow(searches: DataFrame, histograms: DataFrame) -> DataFrame:
 
 
 def _scores(
-    searches: pa.Table, candidates: pa.Table, width: int, bits: int, skip_same_id: bool
+    searches: pa.Table, candidates: pa.Table, width: int, skip_same_id: bool
 ) -> Iterator[_Scored]:
     if not searches.num_rows or not candidates.num_rows:
         return
-    # Doubles multiply much faster, and are exact as long as every partial sum is below 2 ** 53.
-    kind = np.float64 if bits <= 53 else np.int64
-    ids, matrix = candidates["vec_id"].to_numpy(), _matrix(candidates, width, kind)
+    ids, matrix = candidates["vec_id"].to_numpy(), _Matrix(candidates, width)
     step = max(_SCORES_AT_ONCE // max(len(ids), 1024), 1)
     for first in range(0, searches.num_rows, step):
         some = searches.slice(first, step)
         state = {name: some[name].to_numpy() for name in ("row", "vec_id", "low", "wanted")}
-        scores = (_matrix(some, width, kind) @ matrix.T).astype(np.int64)
-        if skip_same_id:
-            scores[state["vec_id"][:, None] == ids] = -(1 << bits) - 1
-        yield state, ids, scores
+        eligible = (state["vec_id"][:, None] != ids) | (not skip_same_id)
+        yield state, ids, _Matrix(some, width).times(matrix), eligible
+
+
+class _Matrix:
+    """A block of vectors, as integers and as doubles, with their norms."""
 
+    def __init__(self, rows: pa.Table, width: int) -> None:
+        lengths = pc.list_value_length(rows["vector"]).to_numpy()
+        flat = np.zeros(len(lengths) * width, np.int64)
+        flat[ranges(np.arange(len(lengths)) * width, lengths)] = pc.list_flatten(rows["vector"])
+        self.exact = flat.reshape(-1, width)
+        self.doubles = self.exact.astype(np.float64)
+        self.norms = np.linalg.norm(self.doubles, axis=1)
 
-def _matrix(rows: pa.Table, width: int, kind: type) -> np.ndarray:
-    lengths = pc.list_value_length(rows["vector"]).to_numpy()
-    flat = np.zeros(len(lengths) * width, kind)
-    flat[ranges(np.arange(len(lengths)) * width, lengths)] = pc.list_flatten(rows["vector"])
-    return flat.reshape(-1, width)
+    def times(self, other: _Matrix) -> np.ndarray:
+        """All inner products, each in the narrowest arithmetic that the norms prove to be exact."""
+        if self.norms.max() * other.norms.max() < 2**52:
+            return (self.doubles @ other.doubles.T).astype(np.int64)
+        scores = self.exact @ other.exact.T
+        for row, norm in enumerate(self.norms):
+            wide = np.flatnonzero(norm * other.norms >= 2**62)
+            unbounded = other.exact[wide].astype(object) @ self.exact[row].astype(object)
+            scores[row, wide] = np.clip(unbounded, _LOWEST, _HIGHEST)
+        return scores
 
 
 def _histograms(scored: Iterator[_Scored], shift: int, bins: int) -> Iterator[dict]:
@@ -161,9 +178,10 @@ def _histograms(scored: Iterator[_Scored], shift: int, bins: int) -> Iterator[di
 
     Bins below a tile's own wanted scores cannot hold the global one, and are not sent.
     """
-    for state, _, scores in scored:
+    for state, _, scores, eligible in scored:
         # Two more bins take what lies outside the range.
-        cells = np.clip((scores - state["low"][:, None]) >> shift, -1, bins)
+        cells = np.clip((scores >> shift) - (state["low"][:, None] >> shift), -1, bins)
+        cells[~eligible] = -1
         cells += np.arange(len(scores))[:, None] * (bins + 2) + 1
         counts = np.bincount(cells.ravel(), minlength=len(scores) * (bins + 2))
         counts = counts.reshape(-1, bins + 2)[:, 1:-1]
@@ -175,10 +193,10 @@ def _histograms(scored: Iterator[_Scored], shift: int, bins: int) -> Iterator[di
 
 def _winners(scored: Iterator[_Scored]) -> Iterator[dict]:
     """The scores above each kth score, and as many ties with it as could still be wanted."""
-    for state, ids, scores in scored:
-        tied = scores == state["low"][:, None]
+    for state, ids, scores, eligible in scored:
+        tied = eligible & (scores == state["low"][:, None])
         early = tied & (tied.cumsum(axis=1) <= state["wanted"][:, None])
-        search, place = np.nonzero(early | (scores > state["low"][:, None]))
+        search, place = np.nonzero(early | eligible & (scores > state["low"][:, None]))
         yield {
             "row": state["row"][search],
             "query_id": state["vec_id"][search],

@@ -4,6 +4,7 @@ import math
 import random
 
 import pytest
+from pyspark.errors import PySparkException
 
 from rollbook.llm import queries, queries_sql
 from rollbook.llm.top_k import quantize, top_k_search
@@ -61,10 +62,20 @@ def test_scores_beyond_the_precision_of_doubles_are_exact(spark):
     check(spark, data, data, 2, histogram_bits=15)
 
 
-def test_scores_that_could_overflow_are_refused(spark):
-    huge = vectors(spark, [(1, [2**40]), (2, [2**40])])
-    with pytest.raises(ValueError, match="overflow"):
-        top_k_search(huge, huge)
+def test_only_a_returned_score_that_overflows_is_refused(spark):
+    huge = [(1, [2**40, 2**40]), (2, [2**40, 3 - 2**40]), (3, [-(2**60), 0]), (4, [-2, 1])]
+    check(spark, huge[:1], huge, 2, histogram_bits=16)
+    with pytest.raises(PySparkException, match="query 1 overflows"):
+        check(spark, huge[:1], huge, 3, histogram_bits=16)
+
+
+def test_one_very_long_query_among_small_vectors(spark, tmp_path):
+    data = [(0, [1e7, 0.0]), *((5 * n, [n / 4 - 2, 1.0]) for n in range(1, 20))]
+    table = frame(spark, "vec_id long, embedding array<float>", data)
+    table.write.parquet(f"{tmp_path}/embeddings.parquet")
+    whole = [(vec_id, [math.floor(256 * x) for x in vector]) for vec_id, vector in data]
+    expected = brute_force([row for row in whole if row[0] % 50 == 0], whole, 5)
+    assert_rows(queries.nearest_embeddings(spark, str(tmp_path)), expected)
 
 
 def test_quantizing_floors_and_leaves_out_broken_vectors(spark):
