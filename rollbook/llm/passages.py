@@ -6,6 +6,9 @@ in no other document cannot repeat. Every other anchor gets a *home*, named afte
 of text that contain it. Neighboring anchors mostly share their home, so that a copied passage
 travels there in one piece instead of as overlapping windows. Hashes only decide where bytes meet;
 a collision costs time but changes no result.
+
+Any choice of home is right as long as equal windows share it. So a home that is too crowded can be
+divided: first by anchor, then by anchors of ever longer substrings, and at last by whole windows.
 """
 
 from __future__ import annotations
@@ -18,12 +21,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.arrays import binary_column, changes, excerpts, flat_bytes, ranges
+from rollbook.llm.arrays import changes, excerpts, flat_bytes, ranges
 from rollbook.llm.corpus import shuffle_partitions
+from rollbook.llm.routing import MESSAGE, Butterfly, Items, unpack
 from rollbook.llm.suffix_arrays import eight_bytes
 
 # Documents are divided into pages of this many windows. No passage crosses a page.
 PAGE = 4096
+# No chunk of text sends its anchors in more messages than this.
+FAN_OUT = 256
 
 _BYTES_AT_ONCE = 1 << 15
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -46,28 +52,49 @@ def shared_passages(texts: DataFrame, length: int, chunk_bytes: int) -> DataFram
 
     The texts are dealt into chunks of about ``chunk_bytes``. A chunk reports each of its anchors
     once, or twice if several of its texts have it, so a passage that is in every document makes no
-    hot key. The anchors travel as packed arrays, one per chunk and lane of the hash space.
+    hot key. The anchors travel in packed arrays to their lane of the hash space, and back.
     """
     lanes = math.ceil((texts.agg(F.sum(F.length("bytes"))).first()[0] or 1) / chunk_bytes)
     tasks = shuffle_partitions(texts)
     chunk = F.pmod(F.xxhash64("key"), F.lit(max(lanes, tasks)))
-    chunks = texts.withColumn("chunk", chunk).repartition(tasks, "chunk").distinct()
+    chunks = texts.withColumn("node", chunk).repartition(tasks, "node").distinct()
+    routes, gram = Butterfly(max(lanes, tasks), FAN_OUT), anchor_lengths(length)[0]
+
+    def anchored(rows: pa.Table) -> _Stretches:
+        """An anchor gets its lane in the upper half, and keeps the lower as its tag."""
+        found = _stretches(rows, length, gram)
+        return found._replace(anchor=(found.anchor >> 32) % lanes << 32 | found.anchor & 0xFFFFFFFF)
 
     def offer(rows: pa.Table) -> pa.Table:
-        return _offer_anchors(rows, _stretches(rows, length, lanes))
+        return routes.send(rows["node"][0].as_py(), _offers(rows, anchored(rows)))
+
+    def answer(offers: pa.Table) -> pa.Table:
+        return routes.send(offers["node"][0].as_py(), _shared(unpack(offers)))
 
     def cut(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        return _cut_passages(rows, _stretches(rows, length, lanes), answers, length)
+        found = anchored(rows)
+        return _passages(rows, found, _homes(found.anchor, unpack(answers)), length)
 
-    message = "chunk long, lane long, tags binary, homes binary"
-    offers = chunks.groupBy("chunk").applyInArrow(offer, message)
-    answers = offers.groupBy("lane").applyInArrow(_answer_shared, message)
-    both = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk"))
+    offers = routes.deliver(chunks.groupBy("node").applyInArrow(offer, MESSAGE))
+    answers = routes.deliver(offers.groupBy("node").applyInArrow(answer, MESSAGE))
+    both = chunks.groupBy("node").cogroup(answers.groupBy("node"))
     return both.applyInArrow(cut, "home long, key binary, doc_id long, start long, bytes binary")
 
 
-def _stretches(rows: pa.Table, length: int, lanes: int) -> _Stretches:
-    """All windows of all rows. An anchor has its lane in the upper half and a tag in the lower."""
+def anchor_lengths(length: int) -> list[int]:
+    """The lengths of substring by which crowded homes are divided, up to that of a window."""
+    first = max(length // 16, 1) * 8
+    return sorted({first, (first + length) // 2, (first + 3 * length) // 4, length})
+
+
+def divide_homes(passages: pa.Table, length: int, gram: int) -> pa.Table:
+    """Cut passages anew, with the anchor among each window's ``gram`` bytes as its home."""
+    found = _stretches(passages, length, gram)
+    return _passages(passages, found, found.anchor & (1 << 63) - 1, length)
+
+
+def _stretches(rows: pa.Table, length: int, gram: int) -> _Stretches:
+    """All windows of all rows."""
     data, bounds = flat_bytes(rows["bytes"])
     n_windows = np.diff(bounds) - length + 1
     pages = -(-n_windows // PAGE)
@@ -78,25 +105,23 @@ def _stretches(rows: pa.Table, length: int, lanes: int) -> _Stretches:
     places, minima = [], []
     for first in range(0, len(data), _BYTES_AT_ONCE):
         end = first + _BYTES_AT_ONCE
-        smallest = _smallest_hashes(data[first : end + length], length)[:_BYTES_AT_ONCE]
+        smallest = _smallest_hashes(data[first : end + length], length, gram)[:_BYTES_AT_ONCE]
         found = np.flatnonzero(changes(smallest) | forced[first:end])
         places.append(found + first)
         minima.append(smallest[found])
 
-    place, mixed = np.concatenate(places), _mix(np.concatenate(minima))
+    place, anchor = np.concatenate(places), _mix(np.concatenate(minima)).view(np.int64)
     row = np.searchsorted(bounds, place, "right") - 1
     start, windows = place - bounds[row], np.diff(place, append=len(data))
-    anchor = ((mixed >> 32) % lanes << 32 | mixed & 0xFFFFFFFF).astype(np.int64)
     inside = start < n_windows[row]
     return _Stretches(anchor[inside], row[inside], start[inside], windows[inside])
 
 
-def _smallest_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """For the window at each position, the smallest hash of its substrings."""
-    gram = max(length // 16, 1) * 8
+def _smallest_hashes(data: np.ndarray, length: int, gram: int) -> np.ndarray:
+    """For the window at each position, the smallest hash of its substrings of ``gram`` bytes."""
     words = eight_bytes(np.concatenate([data, np.zeros(length, np.uint8)]))
     hashes = np.zeros(len(data) + length - gram, np.uint64)
-    for offset in range(0, gram, 8):
+    for offset in (*range(0, gram - 8, 8), gram - 8):
         hashes ^= words[offset : offset + len(hashes)]
         hashes *= _ODD
         hashes ^= hashes >> 32
@@ -112,7 +137,7 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return values ^ values >> 32
 
 
-def _offer_anchors(rows: pa.Table, stretches: _Stretches) -> pa.Table:
+def _offers(rows: pa.Table, stretches: _Stretches) -> Items:
     order = np.argsort(stretches.anchor)
     anchor, row, start, _ = (column[order] for column in stretches)
     names = flat_bytes(rows["key"])[0].reshape(rows.num_rows, -1)[:, :8].copy().view("<u8").ravel()
@@ -121,59 +146,41 @@ def _offer_anchors(rows: pa.Table, stretches: _Stretches) -> pa.Table:
     firsts = np.flatnonzero(changes(anchor))
     times = 1 + (np.minimum.reduceat(row, firsts) != np.maximum.reduceat(row, firsts))
     anchor, homes = anchor[firsts].repeat(times), np.minimum.reduceat(page, firsts).repeat(times)
-    bounds = np.append(np.flatnonzero(changes(anchor >> 32)), len(anchor))
-    return pa.table(
-        {
-            "chunk": pa.repeat(rows["chunk"][0], len(bounds) - 1),
-            "lane": anchor[bounds[:-1]] >> 32,
-            "tags": binary_column(anchor.astype("<u4"), bounds),
-            "homes": binary_column(homes, bounds),
-        }
-    )
-
+    return Items(anchor >> 32, anchor.astype("<u4"), homes)
 
-def _unpack(messages: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The tags and homes of all messages end to end, and the offsets between messages."""
-    (tags, bounds), (homes, _) = flat_bytes(messages["tags"]), flat_bytes(messages["homes"])
-    return tags.view("<u4"), homes.view("<u4"), bounds // 4
 
-
-def _answer_shared(offers: pa.Table) -> pa.Table:
+def _shared(offers: Items) -> Items:
     """Reduce one lane's offers to the anchors offered twice, each with its smallest home."""
-    tags, pages, bounds = _unpack(offers)
-    _, anchor, counts = np.unique(tags, return_inverse=True, return_counts=True)
+    _, anchor, counts = np.unique(offers.tags, return_inverse=True, return_counts=True)
     homes = np.full(len(counts), 0xFFFFFFFF, "<u4")
-    np.minimum.at(homes, anchor, pages)
+    np.minimum.at(homes, anchor, offers.values)
     shared = np.flatnonzero(counts[anchor] > 1)
-    bounds = np.searchsorted(shared, bounds)
-    answers = {
-        "chunk": offers["chunk"],
-        "lane": offers["lane"],
-        "tags": binary_column(tags[shared], bounds),
-        "homes": binary_column(homes[anchor[shared]], bounds),
-    }
-    return pa.table(answers).filter(np.diff(bounds) > 0)
-
-
-def _cut_passages(rows: pa.Table, found: _Stretches, answers: pa.Table, length: int) -> pa.Table:
-    tags, homes, bounds = _unpack(answers)
-    anchors = np.repeat(answers["lane"].to_numpy(), np.diff(bounds)) << 32 | tags
+    return Items(offers.peers[shared], offers.tags[shared], homes[anchor[shared]])
+
+
+def _homes(wanted: np.ndarray, answers: Items) -> np.ndarray:
+    """The home of each wanted anchor, or -1 if no other text has it."""
+    anchors = answers.peers.astype(np.int64) << 32 | answers.tags
     order = np.argsort(anchors)
-    place = np.searchsorted(anchors[order], found.anchor)
-    known = np.append(anchors[order], -1)[place] == found.anchor
-    home = np.where(known, np.append(homes[order].astype(np.int64), -1)[place], -1)
+    place = np.searchsorted(anchors[order], wanted)
+    known = np.append(anchors[order], -1)[place] == wanted
+    return np.where(known, np.append(answers.values[order].astype(np.int64), -1)[place], -1)
+
 
+def _passages(rows: pa.Table, found: _Stretches, home: np.ndarray, length: int) -> pa.Table:
+    """Join the neighboring stretches that have one home, and leave out those without any."""
     firsts = np.flatnonzero(changes(found.row, found.start // PAGE, home))
-    sizes = (np.add.reduceat(found.windows, firsts) + length - 1)[known[firsts]]
-    firsts = firsts[known[firsts]]
+    sizes = (np.add.reduceat(found.windows, firsts) + length - 1)[home[firsts] >= 0]
+    firsts = firsts[home[firsts] >= 0]
     row, start = found.row[firsts], found.start[firsts]
     data, bounds = flat_bytes(rows["bytes"])
+    offset = rows["start"].to_numpy()[row] if "start" in rows.column_names else 0
     return pa.table(
         {
             "home": home[firsts],
             "key": rows["key"].take(row),
             "doc_id": rows["doc_id"].take(row),
-            "start": start,
+            "start": offset + start,
             "bytes": excerpts(data, bounds[row] + start, sizes),
         }
     )

@@ -17,15 +17,18 @@ from rollbook.llm.corpus import (
     or_empty,
     shuffle_partitions,
 )
-from rollbook.llm.passages import shared_passages
+from rollbook.llm.passages import anchor_lengths, divide_homes, shared_passages
 from rollbook.llm.suffix_arrays import longest_previous_factors
-from rollbook.operators.grouping import per_key
-from rollbook.scratch import materialize, result_only
+from rollbook.operators.grouping import stack
+from rollbook.scratch import materialize, materialize_counted, result_only
 
-_VERDICT = "key binary, doc_id long, start long, stop long, repeated boolean, bytes binary"
+# A repeated span, which has a ``stop``, or else a passage that has yet to be judged.
+_VERDICT = "home long, key binary, doc_id long, start long, bytes binary, stop long"
 
 # What a passage's row takes in a shuffle besides its text, which is more than a short text.
 _ROW_BYTES = 72
+# Shards are made smaller, by up to this factor, until each task has this many.
+_SHARDS_PER_TASK = 6
 
 
 def remove_repeated_substrings(
@@ -62,6 +65,8 @@ def repeated_spans(docs: DataFrame, min_length: int, shard_bytes: int) -> DataFr
 
     Suffixes that share ``min_length`` bytes meet in the same home, so the suffix array is built in
     independent shards of about ``shard_bytes`` at most, and only over the text that can repeat.
+    A larger home is spread over several shards, each of which reduces it to its own first copies.
+    Those move to finer homes for another round, until equal suffixes have all met.
     """
     if min_length < 8:
         raise ValueError("min_length must be at least 8.")
@@ -71,38 +76,50 @@ def repeated_spans(docs: DataFrame, min_length: int, shard_bytes: int) -> DataFr
         F.col("text").cast("binary").alias("bytes"),
     )
     passages = materialize(shared_passages(texts, min_length, chunk_bytes=8 * shard_bytes))
-
-    def judge(shard: pa.Table) -> pa.Table:
-        return _judge_shard(shard, min_length)
-
-    shards = _with_shards(passages, shard_bytes).repartition(shuffle_partitions(docs), "shard")
-    verdicts = materialize(shards.groupBy("shard").applyInArrow(judge, _VERDICT))
-    within = verdicts.where("repeated").select("key", "start", "stop")
-    across = _repeats_across_shards(verdicts.where(~F.col("repeated")), min_length)
-    return _merge_spans(within.unionByName(across))
-
-
-def _with_shards(passages: DataFrame, shard_bytes: int) -> DataFrame:
-    """Let small homes share a ``shard``, and mark those that are ``split`` over several."""
-    size = F.sum(F.length("bytes") + _ROW_BYTES)
-    homes = materialize(passages.groupBy("home").agg(size.alias("size")))
-    large = homes.where(F.col("size") > shard_bytes)
-    parts = materialize(large.select("home", F.ceil(F.col("size") / shard_bytes).alias("parts")))
-    shared = math.ceil(4 * (homes.agg(F.sum("size")).first()[0] or 1) / shard_bytes)
-
-    split = F.isnotnull("parts")
-    part = F.xxhash64("home", F.pmod(F.xxhash64("key", "start"), F.col("parts")))
-    shard = F.when(split, part).otherwise(F.pmod(F.xxhash64("home"), F.lit(shared)))
-    return passages.join(parts, "home", "left").select(
-        shard.alias("shard"), split.alias("split"), "key", "doc_id", "start", "bytes"
-    )
-
-
-def _judge_shard(shard: pa.Table, length: int) -> pa.Table:
-    """The runs of windows that are ``repeated``, and with their bytes those that still may be.
-
-    The first copy within a shard is the first of all, unless its home is split.
+    spans = []
+    for gram in (*anchor_lengths(min_length), None):
+        judged = _judge(passages, min_length, gram, shard_bytes)
+        verdicts, n_open = materialize_counted(judged, F.isnull("stop"))
+        spans.append(verdicts.where(F.isnotnull("stop")).select("key", "start", "stop"))
+        if not n_open:
+            break
+        passages = verdicts.where(F.isnull("stop")).drop("stop")
+    return _merge_spans(stack(*spans))
+
+
+def _judge(passages: DataFrame, length: int, gram: int | None, shard_bytes: int) -> DataFrame:
+    """One round. Small homes share a shard, and a large one is ``split`` over several.
+
+    Without a ``gram`` to divide them by, the homes are those of single strings. Each shard then
+    gets the earliest copy of its string as a witness, and leaves nothing open.
     """
+    size, tasks = F.sum(F.length("bytes") + _ROW_BYTES), shuffle_partitions(passages)
+    homes = materialize(passages.groupBy("home").agg(size.alias("size")))
+    total = homes.agg(F.sum("size")).first()[0] or 1
+    limit = min(max(total / tasks, shard_bytes) / _SHARDS_PER_TASK, shard_bytes)
+    large = homes.where(F.col("size") > limit)
+    parts = materialize(large.select("home", F.ceil(F.col("size") / limit).alias("parts")))
+
+    part = F.pmod(F.xxhash64("key", "start"), F.col("parts"))
+    rows = passages.join(parts, "home", "left").withColumn("part", part)
+    split = F.isnotnull("part")
+    if gram is None:
+        strings = rows.where(split).groupBy("home", "parts", "bytes")
+        witnesses = strings.agg(F.min("doc_id").alias("doc_id"), F.lit(0).alias("start"))
+        every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+        rows = stack(rows, witnesses.withColumn("part", every_part))
+    shared = F.pmod(F.xxhash64("home"), F.lit(math.ceil(4 * total / limit)))
+    shard = F.when(split, F.xxhash64("home", "part")).otherwise(shared).alias("shard")
+
+    def judge(one: pa.Table) -> pa.Table:
+        return _judge_shard(one, length, gram)
+
+    shards = rows.select(shard, split.alias("split"), "key", "doc_id", "start", "bytes")
+    return shards.repartition(tasks, "shard").groupBy("shard").applyInArrow(judge, _VERDICT)
+
+
+def _judge_shard(shard: pa.Table, length: int, gram: int | None) -> pa.Table:
+    """The spans that are repeated within the shard, and the first copies of a split home."""
     data, bounds = flat_bytes(shard["bytes"])
     n_windows = np.diff(bounds) - length + 1
     places, row = ranges(bounds[:-1], n_windows), np.repeat(np.arange(len(n_windows)), n_windows)
@@ -110,34 +127,21 @@ def _judge_shard(shard: pa.Table, length: int) -> pa.Table:
 
     firsts = np.flatnonzero(changes(row, factors >= length))
     sizes = np.diff(firsts, append=len(places)) + length - 1
-    wanted = (factors[firsts] >= length) | shard["split"].to_numpy()[row[firsts]]
-    firsts, sizes = firsts[wanted], sizes[wanted]
     row, places, repeated = row[firsts], places[firsts], factors[firsts] >= length
     start = shard["start"].to_numpy()[row] + places - bounds[row]
-    return pa.table(
-        {
-            "key": shard["key"].take(row),
-            "doc_id": shard["doc_id"].take(row),
-            "start": start,
-            "stop": start + sizes,
-            "repeated": repeated,
-            "bytes": excerpts(data, places, sizes * ~repeated),
-        }
-    )
-
-
-def _repeats_across_shards(firsts: DataFrame, length: int) -> DataFrame:
-    """Compare the shards' first copies. A shard has left each window in one document only."""
-    offsets = F.explode(F.sequence(F.lit(0), F.length("bytes") - length))
-    windows = firsts.withColumn("offset", offsets).select(
-        "key",
-        "doc_id",
-        (F.col("start") + F.col("offset")).alias("start"),
-        F.substring("bytes", F.col("offset") + 1, length).alias("window"),
+    runs = shard.select(["key", "doc_id"]).take(row).append_column("start", [start])
+    spans = (
+        runs.add_column(0, "home", pa.nulls(len(row), pa.int64()))
+        .append_column("bytes", pa.nulls(len(row), pa.binary()))
+        .append_column("stop", [start + sizes])
+        .filter(repeated & runs["key"].is_valid().to_numpy())
     )
-    later = windows.join(per_key(windows, "window", first=F.min("doc_id")), "window")
-    stop = (F.col("start") + length).alias("stop")
-    return later.where(F.col("doc_id") > F.col("first")).select("key", "start", stop)
+    unsure = ~repeated & shard["split"].to_numpy()[row]
+    if gram is None or not unsure.any():
+        return spans
+    copies = excerpts(data, places[unsure], sizes[unsure])
+    passages = divide_homes(runs.filter(unsure).append_column("bytes", copies), length, gram)
+    return pa.concat_tables([spans, passages], promote_options="default")
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:

@@ -6,11 +6,13 @@ import random
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rollbook.llm import queries
+from rollbook.llm import passages, queries, substrings
+from rollbook.llm.routing import Butterfly, Items, unpack
 from rollbook.llm.substrings import remove_repeated_substrings
 from rollbook.llm.suffix_arrays import longest_previous_factors, previous_smaller
 from tests.llm.corpora import awkward, documents, prose, stored_documents
@@ -101,6 +103,37 @@ def test_passages_in_most_documents_are_split_over_shards(spark, length):
     check(spark, data, length, shard_bytes=8000)
 
 
+def test_a_string_that_crowds_even_its_own_home_is_judged_against_a_witness(spark, monkeypatch):
+    rounds, judge = [], substrings._judge
+    monkeypatch.setattr(substrings, "_judge", lambda *some: rounds.append(some[2]) or judge(*some))
+    refrain, chance = prose(0, 12), random.Random(0)
+    verses = [f"{chance.getrandbits(24):x}{refrain}" for _ in range(300)]
+    data = [(5, "".join(verses[:150]), "s"), (2, refrain[:55], "s")]
+    data += [(5 + n % 40, verse, "s") for n, verse in enumerate(verses[150:])]
+    check(spark, data, shard_bytes=12_000)
+    assert rounds == [24, 37, 43, 50, None]
+
+
+def test_anchors_that_take_several_hops_find_the_same_passages(spark, monkeypatch):
+    monkeypatch.setattr(passages, "FAN_OUT", 2)
+    check(spark, [(n, prose(n % 17, 30) + prose(100 + n, 30), "s") for n in range(60)])
+
+
+@pytest.mark.parametrize("nodes", [7, 40, 200])
+def test_messages_grow_with_the_nodes_and_not_with_their_pairs(nodes):
+    routes, everyone = Butterfly(nodes, fan_out=16), np.arange(nodes)
+    held = {node: Items(everyone, everyone, np.full(nodes, node)) for node in range(nodes)}
+    for hop in range(routes.hops):
+        messages = pa.concat_tables(routes.send(node, items, hop) for node, items in held.items())
+        assert messages.num_rows <= 16 * nodes
+        to = messages["node"].to_numpy()
+        held = {node: unpack(messages.filter(to == node)) for node in np.unique(to).tolist()}
+    assert sorted(held) == list(range(nodes))
+    for node, (origins, addresses, senders) in held.items():
+        assert sorted(origins) == list(range(nodes))
+        assert (origins == senders).all() and (addresses == node).all()
+
+
 def test_the_report_on_the_sample(spark, sample):
     folder = sample / "sf0.001"
     expected = [
