@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,6 +37,11 @@ def time_literal(moment: Moment) -> Column:
     return F.lit(to_datetime(moment).isoformat()).cast("timestamp_ntz")
 
 
+def day_literal(day: date) -> Column:
+    """A day as a column, also if it lies in the first centuries, which ``F.lit`` refuses."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def parse_day_first(text: Column) -> Column:
     """Day-first text as a time, or null if it has another shape or names no real time."""
     iso = F.regexp_replace(text, DAY_FIRST_PATTERN, DAY_FIRST_AS_ISO)

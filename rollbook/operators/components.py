@@ -19,6 +19,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     surround a hub. What is left once it fits a task is labeled directly. Links with a null end
     or with equal ends are ignored.
     """
+    return counted_components(links)[0]
+
+
+def counted_components(links: DataFrame) -> tuple[DataFrame, int]:
+    """The ``connected_components``, and the number of nodes, counted while they are written."""
     remaining, count = _tidy(links.toDF("a", "b"))
     merges: list[DataFrame] = []
     while count > task_rows(links.sparkSession):
@@ -36,7 +41,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         labels = leaders.join(known, "leader", "left").select(
             "node", F.coalesce("component", "leader").alias("component")
         )
-    return materialize(labels)
+    return materialize_counted(labels)
 
 
 def _tidy(links: DataFrame) -> tuple[DataFrame, int]:

@@ -13,6 +13,8 @@ any length, which no fixed number of windows can follow. They are resolved in fo
    consecutive *slices* that run in parallel from assumed opening balances. The slices before the
    first wrong assumption are proved and put aside, and the others run again. Every pass proves at
    least one more, so this ends with the exact serial result, typically after two or three passes.
+   Two kinds of chain would pass a wrong assumption on from slice to slice: key changes of a missing
+   row, and inserts that share id and name in turn. Both are followed to their ends between passes.
 """
 
 from __future__ import annotations
@@ -20,9 +22,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rollbook.operators.changes import DELETE, ORDER, changes_key, is_action, per_touched_key
-from rollbook.operators.components import connected_components
-from rollbook.operators.grouping import having_key, per_key, stack
+from rollbook.operators.alternation import claims_on, foresee_runs
+from rollbook.operators.changes import (
+    DELETE,
+    INSERT,
+    ORDER,
+    changes_key,
+    is_action,
+    per_touched_key,
+)
+from rollbook.operators.components import connected_components, counted_components
+from rollbook.operators.grouping import having_key, join_where_given, per_key, stack
 from rollbook.operators.kernels import decide_in_order
 from rollbook.operators.timeline import Timeline
 from rollbook.scratch import materialize, materialize_counted
@@ -34,8 +44,8 @@ _ROW = ("label", "expires", "cargo")
 _STORED = ("at_old_id", "at_new_id", "namesakes")
 
 
-def settle(statements: DataFrame, stored: DataFrame) -> DataFrame:
-    """Return ``(seq, verdict, cargo)`` as if the statements ran one at a time.
+def settle(statements: DataFrame, stored: DataFrame, *keep: str) -> DataFrame:
+    """Return ``(seq, verdict, cargo, *keep)`` as if the statements ran one at a time.
 
     ``statements`` are changes that lack no key, and ``stored`` has the ``id`` of each existing row.
     Instead of a row image, both have three columns, null where they are not needed:
@@ -48,28 +58,32 @@ def settle(statements: DataFrame, stored: DataFrame) -> DataFrame:
         Anything that stays with a row through updates. The result has that of the changed row.
     """
     known = materialize(_with_stored(statements, stored))
-    clusters = connected_components(_rivalries(known)).toDF("seq", "cluster")
-    alone = known.join(clusters, "seq", "left_anti")
-    contested = known.join(clusters, "seq")
+    clusters, rivals = counted_components(_rivalries(known))
+    # Spark would add this filter to only one of the two joins, which then could not share a side.
+    clusters = clusters.toDF("seq", "cluster").where(F.isnotnull("cluster"))
+    clustered = known.join(clusters, "seq", "left")
+    alone, contested = clustered.where(F.isnull("cluster")), clustered.where(F.isnotnull("cluster"))
 
-    timeline = Timeline(contested, "cluster", ORDER, balance=False)
+    timeline = Timeline(contested, "cluster", ORDER, balance=False, size=rivals)
     pieces = timeline.with_slice(contested, "slice")
     whole = pieces.where(F.col("slice") == 0)
     decided = [_decide_alone(alone), _decide(whole, _stored_balances(whole))]
     if timeline.has_hot_keys:
-        decided += _decide_slices(materialize(pieces.where(F.col("slice") > 0)))
-    return stack(*[part.select(*_RESULT) for part in decided])
+        decided += _decide_slices(pieces.where(F.col("slice") > 0))
+    return stack(*[part.select(*_RESULT, *keep) for part in decided])
 
 
 def _with_stored(statements: DataFrame, stored: DataFrame) -> DataFrame:
     """Add the stored rows at both ids, and as ``namesakes`` how many stored rows have the label."""
     rows = stored.select("id", F.struct(*_ROW))
-    labelled = stored.where(F.isnotnull("label"))
-    return (
-        statements.join(rows.toDF("old_id", "at_old_id"), "old_id", "left")
-        .join(rows.toDF("new_id", "at_new_id"), "new_id", "left")
-        .join(per_key(labelled, "label", namesakes=F.count("*")), "label", "left")
-    )
+    holdings = {
+        "old_id": rows.toDF("old_id", "at_old_id"),
+        "new_id": rows.toDF("new_id", "at_new_id"),
+        "label": per_key(stored.where(F.isnotnull("label")), "label", namesakes=F.count("*")),
+    }
+    for key, held in holdings.items():
+        statements = join_where_given(statements, held, key, spread="seq")
+    return statements
 
 
 def _rivalries(known: DataFrame) -> DataFrame:
@@ -77,9 +91,7 @@ def _rivalries(known: DataFrame) -> DataFrame:
 
     Ids and labels are hashed into one kind of claim; a collision only merges two clusters.
     """
-    named = ("old_id", "new_id", "label", "at_old_id.label")
-    hashes = [F.when(F.isnotnull(name), F.xxhash64(name)) for name in named]
-    claims = known.select("seq", F.explode(F.array(*hashes)).alias("claim")).dropna()
+    claims = known.select("seq", claims_on("old_id", "new_id", "label", "at_old_id.label"))
     return claims.join(per_key(claims, "claim", first=F.min("seq")), "claim").select("seq", "first")
 
 
@@ -124,6 +136,7 @@ def _decide_slices(pieces: DataFrame) -> list[DataFrame]:
 
     Returns what each pass proved. Those slices are neither read nor written by later passes.
     """
+    pieces, named_inserts = materialize_counted(pieces, is_action(INSERT) & F.isnotnull("label"))
     initial = materialize(_stored_balances(pieces).distinct())
     believed = pieces.withColumn("verdict", F.lit(APPLIED))
     is_open = F.col("slice") >= F.col("first_wrong")
@@ -146,6 +159,8 @@ def _decide_slices(pieces: DataFrame) -> list[DataFrame]:
         initial = materialize(left.join(wrong, "cluster").where(is_open).drop("first_wrong"))
         pieces = materialize(pieces.join(wrong, "cluster").where(is_open).drop("first_wrong"))
         believed = _without_phantoms(decided.where(is_open), initial)
+        if named_inserts:
+            believed = foresee_runs(pieces, initial, believed)
 
 
 def _without_phantoms(decided: DataFrame, initial: DataFrame) -> DataFrame:

@@ -42,3 +42,13 @@ def stack(first: DataFrame, *others: DataFrame) -> DataFrame:
     for other in others:
         first = first.unionByName(other, allowMissingColumns=True)
     return first
+
+
+def join_where_given(rows: DataFrame, other: DataFrame, key: str, spread: str) -> DataFrame:
+    """Left-join on a ``key`` that many rows lack, without sending all of those to one task.
+
+    They match nothing, and are dealt out by their ``spread`` column instead.
+    """
+    stand_in = F.coalesce(key, F.col(spread).cast(rows.schema[key].dataType))
+    matches = (stand_in == F.col("_other")) & F.isnotnull(key)
+    return rows.join(other.withColumnRenamed(key, "_other"), matches, "left").drop("_other")

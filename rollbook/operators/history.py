@@ -3,32 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.times import Moment, time_literal, to_datetime
 from rollbook.operators.changes import (
-    DELETE,
-    INSERT,
     ORDER,
-    UPDATE,
-    WRITES,
     differences,
-    is_action,
     key_events,
     live_rows,
     net_patch,
     stored_events,
 )
 from rollbook.operators.grouping import having_key, latest_per_key, stack
-from rollbook.operators.statements import statement_statuses, was_applied
 from rollbook.operators.timeline import Timeline
-from rollbook.operators.validate import with_parent_flag
-from rollbook.scratch import materialize, materialize_counted
-from rollbook.spec import FOREIGN_KEY, TableSpec
-from rollbook.statuses import APPLIED, IGNORED, NOT_FOUND, NO_MATCH, NULL_ID
 
 
 def up_to(moment: Moment) -> Column:
@@ -39,7 +28,7 @@ def up_to(moment: Moment) -> Column:
 def restore_as_of(changes: DataFrame, moment: Moment | None = None) -> DataFrame:
     """The table after all changes up to and including ``moment``, trusting each of them.
 
-    An UPDATE sets its row even if the log lost the INSERT. ``replay_log`` is the strict form.
+    An UPDATE sets its row even if the log lost the INSERT. ``replay`` has the strict form.
     """
     return live_rows(net_patch(changes if moment is None else changes.where(up_to(moment))))
 
@@ -121,94 +110,3 @@ def lookup_as_of(events: DataFrame, probes: DataFrame, time: str = "at") -> Data
     event = F.when(~F.col("is_probe"), F.struct("seq", "row"))
     matched = timeline.previous(merged(having_key(events, probes, "id")), match=event)
     return matched.where("is_probe").select("probe.*", "match")
-
-
-def _is_conflict() -> Column:
-    return ~F.col("status").isin(APPLIED, NO_MATCH, IGNORED)
-
-
-class Replay(NamedTuple):
-    """The outcome of every entry of a log that was replayed under the table's rules."""
-
-    outcomes: DataFrame
-
-    @property
-    def table(self) -> DataFrame:
-        """The rows that the applied entries leave."""
-        return restore_as_of(self.outcomes.where(was_applied()))
-
-    def first_conflict(self) -> DataFrame:
-        """The first entry that broke a rule, if any, and the number of ``rows_before`` it.
-
-        Up to that entry, skipping conflicts and aborting on them are the same thing.
-        """
-        first = self.outcomes.where(_is_conflict()).agg(F.min(F.struct(*ORDER))).scalar()
-        growth = F.when(is_action(INSERT), 1).when(is_action(DELETE), -1)
-        totals = self.outcomes.where(F.struct(*ORDER) <= first).agg(
-            F.max(F.struct(*ORDER, "new_id", "status")).alias("conflict"),
-            F.zeroifnull(F.sum(F.when(was_applied(), growth))).alias("rows_before"),
-        )
-        return totals.where(F.isnotnull("conflict")).select("conflict.*", "rows_before")
-
-
-class Restore(NamedTuple):
-    """The restored ``table`` and no row in ``conflict``, or None and the first conflict."""
-
-    table: DataFrame | None
-    conflict: DataFrame
-
-
-def replay_log(changes: DataFrame, spec: TableSpec, parent: DataFrame | None = None) -> Replay:
-    """Replay a log that may have gaps into an empty table, skipping what conflicts.
-
-    An entry's status is the first that applies: 'ignored' for an unknown action, 'no_match' for
-    an UPDATE or DELETE of an absent row, the conflicts 'null_id', missing parent and
-    'duplicate_id', and otherwise 'applied'.
-    """
-    return Replay(materialize(_replayed(changes, spec, parent)))
-
-
-def dry_run(changes: DataFrame, spec: TableSpec, parent: DataFrame | None = None) -> DataFrame:
-    """The ``first_conflict`` of a replay, without writing the outcome of every entry."""
-    return _first_conflict(_replayed(changes, spec, parent))
-
-
-def strict_restore(changes: DataFrame, spec: TableSpec, parent: DataFrame | None = None) -> Restore:
-    """Replay a log into an empty table, all or nothing.
-
-    The outcomes are reduced to one row per key before anything is written. Only a log that has a
-    conflict is gone through again, to tell which came first.
-    """
-    outcomes, failed = _replayed(changes, spec, parent), F.col("failed")
-    telling = outcomes.withColumn("failed", _is_conflict()).where(was_applied() | failed)
-    # A conflict over a null id needs some key, or it would leave no event.
-    keyed = telling.withColumn("new_id", F.coalesce("new_id", F.when(failed, 0)))
-    last = latest_per_key(key_events(keyed, "failed"), ["id", "failed"], ORDER).drop(*ORDER)
-    patch, conflicts = materialize_counted(last.where(F.isnotnull("row") | failed), failed)
-    if conflicts:
-        return Restore(None, _first_conflict(outcomes))
-    sound = Replay(changes.withColumn("status", F.lit(APPLIED)))
-    return Restore(live_rows(patch), sound.first_conflict().limit(0))
-
-
-def _first_conflict(outcomes: DataFrame) -> DataFrame:
-    resizes = was_applied() & is_action(INSERT, DELETE)
-    telling = outcomes.where(resizes | _is_conflict()).select(*ORDER, "action", "new_id", "status")
-    return Replay(materialize(telling)).first_conflict()
-
-
-def _replayed(changes: DataFrame, spec: TableSpec, parent: DataFrame | None) -> DataFrame:
-    checked, fault = changes, F.when(F.isnull("new_id"), NULL_ID)
-    if parent is not None:
-        checked = with_parent_flag(changes, parent, f"after.{spec.foreign_key}")
-        fault = fault.when(~F.col("has_parent"), spec.refusal(FOREIGN_KEY).status)
-    fault = F.when(is_action(INSERT, UPDATE), fault)
-    statements = materialize(checked.select(*changes.columns, fault.alias("fault")))
-
-    empty = changes.limit(0).select(F.col("new_id").alias(spec.key), "after.*")
-    status = (
-        F.when(~is_action(*WRITES), IGNORED)
-        .when(F.col("status") == NOT_FOUND, NO_MATCH)
-        .otherwise(F.col("status"))
-    )
-    return statement_statuses(empty, statements, spec).withColumn("status", status)

@@ -1,4 +1,4 @@
-"""The two loops that run in Python, each on one bounded piece of work that Spark prepared.
+"""The loops that run in Python, each on one bounded piece of work that Spark prepared.
 
 The module uses only constants from the package and is sent along with the task, so executors need
 NumPy, pandas and Arrow but not the library itself.
@@ -37,6 +37,20 @@ def label_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     yield pa.record_batch({"node": nodes, "component": nodes[root]})
 
 
+def leave_block(links: pa.Table) -> pa.Table:
+    """Follow each ``node``'s parents to the first without a row: ``(node, root, depth)``."""
+    links = links.sort_by("node")
+    nodes, root = links["node"].to_numpy(), links["parent"].to_numpy().copy()
+    depth = np.ones_like(nodes)
+    while True:
+        at = np.searchsorted(nodes, root).clip(max=len(nodes) - 1)
+        inside = nodes[at] == root
+        if not inside.any():
+            return pa.table({"node": nodes, "root": root, "depth": depth})
+        depth[inside] += depth[at[inside]]
+        root[inside] = root[at[inside]]
+
+
 class _Row(NamedTuple):
     label: str | None
     expires: int | None

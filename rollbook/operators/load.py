@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.changes import INSERT
+from rollbook.operators.grouping import stack
 from rollbook.operators.keys import fill_missing_ids
 from rollbook.operators.schema import apply_defaults, conform_schema
 from rollbook.operators.statements import verdicts_in_order
@@ -57,21 +58,25 @@ def validated_load(
     else:
         checked, start = fill_missing_ids(with_fault(fitted, spec, parent), spec.key, order, start)
 
+    sound = checked.where(F.isnull("fault")).drop("fault")
+    if spec.unique_name is None:
+        winners = first_claims(sound, existing, spec.key, order)
+        decided = checked.join(winners.withColumn("verdict", F.lit(APPLIED)), order, "left")
+    else:
+        faulty = checked.where(F.isnotnull("fault"))
+        decided = stack(faulty, _with_verdicts(existing, sound, spec, order))
+
     status = (
         F.when(F.isnotnull("fault"), F.col("fault"))
         .when(F.col("verdict") == APPLIED, ACCEPTED)
         .when(F.col("verdict") == DUPLICATE_NAME, spec.refusal(UNIQUE_NAME).status)
         .otherwise(spec.refusal(UNIQUE_KEY).status)
     )
-    verdicts = _verdicts(existing, checked.where(F.isnull("fault")), spec, order)
-    outcomes = checked.join(verdicts, order, "left").select(*fitted.columns, status.alias("status"))
-    return Load(with_refusal(outcomes, spec), start)
+    return Load(with_refusal(decided.select(*fitted.columns, status.alias("status")), spec), start)
 
 
-def _verdicts(existing: DataFrame, sound: DataFrame, spec: TableSpec, order: str) -> DataFrame:
+def _with_verdicts(existing: DataFrame, sound: DataFrame, spec: TableSpec, order: str) -> DataFrame:
     """With one unique column the first claim wins. With two, a claim can lose on the other one."""
-    if spec.unique_name is None:
-        return first_claims(sound, existing, spec.key, order).withColumn("verdict", F.lit(APPLIED))
     inserts = sound.select(
         F.lit(None).cast("timestamp_ntz").alias("at"),
         F.col(order).alias("seq"),
@@ -79,5 +84,7 @@ def _verdicts(existing: DataFrame, sound: DataFrame, spec: TableSpec, order: str
         F.lit(None).cast(spec.columns[spec.key]).alias("old_id"),
         F.col(spec.key).alias("new_id"),
         F.struct(spec.unique_name).alias("after"),
+        F.struct("*").alias("request"),
     )
-    return verdicts_in_order(existing, inserts, spec).select(F.col("seq").alias(order), "verdict")
+    verdicts = verdicts_in_order(existing, inserts, spec, carried=("request",))
+    return verdicts.select("request.*", "verdict")

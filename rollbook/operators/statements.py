@@ -105,7 +105,7 @@ def run_statements(
     elif expires:
         decided = _decide_expiring(table, statements, spec, expires)
     elif key_changes:
-        decided = _decide_key_changes(table, statements, spec)
+        decided = _decide_key_changes(table, statements, spec, statements.where(_is_sound()))
     else:
         decided = statements
     timeline, visits = _visit_keys(table, statements, decided, spec.key, expires)
@@ -114,10 +114,20 @@ def run_statements(
     return _outcomes(visits, found.alias("before"))
 
 
-def statement_statuses(table: DataFrame, statements: DataFrame, spec: TableSpec) -> DataFrame:
-    """The outcomes without ``before``, for a table whose only unique column is its key."""
-    decided = _decide_key_changes(table, statements, spec)
-    return _outcomes(_visit_keys(table, statements, decided, spec.key, expires=None)[1])
+def statement_statuses(
+    table: DataFrame,
+    statements: DataFrame,
+    spec: TableSpec,
+    unchecked: DataFrame,
+    size: int | None = None,
+) -> DataFrame:
+    """The outcomes without ``before``, for a table whose only unique column is its key.
+
+    ``unchecked`` has the same statements without their faults, and is read instead wherever only
+    keys matter. ``size`` is their number, if known.
+    """
+    decided = _decide_key_changes(table, statements, spec, unchecked)
+    return _outcomes(_visit_keys(table, unchecked, decided, spec.key, size=size)[1])
 
 
 def _is_sound() -> Column:
@@ -156,14 +166,16 @@ def _decide_expiring(
     return statements.join(verdicts.drop("cargo"), "seq", "left")
 
 
-def _decide_key_changes(table: DataFrame, statements: DataFrame, spec: TableSpec) -> DataFrame:
-    """Give the sound key changes their ``verdict``.
+def _decide_key_changes(
+    table: DataFrame, statements: DataFrame, spec: TableSpec, candidates: DataFrame
+) -> DataFrame:
+    """Give the sound key changes, all of which are among the ``candidates``, their ``verdict``.
 
     They depend only on each other and on the inserts and deletes of the keys that they trade.
     """
     trades = (_is_sound() & changes_key()).eqNullSafe(True)
     takes_or_frees = statements.where(_is_sound() & ~F.col("old_id").eqNullSafe(F.col("new_id")))
-    contested = _addressing(takes_or_frees, per_touched_key(statements.where(trades)))
+    contested = _addressing(takes_or_frees, per_touched_key(candidates.where(changes_key())))
     verdicts = verdicts_in_order(table, contested, spec).drop("cargo")
     return stack(statements.where(trades).join(verdicts, "seq"), statements.where(~trades))
 
@@ -174,8 +186,12 @@ def verdicts_in_order(
     spec: TableSpec,
     kept: tuple[str, ...] = (),
     expires: str | None = None,
+    carried: tuple[str, ...] = (),
 ) -> DataFrame:
-    """``(seq, verdict, cargo)`` for statements without a fault, as ``contention`` decides them."""
+    """``(seq, verdict, cargo)`` for statements without a fault, as ``contention`` decides them.
+
+    The statements' ``carried`` columns come along, which saves joining the verdicts back.
+    """
 
     def claims(image: str) -> list[Column]:
         cargo = F.struct(*[f"{image}.{name}" for name in kept]) if kept else F.lit(False)
@@ -186,8 +202,9 @@ def verdicts_in_order(
         ]
 
     return settle(
-        sound.select(*ORDER, "action", "old_id", "new_id", *claims("after")),
+        sound.select(*ORDER, "action", "old_id", "new_id", *claims("after"), *carried),
         as_patch(table, spec.key).select("id", *claims("row")),
+        *carried,
     )
 
 
@@ -200,7 +217,12 @@ def _sets() -> Column:
 
 
 def _visit_keys(
-    table: DataFrame, statements: DataFrame, decided: DataFrame, key: str, expires: str | None
+    table: DataFrame,
+    statements: DataFrame,
+    decided: DataFrame,
+    key: str,
+    expires: str | None = None,
+    size: int | None = None,
 ) -> tuple[Timeline, DataFrame]:
     """Line up each key's stored row and statements, and tell whether each finds the key ``taken``.
 
@@ -220,7 +242,7 @@ def _visit_keys(
         visited = F.when(moved, F.array("old_id", "new_id")).otherwise(visited)
     visits = stack(decided.withColumn("id", F.explode(visited)), stored)
 
-    timeline = Timeline(addressed, "id", ORDER)
+    timeline = Timeline(addressed, "id", ORDER, size=size)
     certain = F.coalesce(verdict == APPLIED, is_action(INSERT, DELETE) & F.isnull("fault"))
     leaves = F.struct(_sets().alias("taken"), _field("after", expires, "bigint").alias("expires"))
     visits = timeline.previous(visits, found=F.when(certain, leaves))

@@ -58,17 +58,24 @@ class Timeline:
 
     A key is cut if it would keep one task busy long after the others. Without ``balance``, that
     happens only if it has more than ``task_rows``. Rows that tie in ``order`` are never cut apart,
-    so the order should end in a column that tells them apart.
+    so the order should end in a column that tells them apart. A caller who knows a ``size`` that no
+    key exceeds saves the sample, if a task can take that many rows.
     """
 
     def __init__(
-        self, rows: DataFrame, key: str, order: Sequence[str], balance: bool = True
+        self,
+        rows: DataFrame,
+        key: str,
+        order: Sequence[str],
+        balance: bool = True,
+        size: int | None = None,
     ) -> None:
         self._key = key
         self._order = list(order)
         self._place = F.struct(*order)
         places = rows.select(F.struct(key).alias("key"), self._place.alias("place"))
-        self._levels = _search_tree(_cuts(places, balance))
+        fits = size is not None and size <= task_rows(rows.sparkSession)
+        self._levels = [] if fits else _search_tree(_cuts(places, balance))
 
     @property
     def has_hot_keys(self) -> bool:

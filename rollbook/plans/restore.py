@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 from rollbook.functions.times import Moment, time_literal, to_datetime
 from rollbook.operators import history
 from rollbook.operators.changes import apply_patch, net_patch
-from rollbook.operators.statements import was_applied
+from rollbook.operators.replay import replay_log
 from rollbook.plans.moments import LATER_RESTORE_POINT, MONTH_STARTS, RESTORE_POINT
 from rollbook.scratch import fresh_folder, result_only
 from rollbook.sources.catalog import Catalog, Source
 from rollbook.sources.runs import Run, commit_once
 from rollbook.steps.bookkeeping import replace_students_and_recount
-from rollbook.steps.entries import as_entries, drop_entries_since
-from rollbook.steps.feeds import read_history, without_names
+from rollbook.steps.entries import drop_entries_since
+from rollbook.steps.feeds import read_history, replay_history
 from rollbook.steps.reports import OUTCOMES, QUARANTINE
 from rollbook.tables import GROUPS, LOG, STUDENTS
 
@@ -70,17 +70,15 @@ def restore_students(
 
     def work(run: Run) -> None:
         cutoff = to_datetime(call_time or datetime.now())
-        groups = run.read(GROUPS)
-        changes = read_history(run.base, until=moment)
-        table, conflict = history.strict_restore(changes, STUDENTS, groups)
-        run.report("conflict", _conflict_report(conflict))
-        run.notes["restored"] = table is not None
-        if table is None:
+        replay = replay_history(run.base, until=moment)
+        run.report("conflict", _conflict_report(replay.first_conflict()))
+        run.notes["restored"] = not replay.conflicts
+        if replay.conflicts:
             return
         recent = run.base.read(LOG, first=cutoff.date())
         if not recent.where(F.col(LOG.dated_by) >= time_literal(cutoff)).isEmpty():
             drop_entries_since(run, cutoff)
-        replace_students_and_recount(run, table)
+        replace_students_and_recount(run, replay.table)
 
     times = {"moment": to_datetime(moment), "call_time": call_time}
     version = commit_once(spark, source, target, "restore_students", work, **times)
@@ -94,12 +92,29 @@ def restore_first_conflict(spark: SparkSession, source: Source) -> DataFrame:
     ``rows_before`` is the size of the table at that point. A sound log gives no row.
     """
     tables = Catalog(spark, source)
-    changes = without_names(read_history(tables))
     return result_only(
-        spark, lambda: _conflict_report(history.dry_run(changes, STUDENTS, tables.read(GROUPS)))
+        spark, lambda: _conflict_report(replay_history(tables, names=False).first_conflict())
     )
 
 
+def restore_until_conflict(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
+    """Restore the latest state that the log reaches under the table's rules.
+
+    That is the table just before the first conflicting entry, which goes to the report
+    ``conflict``. No restore to a moment can stop there if other entries have the same time. The
+    groups are recounted and the log is left as it is. Returns the restored students.
+    """
+
+    def work(run: Run) -> None:
+        replay = replay_history(run.base)
+        run.report("conflict", _conflict_report(replay.first_conflict()))
+        replace_students_and_recount(run, replay.table_before_conflict())
+
+    return commit_once(spark, source, target, "restore_until_conflict", work).read(STUDENTS)
+
+
 def replay_log_outcomes(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
@@ -110,11 +125,10 @@ def replay_log_outcomes(
     """
 
     def work(run: Run) -> None:
-        replay = history.replay_log(read_history(run.base), STUDENTS, run.read(GROUPS))
-        entries = as_entries(replay.outcomes.withColumn("before", F.col("after")), "seq", "status")
-        run.report(OUTCOMES, entries.select(F.col("seq").alias("log_id"), "status"))
-        skipped = entries.where(~was_applied()).withColumnRenamed("seq", "id")
-        run.report(QUARANTINE, skipped.select(*LOG.columns, "status"))
+        replay = replay_log(read_history(run.base), STUDENTS, run.read(GROUPS))
+        run.report(OUTCOMES, replay.outcomes.select(F.col("seq").alias("log_id"), "status"))
+        skipped = replay.skipped.select(F.col("seq").alias(LOG.key), "status")
+        run.report(QUARANTINE, run.read(LOG).join(skipped, LOG.key))
         replace_students_and_recount(run, replay.table)
 
     return commit_once(spark, source, target, "replay_log_outcomes", work).report(OUTCOMES)

@@ -17,7 +17,8 @@ from rollbook.tables import GROUPS, SEQUENCES, STUDENTS
 def read_sequences(catalog: Catalog) -> dict[str, int]:
     """The next value of every sequence. One that was never saved starts at 1."""
     values = [F.coalesce(F.max(name), F.lit(1)).alias(name) for name in SEQUENCES.columns]
-    return catalog.read_or_empty(SEQUENCES).agg(*values).first().asDict()
+    # The table has a single row, so a shuffle would only cost a further job.
+    return catalog.read_or_empty(SEQUENCES).coalesce(1).agg(*values).first().asDict()
 
 
 def next_ids(run: Run) -> dict[str, int]:

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.times import Moment, to_datetime
 from rollbook.operators.changes import DELETE, INSERT, UPDATE, as_changes, is_action
 from rollbook.operators.history import up_to
+from rollbook.operators.replay import Replay, replay_until_conflict
 from rollbook.sources.catalog import Catalog
 from rollbook.spec import TableSpec
-from rollbook.tables import LOG
+from rollbook.tables import GROUPS, LOG, STUDENTS
 
 
 def read_feed(catalog: Catalog, spec: TableSpec, *actions: str) -> DataFrame:
@@ -72,3 +75,15 @@ def read_history(
 def without_names(changes: DataFrame) -> DataFrame:
     """The changes without the students' names, which then are neither read nor shuffled."""
     return changes.withColumn("after", F.struct("after.group_id"))
+
+
+def replay_history(catalog: Catalog, until: Moment | None = None, names: bool = True) -> Replay:
+    """Replay the log up to ``until`` under the students' rules, as far as its first conflict."""
+    end = to_datetime(until).date() if until else date.max
+
+    def read_days(first: date | None, last: date | None) -> DataFrame:
+        changes = log_changes(catalog.read(LOG, first, min(last or end, end)))
+        changes = changes if names else without_names(changes)
+        return changes.where(up_to(until)) if until else changes
+
+    return replay_until_conflict(read_days(None, None), STUDENTS, catalog.read(GROUPS), read_days)

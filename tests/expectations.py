@@ -92,6 +92,7 @@ EXPECTED = {
         serial.restore_students, until=datetime(2025, 2, 8, 17, 8, 39, 726561)
     ),
     restore.restore_first_conflict: serial.restore_first_conflict,
+    restore.restore_until_conflict: serial.restore_until_conflict,
     restore.replay_log_outcomes: serial.replay_log_outcomes,
     restore.roll_forward_restore: restore_sql.ROLLED_FORWARD_STUDENTS,
     restore.monthly_student_snapshots: restore_sql.MONTHLY_SNAPSHOTS,

@@ -251,6 +251,12 @@ def restore_students(tables, until):
     return [(*row, True) for row in flat(replay(tables, until)[0])]
 
 
+def restore_until_conflict(tables):
+    stops = [(time, key) for key, time, *_ in restore_first_conflict(tables)]
+    log = [e for e in tables["students_log"] if not stops or (e["action_date"], e["id"]) < stops[0]]
+    return flat(replay(tables | {"students_log": log})[0])
+
+
 def _both_tables(students, groups, marks):
     for key, name, group in flat(students):
         yield "students", key, name, group, None, marks.get(("students", key))

@@ -9,9 +9,11 @@ from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rollbook.scratch import materialize, scratch_space
 from rollbook.sources import files
 from rollbook.sources.catalog import MANIFEST
 from rollbook.tables import GROUPS, STUDENTS
@@ -101,3 +103,40 @@ def losing_shuffles(spark):
             over.set()
         striking.result()
     assert struck
+
+
+@contextmanager
+def scratch_sizes(spark):
+    """Give a list that has, once the block ends, the rows of each scratch table that it wrote."""
+    sizes = []
+    with scratch_space(spark):
+        own = local_path(materialize(spark.range(0)).inputFiles()[0]).parent
+        yield sizes
+        for table in set(own.parent.iterdir()) - {own}:
+            sizes.append(sum(pq.read_metadata(part).num_rows for part in table.glob("part-*")))
+
+
+@contextmanager
+def work_done(spark):
+    """Give a counter that ends up with the block's ``jobs`` and rows ``read`` and ``shuffled``.
+
+    Nothing else may run in the process meanwhile.
+    """
+    context, totals = spark.sparkContext._jsc.sc(), Counter()
+    first = context.dagScheduler().numTotalJobs()
+    yield totals
+    context.listenerBus().waitUntilEmpty()
+    jobs = range(first, context.dagScheduler().numTotalJobs())
+    tracker = spark.sparkContext.statusTracker()
+    totals["jobs"] = len(jobs)
+    for stage in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
+        metrics = context.statusStore().lastStageAttempt(stage)
+        totals.update(read=metrics.inputRecords(), shuffled=metrics.shuffleWriteRecords())
+
+
+def session_with(spark, settings):
+    """A new session that differs from ``spark`` in these settings."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, str(value))
+    return session

@@ -6,7 +6,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from rollbook.operators.changes import capture_changes
-from rollbook.operators.history import replay_log, restore_as_of, strict_restore
+from rollbook.operators.history import restore_as_of
+from rollbook.operators.replay import replay_log, strict_restore
 from rollbook.plans import changelog, restore, roster, sql_access, students, undo
 from rollbook.plans.moments import LATER_RESTORE_POINT, RESTORE_POINT
 from rollbook.sources.catalog import Catalog
