@@ -31,6 +31,7 @@ from rollbook.plans import (
     roster,
     sequences,
     sql_access,
+    storage,
     students,
     undo,
     values,
@@ -52,6 +53,7 @@ _JOB_MODULES = (
     repair,
     roster,
     changelog,
+    storage,
     restore,
     undo,
     history,

@@ -46,6 +46,16 @@ def sql_literal(value: Column, data_type: T.DataType) -> Column:
     return F.coalesce(literal, F.lit("NULL"))
 
 
+def quoted(text: str) -> str:
+    """Text as a literal of Spark SQL, in which a backslash escapes."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def identifier(name: str) -> str:
+    """A name or a path as an identifier of Spark SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def is_missing(value: Column) -> Column:
     """Whether a value is null or empty text. Spaces are a value like any other."""
     return value.isNull() | (value.cast("string") == "")

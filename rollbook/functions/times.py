@@ -48,6 +48,11 @@ def parse_day_first(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{DAY_FIRST_PATTERN}\z"), iso.try_cast("timestamp_ntz"))
 
 
+def epoch_second(time: Column) -> Column:
+    """The whole seconds from the start of 1970 to a time. A later time never has fewer."""
+    return (time - time_literal("1970-01-01")).cast("bigint")
+
+
 def hour_start(time: Column) -> Column:
     """The first instant of the clock hour. ``date_trunc`` would go through the session's zone."""
     zero = F.lit(0)

@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.operators.digests import where_unequal
 from rollbook.operators.grouping import having_key, lacking_key, latest_per_key, stack
 
 INSERT = "INSERT"
@@ -123,6 +124,13 @@ def differences(pairs: DataFrame) -> DataFrame:
     )
 
 
+def compare_rows(before: DataFrame, after: DataFrame, key: str = "id") -> DataFrame:
+    """The changes between two states of a table, from a join of all their rows."""
+    old = as_patch(before, key).withColumnRenamed("row", "before")
+    new = as_patch(after, key).withColumnRenamed("row", "after")
+    return differences(old.join(new, "id", "full"))
+
+
 def capture_changes(
     before: DataFrame, after: DataFrame, key: str = "id", key_changes: DataFrame | None = None
 ) -> DataFrame:
@@ -130,10 +138,11 @@ def capture_changes(
 
     A row that got another key shows as a DELETE and an INSERT, unless ``key_changes`` pairs the
     two. No two changes touch the same key, so they can be replayed in any order.
+
+    Only key ranges with unequal digests are joined, so the shuffle follows the changes, while both
+    states are read twice. Where most ranges differ, ``compare_rows`` gives the same for less.
     """
-    old = as_patch(before, key).withColumnRenamed("row", "before")
-    new = as_patch(after, key).withColumnRenamed("row", "after")
-    changes = differences(old.join(new, "id", "full"))
+    changes = compare_rows(*where_unequal(before, after, key), key)
     return changes if key_changes is None else pair_key_changes(changes, key_changes)
 
 

@@ -13,7 +13,7 @@ def per_key(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
 
     Adaptive execution splits a hot join partition only if both sides come straight from a
     shuffle. Returning the key as an aggregate makes the join shuffle this small side again instead
-    of reusing the aggregation's partitioning.
+    of reusing the aggregation's partitioning. That also lets a table in buckets stay where it is.
     """
     named = [column.alias(name) for name, column in aggregates.items()]
     grouped = rows.groupBy(F.col(key).alias("_group"))

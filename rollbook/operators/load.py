@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 from typing import NamedTuple
 
@@ -37,7 +38,7 @@ class Load(NamedTuple):
 
 
 def validated_load(
-    existing: DataFrame,
+    existing: DataFrame | Callable[[DataFrame], DataFrame],
     batch: DataFrame,
     spec: TableSpec,
     order: str,
@@ -50,6 +51,9 @@ def validated_load(
     id. With None, every row must bring its key. A row's status is its first broken rule: column
     rules, then the foreign key to ``parent``, the key and the unique name. A rejected row claims
     neither its key nor its name.
+
+    ``existing`` is the table, or a function that is shown the sound rows with their final keys and
+    fetches at least the stored rows that share a key or a unique name with one.
     """
     fitted = conform_schema(apply_defaults(batch, spec.defaults), spec, keep_others=True)
     if start is None:
@@ -59,6 +63,8 @@ def validated_load(
         checked, start = fill_missing_ids(with_fault(fitted, spec, parent), spec.key, order, start)
 
     sound = checked.where(F.isnull("fault")).drop("fault")
+    if callable(existing):
+        existing = existing(sound)
     if spec.unique_name is None:
         winners = first_claims(sound, existing, spec.key, order)
         decided = checked.join(winners.withColumn("verdict", F.lit(APPLIED)), order, "left")

@@ -50,7 +50,7 @@ def update_by_key(table: DataFrame, requests: DataFrame, key: str, order: str) -
     'not_found' and have the row's ``final`` values.
     """
     assigned = [name for name in table.columns if name != key and name in requests.columns]
-    last = requests.groupBy(key).agg(F.max_by(F.struct(*assigned), order).alias("final"))
+    last = per_key(requests, key, final=F.max_by(F.struct(*assigned), order))
     hits = materialize(last.join(table.select(key), key))
     matched = F.isnotnull("final")
     assignments = {name: F.col("final")[name] for name in assigned}
@@ -109,7 +109,7 @@ def delete_by_key(table: DataFrame, requests: DataFrame, key: str, order: str) -
     The first request for a stored key is 'deleted' and has the ``removed`` row. All others are
     'not_found'.
     """
-    firsts = requests.groupBy(key).agg(F.min(order).alias(order))
+    firsts = per_key(requests, key, **{order: F.min(order)})
     hits = firsts.join(table, key).select(order, F.struct(*table.columns).alias("removed"))
     status = F.when(F.isnotnull("removed"), DELETED).otherwise(NOT_FOUND)
     outcomes = requests.join(hits, order, "left")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import is_even, parity_verdict
+from rollbook.operators.key_cover import near_keys
 
 
 def filter_rows(
@@ -18,8 +19,11 @@ def filter_rows(
 
 
 def lookup_by_key(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """Extend each row of ``keys`` by the table's row, and by whether there is one as ``found``."""
-    joined = keys.join(table.withColumn("found", F.lit(True)), key, "left")
+    """Extend each row of ``keys`` by the table's row, and by whether there is one as ``found``.
+
+    The wanted keys reach the table's scan, so a few of them read only the row groups that have one.
+    """
+    joined = keys.join(near_keys(table, keys, key).withColumn("found", F.lit(True)), key, "left")
     others = [name for name in table.columns if name != key]
     return joined.select(*keys.columns, F.isnotnull("found").alias("found"), *others)
 

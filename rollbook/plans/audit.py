@@ -19,8 +19,9 @@ from rollbook.operators.changes import (
     lacks_key,
 )
 from rollbook.operators.counters import recount_children
+from rollbook.operators.digests import RANGE_BITS, unequal_ranges
 from rollbook.operators.grouping import stack
-from rollbook.operators.history import with_prior_event
+from rollbook.operators.history import restore_as_of, with_prior_event
 from rollbook.operators.selection import count_where
 from rollbook.operators.validate import (
     allowed_values,
@@ -172,6 +173,20 @@ def audit_change_feed(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def diverging_id_ranges(
+    spark: SparkSession, source: Source, range_bits: int = RANGE_BITS
+) -> DataFrame:
+    """Tell in which ranges of 2 ** ``range_bits`` ids the stored students and the log disagree.
+
+    It compares digests and shuffles no stored student, so it suits a frequent check. Each range has
+    its numbers of ``stored`` and ``logged`` students; ``reconcile_students_with_log`` has the rows.
+    """
+    tables = Catalog(spark, source)
+    logged = restore_as_of(read_history(tables))
+    ranges = unequal_ranges(tables.read(STUDENTS), logged, STUDENTS.key, range_bits)
+    return ranges.toDF("first_id", "last_id", "stored", "logged")
+
+
 def reconcile_students_with_log(spark: SparkSession, source: Source) -> DataFrame:
     """Show where the stored students differ from the replayed log: what a restore would lose."""
     tables = Catalog(spark, source)

@@ -137,3 +137,11 @@ INTEGRITY_REPORT = "\nUNION ALL\n".join(
         ("students_log", "missing_id", _LACKS_ID),
     )
 )
+
+DIVERGING_ID_RANGES = f"""
+SELECT coalesce(s.id, l.id) & -256 AS first_id, first_id + 255 AS last_id,
+       count(s.id) AS stored, count(l.id) AS logged
+FROM students s FULL JOIN {replayed()} l ON l.id = s.id
+GROUP BY first_id
+HAVING bool_or(s.name IS DISTINCT FROM l.name OR s.group_id IS DISTINCT FROM l.group_id)
+"""

@@ -15,6 +15,7 @@ from rollbook.operators.changes import (
     UPDATE,
     WRITES,
     capture_changes,
+    compare_rows,
     is_action,
     live_rows,
     net_patch,
@@ -75,6 +76,7 @@ def store_log_by_day(
 ) -> DataFrame:
     """Store the log in one folder per day, so that restores open only the days they need.
 
+    Within a day the entries are in time order, so a few hours are read without the others.
     Storing days again replaces their folders, which also gathers entries that were appended late.
     Day folders outside ``first_day`` to ``last_day`` are kept. Returns the log as read back.
     """
@@ -154,7 +156,7 @@ def restore_correction_entries(
 
     def work(run: Run) -> None:
         restored = history.restore_as_of(read_history(run.base, until=moment))
-        corrections = materialize(capture_changes(run.read(STUDENTS), restored))
+        corrections = materialize(compare_rows(run.read(STUDENTS), restored))
         log_differences(run, corrections, logged_at)
 
     times = {"moment": moment, "logged_at": logged_at}
@@ -183,9 +185,7 @@ def filter_log_entries(
     until: Moment = LATER_RESTORE_POINT,
 ) -> DataFrame:
     """List the deletes and id changes in a time range: the entries that retired a student id."""
-    log = Catalog(spark, source).read(LOG, to_datetime(after).date(), to_datetime(until).date())
-    time = F.col("action_date")
-    in_range = (time > time_literal(after)) & (time <= time_literal(until))
+    log = Catalog(spark, source).read_period(LOG, after, until)
     renumbers = is_action(UPDATE) & (F.col("old_student_id") != F.col("new_student_id"))
     columns = ["id", "action", "old_student_id", "new_student_id", "action_date"]
-    return filter_rows(log, in_range & (is_action(DELETE) | renumbers), columns)
+    return filter_rows(log, is_action(DELETE) | renumbers, columns)

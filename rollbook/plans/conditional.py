@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.times import Moment
-from rollbook.operators.changes import DELETE, INSERT, UPDATE, capture_changes
+from rollbook.operators.changes import DELETE, INSERT, UPDATE, compare_rows
 from rollbook.operators.counters import adjust_child_counts
 from rollbook.operators.grouping import having_key, lacking_key, per_key, stack
 from rollbook.operators.mutate import cascade_delete
@@ -226,7 +226,7 @@ def _delete(tables: _Tables, number: int, statement: Statement) -> DataFrame:
         students, cascaded = materialize_counted(cascade.removed)
         removed.append(_named(matched, GROUPS))
     tables.rows[STUDENTS.name] = materialize(lacking_key(everyone, students, "id"))
-    tables.follow(number, capture_changes(students, students.limit(0)))
+    tables.follow(number, compare_rows(students, students.limit(0)))
     tables.note(number, matched=count, cascaded=cascaded)
     return stack(_named(students, STUDENTS), *removed).withColumn("deleted_by", F.lit(number))
 

@@ -7,8 +7,9 @@ each table, which may lie in earlier versions, and the job's reports.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 from typing import Any
 
@@ -16,8 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rollbook.functions.times import Moment, epoch_second, time_literal, to_datetime
 from rollbook.operators.changes import apply_patch
+from rollbook.operators.key_cover import KeyCover, cover_keys, near_keys
 from rollbook.sources import files
+from rollbook.sources.arrangements import NAME_HASH, SECOND, name_hash, scan_buckets
 from rollbook.spec import TableSpec
 
 MANIFEST = "_manifest.json"
@@ -35,12 +39,34 @@ class Layout:
         patch: The path of the rows that a stream has changed or removed since the parts.
         patched_batches: How many batches that patch sums up.
         maxima: The largest values of some columns, as text, where the last writer knew them.
+        buckets: Into how many buckets of the key every part is written, if any.
+        first_keys: The parts that are key ranges, each with its first key.
     """
 
     parts: dict[str, str | None] = field(default_factory=dict)
     patch: str | None = None
     patched_batches: int = 0
     maxima: dict[str, str] = field(default_factory=dict)
+    buckets: int | None = None
+    first_keys: dict[str, int] = field(default_factory=dict)
+
+    def but(self, **changes: Any) -> Layout:
+        """The same layout with some attributes changed."""
+        return replace(self, **changes)
+
+    @property
+    def unranged(self) -> list[str]:
+        """The parts that may hold any key."""
+        return [path for path in self.parts if path not in self.first_keys]
+
+    def ranges_of(self, cover: KeyCover) -> list[str]:
+        """The key ranges to which the covered keys belong, whether they are stored or not."""
+        paths = sorted(self.first_keys, key=self.first_keys.get)
+        borders = [self.first_keys[path] for path in paths[1:]]
+        reached = set()
+        for low, high in cover.spans:
+            reached.update(paths[bisect_right(borders, low) : bisect_right(borders, high) + 1])
+        return sorted(reached)
 
     def paths(self, first: date | None = None, last: date | None = None) -> list[str]:
         """The parts that may hold rows dated from ``first`` to ``last``."""
@@ -108,10 +134,41 @@ class Catalog:
     ) -> DataFrame:
         """A table's rows. Day folders before ``first`` or after ``last`` are not opened."""
         layout = self.layout(spec)
-        rows = scan_table(self.spark, spec, *layout.paths(first, last))
-        if layout.patch:
-            return apply_patch(rows, scan_patch(self.spark, spec, layout.patch), key=spec.key)
-        return rows
+        return self._patched(spec, self._scan(spec, layout.paths(first, last)))
+
+    def read_keys(self, spec: TableSpec, keys: DataFrame) -> DataFrame:
+        """At least the rows whose key is in ``keys``. Other key ranges are not opened."""
+        layout, cover = self.layout(spec), cover_keys(keys, spec.key)
+        rows = self._scan(spec, layout.unranged + layout.ranges_of(cover))
+        return self._patched(spec, rows).where(cover.condition(spec.key))
+
+    def read_names(self, spec: TableSpec, names: DataFrame) -> DataFrame:
+        """At least the rows whose unique name is in ``names``, ignoring case."""
+        layout = self.layout(spec)
+        rows = self._scan(spec, layout.unranged)
+        if layout.first_keys:
+            hashed = scan_table(self.spark, spec.extended(NAME_HASH), *layout.first_keys)
+            wanted = near_keys(hashed, names.select(name_hash(spec)), NAME_HASH)
+            rows = rows.unionByName(wanted.drop(NAME_HASH))
+        return self._patched(spec, rows)
+
+    def read_period(
+        self, spec: TableSpec, after: Moment | None = None, until: Moment | None = None
+    ) -> DataFrame:
+        """The rows dated later than ``after`` and up to ``until``.
+
+        Other day folders are not opened, and the pages of other hours are not read.
+        """
+        paths = self.layout(spec).paths(*[at and to_datetime(at).date() for at in (after, until)])
+        stored = scan_table(self.spark, spec.extended(SECOND), *paths)
+        time, second, within = F.col(spec.dated_by), F.col(SECOND), F.lit(True)
+        if after:
+            stored = stored.where(second.isNull() | (second >= epoch_second(time_literal(after))))
+            within &= time > time_literal(after)
+        if until:
+            stored = stored.where(second.isNull() | (second <= epoch_second(time_literal(until))))
+            within &= time <= time_literal(until)
+        return self._patched(spec, stored.drop(SECOND)).where(within)
 
     def read_or_empty(self, spec: TableSpec) -> DataFrame:
         """A table's rows, or no rows if nothing has written the table yet."""
@@ -144,6 +201,16 @@ class Catalog:
         """Where that job put output other than tables, such as a script or a model."""
         return self._output("folders", name)
 
+    def _scan(self, spec: TableSpec, paths: list[str]) -> DataFrame:
+        if paths and (buckets := self.layout(spec).buckets):
+            return scan_buckets(self.spark, spec, paths, buckets)
+        return scan_table(self.spark, spec, *paths)
+
+    def _patched(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+        if patch := self.layout(spec).patch:
+            return apply_patch(rows, scan_patch(self.spark, spec, patch), key=spec.key)
+        return rows
+
     def _output(self, kind: str, name: str) -> Any:
         outputs = self.manifest.get(kind, {})
         if name not in outputs:

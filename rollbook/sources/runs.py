@@ -23,11 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rollbook.functions.times import epoch_second
 from rollbook.operators.changes import apply_patch, as_patch, combine_patches
-from rollbook.scratch import fresh_folder, scratch_space
+from rollbook.operators.key_cover import cover_keys, has_integer_key
+from rollbook.scratch import fresh_folder, materialize, scratch_space
 from rollbook.session import task_rows
 from rollbook.sources import files
-from rollbook.sources.catalog import DAY, MANIFEST, Catalog, Layout, Source, scan_patch
+from rollbook.sources.arrangements import SECOND, bloom_filters, write_buckets, write_ranges
+from rollbook.sources.catalog import DAY, MANIFEST, Catalog, Layout, Source, scan_patch, scan_table
 from rollbook.spec import TableSpec
 from rollbook.tables import STORED
 
@@ -41,9 +44,25 @@ DAY_WRITERS = 8
 logger = logging.getLogger(__name__)
 
 
-def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Write Parquet to a folder that must not exist yet, optionally with a subfolder per value."""
-    rows.write.parquet(path, mode="errorifexists", partitionBy=partition_by)
+def write_table(
+    rows: DataFrame,
+    path: str,
+    partition_by: str | None = None,
+    key: str | None = None,
+    buckets: int | None = None,
+) -> None:
+    """Write Parquet to a folder that must not exist yet.
+
+    ``partition_by`` makes a subfolder per value. The ``key`` gets Bloom filters, and instead of
+    subfolders the rows may be dealt into that many sorted ``buckets`` of it.
+    """
+    if not buckets:
+        writer = rows.write.options(**bloom_filters(key)) if key else rows.write
+        writer.parquet(path, mode="errorifexists", partitionBy=partition_by)
+    elif key and not partition_by:
+        write_buckets(rows, path, key, buckets)
+    else:
+        raise ValueError("Buckets need a key, and cannot be combined with subfolders.")
 
 
 def gather_days(rows: DataFrame, spec: TableSpec, size: int) -> DataFrame:
@@ -67,35 +86,53 @@ class Run:
 
     def __init__(self, base: Catalog, target: str, incremental: bool, continues: bool) -> None:
         self.spark = base.spark
-        self.base = base
         self.incremental = incremental
-        self.continues = continues
-        previous = base.manifest if continues else {}
-        self.notes: dict[str, Any] = dict(previous.get("notes", {}))
         self._target = target
         self._attempt = uuid.uuid4().hex[:12]
         self._pool = ThreadPoolExecutor(CONCURRENT_WRITES)
         self._writes: dict[str, Future] = {}
-        self._inherited = [*(spec.name for spec in STORED), *previous.get("tables", {})]
         self._tables: dict[str, Layout] = {}
-        self._reports: dict[str, Any] = dict(previous.get("reports", {}))
+        self._reports: dict[str, Any] = {}
         self._folders: dict[str, str] = {}
+        self._looked_up: set[str] = set()
+        self.build_on(base, continues)
+
+    def build_on(self, base: Catalog, continues: bool) -> None:
+        """Go on from ``base``, keeping only the reports that this run has added to already."""
+        self.base = base
+        self.continues = continues
+        previous = base.manifest if continues else {}
+        self.notes: dict[str, Any] = dict(previous.get("notes", {}))
+        self._inherited = [*(spec.name for spec in STORED), *previous.get("tables", {})]
+        begun = {name: report for name, report in self._reports.items() if name in self._writes}
+        self._reports = previous.get("reports", {}) | begun
 
     def read(self, spec: TableSpec) -> DataFrame:
         """A table as it was before this run."""
         return self.base.read(spec)
 
-    def replace(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Make ``rows`` the table.
+    def look_up(self, spec: TableSpec, keys: DataFrame) -> DataFrame:
+        """At least the table's rows with these keys, and for a stream's batch few others.
+
+        Such a stream stores the table in key ranges when it first changes it.
+        """
+        if not self.incremental:
+            return self.read(spec)
+        self._looked_up.add(spec.name)
+        return self.base.read_keys(spec, keys)
+
+    def replace(self, spec: TableSpec, rows: DataFrame, buckets: int | None = None) -> None:
+        """Make ``rows`` the table, in as many ``buckets`` as it had unless a number is given.
 
         Columns that the table does not declare stay in its files. Readers of the table ignore
         them, and a report with the table's name shows them, so large tables are written once.
         """
         if missing := set(spec.columns) - set(rows.columns):
             raise ValueError(f"The rows for {spec.name} lack {sorted(missing)}.")
-        self._tables[spec.name] = Layout({self._path(spec.name): None})
+        buckets = buckets or self._layout(spec).buckets
+        self._tables[spec.name] = Layout({self._path(spec.name): None}, buckets=buckets)
         self._reports.pop(spec.name, None)
-        self.report(spec.name, rows)
+        self.report(spec.name, rows, key=spec.key, buckets=buckets)
 
     def append(self, spec: TableSpec, rows: DataFrame, **maxima: object) -> None:
         """Add rows with new keys, without copying the table.
@@ -103,26 +140,52 @@ class Run:
         Dated rows go into day folders, so they should be in time order or gathered by day.
         ``maxima`` saves later runs from scanning the whole table for its largest values.
         """
-        layout = self.base.find(spec.name) or Layout()
+        layout = self._layout(spec)
         rows = rows.select(*spec.columns)
-        if layout.patch:
+        if layout.patch or spec.name in self._looked_up:
             self.merge(spec, as_patch(rows, spec.key))
         else:
-            kept = Layout(layout.parts, maxima={name: str(top) for name, top in maxima.items()})
+            kept = layout.but(maxima={name: str(top) for name, top in maxima.items()})
             self._add_parts(spec, kept, rows, by_day=spec.dated_by is not None)
 
     def merge(self, spec: TableSpec, patch: DataFrame) -> None:
-        """Set and clear rows. A stream extends the table's patch, and applies it only at times."""
-        layout = self.base.find(spec.name) or Layout()
-        if not self.incremental or layout.patched_batches >= MAX_PATCHED_BATCHES:
+        """Set and clear rows.
+
+        A stream extends the table's patch and applies it only at times, to key ranges unless the
+        table is in buckets.
+        """
+        layout = self._layout(spec)
+        suits_ranges = has_integer_key(patch, "id") and not layout.buckets
+        needs_ranges = suits_ranges and spec.name in self._looked_up and layout.unranged
+        if self.incremental and layout.patched_batches < MAX_PATCHED_BATCHES and not needs_ranges:
+            path, count = self._path(spec.name), layout.patched_batches + 1
+            self._tables[spec.name] = layout.but(patch=path, patched_batches=count, maxima={})
+            self._reports.pop(spec.name, None)
+            self._start(spec.name, partial(write_table, self._pending(spec, patch)))
+        elif suits_ranges and (self.incremental or layout.first_keys):
+            self.merge_into_ranges(spec, patch)
+        else:
             self.replace(spec, apply_patch(self.base.read_or_empty(spec), patch, key=spec.key))
-            return
-        if layout.patch:
-            patch = combine_patches(scan_patch(self.spark, spec, layout.patch), patch)
-        path, batches = self._path(spec.name), layout.patched_batches + 1
-        self._tables[spec.name] = Layout(layout.parts, path, batches)
+
+    def merge_into_ranges(self, spec: TableSpec, patch: DataFrame | None = None) -> None:
+        """Bring the table wholly into key ranges, rewriting only those that gain or lose a row."""
+        layout = self._layout(spec)
+        if patch is None:
+            patch = as_patch(scan_table(self.spark, spec), spec.key)
+        patch, touched = materialize(self._pending(spec, patch)), []
+        if layout.first_keys:
+            loose = scan_table(self.spark, spec, *layout.unranged).select(spec.key)
+            touched = layout.ranges_of(cover_keys(patch.select("id").union(loose), "id"))
+        kept = {path: layout.first_keys[path] for path in layout.first_keys.keys() - touched}
+        old = scan_table(self.spark, spec, *touched, *layout.unranged)
+        rows = apply_patch(old, patch, key=spec.key)
+
+        def write(path: str) -> None:
+            first_keys = kept | write_ranges(rows, path, spec, between=sorted(kept.values()))
+            self._tables[spec.name] = Layout(dict.fromkeys(first_keys), first_keys=first_keys)
+
         self._reports.pop(spec.name, None)
-        self._start(spec.name, partial(write_table, patch.select("id", "row")))
+        self._start(spec.name, write)
 
     def rewrite_days(
         self,
@@ -144,8 +207,11 @@ class Run:
         changed = gather_days(change(rows), spec, rows.count()) if by_day else change(rows)
         self._add_parts(spec, Layout(others), changed, by_day)
 
-    def report(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Write rows that describe this run, and that later jobs do not inherit."""
+    def report(self, name: str, rows: DataFrame, **arrangement: Any) -> None:
+        """Write rows that describe this run, and that later jobs do not inherit.
+
+        The ``arrangement`` is passed on to ``write_table``.
+        """
         earlier = self._reports.get(name, {})
         batches = earlier.get("batches", 0)
         paths = self._merge_parts(name, rows.schema, earlier.get("paths", []), batches)
@@ -154,7 +220,7 @@ class Run:
             "paths": [*paths, self._path(name)],
             "batches": batches + 1,
         }
-        self._start(name, partial(write_table, rows, partition_by=partition_by))
+        self._start(name, partial(write_table, rows, **arrangement))
 
     def written(self, name: str) -> DataFrame:
         """Wait for a report or a replaced table, and return it from its files."""
@@ -198,6 +264,15 @@ class Run:
         self.spark.sparkContext.cancelJobsWithTag(self._attempt)
         self._pool.shutdown()
 
+    def _layout(self, spec: TableSpec) -> Layout:
+        return self.base.find(spec.name) or Layout()
+
+    def _pending(self, spec: TableSpec, patch: DataFrame) -> DataFrame:
+        """Everything that the table's parts lack: its earlier patch, if any, and this one."""
+        if earlier := self._layout(spec).patch:
+            return combine_patches(scan_patch(self.spark, spec, earlier), patch)
+        return patch.select("id", "row")
+
     def _path(self, name: str) -> str:
         return f"{self._target}/{name}/{self._attempt}"
 
@@ -229,13 +304,16 @@ class Run:
     def _add_parts(self, spec: TableSpec, kept: Layout, rows: DataFrame, by_day: bool) -> None:
         def write(path: str) -> None:
             if by_day:
-                write_table(rows.withColumn(DAY, F.col(spec.dated_by).cast("date")), path, DAY)
+                time = F.col(spec.dated_by)
+                dated = rows.withColumns({DAY: time.cast("date"), SECOND: epoch_second(time)})
+                write_table(dated.sortWithinPartitions(DAY, SECOND), path, DAY)
                 names = files.list_names(self.spark, path, f"{DAY}=")
                 added = {f"{path}/{name}": _iso_day(name.partition("=")[2]) for name in names}
             else:
-                write_table(rows, path)
+                looked_up_by = None if spec.dated_by else spec.key
+                write_table(rows, path, key=looked_up_by, buckets=kept.buckets)
                 added = {path: None}
-            self._tables[spec.name] = Layout(kept.parts | added, maxima=kept.maxima)
+            self._tables[spec.name] = kept.but(parts=kept.parts | added)
 
         self._start(spec.name, write)
 

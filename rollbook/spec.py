@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from rollbook.statuses import DUPLICATE_ID, DUPLICATE_NAME
 
@@ -80,6 +80,10 @@ class TableSpec:
         """Every column but the key."""
         return [name for name in self.columns if name != self.key]
 
+    def extended(self, column: str, kind: str = "bigint") -> TableSpec:
+        """The same table with one more column."""
+        return replace(self, columns={**self.columns, column: kind})
+
     def refusal(self, rule: str) -> Refusal:
         """How this table reports a violation of ``rule``."""
         return self.refusals.get(rule, DEFAULT_REFUSALS[rule])

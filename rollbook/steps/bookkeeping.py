@@ -1,4 +1,4 @@
-"""Keeping the id sequences and the groups' counters."""
+"""Keeping the id sequences and the groups' counters, and listing the stored rows."""
 
 from __future__ import annotations
 
@@ -9,9 +9,22 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.changes import as_patch
 from rollbook.operators.counters import adjust_child_counts, recount_children
+from rollbook.operators.grouping import stack
 from rollbook.sources.catalog import Catalog
 from rollbook.sources.runs import Run
-from rollbook.tables import GROUPS, SEQUENCES, STUDENTS
+from rollbook.spec import TableSpec
+from rollbook.tables import GROUPS, KEYED, SEQUENCES, STUDENTS
+
+
+def keyed_tables(catalog: Catalog) -> list[TableSpec]:
+    """Those of the students, groups and values that are there."""
+    return [spec for spec in KEYED if catalog.find(spec.name)]
+
+
+def keyed_rows(catalog: Catalog) -> DataFrame:
+    """All students, groups and values with their ``table_name``, and nulls in foreign columns."""
+    tables = {spec.name: catalog.read_or_empty(spec) for spec in KEYED}
+    return stack(*[rows.select(F.lit(of).alias("table_name"), "*") for of, rows in tables.items()])
 
 
 def read_sequences(catalog: Catalog) -> dict[str, int]:
@@ -39,7 +52,8 @@ def adjust_counters(run: Run, students: DataFrame, left: str | None, joined: str
         (F.col(left) if left else F.lit(None).cast("bigint")).alias("left"),
         F.col(joined).alias("joined"),
     )
-    groups = adjust_child_counts(run.read(GROUPS), moves, "id", "c_val", "left", "joined")
+    stored = run.look_up(GROUPS, moves.select(F.explode(F.array("left", "joined")).alias("id")))
+    groups = adjust_child_counts(stored, moves, "id", "c_val", "left", "joined")
     if run.incremental:
         run.merge(GROUPS, as_patch(groups.where(F.col("change") != 0).drop("change")))
     else:

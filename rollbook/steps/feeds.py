@@ -65,11 +65,7 @@ def read_history(
     catalog: Catalog, after: Moment | None = None, until: Moment | None = None
 ) -> DataFrame:
     """The logged changes later than ``after`` and up to ``until``, opening only those days."""
-    first, last = (moment and to_datetime(moment).date() for moment in (after, until))
-    changes = log_changes(catalog.read(LOG, first, last))
-    if after is not None:
-        changes = changes.where(~up_to(after))
-    return changes if until is None else changes.where(up_to(until))
+    return log_changes(catalog.read_period(LOG, after, until))
 
 
 def without_names(changes: DataFrame) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.times import Moment
-from rollbook.operators.changes import WRITES, is_action, net_patch
+from rollbook.operators.changes import WRITES, is_action, net_patch, per_touched_key
+from rollbook.operators.grouping import having_key
 from rollbook.operators.load import Load, validated_load
 from rollbook.operators.schema import apply_defaults
 from rollbook.operators.statements import (
@@ -16,6 +19,8 @@ from rollbook.operators.statements import (
     was_applied,
 )
 from rollbook.operators.validate import with_refusal
+from rollbook.scratch import materialize
+from rollbook.sources.arrangements import NAME_HASH, name_hash
 from rollbook.sources.runs import Run
 from rollbook.spec import TableSpec
 from rollbook.statuses import SKIPPED, UNKNOWN_ACTION
@@ -38,10 +43,10 @@ def set_aside_others(run: Run, requests: DataFrame, spec: TableSpec) -> None:
 def load_requests(run: Run, inserts: DataFrame, spec: TableSpec) -> None:
     """Load inserts into a table, with outcomes, quarantine, sequence and the groups' counters."""
     sequences = next_ids(run)
-    groups = run.read(GROUPS) if spec.foreign_key else None
+    groups, stored = _groups_of(run, inserts, spec), partial(_stored_rivals, run, spec)
     batch = apply_defaults(inserts, spec.defaults).select("request_no", *spec.columns)
     outcomes, sequences[spec.sequence] = validated_load(
-        run.read(spec), batch, spec, "request_no", sequences[spec.sequence], groups
+        stored, batch, spec, "request_no", sequences[spec.sequence], groups
     )
     save_sequences(run, sequences)
     load = Load(run.keep(OUTCOMES, outcomes))
@@ -57,13 +62,15 @@ def apply_requests(run: Run, requests: DataFrame, spec: TableSpec) -> DataFrame:
     Returns the applied changes.
     """
     sequences = next_ids(run)
-    groups = run.read(GROUPS) if spec.foreign_key else None
+    groups = _groups_of(run, requests, spec)
     statements, sequences[spec.sequence] = request_statements(
         requests.where(is_action(*WRITES)), spec, "request_no", sequences[spec.sequence], groups
     )
     save_sequences(run, sequences)
     key_changes = "new_id" in requests.columns
-    outcomes = run_statements(run.read(spec), statements, spec, key_changes=key_changes)
+    named = per_touched_key(statements).select(F.col("id").alias(spec.key), "after.*")
+    stored = _stored_rivals(run, spec, named)
+    outcomes = run_statements(stored, statements, spec, key_changes=key_changes)
     readable = with_refusal(outcomes.withColumn(spec.key, F.col("new_id")), spec).select(
         F.col("seq").alias("request_no"),
         "action",
@@ -89,3 +96,19 @@ def apply_student_batch(run: Run, requests: DataFrame, logged_at: Moment | None
     applied = apply_requests(run, requests, STUDENTS)
     adjust_counters(run, applied, "before.group_id", "after.group_id")
     append_as_latest(run, as_entries(applied, "seq"), ["seq"], logged_at)
+
+
+def _groups_of(run: Run, requests: DataFrame, spec: TableSpec) -> DataFrame | None:
+    if not spec.foreign_key:
+        return None
+    return run.look_up(GROUPS, requests.select(F.col(spec.foreign_key).alias(GROUPS.key)))
+
+
+def _stored_rivals(run: Run, spec: TableSpec, rows: DataFrame) -> DataFrame:
+    """At least the stored rows that share a key or a unique name with one of ``rows``."""
+    by_key = run.look_up(spec, rows)
+    if not (run.incremental and spec.unique_name):
+        return by_key
+    named = run.base.read_names(spec, rows).select("*", name_hash(spec))
+    by_name = having_key(named, rows.select(name_hash(spec)), NAME_HASH).drop(NAME_HASH)
+    return materialize(having_key(by_key, rows, spec.key).unionByName(by_name).distinct())

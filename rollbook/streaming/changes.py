@@ -21,7 +21,8 @@ from rollbook.spec import TableSpec
 from rollbook.steps.entries import log_captured_changes
 from rollbook.steps.feeds import feed_changes, group_moves, log_changes
 from rollbook.steps.reports import NEW_ENTRIES
-from rollbook.streaming.runner import BATCH, Step, Stream, first_arrivals
+from rollbook.streaming.arrivals import BATCH, first_arrivals
+from rollbook.streaming.runner import Step, Stream
 from rollbook.tables import GROUPS, LOG, STUDENTS, STUDENT_CHANGES
 
 CURRENT_STUDENTS = TableSpec(

@@ -3,10 +3,16 @@
 They run the same steps as the batch jobs, once per micro-batch, so neither batch boundaries nor
 restarts change the result. Each takes an ``inbox`` folder that senders deliver files to. Without
 one, it works off the source's own table in ``installments``.
+
+Requests may reach an inbox in any order. Those within ``window`` numbers of the highest wait for
+lower ones that are still missing, and a run with a window of 0 releases them. A request that comes
+later still is put in its place by redoing the batches since, which may revise their answers.
 """
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,13 +59,11 @@ def _accepted(stream: Stream, columns: dict[str, str]) -> DataFrame:
     return outcomes.where(F.col("status") == ACCEPTED).drop("status")
 
 
-def _load(
-    stream: Stream, requests: TableSpec, table: TableSpec, inbox: str | None, installments: int
-) -> DataFrame:
+def _load(stream: Stream, requests: TableSpec, table: TableSpec, *delivery: Any) -> DataFrame:
     def step(run: Run, batch: DataFrame) -> None:
         load_requests(run, batch.where(is_action(INSERT)), table)
 
-    stream.drain_in_order(requests, step, inbox, installments)
+    stream.drain_in_order(requests, step, *delivery)
     return _accepted(stream, {"request_no": "bigint", **table.columns})
 
 
@@ -69,10 +73,11 @@ def stream_load_students(
     target: str | None = None,
     inbox: str | None = None,
     installments: int = DEFAULT_INSTALLMENTS,
+    window: int = 0,
 ) -> DataFrame:
     """Validate and load student inserts as they arrive. Returns all that were accepted so far."""
     stream = Stream(spark, source, target, "stream_load_students")
-    return _load(stream, STUDENT_REQUESTS, STUDENTS, inbox, installments)
+    return _load(stream, STUDENT_REQUESTS, STUDENTS, inbox, installments, window)
 
 
 def stream_load_groups(
@@ -81,10 +86,11 @@ def stream_load_groups(
     target: str | None = None,
     inbox: str | None = None,
     installments: int = DEFAULT_INSTALLMENTS,
+    window: int = 0,
 ) -> DataFrame:
     """Validate and load group inserts as they arrive. Returns all that were accepted so far."""
     stream = Stream(spark, source, target, "stream_load_groups")
-    return _load(stream, GROUP_REQUESTS, GROUPS, inbox, installments)
+    return _load(stream, GROUP_REQUESTS, GROUPS, inbox, installments, window)
 
 
 def stream_apply_student_requests(
@@ -93,6 +99,7 @@ def stream_apply_student_requests(
     target: str | None = None,
     inbox: str | None = None,
     installments: int = DEFAULT_INSTALLMENTS,
+    window: int = 0,
 ) -> DataFrame:
     """Apply student requests as they arrive, keeping the table, the counters and the log current.
 
@@ -104,7 +111,7 @@ def stream_apply_student_requests(
         apply_student_batch(run, batch)
 
     stream = Stream(spark, source, target, "stream_apply_student_requests")
-    stream.drain_in_order(STUDENT_REQUESTS, step, inbox, installments)
+    stream.drain_in_order(STUDENT_REQUESTS, step, inbox, installments, window)
     columns = {"request_no": "bigint", "action": "string", "id": "bigint", "status": "string"}
     return stream.report(OUTCOMES, columns)
 
@@ -131,6 +138,7 @@ def stream_parity_balance(
     target: str | None = None,
     inbox: str | None = None,
     installments: int = DEFAULT_INSTALLMENTS,
+    window: int = 0,
 ) -> DataFrame:
     """Apply calls to the value table as they arrive, and publish its parity after each batch.
 
@@ -146,7 +154,7 @@ def stream_parity_balance(
         run.replace(PARITY, _balance(stack(so_far, gone, come)))
 
     stream = Stream(spark, source, target, "stream_parity_balance")
-    latest = stream.drain_in_order(VALUE_REQUESTS, step, inbox, installments)
+    latest = stream.drain_in_order(VALUE_REQUESTS, step, inbox, installments, window)
     if latest is stream.start:
         return _balance(_tallies(latest.read(VALUES), F.col("val"), 1))
     return latest.read(PARITY)

@@ -9,30 +9,30 @@ therefore grows with the number of keys, and is kept in RocksDB rather than on t
 
 from __future__ import annotations
 
+import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.grouping import lacking_key, stack
-from rollbook.scratch import fresh_folder, materialize
+from rollbook.scratch import fresh_folder
 from rollbook.session import is_local
 from rollbook.sources import files
 from rollbook.sources.catalog import Catalog, Source, scan_table
 from rollbook.sources.lines import PLACE, decode_lines, encode_lines, with_place
-from rollbook.sources.runs import Run, commit_once
+from rollbook.sources.runs import Run, commit_once, write_table
 from rollbook.spec import TableSpec
+from rollbook.streaming.arrivals import BATCH, RECEIVED, due_in_order, first_arrivals, is_overdue
 
 Step = Callable[[Run, DataFrame], None]
 
 DEFAULT_INSTALLMENTS = 3
-RECEIVED = "received"
-# The note that tells a step the number of its batch.
-BATCH = "batch"
 
 _VERSION_PREFIX = "batch-"
+_NUDGE_PREFIX = "nudge-"
 # By default, Spark would skip a late file whose modification time is more than a week old.
 _FILE_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -117,32 +117,44 @@ class Stream:
         step: Step,
         inbox: str | None = None,
         installments: int = DEFAULT_INSTALLMENTS,
+        window: int = 0,
         as_text: bool = False,
     ) -> Catalog:
         """Pass numbered input through ``step``, each number once, for jobs that depend on order.
 
-        Whatever is new in ``inbox`` is the next batch, so senders must not deliver a number after
-        a higher one was worked off; it would be applied on arrival. Without an inbox, the source's
-        own table is a backlog in no order. Each call delivers the rows that it has not received
-        yet, in ``installments`` of rising numbers.
+        Whatever is new in ``inbox`` is the next batch. It goes through the reorder buffer of
+        ``due_in_order``, so the order of arrival does not change the result. A later call with a
+        narrower ``window`` releases what need no longer wait. Lines of text are taken as they come,
+        because every export may number them anew.
+
+        Without an inbox, the source's own table is a backlog in no order. Each call delivers the
+        rows that it has not received yet, in ``installments`` of rising numbers.
         """
+        if window < 0 or window and inbox is None:
+            raise ValueError("A window cannot be negative, and only an inbox needs one.")
         folder = inbox or f"{self._target}/inbox"
 
         def deduplicated(run: Run, batch: DataFrame) -> None:
             if as_text:
                 step(run, first_arrivals(run, with_place(batch), spec.key, identity=PLACE))
             else:
-                step(run, first_arrivals(run, batch, spec.key))
+                step(run, due_in_order(run, batch, spec.key, window, self.start))
 
         def drain() -> None:
             reader = self.spark.readStream.options(**_FILE_OPTIONS)
             if as_text:
                 self.drain(decode_lines(reader.text(folder)), deduplicated)
             else:
-                self.drain(reader.schema(spec.schema).parquet(folder), deduplicated)
+                folders = [folder, f"{self._target}/{_NUDGE_PREFIX}*"] if inbox else [folder]
+                self.drain(stack(*map(reader.schema(spec.schema).parquet, folders)), deduplicated)
 
         if inbox is not None:
             drain()
+            if self.latest is not self.start and is_overdue(self.latest, window):
+                # Spark starts a batch only for a new file, so it gets one without rows.
+                nudge = f"{self._target}/{_NUDGE_PREFIX}{uuid.uuid4().hex}"
+                write_table(scan_table(self.spark, spec), nudge)
+                drain()
             return self.latest
         identity = list(spec.columns) if as_text else [spec.key]
         for name, rows in self._pending_installments(spec, identity, installments):
@@ -192,31 +204,6 @@ class Stream:
         return lacking_key(own, seen, "_identity").drop("_identity")
 
 
-def first_arrivals(run: Run, batch: DataFrame, key: str, identity: str | None = None) -> DataFrame:
-    """The rows of a batch that are new, each once. All go to the report ``received``.
-
-    A row is a copy if its number ``key`` has come before, or where numbers can be used again, its
-    ``identity``.
-
-    A streaming ``dropDuplicates`` would send all copies of a row to one task, and hold every number
-    in its state for good. Here copies are merged before the shuffle. Numbers mostly rise, so the
-    earlier ones are consulted only if the batch reaches back into them, and then only from its
-    lowest number on, which lets Parquet skip nearly all of them.
-    """
-    seen = Observation()
-    ends = F.min(key).alias("lowest"), F.max(key).alias("highest")
-    rows = run.keep(RECEIVED, batch.distinct().observe(seen, *ends))
-    lowest, highest = seen.get.get("lowest"), seen.get.get("highest")
-    if lowest is None:
-        return rows
-    reached = run.notes.get("highest_received", lowest - 1)
-    run.notes["highest_received"] = max(reached, highest)
-    if lowest > reached:
-        return rows
-    earlier = run.base.report(RECEIVED).where(F.col(key) >= lowest)
-    return materialize(lacking_key(rows, earlier, identity or key))
-
-
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """While a query starts and copies the settings, fill in those that the session leaves open.

@@ -87,6 +87,9 @@ SEQUENCES = TableSpec(
 # One version of the registry hands these on to the next. All other tables are input.
 STORED = (STUDENTS, GROUPS, LOG, VALUES, SEQUENCES)
 
+# The stored tables whose rows are looked up and changed by key.
+KEYED = (STUDENTS, GROUPS, VALUES)
+
 STUDENT_REQUESTS = TableSpec(
     name="student_requests",
     columns={

@@ -27,6 +27,8 @@ from rollbook.plans import (
     sequences_sql,
     sql_access,
     sql_access_sql,
+    storage,
+    storage_sql,
     students,
     students_sql,
     undo,
@@ -81,6 +83,8 @@ EXPECTED = {
     changelog.write_students_log: changelog_sql.ENTRIES_FOR_CHANGES,
     changelog.import_log_lines: changelog_sql.IMPORT_OUTCOMES,
     changelog.store_log_by_day: changelog_sql.LOG_WITH_DAYS,
+    storage.store_in_buckets: storage_sql.KEYED_ROWS,
+    storage.store_in_key_ranges: storage_sql.KEYED_ROWS,
     examples.trim_after_restore: changelog_sql.TRIMMED_LOG,
     examples.compact_old_history: changelog_sql.COMPACTED_LOG,
     changelog.catch_up_log: changelog_sql.CATCH_UP_ENTRIES,
@@ -120,6 +124,7 @@ EXPECTED = {
     audit.audit_log_gaps: audit_sql.LOG_GAPS,
     audit.audit_change_feed: audit_sql.MISFITTING_CHANGES,
     audit.reconcile_students_with_log: audit_sql.DISAGREEMENTS_WITH_LOG,
+    audit.diverging_id_ranges: audit_sql.DIVERGING_ID_RANGES,
     audit.registry_integrity_report: audit_sql.INTEGRITY_REPORT,
     sequences.sequence_clash_report: sequences_sql.SEQUENCE_CLASHES,
     sequences.advance_sequences: sequences_sql.ADVANCED_SEQUENCES,

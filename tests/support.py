@@ -1,9 +1,10 @@
 """Helpers for comparing results."""
 
+import io
 import threading
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -40,6 +41,12 @@ def assert_rows(result, expected):
     assert not surplus and not missing, f"surplus {surplus[:5]}, missing {missing[:5]}"
 
 
+def plan_of(result, mode="formatted"):
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain(mode)
+    return text.getvalue()
+
+
 def duck(folder=None):
     """An in-process DuckDB connection, with the tables of a plain folder as views."""
     connection = duckdb.connect()
@@ -129,7 +136,9 @@ def work_done(spark):
     jobs = range(first, context.dagScheduler().numTotalJobs())
     tracker = spark.sparkContext.statusTracker()
     totals["jobs"] = len(jobs)
-    for stage in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    # Spark soon forgets the stages that it skipped.
+    for stage in filter(tracker.getStageInfo, stages):
         metrics = context.statusStore().lastStageAttempt(stage)
         totals.update(read=metrics.inputRecords(), shuffled=metrics.shuffleWriteRecords())
 

@@ -1,7 +1,5 @@
 """The physical plans have the shapes that large inputs need."""
 
-import contextlib
-import io
 from datetime import datetime
 
 import pytest
@@ -12,12 +10,7 @@ from rollbook.operators.validate import check_primary_key, with_parent_flag
 from rollbook.plans import changelog, history, sql_access, values
 from rollbook.steps import entries
 from rollbook.streaming.requests import stream_import_log_lines
-
-
-def plan_of(result, mode="formatted"):
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        result.explain(mode)
-    return text.getvalue()
+from tests.support import plan_of
 
 
 def test_parity_reads_one_column_once(spark, tangled):

@@ -123,7 +123,7 @@ def test_an_inbox_spends_no_id_twice_and_drops_no_straggler(spark, make_source,
     for number, delivery in enumerate([[oak, oak], later]):
         write_file(inbox / f"{number}.parquet", "group_requests", delivery)
         accepted = requests.stream_load_groups(spark, source, target, str(inbox))
-    assert_rows(accepted, [(5, 1, "Oak", 0), (2, 2, "Elm", 0)])
+    assert_rows(accepted, [(2, 1, "Elm", 0), (5, 2, "Oak", 0)])
     latest = latest_version(spark, target)
     assert_rows(rows(latest.report("quarantine"), "id", "status"), [(3, "duplicate_name")])
     assert read_sequences(latest)["next_group_id"] == 4
@@ -156,7 +156,7 @@ def test_rows_added_to_the_source_table_are_taken_by_the_next_run(spark, make_so
     write_file(f"{source}/group_requests.parquet", "group_requests", first + added)
     for _ in range(2):
         accepted = requests.stream_load_groups(spark, source, target, installments=1)
-        assert_rows(rows(accepted, "request_no", "id"), [(5, 1), (9, 2), (7, 3), (50, 4)])
+        assert_rows(rows(accepted, "request_no", "id"), [(5, 1), (7, 2), (9, 3), (50, 4)])
 
 
 def test_exports_that_start_anew_or_have_no_numbers(spark, make_source, tmp_path, monkeypatch):
