@@ -29,6 +29,8 @@ from rollbook.plans import (
     repair,
     restore,
     roster,
+    routines,
+    scripts,
     sequences,
     sql_access,
     storage,
@@ -62,6 +64,8 @@ _JOB_MODULES = (
     activity,
     removal_risk,
     sql_access,
+    routines,
+    scripts,
     requests,
     changes,
     examples,

@@ -6,50 +6,74 @@ join, and no Python runs.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.functions.numbers import COMPENSATION_TYPE, MONTHS
+from rollbook.functions.text import quoted
 from rollbook.functions.times import DAY_FIRST_AS_ISO, DAY_FIRST_PATTERN
 from rollbook.operators.changes import key_events
 from rollbook.operators.export import NOT_FOUND_TEMPLATE
-from rollbook.operators.selection import parity_balance
 
 
-def _define(spark: SparkSession, signature: str, returns: str, body: str) -> None:
-    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURNS {returns} RETURN {body}")
+class Routine(NamedTuple):
+    """A SQL function."""
+
+    signature: str
+    returns: str
+    body: str
+
+    def definition(self, schema: str | None = None) -> str:
+        """The statement that stores the function in ``schema``, or else lends it to a session."""
+        named = f"FUNCTION {schema}." if schema else "TEMPORARY FUNCTION "
+        head = f"CREATE OR REPLACE {named}{self.signature}"
+        return f"{head}\nRETURNS {self.returns}\nRETURN {self.body}"
+
+
+PAY_ROUTINE = Routine(
+    "annual_compensation(salary DECIMAL(18, 2), bonus_percent DECIMAL(7, 2))",
+    COMPENSATION_TYPE,
+    f"""if(salary > 0 AND bonus_percent >= 0 AND bonus_percent <= 100,
+          (100 + bonus_percent) * salary * {MONTHS / 100}, NULL)""",
+)
+
+
+def value_routines(view: str, table_name: str) -> list[Routine]:
+    """``value_parity()`` and ``value_insert_statement(id)`` over a view of ``(id, val)``."""
+    whole = "try_cast(val AS BIGINT)"
+    parity = f"""SELECT CASE sign(count_if(even) - count_if(NOT even))
+              WHEN 1 THEN 'TRUE' WHEN -1 THEN 'FALSE' ELSE 'EQUAL' END
+       FROM (SELECT coalesce({whole} = val AND {whole} % 2 = 0, val % 2 = 0) AS even FROM {view})"""
+
+    # The numbers are looked up before they are formatted, so that no text is sorted or shuffled.
+    trimmed = "trim(TRAILING '.' FROM trim(TRAILING '0' FROM string(max(val))))"
+    literal = f"coalesce(if(contains(string(max(val)), '.'), {trimmed}, string(max(val))), 'NULL')"
+    opening = quoted(f"INSERT INTO {table_name} (id, val) VALUES (")
+    insert = f"concat({opening}, max(id), ', ', {literal}, ');')"
+    not_found = quoted(NOT_FOUND_TEMPLATE.format(id="%s", table=table_name.replace("%", "%%")))
+    statement = f"""coalesce((SELECT {insert} FROM {view} WHERE id = wanted),
+                format_string({not_found}, coalesce(string(wanted), '')))"""
+    return [
+        Routine("value_parity()", "STRING", parity),
+        Routine("value_insert_statement(wanted BIGINT)", "STRING", statement),
+    ]
+
+
+def _define(spark: SparkSession, *routine: str) -> None:
+    spark.sql(Routine(*routine).definition())
 
 
 def register_pay_function(spark: SparkSession) -> None:
     """Define ``annual_compensation(salary, bonus_percent)``."""
-    _define(
-        spark,
-        "annual_compensation(salary DECIMAL(18, 2), bonus_percent DECIMAL(7, 2))",
-        COMPENSATION_TYPE,
-        f"""if(salary > 0 AND bonus_percent >= 0 AND bonus_percent <= 100,
-               (100 + bonus_percent) * salary * {MONTHS / 100}, NULL)""",
-    )
+    _define(spark, *PAY_ROUTINE)
 
 
 def register_value_functions(values: DataFrame, table_name: str) -> None:
     """Define ``value_parity()`` and ``value_insert_statement(id)`` over ``values (id, val)``."""
-    spark = values.sparkSession
-    parity_balance(values, "val").createOrReplaceTempView("rollbook_parity")
-    _define(spark, "value_parity()", "STRING", "SELECT verdict FROM rollbook_parity")
-
-    # The numbers are looked up before they are formatted, so that no text is sorted or shuffled.
     values.createOrReplaceTempView("rollbook_values")
-    trimmed = "trim(TRAILING '.' FROM trim(TRAILING '0' FROM string(max(val))))"
-    literal = f"coalesce(if(contains(string(max(val)), '.'), {trimmed}, string(max(val))), 'NULL')"
-    opening = f"INSERT INTO {table_name} (id, val) VALUES ("
-    insert = f"concat('{opening}', max(id), ', ', {literal}, ');')"
-    not_found = NOT_FOUND_TEMPLATE.format(id="%s", table=table_name)
-    _define(
-        spark,
-        "value_insert_statement(wanted BIGINT)",
-        "STRING",
-        f"""coalesce((SELECT {insert} FROM rollbook_values WHERE id = wanted),
-                     format_string('{not_found}', coalesce(string(wanted), '')))""",
-    )
+    for routine in value_routines("rollbook_values", table_name):
+        _define(values.sparkSession, *routine)
 
 
 def register_restore_function(changes: DataFrame, name: str) -> None:

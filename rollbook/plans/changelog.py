@@ -20,13 +20,17 @@ from rollbook.operators.changes import (
     live_rows,
     net_patch,
 )
+from rollbook.operators.keys import assign_identity
+from rollbook.operators.mending import flaw, mended_changes, misfits, with_effects
 from rollbook.operators.selection import filter_rows
+from rollbook.operators.validate import check_foreign_key
 from rollbook.plans.moments import LATER_RESTORE_POINT, RESTORE_POINT, TABLES_STORED_AT
 from rollbook.scratch import materialize
 from rollbook.sources.catalog import DAY, Catalog, Source
 from rollbook.sources.lines import decode_lines, encode_lines, with_place
 from rollbook.sources.runs import Run, commit_once
 from rollbook.steps.entries import (
+    as_entries,
     drop_entries_since,
     import_lines,
     insert_entries,
@@ -36,7 +40,7 @@ from rollbook.steps.entries import (
 from rollbook.steps.feeds import log_changes, read_feed, read_history
 from rollbook.steps.reports import NEW_ENTRIES, OUTCOMES, SCRIPT_STEPS
 from rollbook.steps.scripts import export_script
-from rollbook.tables import LOG, LOG_LINES, STUDENTS, STUDENT_CHANGES
+from rollbook.tables import GROUPS, LOG, LOG_LINES, STUDENTS, STUDENT_CHANGES
 
 
 def write_students_log(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -141,6 +145,47 @@ def catch_up_log(
     return version.report(NEW_ENTRIES)
 
 
+def mend_log(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Rewrite a log with gaps so that a strict restore meets no absent row and no taken id.
+
+    Each entry becomes what it does when trusted, so every past state stays as ``restore_as_of``
+    gives it. Entries keep their times and order, and are numbered anew from 1. The report
+    ``mended`` has the original entries that were changed or dropped, with the ``reason``, and
+    ``missing_groups`` the groups that a restore still needs. Returns the new log, with the
+    ``source_log_id`` of each entry.
+    """
+
+    def work(run: Run) -> None:
+        ids = ("new_student_id", "old_student_id")
+        effects = with_effects(log_changes(run.read(LOG), **{name: F.col(name) for name in ids}))
+        stray = F.array(*ids) != F.array("new_id", "old_id")
+        originals = effects.select(
+            F.col("seq").alias("id"),
+            "action",
+            *ids,
+            F.col("after.name").alias("student_name"),
+            "after.group_id",
+            F.col("at").alias("action_date"),
+            F.coalesce(flaw(), F.when(stray, "stray_id")).alias("reason"),
+            (F.isnull("cleared") & F.isnull("new_id")).alias("dropped"),
+        )
+        run.report("mended", originals.where(F.isnotnull("reason")))
+
+        entries = as_entries(mended_changes(effects), "seq", "step")
+        entries, _ = assign_identity(entries, "id", ["seq", "step"])
+        run.replace(LOG, entries.select(F.col("seq").alias("source_log_id"), *LOG.columns))
+        log = run.written(LOG.name)
+        needed = log.where(~is_action(DELETE)).groupBy("group_id").agg(
+            F.count("*").alias("entries"), F.min("action_date").alias("first_needed")
+        )
+        missing = check_foreign_key(needed, run.read(GROUPS), "group_id")
+        run.report("missing_groups", missing.select(*needed.columns))
+        if misfit := misfits(log_changes(log)).select("seq").first():
+            raise RuntimeError(f"Entry {misfit.seq} of the mended log would not replay.")
+
+    return commit_once(spark, source, target, "mend_log", work).report(LOG.name)
+
+
 def restore_correction_entries(
     spark: SparkSession,
     source: Source,

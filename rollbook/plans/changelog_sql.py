@@ -3,6 +3,7 @@
 from rollbook.plans.shared_sql import (
     LAST_LOG_ID,
     LATER_RESTORE_POINT,
+    LOG_HALVES,
     RESTORE_POINT,
     difference,
     logged,
@@ -105,3 +106,29 @@ SELECT id, action, old_student_id, new_student_id, action_date FROM students_log
 WHERE action_date > {RESTORE_POINT} AND action_date <= {LATER_RESTORE_POINT}
   AND (action = 'DELETE' OR action = 'UPDATE' AND new_student_id <> old_student_id)
 """
+
+MENDED_LOG = f"""
+WITH halves AS (
+    SELECT id, half, lag(if(half = 1, {{'name': student_name, 'group_id': group_id}}, NULL)) OVER (
+        PARTITION BY student_id ORDER BY action_date, id, half) AS found
+    FROM {LOG_HALVES}
+), effects AS (
+    SELECT l.*, c.found AS cleared, s.found AS overwritten, s.id IS NOT NULL AS sets
+    FROM students_log l
+    LEFT JOIN (FROM halves WHERE half = 0) c USING (id)
+    LEFT JOIN (FROM halves WHERE half = 1) s USING (id)
+), steps AS (
+    SELECT id AS source_log_id, 0 AS step, 'DELETE' AS action, NULL::BIGINT AS new_student_id,
+           e.new_student_id AS old_student_id, overwritten.name AS student_name,
+           overwritten.group_id, action_date
+    FROM effects e WHERE overwritten IS NOT NULL
+    UNION ALL
+    SELECT id, 1, if(cleared IS NULL, 'INSERT', if(sets, 'UPDATE', 'DELETE')),
+           if(sets, new_student_id, NULL), if(cleared IS NULL, NULL, old_student_id),
+           if(sets, student_name, cleared.name), if(sets, group_id, cleared.group_id), action_date
+    FROM effects WHERE sets OR cleared IS NOT NULL
+)
+SELECT source_log_id, row_number() OVER (ORDER BY source_log_id, step) AS id,
+       * EXCLUDE (source_log_id, step)
+FROM steps
+"""

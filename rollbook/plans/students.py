@@ -29,7 +29,7 @@ from rollbook.scratch import fresh_folder, materialize
 from rollbook.sources.catalog import Catalog, Source
 from rollbook.sources.runs import Run, commit_once
 from rollbook.statuses import APPLIED, DELETED, UPDATED
-from rollbook.steps.bookkeeping import adjust_counters, replace_students_and_recount
+from rollbook.steps.bookkeeping import adjust_counters
 from rollbook.steps.feeds import feed_changes, read_feed, read_history
 from rollbook.steps.reports import OUTCOMES, QUARANTINE
 from rollbook.steps.requests import apply_student_batch, load_requests, set_aside_others
@@ -199,7 +199,8 @@ def renumber_students(spark: SparkSession, source: Source, target: str | None =
     """Apply all requested id changes at once, so that students can swap ids.
 
     The table changes only if no two students end up with one id; those who would are written to
-    ``conflicts``. Returns every student with ``old_id``, the resulting row and ``conflict``.
+    ``conflicts``. Students who change groups take their share of the counters along. Returns every
+    student with ``old_id``, the resulting row and ``conflict``.
     """
 
     def work(run: Run) -> None:
@@ -208,13 +209,16 @@ def renumber_students(spark: SparkSession, source: Source, target: str | None =
             F.col("id").alias("old_id"), "request_no", "new_id", *STUDENTS.payload
         )
         last = latest_per_key(wanted, ["old_id"], ["request_no"])
-        plan = run.keep(OUTCOMES, update_key(run.read(STUDENTS), last, "id", "old_id", "new_id"))
+        students = run.read(STUDENTS).withColumn("old_group_id", F.col("group_id"))
+        plan = run.keep(OUTCOMES, update_key(students, last, "id", "old_id", "new_id"))
         conflicts = plan.where("conflict")
         run.report("conflicts", conflicts)
         if conflicts.isEmpty():
-            replace_students_and_recount(run, plan.select(*STUDENTS.columns))
+            run.replace(STUDENTS, plan.select(*STUDENTS.columns))
+            adjust_counters(run, plan, "old_group_id", "group_id")
 
-    return commit_once(spark, source, target, "renumber_students", work).report(OUTCOMES)
+    version = commit_once(spark, source, target, "renumber_students", work)
+    return version.report(OUTCOMES).drop("old_group_id")
 
 
 def merge_student_changes(

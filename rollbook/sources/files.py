@@ -37,26 +37,37 @@ def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     return sorted(name for name in names if name.startswith(prefix))
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """The content of a small JSON file, or None if there is no such file."""
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small UTF-8 file, or None if there is no such file."""
     filesystem, location = hadoop_path(spark, path)
     if not filesystem.exists(location):
         return None
     stream = filesystem.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
 
 
-def publish_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Create a small JSON file that readers see either whole or not at all."""
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The content of a small JSON file, or None if there is no such file."""
+    text = read_text(spark, path)
+    return None if text is None else json.loads(text)
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file that readers see either whole or not at all."""
     filesystem, final = hadoop_path(spark, path)
     _, draft = hadoop_path(spark, f"{path}.{uuid.uuid4().hex}")
     stream = filesystem.create(draft, False)
     try:
-        stream.write(json.dumps(content, indent=1).encode())
+        stream.write(text.encode())
     finally:
         stream.close()
     if filesystem.exists(final) or not filesystem.rename(draft, final):
         raise FileExistsError(f"Another run published {path} first.")
+
+
+def publish_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Create a small JSON file that readers see either whole or not at all."""
+    publish_text(spark, path, json.dumps(content, indent=1))

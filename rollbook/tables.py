@@ -21,6 +21,8 @@ EXPORT = "EXPORT"
 
 # The value table's name in exported statements.
 EXPORT_NAME = "MyTable"
+# The tables and columns that SQL scripts spell in another way.
+SCRIPT_NAMES = {"mytable": EXPORT_NAME, "study_groups": "groups", "c_val": "C_VAL"}
 
 STUDENTS = TableSpec(
     name="students",

@@ -23,6 +23,8 @@ from rollbook.plans import (
     restore_sql,
     roster,
     roster_sql,
+    scripts,
+    scripts_sql,
     sequences,
     sequences_sql,
     sql_access,
@@ -74,6 +76,7 @@ EXPECTED = {
     students.rehome_orphans: students_sql.ORPHAN_HOMES,
     students.lookup_students: students_sql.LOOKUP_ANSWERS,
     students.export_students_script: students_sql.INSERT_STATEMENTS,
+    scripts.export_registry_script: scripts_sql.DUMPED_STATEMENTS,
     registry_session.run_registry_session: serial.run_registry_session,
     roster.check_roster_primary_key: roster_sql.PRIMARY_KEY_VIOLATIONS,
     roster.upsert_roster: roster_sql.UPSERTED_STUDENTS,
@@ -88,6 +91,7 @@ EXPECTED = {
     examples.trim_after_restore: changelog_sql.TRIMMED_LOG,
     examples.compact_old_history: changelog_sql.COMPACTED_LOG,
     changelog.catch_up_log: changelog_sql.CATCH_UP_ENTRIES,
+    changelog.mend_log: changelog_sql.MENDED_LOG,
     changelog.restore_correction_entries: changelog_sql.CORRECTION_ENTRIES,
     changelog.export_redo_script: changelog_sql.REDO_SCRIPT,
     changelog.filter_log_entries: changelog_sql.ENTRIES_THAT_RETIRE_AN_ID,

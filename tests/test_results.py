@@ -4,7 +4,16 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from rollbook.plans import audit, groups, history, registry_session, restore, students, values
+from rollbook.plans import (
+    audit,
+    changelog,
+    groups,
+    history,
+    registry_session,
+    restore,
+    students,
+    values,
+)
 from rollbook.session import TASK_ROWS
 from tests.datasets import write_tables
 from tests.expectations import EXPECTED, expected_result
@@ -18,6 +27,7 @@ SPLITTING_JOBS = [
     students.update_students,
     students.apply_student_requests,
     registry_session.run_registry_session,
+    changelog.mend_log,
     restore.replay_log_outcomes,
     history.student_versions,
     history.lookup_students_as_of,

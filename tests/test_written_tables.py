@@ -174,17 +174,18 @@ def test_deleting_groups_with_and_without_their_students(spark, tangled, tmp_pat
 
 def test_renumbering_changes_the_table_only_without_conflicts(spark, make_source, tmp_path):
     stored = [(1, "Ana", 1), (2, "Ben", 1)]
-    swap = [student_request(key, "UPDATE", key, name, 1, 3 - key) for key, name, _ in stored]
+    swap = [student_request(key, "UPDATE", key, name, key, 3 - key) for key, name, _ in stored]
+    counted = [(1, "A", 9), (2, "B", 4)]
     for name, requests, table, conflicts in (
-        ("swap", swap, [(2, "Ana", 1), (1, "Ben", 1)], 0),
+        ("swap", swap, [(2, "Ana", 1), (1, "Ben", 2)], 0),
         ("clash", swap[:1], stored, 2),
     ):
-        source = make_source(students=stored, student_requests=requests, study_groups=[(1, "A", 9)])
+        source = make_source(students=stored, student_requests=requests, study_groups=counted)
         students.renumber_students(spark, source, f"{tmp_path}/{name}")
         version = Catalog(spark, f"{tmp_path}/{name}")
         assert_rows(version.read(STUDENTS), table)
         assert version.report("conflicts").count() == conflicts
-        assert drift(version) == {1: 7 if conflicts else 0}
+        assert drift(version) == {1: 7, 2: 4}
 
 
 def test_taking_over_the_same_input_again_changes_nothing(spark, tangled, tmp_path):
