@@ -23,8 +23,9 @@ from rollbook.llm.corpus import (
     words_of,
 )
 from rollbook.operators.components import connected_components
+from rollbook.operators.grouping import stack
 from rollbook.operators.kernels import label_components
-from rollbook.scratch import materialize
+from rollbook.scratch import materialize, materialize_counted
 
 # How many shingle hashes, and how many pairs of fingerprints, a task works on at a time.
 _HASHES_AT_ONCE = 1 << 15
@@ -58,39 +59,51 @@ def simhash(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 def link_fingerprints(fingerprints: DataFrame, radius: int = 3, tile_rows: int = 2048) -> DataFrame:
     """Links ``(a, b)`` that connect exactly what steps of at most ``radius`` bits connect.
 
-    The bits are dealt into ``radius + 2`` parts. Close fingerprints agree in two of them, so they
-    share a bucket under one of the pairs of parts. A bucket is cut into shards of about
-    ``tile_rows`` distinct fingerprints, and each pair of shards is compared as one tile. A tile
-    reports a spanning forest instead of its pairs, so a dense cluster gives few links.
+    Each of the ``tiles_of`` the fingerprints is compared within itself, and reports a spanning
+    forest instead of its pairs, so a dense cluster gives few links.
     """
-    if not 0 <= radius <= 62:
-        raise ValueError("radius must be from 0 to 62.")
-    n_parts = radius + 2
-    parts = [sum(1 << bit for bit in range(part, 64, n_parts)) for part in range(n_parts)]
-    masks = np.array([a | b for a, b in combinations(parts, 2)], np.uint64).view(np.int64).tolist()
-    names = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
-    distinct = materialize(fingerprints.select("fingerprint").distinct())
-    entries = distinct.select("fingerprint", F.explode(F.array(*names)).alias("bucket"))
-    shared = (
-        entries.groupBy("bucket")
-        .count()
-        .where(F.col("count") > 1)
-        .select("bucket", F.ceil(F.col("count") / tile_rows).alias("shards"))
-    )
-
-    own, other = F.pmod(F.xxhash64("bucket", "fingerprint"), F.col("shards")), F.col("other")
-    tile = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
     return (
-        salted_join(entries, shared, "bucket", F.col("fingerprint"), "inner")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-        .where((other != own) | (F.col("shards") == 1))
-        .select(tile.alias("tile"), "fingerprint")
+        tiles_of(fingerprints, radius, tile_rows)
         .repartition(shuffle_partitions(fingerprints), "tile")
         .sortWithinPartitions("tile")
         .mapInArrow(partial(_link_tiles, radius=radius), "a long, b long")
     )
 
 
+def tiles_of(fingerprints: DataFrame, radius: int = 3, tile_rows: int = 2048) -> DataFrame:
+    """``(tile, fingerprint)``: sets of at most ``tile_rows`` that connect all close fingerprints.
+
+    The bits are dealt into ``radius + 2`` parts. Close fingerprints agree in two of them, so they
+    share a bucket under one of the pairs of parts. A bucket that is too full is divided by the same
+    rule: the bits in which its members vary are dealt into ``radius + 1`` parts, and close members
+    agree in one. Each division fixes a share of the bits, so the copies of a fingerprint are
+    bounded by the width of a fingerprint and not by the size of its bucket.
+    """
+    if not 0 <= radius <= 62 or tile_rows < 2:
+        raise ValueError("radius must be from 0 to 62, and tile_rows at least 2.")
+    n_parts = radius + 2
+    parts = [sum(1 << bit for bit in range(part, 64, n_parts)) for part in range(n_parts)]
+    masks = F.lit(_signed([a | b for a, b in combinations(parts, 2)]))
+    distinct = materialize(fingerprints.select("fingerprint").distinct())
+    entries = _divided(distinct.withColumn("tile", F.lit(0)), masks)
+
+    own, varying, is_full = F.col("fingerprint"), F.col("varying"), F.col("count") > tile_rows
+    tiles = []
+    while True:
+        buckets = entries.groupBy("tile").agg(
+            F.count("*").alias("count"), F.bit_or(own).bitwiseXOR(F.bit_and(own)).alias("varying")
+        )
+        buckets = buckets.withColumn("parts", F.when(is_full, _dealt(varying, radius + 1)))
+        shared, n_full = materialize_counted(buckets.where(F.col("count") > 1), is_full)
+        placed = salted_join(entries, shared, "tile", own, "inner")
+        if not n_full:
+            return stack(placed, *tiles).select("tile", "fingerprint")
+        placed = materialize(placed)
+        full, all_close = placed.where(is_full), F.bit_count(varying) <= radius
+        tiles += [placed.where(~is_full), _paired_with_first(full.where(all_close))]
+        entries = _divided(full.where(~all_close), F.col("parts"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """Group the documents whose fingerprints are linked, directly or through others.
 
@@ -124,6 +137,36 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     return numbered.where(F.col(copy) == 1).join(keepers, key, "left_semi").drop(key, copy)
 
 
+def _signed(words: list[int]) -> list[int]:
+    return np.array(words, np.uint64).view(np.int64).tolist()
+
+
+def _divided(entries: DataFrame, masks: Column) -> DataFrame:
+    """Each entry once per mask, in a bucket of those from its tile that agree under that mask."""
+    masked = entries.select("tile", "fingerprint", F.explode(masks).alias("mask"))
+    bucket = F.xxhash64("tile", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    return masked.select(bucket.alias("tile"), "fingerprint")
+
+
+def _dealt(bits: Column, n_parts: int) -> Column:
+    """The set ``bits``, dealt in turn into masks."""
+    singles = F.lit(_signed([1 << place for place in range(64)]))
+    present = F.filter(singles, lambda single: single.bitwiseAND(bits) != 0)
+
+    def mask(part: Column) -> Column:
+        own = F.filter(present, lambda _, rank: rank % n_parts == part)
+        return F.aggregate(own, F.lit(0).cast("long"), lambda some, bit: some.bitwiseOR(bit))
+
+    return F.transform(F.lit(list(range(n_parts))), mask)
+
+
+def _paired_with_first(entries: DataFrame) -> DataFrame:
+    """Tiles of two for buckets that vary in too few bits to be divided, or to hold a far pair."""
+    firsts = entries.groupBy("tile").agg(F.min("fingerprint").alias("first"))
+    pairs = entries.join(firsts, "tile").withColumn("tile", F.xxhash64("tile", "fingerprint"))
+    return pairs.select("tile", F.explode(F.array("fingerprint", "first")).alias("fingerprint"))
+
+
 def _classes(prints: DataFrame, radius: int) -> DataFrame:
     """Each distinct ``fingerprint`` with its ``component`` and its ``first`` document."""
     components = connected_components(link_fingerprints(prints, radius))

@@ -8,9 +8,10 @@ import xxhash
 
 from rollbook.llm import queries
 from rollbook.llm.bit_slices import close_pairs
-from rollbook.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicates
+from rollbook.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicates, tiles_of
+from rollbook.operators.components import connected_components
 from tests.llm.corpora import CLASHING, awkward, documents, prose, stored_documents
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, rows
 
 
 def fingerprint(text):
@@ -60,15 +61,39 @@ def test_bit_sliced_distances(radius, count):
     assert sorted(found) == close
 
 
+def signed(spark, prints):
+    return frame(spark, "fingerprint long", [(p - (p >> 63 << 64),) for p in prints])
+
+
 @pytest.mark.parametrize("tile_rows", [12, 2048])
 def test_large_buckets_are_tiled_without_losing_a_link(spark, tile_rows):
     prints = clustered(1, 700, 2, 5)
-    signed = frame(spark, "fingerprint long", [(p - (p >> 63 << 64),) for p in prints])
-    links = link_fingerprints(signed, 3, tile_rows).collect()
+    links = link_fingerprints(signed(spark, prints), 3, tile_rows).collect()
     found = partition(prints, [(a % 2**64, b % 2**64) for a, b in links])
     assert found == groups_within(set(prints), 3)
 
 
+def test_a_crowded_bucket_gives_the_same_groups_through_the_distributed_contraction(cramped):
+    chance = random.Random(4)
+    prints = {chance.getrandbits(22) for _ in range(900)} | {2**64 - 1 - low for low in range(8)}
+    labels = connected_components(link_fingerprints(signed(cramped, prints), 3, 7)).collect()
+    assert len(labels) > 200
+    found = partition(prints, [(node % 2**64, component % 2**64) for node, component in labels])
+    assert found == groups_within(prints, 3)
+
+
+def test_five_times_a_crowded_bucket_gives_about_five_times_the_rows(spark):
+    # Two of the five parts never vary, so all of these fingerprints share one bucket.
+    chance, bits = random.Random(5), [1 << place for place in range(40) if place % 5 > 1]
+    totals = []
+    for count in (10_000, 50_000):
+        prints = {sum(bit for bit in bits if chance.random() < 0.5) for _ in range(count)}
+        sizes = rows(tiles_of(signed(spark, prints)).groupBy("tile").count(), "count")
+        assert max(sizes) <= (2048,)
+        totals.append(sum(size * tiles for (size,), tiles in sizes.items()))
+    assert totals[1] <= 6 * totals[0]
+
+
 @pytest.mark.parametrize("data", [awkward(), []], ids=["awkward", "empty"])
 def test_odd_tables(spark, data):
     result = near_duplicates(documents(spark, data))
