@@ -28,22 +28,31 @@ NOTICE_TEMPLATES = (
     Template(
         "agpl-3.0",
         "licensed under the GNU Affero General Public License, version 3",
-        ("Affero General Public License",),
+        ("Affero General Public License", "version 3"),
+    ),
+    Template(
+        "agpl-3.0",
+        "under the terms of the GNU Affero General Public License as published by the Free Software"
+        " Foundation, either version 3 of the License",
+        ("Affero General Public License as published", "version 3"),
     ),
     Template(
         "apache-2.0",
         "Licensed under the Apache License, Version 2.0",
         ("Apache License", "2.0"),
     ),
-    Template("apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
     Template(
         "bsd",
         "Redistribution and use in source and binary forms, with or without modification, are"
         " permitted provided that the following conditions are met",
         ("Redistribution and use in source and binary forms", "are permitted"),
     ),
+    Template("cc-by-4.0", "Creative Commons Attribution 4.0"),
+    Template("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
     Template("cc-by-nc", "Licensed under CC BY-NC 4.0", ("CC BY-NC",)),
+    Template("cc-by-nd", "Creative Commons Attribution-NoDerivatives"),
     Template("cc-by-nd", "Licensed under CC BY-ND 4.0", ("CC BY-ND",)),
+    Template("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
     Template("cc-by-sa", "Licensed under CC BY-SA 4.0", ("CC BY-SA",)),
     Template("cc0-1.0", "CC0 1.0 Universal Public Domain Dedication", ("CC0 1.0",)),
     Template(
@@ -80,7 +89,6 @@ NOTICE_TEMPLATES = (
         ("Lesser General Public License",),
     ),
     Template("mit", "Released under the MIT License", ("MIT License",)),
-    Template("mit", "SPDX-License-Identifier: MIT"),
     Template(
         "mit",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
@@ -99,4 +107,23 @@ NOTICE_TEMPLATES = (
     ),
 )
 
-TEMPLATES = BASE_TEMPLATES + NOTICE_TEMPLATES
+# How the identifiers in SPDX tags begin, each with its label.
+SPDX_LABELS = {
+    "AGPL-3.0": "agpl-3.0",
+    "Apache-2.0": "apache-2.0",
+    "BSD-2-Clause": "bsd",
+    "BSD-3-Clause": "bsd",
+    "CC-BY-4.0": "cc-by-4.0",
+    "GPL-2.0": "gpl-2.0",
+    "GPL-3.0": "gpl-3.0",
+    "ISC": "isc",
+    "LGPL": "lgpl",
+    "MIT": "mit",
+    "MPL-2.0": "mpl-2.0",
+    "Unlicense": "unlicense",
+}
+SPDX_TEMPLATES = tuple(
+    Template(label, f"SPDX-License-Identifier: {name}") for name, label in SPDX_LABELS.items()
+)
+
+TEMPLATES = BASE_TEMPLATES + NOTICE_TEMPLATES + SPDX_TEMPLATES

@@ -25,7 +25,11 @@ _POSTING = "word string, template int, at int"
 
 
 def scan_licenses(
-    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, anchors: int = 2, slack: int = 4
+    docs: DataFrame,
+    templates: Sequence[Template] = TEMPLATES,
+    anchors: int = 2,
+    slack: int = 4,
+    weights: Mapping[str, float] | None = None,
 ) -> DataFrame:
     """Find every notice in every whole text. No text is shuffled.
 
@@ -35,6 +39,7 @@ def scan_licenses(
     start, and a place for which all anchors of a template vote is a candidate. It is a notice if
     the first key phrase stands exactly there, and every other one within ``slack`` words of where
     it belongs. Since anchors are mandatory words, the weights decide the cost but not the result.
+    So the ``license_weights`` of an earlier batch may be passed in, which saves the first pass.
 
     Returns every row with all its columns, repeated rows and null ids included, and adds or
     replaces ``n_words`` and the sorted ``notices``. A notice has the ``word`` (from 0) at which its
@@ -46,9 +51,7 @@ def scan_licenses(
         raise ValueError("At least one template and one anchor are needed.")
     entries = [_entry(template, anchors) for template in templates]
     split = words_of(ascii_lower("text"), WORD)
-    vocabulary = {word for entry in entries for word in entry["phrases"][0]["words"]}
-    weights = inverse_frequencies(docs.select(split.alias("words")), vocabulary)
-    postings = _postings(entries, weights)
+    postings = _postings(entries, license_weights(docs, templates) if weights is None else weights)
 
     words, votes = unused_name(docs, "words"), unused_name(docs, "votes")
     index = array_literal(entries, StructType.fromDDL(_ENTRY))
@@ -68,6 +71,13 @@ def scan_licenses(
     return voted.withColumns(found).drop(words, votes)
 
 
+def license_weights(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> dict[str, float]:
+    """How rare in ``docs`` each word is that could anchor one of the templates."""
+    phrases = [_entry(template, anchors=1)["phrases"][0] for template in templates]
+    texts = docs.select(words_of(ascii_lower("text"), WORD).alias("words"))
+    return inverse_frequencies(texts, {word for phrase in phrases for word in phrase["words"]})
+
+
 def inverse_frequencies(texts: DataFrame, vocabulary: Iterable[str]) -> dict[str, float]:
     """The smoothed inverse document frequency of each word, over all rows of ``words``."""
     wanted = sorted(vocabulary)
@@ -101,7 +111,8 @@ def _postings(entries: Sequence[dict], weights: Mapping[str, float]) -> list[dic
     postings = []
     for number, entry in enumerate(entries):
         phrase = entry["phrases"][0]
-        placed = sorted(enumerate(phrase["words"], phrase["at"]), key=lambda p: -weights[p[1]])
+        placed = list(enumerate(phrase["words"], phrase["at"]))
+        placed.sort(key=lambda item: -weights.get(item[1], math.inf))
         for at, word in placed[: entry["anchors"]]:
             postings.append({"word": word, "template": number, "at": at})
     return postings

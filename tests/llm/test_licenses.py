@@ -1,5 +1,6 @@
 """The licence scan against trying every phrase at every word."""
 
+import random
 import re
 
 import pytest
@@ -79,6 +80,50 @@ def test_key_phrases_are_mandatory_and_must_be_near_their_place(spark, anchors):
     assert found == [[(0, "own", 5 / 8)], [], [], []]
 
 
+def notices_one_by_one(text, slack=4):
+    """Try every template at every word."""
+
+    def split(some):
+        return re.findall(WORD, some.encode().lower().decode())
+
+    def places(phrase, words):
+        return [at for at in range(len(words)) if words[at : at + len(phrase)] == phrase]
+
+    words = split(text)
+    for label, wording, phrases in TEMPLATES:
+        own, phrases = split(wording), [split(phrase) for phrase in phrases or [wording]]
+        for at in places(phrases[0], words):
+            start = at - places(phrases[0], own)[0]
+            shifts = [[n - start - places(p, own)[0] for n in places(p, words)] for p in phrases]
+            if all(any(abs(shift) <= slack for shift in found) for found in shifts):
+                nearby = words[max(start - slack, 0) : start + len(own) + slack]
+                yield at, label, len(set(own) & set(nearby)) / len(set(own))
+
+
+@pytest.mark.parametrize("weights", [None, {}], ids=["counted", "given"])
+def test_damaged_notices_equal_trying_every_template_at_every_word(spark, weights):
+    chance, texts = random.Random(6), []
+    for _ in range(150):
+        words = " ".join(template.text for template in chance.sample(TEMPLATES, 3)).split()
+        # Words are dropped and added on purpose.
+        edits = [chance.choices([[], [word], [word, "um"]], [1, 16, 2])[0] for word in words]
+        texts.append(" ".join(word for edit in edits for word in edit))
+    expected = [sorted(notices_one_by_one(text)) for text in texts]
+    assert notices(spark, texts, weights=weights) == expected
+
+
+def test_versions_and_tags_get_their_own_labels(spark):
+    labels = {
+        "Affero General Public License, version 1": {"gpl"},
+        "GNU Affero General Public License version 3": {"gpl", "agpl-3.0"},
+        "// SPDX-License-Identifier: GPL-3.0-or-later": {"gpl-3.0"},
+        "# SPDX-License-Identifier: BSD-3-Clause": {"bsd"},
+        "a Creative Commons Attribution 4.0 International License": {"cc-by-4.0"},
+    }
+    found = [{notice.label for notice in own} for own in notices(spark, labels)]
+    assert found == list(labels.values())
+
+
 def test_a_template_must_contain_its_key_phrases(spark):
     with pytest.raises(ValueError, match="lacks"):
         notices(spark, [], templates=[Template("own", "some text", ("other",))])
