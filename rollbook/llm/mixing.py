@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.llm.corpus import attach, document_key, words_of
+from rollbook.llm.corpus import attach, document_key, unused_name, words_of
 from rollbook.operators.numbering import number_rows
 from rollbook.scratch import materialize
 
@@ -95,19 +95,61 @@ def plan_mix(
         .withColumn("finish_time", F.try_divide(start + F.col("size"), "target"))
         .select("key", "size", "epoch", "finish_time")
     )
+    return Mix(targets, _merged(queued).where(F.col("position") + F.col("size") <= budget))
 
+
+def mixed_documents(docs: DataFrame, mix: Mix, ordered: bool = True) -> DataFrame:
+    """The rows of ``docs`` with all their columns, once per draw and in the order of the mix.
+
+    Rows that go into a table need not be ``ordered``; ``with_fair_position`` lines them up again.
+    """
+    drawn, draw = attach(docs, _positions(mix.schedule), "inner", document_key("source"))
+    copies = drawn.withColumn(draw, F.explode(F.col(draw)["at"]))
+    return (copies.orderBy(draw) if ordered else copies).drop(draw)
+
+
+def with_fair_position(
+    mixed: DataFrame, name: str, size: Column | None = None, seed: int = 42
+) -> DataFrame:
+    """Add as ``name`` the size of all that comes before each row of a mix that has lost its order.
+
+    The rows tell what the queues were: the copies of a document are its epochs, and what a source
+    has is its target. Queued with the mix's ``seed`` and ``size``, every prefix again has the
+    proportions of the whole. A null or empty text counts as 1, so that no two positions are equal.
+    All rows and other columns stay, and partitioning changes nothing.
+    """
+    ticket = F.xxhash64(F.lit(seed), "key")
+    draws = materialize(
+        measure(mixed, size)
+        .groupBy("queue", "key")
+        .agg(F.count("*").alias("copies"), F.greatest(F.max("size"), F.lit(1)).alias("size"))
+        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+    )
+    stripe = F.shiftleft("epoch", _STRIPE_BITS) + F.shiftright(ticket, 64 - _STRIPE_BITS)
+    striped = draws.withColumns({"ticket": ticket, "stripe": stripe})
+    targets = draws.groupBy("queue").agg(F.sum("size").alias("target"))
+    finish_time = ((F.col("before") + F.col("size")) / F.col("target")).alias("finish_time")
+    queued = _with_size_before(striped, ["ticket", "key"], targets)
+    positions = _positions(_merged(queued.select("key", "size", "epoch", finish_time)))
+
+    key, places = unused_name(mixed, "key"), unused_name(mixed, "places")
+    keyed = mixed.withColumn(key, document_key("source")).join(positions.toDF(key, places), key)
+    copy = F.row_number().over(Window.partitionBy(key).orderBy(key))
+    return keyed.withColumn(name, F.get(places, copy - 1)).drop(key, places)
+
+
+def _merged(queued: DataFrame) -> DataFrame:
+    """The draws of all queues, each with its ``position`` in the order of their finish times."""
     # Writing the sorted rows fixes the ranges, which a retried task could otherwise redraw.
     order = ["finish_time", "key", "epoch"]
     merged = materialize(queued.orderBy(*order).withColumn("stripe", F.spark_partition_id()))
-    schedule = _with_size_before(merged, order).where(F.col("before") + F.col("size") <= budget)
-    return Mix(targets, schedule.select(*queued.columns, F.col("before").alias("position")))
+    summed = _with_size_before(merged, order)
+    return summed.select(*queued.columns, F.col("before").alias("position"))
 
 
-def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The rows of ``docs`` with all their columns, once per draw and in the order of the mix."""
-    draws = materialize(mix.schedule.groupBy("key").agg(F.collect_list("position").alias("at")))
-    drawn, draw = attach(docs, draws, "inner", document_key("source"))
-    return drawn.withColumn(draw, F.explode(F.col(draw)["at"])).orderBy(draw).drop(draw)
+def _positions(schedule: DataFrame) -> DataFrame:
+    ascending = F.sort_array(F.collect_list("position"))
+    return materialize(schedule.groupBy("key").agg(ascending.alias("at")))
 
 
 def _queue() -> Column:

@@ -2,7 +2,7 @@
 
 See Lee and Lee, "A simple on-line bin-packing algorithm", 1985. A piece of a length in
 ``(capacity / (j + 1), capacity / j]`` belongs to class ``j``, and a bin of that class takes exactly
-``j`` pieces. No task needs to know another's bins, so nothing is shuffled.
+``j`` pieces. No task needs to know another's bins, so only a given order takes a shuffle.
 """
 
 from __future__ import annotations
@@ -10,6 +10,8 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 from pathlib import Path
 from typing import NamedTuple
 
@@ -21,15 +23,18 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rollbook.llm.arrays import text_portions
-from rollbook.llm.corpus import limit_arrow_batches
+from rollbook.llm.corpus import limit_arrow_batches, shuffle_partitions
 from rollbook.llm.tokens import WordwiseTokenizer
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _ID_BYTES = 4
 _TEXT_BYTES_AT_ONCE = 4 << 20
+_IDS_AT_ONCE = 1 << 20
+# A sequence's number within its lot takes this many low bits of its id.
+_NUMBER_BITS = 32
 _SEQUENCE = (
-    "length long, token_ids binary,"
+    "sequence_id long, length long, token_ids binary,"
     " pieces array<struct<doc_id long, start long, length long, doc_tokens long, offset long>>"
 )
 
@@ -65,6 +70,12 @@ class HarmonicBins:
         self._longest_snug = [0, *np.maximum.accumulate(lengths * snug).tolist()]
         self._open: defaultdict[int, list[Piece]] = defaultdict(list)
 
+    def pack(self, documents: Iterable[Piece]) -> Iterator[list[Piece]]:
+        """The bins for all of these documents, in the order in which they are completed."""
+        for document in documents:
+            yield from self.add(document)
+        yield from self.close()
+
     def add(self, rest: Piece) -> Iterator[list[Piece]]:
         """Place a document, and give the bins that it completes."""
         while len(rest.ids):
@@ -97,13 +108,20 @@ def pack_sequences(
     capacity: int = 2048,
     end_id: int = 1,
     slack: float = 0.02,
+    position: str | None = None,
+    lot_size: int = 1 << 18,
 ) -> DataFrame:
     """Tokenize every whole text, append ``end_id``, and pack all ids into sequences.
 
     ``tokenizer_file`` is a ``tokenizers`` definition on the submitting machine, by default
     ``DEFAULT_TOKENIZER`` in the folder ``$TOKENIZER_DIR``. No sequence is longer than ``capacity``,
-    and all but one per input partition lack at most the share ``slack`` of it. A larger slack cuts
-    fewer documents; at 0.5 only those that are too long or left over at the end are cut.
+    and all but one per lot lack at most the share ``slack`` of it. That trades padding for cuts:
+    the default cuts most documents that would fit whole, while 0.5 cuts only those that are too
+    long or left over at the end of a lot.
+
+    A *lot* is packed by itself. It is an input partition, or if a column gives each row a distinct
+    ``position``, a range of ``lot_size`` positions. Then the sequence ids follow that order, and
+    the result does not depend on partitioning.
 
     Returns a unique ``sequence_id``, ``length``, the ``token_ids`` as little-endian unsigned 32-bit
     integers without padding, and ``pieces``. Each piece has its ``doc_id``, its ``start`` and
@@ -112,31 +130,40 @@ def pack_sequences(
     rows are packed as often as they come, and a null id stays null. Other columns are ignored, and
     no rows give no sequences.
     """
-    if capacity < 1 or slack < 0:
-        raise ValueError("capacity must be positive, and slack must not be negative.")
+    if capacity < 1 or lot_size < 1 or slack < 0:
+        raise ValueError("capacity and lot_size must be positive, and slack must not be negative.")
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     # A worker keeps a broadcast between tasks, and with it the words that it has already encoded.
     shared = docs.sparkSession.sparkContext.broadcast({"definition": path.read_text("utf-8")})
     schema = StructType.fromDDL(_SEQUENCE)
     layout = to_arrow_schema(schema)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, bins = _loaded(shared.value), HarmonicBins(capacity, slack)
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Piece]]:
+        tokenizer = _loaded(shared.value)
         for batch in text_portions(batches, _TEXT_BYTES_AT_ONCE):
             ids, offsets = tokenizer.encode(batch["text"])
             ended = np.insert(ids.astype("<u4"), offsets[1:], end_id)
             texts = np.split(ended, offsets[1:-1] + np.arange(1, batch.num_rows))
-            full = []
-            for doc_id, own in zip(batch["doc_id"].to_pylist(), texts, strict=True):
-                full += bins.add(Piece(doc_id, 0, len(own), own))
-            yield _as_batch(full, layout)
-        yield _as_batch(bins.close(), layout)
+            lots, doc_ids = batch["lot"].to_pylist(), batch["doc_id"].to_pylist()
+            for lot, doc_id, own in zip(lots, doc_ids, texts, strict=True):
+                yield lot, Piece(doc_id, 0, len(own), own)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bins = HarmonicBins(capacity, slack)
+        for lot, members in groupby(encoded(batches), itemgetter(0)):
+            numbered = enumerate(bins.pack(map(itemgetter(1), members)), lot << _NUMBER_BITS)
+            while some := list(islice(numbered, _IDS_AT_ONCE // capacity + 1)):
+                yield _as_batch(some, layout)
         pa.default_memory_pool().release_unused()
 
     limit_arrow_batches(docs.sparkSession)
-    valid = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-    packed = valid.mapInArrow(pack, schema)
-    return packed.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
+    columns = F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text")
+    if position is None:
+        return docs.select(*columns, F.spark_partition_id().alias("lot")).mapInArrow(pack, schema)
+    placed = docs.select(*columns, F.zeroifnull(position).cast("long").alias("position"))
+    lots = placed.withColumn("lot", F.expr(f"position div {lot_size:d}"))
+    ordered = lots.repartition(shuffle_partitions(docs), "lot").sortWithinPartitions("position")
+    return ordered.mapInArrow(pack, schema)
 
 
 def pad_sequences(sequences: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -168,13 +195,13 @@ def _loaded(shared: dict) -> WordwiseTokenizer:
     return shared["tokenizer"]
 
 
-def _as_batch(bins: Iterable[list[Piece]], layout: pa.Schema) -> pa.RecordBatch:
+def _as_batch(bins: Iterable[tuple[int, list[Piece]]], layout: pa.Schema) -> pa.RecordBatch:
     rows = []
-    for pieces in bins:
+    for sequence_id, pieces in bins:
         placed, offset = [], 0
         for doc_id, start, doc_tokens, ids in pieces:
             placed.append((doc_id, start, len(ids), doc_tokens, offset))
             offset += len(ids)
         token_ids = b"".join(piece.ids for piece in pieces)
-        rows.append({"length": offset, "token_ids": token_ids, "pieces": placed})
+        rows.append(dict(zip(layout.names, (sequence_id, offset, token_ids, placed), strict=True)))
     return pa.RecordBatch.from_pylist(rows, layout)

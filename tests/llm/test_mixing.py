@@ -1,14 +1,24 @@
 """A mix against exactly computed targets."""
 
+import hashlib
+import heapq
+import json
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import accumulate, cycle
 
 import pytest
+import xxhash
 
 from rollbook.llm import queries
-from rollbook.llm.mixing import cyclic_weights, measure, mixed_documents, plan_mix
+from rollbook.llm.mixing import (
+    cyclic_weights,
+    measure,
+    mixed_documents,
+    plan_mix,
+    with_fair_position,
+)
 from tests.llm.corpora import CLASHING, awkward, documents, stored_documents
 from tests.support import assert_rows, frame, rows
 
@@ -91,3 +101,49 @@ def test_own_weights_and_budget(spark):
     schedule = mix.schedule.orderBy("finish_time", "key").collect()
     *positions, total = accumulate((draw.size for draw in schedule), initial=0)
     assert [draw.position for draw in schedule] == positions and 970 < total <= 1000
+
+
+def queued_one_by_one(data):
+    """The ids of a mix, each next one from the source whose next document would finish first."""
+    sizes, targets = exact_targets(data)
+
+    def queue(source):
+        shuffled = sorted(ticket_of(*row) for row in data if row[2] == source and size_of(row[1]))
+        queued = 0
+        for _, key, doc_id, size in shuffled * 3:
+            if queued < targets[source]:
+                queued += size
+                yield queued / targets[source], key, doc_id, size
+
+    total = 0
+    for *_, doc_id, size in heapq.merge(*map(queue, targets)):
+        if (total := total + size) <= sizes.total():
+            yield doc_id
+
+
+def ticket_of(doc_id, text, source):
+    named = {"doc_id": doc_id} | ({} if source is None else {"source": source})
+    label = json.dumps(named, separators=(",", ":"), ensure_ascii=False)
+    key = hashlib.md5(f"{label}:{text}".encode()).digest()
+    ticket = xxhash.xxh64_intdigest(key, xxhash.xxh64_intdigest((42).to_bytes(4, "little"), 42))
+    return ticket ^ 1 << 63, key, doc_id, size_of(text)
+
+
+def test_the_mix_equals_a_serial_fair_queue(spark):
+    docs = documents(spark, uneven())
+    mixed = [row.doc_id for row in mixed_documents(docs, mix_of(docs)).collect()]
+    assert mixed == list(queued_one_by_one(uneven()))
+
+
+def test_a_stored_mix_is_lined_up_fairly_again(spark):
+    data = uneven()
+    mixed = [data[doc_id] for doc_id in queued_one_by_one(data)]
+    placed = with_fair_position(documents(spark, mixed), "at").orderBy("at").collect()
+    *positions, total = accumulate((size_of(row.text) for row in placed), initial=0)
+    assert [row.at for row in placed] == positions
+    assert Counter(row[:-1] for row in placed) == Counter((*row, *CLASHING) for row in mixed)
+    for source, target in exact_targets(data)[1].items():
+        own = [row for row in placed if row.source == source]
+        assert [row.doc_id for row in own] == [row[0] for row in mixed if row[2] == source]
+        for row, taken in zip(own, accumulate(size_of(row.text) for row in own), strict=True):
+            assert abs(taken - row.at / total * target) < 60

@@ -3,6 +3,7 @@
 import os
 import zlib
 from collections import Counter, defaultdict
+from itertools import groupby
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +23,7 @@ from rollbook.llm.packing import (
     pieces_of,
 )
 from tests.llm.corpora import awkward, documents, prose, stored_documents
-from tests.support import frame
+from tests.support import assert_rows, frame, rows
 
 FRAGMENTS = [*" \t\n\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000.,'aZ7éí×Ж҂語🙂"]
 FRAGMENTS += ["'s", "  ", "<|endoftext|>"]
@@ -89,6 +90,38 @@ def test_every_id_of_every_row_is_packed_once(spark, encode, data):
     assert packed == Counter((i, len(ids), *item) for i, ids in texts for item in enumerate(ids))
 
 
+def packed_one_by_one(lengths, capacity, slack):
+    """Bins of ``(doc_id, start, length)`` for one lot, and its leftovers poured id by id."""
+    bins, classes = [], defaultdict(list)
+    for doc_id, total in lengths:
+        start = 0
+        while start < total:
+            fitting = range(1, min(total - start, capacity) + 1)
+            length = max(n for n in fitting if capacity // n * n >= capacity * (1 - slack))
+            classes[capacity // length].append((doc_id, start, length))
+            start += length
+            if len(classes[capacity // length]) == capacity // length:
+                bins.append(classes.pop(capacity // length))
+    left = [(piece, n) for j in sorted(classes) for piece in classes[j] for n in range(piece[2])]
+    for first in range(0, len(left), capacity):
+        runs = [list(run) for _, run in groupby(left[first : first + capacity], lambda x: x[0])]
+        bins.append([(run[0][0][0], run[0][0][1] + run[0][1], len(run)) for run in runs])
+    return bins
+
+
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_lots_of_positions_equal_a_serial_packer(spark, encode, partitions):
+    data = [(n, prose(n, n * 7 % 90), "s") for n in range(150)]
+    docs = documents(spark, data, partitions)
+    packed = pack_sequences(docs, capacity=100, slack=0.125, position="doc_id", lot_size=60)
+    expected = []
+    for lot in range(3):
+        lengths = [(n, len(encode(text)) + 1) for n, text, _ in data[60 * lot : 60 * lot + 60]]
+        for sequence_id, pieces in enumerate(packed_one_by_one(lengths, 100, 0.125), lot << 32):
+            expected += [(sequence_id, *piece) for piece in pieces]
+    assert_rows(rows(pieces_of(packed), "sequence_id", "doc_id", "start", "length"), expected)
+
+
 def test_padding_fills_all_lengths_but_powers_of_two(spark):
     data = [(n, np.arange(n, dtype="<u4").tobytes()) for n in range(1, 8)]
     padded = pad_sequences(frame(spark, "length long, token_ids binary", data), 6, pad_id=70_000)
