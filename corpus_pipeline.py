@@ -28,15 +28,21 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier trained on these documents rejects, null and blank texts included."""
+    """Drop what a classifier trained on these documents rejects, null and blank texts included.
+
+    A very long text is judged whole, and repeated rows stay or go together. Other columns pass
+    through whatever their names and values, and an empty table gives an empty table.
+    """
     return quality.keep_good_documents(docs, quality.fit_quality_model(docs))
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the lines that many sources share, and keep ``n_chars`` true. All rows stay.
+    """Take out the lines that many sources share, and keep ``n_chars`` true.
 
     A document made only of such lines is left whole, so that the next stage keeps one copy of a
-    widely mirrored text instead of none.
+    widely mirrored text instead of none. All rows stay, repeated ones too, and null and empty texts
+    stay as they are. A very long text is cleaned whole. Other columns pass through whatever their
+    names and values, and an empty table gives an empty table.
     """
     removed = unused_name(docs, "removed")
     cleaned = lines.remove_boilerplate(docs, spare_mirrors=True, count_as=removed)
@@ -47,20 +53,37 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the smallest id of each group of copies, near copies and repeated rows."""
+    """Keep the row with the smallest id of each group of copies, near copies and repeated rows.
+
+    A null id counts as the largest. Null, empty and blank texts are one group, and a very long text
+    is hashed whole. Other columns pass through whatever their names and values, and an empty table
+    gives an empty table.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, radius=3)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw as many words as there are by ``SOURCE_WEIGHTS``, each document up to three times."""
+    """Draw as many words as there are by ``SOURCE_WEIGHTS``, each document up to three times.
+
+    Null is a source like any other, and texts without words are never drawn. A very long text is
+    drawn whole or not at all, and repeated rows are drawn together. Other columns pass through
+    whatever their names and values, and an empty table gives an empty table.
+    """
     sizes = mixing.measure(docs)
     mix = mixing.plan_mix(sizes, mixing.cyclic_weights(sizes, SOURCE_WEIGHTS))
-    return mixing.mixed_documents(docs, mix)
+    return mixing.mixed_documents(docs, mix, ordered=False)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 2048 tokens, and return their pieces with the token ids."""
-    return packing.pieces_of(packing.pack_sequences(docs))
+    """Pack every row into sequences of 2048 tokens, and return their pieces with the token ids.
+
+    The rows are first put back into the fair order of the mix, so every prefix by ``sequence_id``
+    has its proportions, and runs agree however they are partitioned. A null or empty text is one
+    end token, a very long one spans sequences, and a repeated row is packed each time. A null id
+    stays null, other columns are ignored, and an empty table gives no pieces.
+    """
+    placed = mixing.with_fair_position(docs.select("doc_id", "source", "text"), "position")
+    return packing.pieces_of(packing.pack_sequences(placed, position="position"))
 
 
 STAGES = [
