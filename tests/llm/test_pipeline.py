@@ -7,14 +7,16 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from rollbook.llm import fingerprints, licenses, queries
 from rollbook.llm.corpus import read_table
+from rollbook.llm.packing import DEFAULT_TOKENIZER
 from rollbook.scratch import materialize
 from rollbook.sources.catalog import Catalog
-from tests.llm.corpora import awkward, documents, prose
-from tests.support import Stopped, rows, stop_at_commit
+from tests.llm.corpora import CLASHING, awkward, documents, prose
+from tests.support import Stopped, assert_rows, rows, session_with, stop_at_commit
 
 
 def stage_results(spark, docs):
@@ -43,14 +45,63 @@ def test_each_stage_takes_effect(spark):
     assert rows(packed.where("start = 0"), "doc_id") == rows(mixed, "doc_id")
 
 
-@pytest.mark.parametrize("data", [awkward(), []], ids=["awkward", "empty"])
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
-def test_each_stage_takes_odd_tables(spark, name, stage, data):
-    docs = documents(spark, data)
+def test_each_stage_takes_an_empty_table(spark, name, stage):
+    docs = documents(spark, [])
     result = stage(spark, docs, "unused")
-    ids = rows(result, "doc_id")
-    assert ids.keys() <= rows(docs, "doc_id").keys() and bool(ids) == bool(data)
-    assert name == "packing" or result.dtypes == docs.dtypes
+    assert result.isEmpty() and (name == "packing" or result.dtypes == docs.dtypes)
+
+
+def assert_stage(spark, stage, given, expected):
+    result = stage(spark, documents(spark, given), "unused")
+    assert_rows(result, [(*row, *CLASHING) for row in expected])
+
+
+def test_the_quality_stage_drops_only_wordless_texts_from_odd_prose(spark):
+    given = [row for row in awkward() if row[0] not in (7, 2**62)]
+    worded = [row for row in given if (row[1] or "").split()]
+    assert_stage(spark, corpus_pipeline.filter_quality, given, worded)
+
+
+def test_the_line_stage_leaves_odd_rows_as_they_are(spark):
+    assert_stage(spark, corpus_pipeline.remove_boilerplate, awkward(), awkward())
+
+
+def test_the_duplicate_stage_keeps_the_first_of_each_kind_of_odd_row(spark):
+    firsts = {tuple((row[1] or "").split()): row for row in reversed(awkward()) if any(row)}
+    assert_stage(spark, corpus_pipeline.drop_near_duplicates, awkward(), firsts.values())
+
+
+def test_the_mixing_stage_draws_odd_rows_once_if_their_sources_have_their_weights(spark):
+    long, twice = prose(1, 50_000), (None, prose(2, 10_000), "b")
+    worded = [(1, long, "a"), twice, twice, (1, prose(3, 10_000), None)]
+    wordless = [(None, None, None), (2, "", "a"), (3, " \n", "b")]
+    assert_stage(spark, corpus_pipeline.mix_sources, worded + wordless, worded)
+
+
+def test_the_packing_stage_packs_every_odd_row_whole(spark):
+    pieces = materialize(corpus_pipeline.pack(spark, documents(spark, awkward()), "unused"))
+    encode = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_TOKENIZER}").encode
+    sizes = [(n, len(encode(text or "", add_special_tokens=False)) + 1) for n, text, _ in awkward()]
+    assert_rows(rows(pieces.where("start = 0"), "doc_id", "doc_tokens"), sizes)
+    assert sum(piece.length for piece in pieces.collect()) == sum(size for _, size in sizes)
+
+
+def test_packed_sequences_keep_the_proportions_of_the_mix_under_any_partitioning(spark):
+    # One source comes first in the table and has a quarter of the words; the other is drawn thrice.
+    mixed = [(n, prose(n, 400), "ab"[n // 200]) for n in [*range(400), *range(200, 400)]]
+    mixed += mixed[-200:]
+    results = []
+    for partitions in (1, 5):
+        session = session_with(spark, {"spark.sql.shuffle.partitions": partitions})
+        pieces = corpus_pipeline.pack(session, documents(session, mixed, partitions), "unused")
+        results.append(sorted(pieces.select("sequence_id", "offset", "doc_id", "length").collect()))
+    assert results[0] == results[1]
+
+    taken = Counter()
+    for piece in results[0]:
+        taken[piece.doc_id < 200] += piece.length
+        assert abs(taken[True] - taken.total() / 4) <= 2 * 2048
 
 
 def test_a_run_equals_its_stages_and_keeps_lengths_true(spark, sample):
