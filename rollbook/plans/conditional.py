@@ -165,7 +165,8 @@ def _update(tables: _Tables, number: int, statement: Statement) -> DataFrame:
     updated = matched.select(*spec.columns, F.lit(number).alias("updated_by"))
     result = lacking_key(table, matched.selectExpr("old_id AS id"), "id").unionByName(updated)
 
-    offending, faults = materialize_counted(_offending(matched, result, spec, tables))
+    sets_id = "id" in statement["set"]
+    offending, faults = materialize_counted(_offending(matched, result, spec, tables, sets_id))
     tables.note(number, status=REFUSED if faults else APPLIED, matched=count)
     if count and not faults:
         tables.rows[spec.name] = materialize(result)
@@ -175,21 +176,21 @@ def _update(tables: _Tables, number: int, statement: Statement) -> DataFrame:
 
 
 def _offending(
-    matched: DataFrame, result: DataFrame, spec: TableSpec, tables: _Tables
+    matched: DataFrame, result: DataFrame, spec: TableSpec, tables: _Tables, sets_id: bool
 ) -> DataFrame:
     """The matched rows that break a rule in the resulting table, with the first as ``status``."""
     checked = with_fault(
         matched, spec, tables.rows[GROUPS.name] if spec.foreign_key else None, F.lit(False)
     )
     faults = [F.col("fault"), F.when(F.isnull("id"), NULL_ID)]
-    unique = {DUPLICATE_ID: F.col("id")}
+    unique = {DUPLICATE_ID: F.col("id")} if sets_id else {}
     if spec.unique_name:
         unique[DUPLICATE_NAME] = F.lower(spec.unique_name)
     for status, value in unique.items():
         shared = per_key(result.select(value.alias("value")), "value", **{status: F.count("*") > 1})
         checked = checked.withColumn("value", value).join(shared.where(status), "value", "left")
         faults.append(F.when(F.col(status), status))
-    if spec is GROUPS:
+    if spec is GROUPS and sets_id:
         members = tables.rows[STUDENTS.name].selectExpr("group_id AS old_id")
         checked = checked.join(per_key(members, "old_id", members=F.count("*")), "old_id", "left")
         deserts = (F.col("id") != F.col("old_id")) & F.isnotnull("members")

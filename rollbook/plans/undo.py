@@ -17,7 +17,7 @@ from rollbook.operators.changes import (
     differences,
     is_action,
 )
-from rollbook.operators.grouping import latest_per_key, per_key, stack
+from rollbook.operators.grouping import having_key, latest_per_key, per_key, stack
 from rollbook.operators.history import row_versions, undo_patch
 from rollbook.operators.lineage import trace_lineage
 from rollbook.operators.load import Load, validated_load
@@ -178,9 +178,11 @@ def _changed_at(changes: DataFrame, moment: Moment) -> DataFrame:
         values = {name: F.when(at > time, F.col("row")[name]) for name in STUDENTS.payload}
         return F.struct(*[extreme(value).alias(name) for name, value in values.items()])
 
+    lineages = trace_lineage(changes).select("seq", "first_seq")
+    affected = having_key(lineages, changes.where(at == time), "seq")
     return (
         row_versions(changes)
-        .join(trace_lineage(changes).select("seq", "first_seq"), "seq")
+        .join(having_key(lineages, affected, "first_seq"), "seq")
         .groupBy("first_seq")
         .agg(
             F.max(F.when(end.isNull(), F.col("id"))).alias("id"),
