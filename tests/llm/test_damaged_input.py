@@ -3,7 +3,17 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook.llm import fingerprints, licenses, lines, mixing, packing, quality, simhash, substrings
+from rollbook.llm import (
+    fingerprints,
+    licenses,
+    lines,
+    mixing,
+    packing,
+    quality,
+    simhash,
+    substrings,
+    urls,
+)
 from rollbook.scratch import materialize
 from tests.llm.corpora import prose
 from tests.support import frame
@@ -53,3 +63,11 @@ def test_broken_bytes_narrow_ids_and_working_names_lose_no_document(damaged, nam
     if name in KEEPING_COLUMNS:
         own = [column for column in WORKING_NAMES if (name, column) != ("substrings", "spans")]
         assert set(result.select(*own).collect()) == {tuple(own)}
+
+
+def test_urls_with_broken_bytes_are_judged_and_keep_their_columns(damaged):
+    host = F.get(F.lit(["a.com", "a.net", "a.org", "a.org"]), "doc_id")
+    pages = damaged.withColumn("url", F.concat(F.lit("http://"), host, F.lit("/"), "text"))
+    rules = [urls.Rule(urls.ALLOW, "com"), urls.Rule(urls.BLOCK, "net")]
+    allowed = urls.keep_allowed_pages(pages, rules).select("doc_id", *WORKING_NAMES)
+    assert sorted(allowed.collect()) == [(doc_id, *WORKING_NAMES) for doc_id in (0, 2, 3)]

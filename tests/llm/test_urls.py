@@ -1,6 +1,8 @@
 """URL rules on edge cases, and the trees on held-out URLs. All URLs are made up."""
 
 import random
+import re
+from statistics import mean
 
 import pytest
 
@@ -102,6 +104,28 @@ def test_allowed_pages_keep_their_own_columns(spark):
     assert_rows(keep_allowed_pages(given, rules, model), allowed)
 
 
+def on_many_hosts(seed, hosts):
+    """Ten URLs a host, four in five of them blocked. A fifth of those look like allowed ones."""
+    chance = random.Random(seed)
+    for number in range(hosts):
+        name = "".join(chance.choices("abcdefgh", k=chance.randint(4, 12)))
+        for page in range(10):
+            tracked = number % 5 and page > 1
+            query = f"?id={chance.getrandbits(48)}&to={page}" if tracked else ""
+            yield f"https://{name}.tld{seed}/p{page}{query}", BLOCK if number % 5 else ALLOW
+
+
+def test_hosts_and_domains_that_were_never_seen_are_judged_by_their_urls(spark):
+    training = frame(spark, "url string, verdict string", list(on_many_hosts(1, 150)))
+    truth = dict(on_many_hosts(2, 100))
+    judged = filter_urls(pages(spark, truth), [], fit_url_model(training, trees=5)).collect()
+    blocked = {
+        label: mean(row.verdict == BLOCK for row in judged if truth[row.url] == label)
+        for label in (ALLOW, BLOCK)
+    }
+    assert blocked[ALLOW] <= 0.05 and blocked[BLOCK] >= 0.8
+
+
 def test_no_pages(spark):
     assert filter_urls(pages(spark, []), queries.URL_RULES).count() == 0
 
@@ -113,8 +137,25 @@ def test_lexical_features(spark):
     assert (first.digit_ratio, second.entropy) == pytest.approx((2 / 23, 1))
 
 
+def parsed(url):
+    """Host, path, and the longest fitting rule with its verdict."""
+    rest = re.split("[?#]", (url or "").partition("://")[2])[0]
+    host, slash, path = rest.partition("/")
+    host, path = host.encode().lower().decode(), slash + path
+    fitting = [
+        (rule.host + rule.path, rule.verdict)
+        for rule in queries.URL_RULES
+        if (host == rule.host or host.endswith(f".{rule.host}")) and path.startswith(rule.path)
+    ]
+    return host, path, *max(fitting, key=lambda rule: len(rule[0]), default=(None, None))
+
+
 def test_the_report_on_the_sample(spark, sample):
     report = queries.url_verdicts(spark, str(sample / "sf0.01")).collect()
+    stored = spark.read.parquet(str(sample / "sf0.01/pages.parquet")).select("page_id", "url")
+    found = [(*row[:4], row.rule and row.verdict) for row in report]
+    assert sorted(found) == sorted((page_id, *parsed(url)) for page_id, url in stored.collect())
     ruled = [row for row in report if row.rule]
-    assert len(report) == spark.read.parquet(str(sample / "sf0.01/pages.parquet")).count()
     assert sum((r.block_score > 0.5) == (r.verdict == BLOCK) for r in ruled) > 0.8 * len(ruled) > 0
+    # No rule says anything about this domain.
+    assert mean(row.verdict == BLOCK for row in report if row.host.endswith(".org")) < 0.25
