@@ -36,7 +36,7 @@ def foresee_runs(statements: DataFrame, balances: DataFrame, believed: DataFrame
     standings = _standings(statements, balances)
     claims = materialize(asked.join(standings, "claim", "left").where(undisturbed))
 
-    doomed = claims.where("held").select("seq").distinct()
+    doomed = materialize(_doomed(claims))
     contenders = lacking_key(claims, doomed, "seq")
     simple, followers = materialize_counted(_sole_rivals(contenders), F.isnotnull("parent"))
     if not followers:
@@ -76,6 +76,16 @@ def _standings(statements: DataFrame, balances: DataFrame) -> DataFrame:
     return per_key(events, "claim", held=F.bool_or("held"), disturbed_at=F.min("seq"))
 
 
+def _doomed(claims: DataFrame) -> DataFrame:
+    """The ``seq`` of the inserts that ask for something held, or for what an earlier one asked."""
+    inserts = claims.groupBy("seq").agg(
+        F.bool_or("held").alias("held"), F.when(F.count("*") == 2, F.bit_xor("claim")).alias("both")
+    )
+    whole = inserts.where(F.isnotnull("both"))
+    repeats = whole.join(per_key(whole, "both", first=F.min("seq")), "both").where("seq > first")
+    return stack(inserts.where("held"), repeats).select("seq").distinct()
+
+
 def _sole_rivals(claims: DataFrame) -> DataFrame:
     """``(block, seq, parent)`` for the inserts with one earlier rival, or with none and null.
 

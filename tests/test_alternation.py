@@ -80,6 +80,14 @@ def test_a_run_takes_a_logarithmic_number_of_passes(spark, make_source, passes,
     assert passes["_jump"] <= slices.bit_length() + 1
 
 
+def test_retries_under_new_numbers_do_not_hide_a_run(spark, make_source, passes):
+    retried = [request for request in run_of(4 * SLICE) for _ in range(3)]
+    source = make_source(group_requests=numbered(retried))
+    outcomes = load_groups(session_with(spark, {TASK_ROWS: SLICE - 1}), source)
+    assert_rows(outcomes, serial.load_groups(read_tables(source)))
+    assert passes["_decide"] == 1 + 2
+
+
 def test_runs_that_fork_meet_and_are_disturbed_among_other_statements(spark, make_source, passes):
     first, second = run_of(1_500), run_of(1_500, start=10_000, stem="m")
     requests = [request for pair in zip(first, second, strict=True) for request in pair]
