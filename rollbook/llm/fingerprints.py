@@ -37,7 +37,8 @@ def order_minhash(
     words than slots repeat their picks and give a coarser estimate.
 
     All rows and columns are kept, repeated ones too, and a column named ``output`` is replaced.
-    Equal texts have equal fingerprints. Null, empty and blank texts share one fingerprint.
+    Equal texts have equal fingerprints. Null, empty and blank texts share one fingerprint, and no
+    rows give no rows.
     """
     if min(k, picks, slots) < 1:
         raise ValueError("k, picks and slots must be at least 1.")

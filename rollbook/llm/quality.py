@@ -109,7 +109,8 @@ def score_quality(docs: DataFrame, model: QualityModel, output: str = "quality")
     """Add the probability that each whole text is good, without any shuffle.
 
     All rows and columns are kept, repeated rows and null ids too, and a column named ``output``
-    is replaced. Equal texts score the same. Null, empty and blank texts score 0.
+    is replaced. Equal texts score the same. Null, empty and blank texts score 0, and no rows give
+    no rows.
     """
     weights, bias = model.weights, model.labels.prior_log_odds
 

@@ -1,6 +1,8 @@
 """The label model on known accuracies, and the classifier on documents that it has not seen."""
 
+import math
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +66,35 @@ def test_statistics_stay_within_each_text():
     assert {found[name][-1] for name in ("shouted", "letterless", "symbolic", "plain")} == {0.25}
 
 
+def words_one_by_one(text, traits_of):
+    """The hash and the traits of each word of a text."""
+    words, triples = (text or "").split(), set()
+    for place, word in enumerate(words):
+        points, triple = list(map(ord, word)), tuple(words[max(place - 2, 0) : place + 1])
+        pairs = [(a * 0x01000193 + b) * 0x9E3779B1 % 2**32 for a, b in pairwise([0, *points, 0])]
+        traits = sum({int(traits_of[min(point, 0xFFFF)]) for point in points})
+        traits += word_features.SHORT * (len(word) <= 3) + word_features.ECHO * (triple in triples)
+        traits += word_features.STUTTER * (place > 0 and word == words[place - 1])
+        triples.add(triple)
+        yield sum(pair ^ pair >> 15 for pair in pairs) % 2**32, traits
+
+
+def test_scores_equal_weighing_one_word_at_a_time(spark):
+    data, traits_of = corpus(range(10, 150)) + awkward(), word_features.character_traits()
+    model = fit_quality_model(documents(spark, data), feature_bits=10)
+
+    def weight(feature):
+        return model.weights[feature * 0x9E3779B97F4A7C15 % 2**64 >> 54]
+
+    for row in score_quality(documents(spark, data), model).collect():
+        words, total = list(words_one_by_one(row.text, traits_of)), 0
+        for spelling, traits in words:
+            repetition = traits & (word_features.STUTTER | word_features.ECHO)
+            total += weight(spelling) + weight(traits - repetition + 1) + weight(repetition + 1)
+        log_odds = model.labels.prior_log_odds + total / (len(words) + 10)
+        assert row.quality == pytest.approx(bool(words) / (1 + math.exp(-log_odds)), abs=1e-4)
+
+
 def test_junk_goes_and_clean_documents_stay(spark):
     model = fit_quality_model(documents(spark, corpus(range(700))), sample_size=300)
     unseen = [*corpus(range(1000, 1300)), (1, "Kalo.", "s"), (2, "The renmi.", "s")]
