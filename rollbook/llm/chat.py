@@ -11,29 +11,27 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from rollbook.llm.arrays import offsets_of, ranges, text_portions
 from rollbook.llm.chat_templates import ChatTemplate
 from rollbook.llm.corpus import limit_arrow_batches
 from rollbook.llm.packing import DEFAULT_TOKENIZER
+from rollbook.llm.token_offsets import OffsetTokenizer
 from rollbook.llm.turns import ASSISTANT, PART_TURNS, PLACE, gather_turns, summarize_parts
 
 DEFAULT_TEMPLATE = ChatTemplate()
 
-_TEXT_BYTES_AT_ONCE = 1 << 19
-_FORMATTED = (
-    "conv_id long, part long, parts long, text string, token_ids array<int>,"
-    " token_starts array<int>, loss_mask array<boolean>,"
+_BYTES_AT_ONCE = 1 << 21
+_ALIGNED = (
+    "token_ids array<int>, token_starts array<int>, loss_mask array<boolean>,"
     " spans array<struct<role string, start int, stop int, first_token int, end_token int>>"
 )
 
@@ -83,31 +81,24 @@ def format_chats(
     template = replace(template, reserved=tuple(token.content for token in added if token.special))
     spark = conversations.sparkSession
     shared = spark.sparkContext.broadcast({"definition": tokenizer.to_str()})
-    schema = StructType.fromDDL(_FORMATTED)
-    layout = to_arrow_schema(schema)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        loaded = _loaded(shared.value)
-        for batch in text_portions(batches, _TEXT_BYTES_AT_ONCE):
-            rows = batch.to_pylist()
-            examples = [_align(row, loaded, trained_roles, train_end_marks) for row in rows]
-            yield pa.RecordBatch.from_pylist(examples, layout)
+    @F.arrow_udf(_ALIGNED)
+    def align(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in text_portions(map(pa.RecordBatch.from_struct_array, columns), _BYTES_AT_ONCE):
+            yield _align(batch, _loaded(shared.value), trained_roles, train_end_marks)
 
     pieces = F.flatten(F.transform("turns", lambda t: F.array(t["head"], t["body"], t["tail"])))
     opening = F.when(F.col("part") == 0, template.opening).otherwise("")
-    rendered = (
+    lengths = F.transform("pieces", lambda piece: F.length(piece)).alias("lengths")
+    limit_arrow_batches(spark)
+    return (
         gather_turns(conversations, part_turns)
         .all.withColumn("turns", F.transform("turns", lambda turn: template.render(turn)))
         .withColumn("pieces", F.array_prepend(pieces, opening))
-        .select(
-            *PLACE,
-            F.array_join("pieces", "").alias("text"),
-            F.transform("pieces", lambda piece: F.length(piece)).alias("lengths"),
-            F.col("turns.role").alias("roles"),
-        )
+        .withColumn("text", F.array_join("pieces", ""))
+        .withColumn("aligned", align(F.struct("text", lengths, F.col("turns.role").alias("roles"))))
+        .select(*PLACE, "text", "aligned.*")
     )
-    limit_arrow_batches(spark)
-    return rendered.mapInArrow(encode, schema)
 
 
 def read_back(formatted: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
@@ -152,29 +143,43 @@ def chat_digests(formatted: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE
     return summarize_parts(parts, hashed={"turns_sha256": "", "loss_sha256": ""})
 
 
-def _loaded(shared: dict) -> Tokenizer:
+def _loaded(shared: dict) -> OffsetTokenizer:
     if "tokenizer" not in shared:
-        shared["tokenizer"] = Tokenizer.from_str(shared["definition"])
+        shared["tokenizer"] = OffsetTokenizer(shared["definition"])
     return shared["tokenizer"]
 
 
-def _align(row: dict, tokenizer: Tokenizer, trained_roles: Sequence[str], end_marks: bool) -> dict:
-    """Encode a rendered text, and find the tokens of each turn."""
-    encoding = tokenizer.encode(row["text"], add_special_tokens=False)
-    token_starts, token_stops = np.fromiter(chain(*encoding.offsets), np.int32).reshape(-1, 2).T
-    # The pieces are the opening, and then head, body and tail of each turn.
-    bounds = offsets_of(row["lengths"])
-    starts, stops = bounds[2::3], bounds[3::3]
-    firsts = np.searchsorted(token_stops, starts, "right")
-    ends = np.searchsorted(token_starts, stops, "left")
-
-    trained = np.array([role in trained_roles for role in row["roles"]])
-    mask = np.zeros(len(token_starts), bool)
+def _align(
+    batch: pa.RecordBatch, tokenizer: OffsetTokenizer, trained_roles: Sequence[str], end_marks: bool
+) -> pa.StructArray:
+    """Encode rendered texts, and find the tokens of all their turns in one sorted search."""
+    tokens, roles = tokenizer.encode(batch["text"]), batch["roles"].flatten()
+    turns = offsets_of(batch["roles"].value_lengths().to_numpy())
+    row = np.repeat(np.arange(batch.num_rows), np.diff(turns))
+    # The pieces of a text are the opening, and then head, body and tail of each turn.
+    edges = offsets_of(batch["lengths"].flatten().to_numpy())
+    openings, bodies = 3 * turns[:-1] + np.arange(batch.num_rows), 3 * np.arange(len(row)) + row + 2
+    origins, starts, stops = edges[openings], edges[bodies], edges[bodies + 1]
+    firsts = np.searchsorted(tokens.stops, starts, "right")
+    ends = np.searchsorted(tokens.starts, stops, "left")
+
+    trained = np.asarray(pc.is_in(roles, pa.array(list(trained_roles), roles.type)))
+    mask = np.zeros(len(tokens.ids), bool)
     mask[ranges(firsts[trained], (ends - firsts + end_marks)[trained])] = True
-    spans = zip(row["roles"], *np.stack([starts, stops, firsts, ends]).tolist(), strict=True)
-    return row | {
-        "token_ids": np.array(encoding.ids, np.int32),
-        "token_starts": token_starts.copy(),
-        "loss_mask": mask,
-        "spans": list(spans),
+
+    places = {
+        "start": starts - origins[row],
+        "stop": stops - origins[row],
+        "first_token": firsts - tokens.bounds[row],
+        "end_token": ends - tokens.bounds[row],
+    }
+    spans = {"role": roles} | {name: place.astype(np.int32) for name, place in places.items()}
+    own_starts = tokens.starts - np.repeat(origins, np.diff(tokens.bounds))
+    lists = {
+        "token_ids": (tokens.bounds, tokens.ids),
+        "token_starts": (tokens.bounds, own_starts.astype(np.int32)),
+        "loss_mask": (tokens.bounds, mask),
+        "spans": (turns, pa.record_batch(spans).to_struct_array()),
     }
+    columns = [pa.ListArray.from_arrays(at.astype(np.int32), items) for at, items in lists.values()]
+    return pa.StructArray.from_arrays(columns, list(lists))

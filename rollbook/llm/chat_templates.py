@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 from itertools import chain
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -63,11 +65,14 @@ class ChatTemplate:
         escaped = F.replace(text, F.lit("\\"), F.lit("\\\\"))
         for control in self.controls:
             escaped = F.replace(escaped, F.lit(control), F.lit(f"{control[0]}\\{control[1:]}"))
-        return escaped
+        # Most texts have not even the first character of one, which is much quicker to see.
+        initials = sorted({"\\", *(control[0] for control in self.controls)})
+        return F.when(reduce(or_, map(text.contains, initials)), escaped).otherwise(text)
 
     def unescape(self, escaped: Column) -> Column:
         """The text that ``escape`` was given."""
-        return F.regexp_replace(escaped, r"(?s)\\(.)", "$1")
+        plain = F.regexp_replace(escaped, r"(?s)\\(.)", "$1")
+        return F.when(escaped.contains("\\"), plain).otherwise(escaped)
 
     def render(self, turn: Column) -> Column:
         """A turn's ``role``, and the ``head``, escaped ``body`` and ``tail`` that spell it."""
@@ -100,5 +105,7 @@ class ChatTemplate:
             halves = F.split(inside(piece, self.other[0], self.other[2]), re.escape(self.other[1]))
             return F.coalesce(*usual, turn(self.unescape(F.get(halves, 0)), F.get(halves, 1)))
 
-        pieces = F.split(formatted, f"(?={'|'.join(map(re.escape, starts))})")
-        return F.transform(F.filter(pieces, lambda piece: ~piece.isin("", self.opening)), read)
+        opens = "|".join(map(re.escape, starts))
+        initials = re.escape("".join(sorted({start[0] for start in starts})))
+        one_turn = f"(?s)(?:{opens})(?:[^{initials}]++|(?!{opens}).)*+"
+        return F.transform(F.regexp_extract_all(formatted, F.lit(one_turn), 0), read)

@@ -14,7 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from rollbook.llm.corpus import limit_arrow_batches, or_empty, salted_join, shuffle_partitions
+from rollbook.llm.corpus import (
+    discarding_shuffles,
+    limit_arrow_batches,
+    or_empty,
+    salted_join,
+    shuffle_partitions,
+)
 from rollbook.operators.numbering import number_rows
 from rollbook.scratch import materialize, materialize_counted
 
@@ -57,11 +63,11 @@ def gather_turns(conversations: DataFrame, part_turns: int = PART_TURNS) -> Gath
         F.struct(F.col("conv_id").cast("long").alias("conv_id")).alias("key"),
         F.struct(F.col("turn").cast("long").alias("turn"), *said).alias("row"),
     )
-    sizes = rows.groupBy("key").count()
-    lengthy, n_lengthy = materialize_counted(sizes.where(F.col("count") > part_turns))
-    single = {"part": F.lit(0).cast("long"), "parts": F.lit(1).cast("long")}
+    too_long = rows.groupBy("key.conv_id").count().where(F.col("count") > part_turns)
+    with discarding_shuffles(rows.sparkSession):
+        lengthy, n_lengthy = materialize_counted(too_long.select(F.struct("conv_id").alias("key")))
     if not n_lengthy:
-        return Gathered(_collect(rows.withColumns(single)), None)
+        return Gathered(_collect_whole(rows), None)
 
     # Repeated rows are interchangeable, so any numbers will do to spread and to order them.
     rows = materialize(rows.withColumn("copy", F.monotonically_increasing_id()))
@@ -73,13 +79,20 @@ def gather_turns(conversations: DataFrame, part_turns: int = PART_TURNS) -> Gath
     )
     placed = salted_join(numbered, extents, "key", F.col("place"), "inner")
     parted = placed.withColumn("part", F.floor((F.col("place") - F.col("first")) / part_turns))
-    return Gathered(_collect(short.withColumns(single)), materialize(_collect(parted)))
+    return Gathered(_collect_whole(short), materialize(_collect(parted, "part", "parts")))
+
 
+def _collect(rows: DataFrame, *place: str) -> DataFrame:
+    """Flat rows take the least room in the shuffle, so the turns are put together only after it."""
+    keys, flat = ("conv_id", *place), rows.select("key.conv_id", *place, "row.*")
+    turns = F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
+    return flat.repartition(shuffle_partitions(rows), *keys).groupBy(*keys).agg(turns)
 
-def _collect(rows: DataFrame) -> DataFrame:
-    placed = rows.select("key.conv_id", "part", "parts", "row")
-    grouped = placed.repartition(shuffle_partitions(rows), "conv_id", "part").groupBy(*PLACE)
-    return grouped.agg(F.sort_array(F.collect_list("row")).alias("turns"))
+
+def _collect_whole(rows: DataFrame) -> DataFrame:
+    """With ``parts`` as a constant, Spark skips all of this where only split ones are wanted."""
+    single = {"part": F.lit(0).cast("long"), "parts": F.lit(1).cast("long")}
+    return _collect(rows).withColumns(single).select(*PLACE, "turns")
 
 
 def summarize_parts(parts: DataFrame, hashed: Mapping[str, str]) -> DataFrame:
@@ -89,14 +102,13 @@ def summarize_parts(parts: DataFrame, hashed: Mapping[str, str]) -> DataFrame:
     between the parts that are not empty. A conversation in one part is hashed where it is, and a
     long one streams through the hash a part at a time.
     """
-    whole = F.col("parts") == 1
-    slim = parts.withColumns(
-        {name: F.when(whole, F.sha2(name, 256)).otherwise(F.col(name)) for name in hashed}
-    )
-    schema = slim.drop("part", "parts").schema.toNullable()
+    digests = {name: F.sha2(name, 256) for name in hashed}
+    whole = parts.where(F.col("parts") == 1).withColumns(digests).drop("part", "parts")
+    split = parts.where(F.col("parts") > 1).repartition("conv_id").sortWithinPartitions(*PLACE)
+    schema = whole.schema.toNullable()
     fold = partial(_fold_parts, hashed=hashed, layout=to_arrow_schema(schema))
     limit_arrow_batches(parts.sparkSession)
-    return slim.repartition("conv_id").sortWithinPartitions(*PLACE).mapInArrow(fold, schema)
+    return whole.unionByName(split.mapInArrow(fold, schema))
 
 
 def _fold_parts(
@@ -106,8 +118,6 @@ def _fold_parts(
 
     def summary(parts: Iterator[dict]) -> dict:
         first = next(parts)
-        if first["parts"] == 1:
-            return first
         digests, due = {name: hashlib.sha256() for name in hashed}, dict.fromkeys(hashed, "")
         values = {name: [] for name in added}
         for part in chain([first], parts):

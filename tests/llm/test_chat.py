@@ -10,7 +10,7 @@ from rollbook.llm.chat import chat_digests, chat_tokenizer, format_chats, read_b
 from rollbook.llm.chat_templates import ChatTemplate
 from tests.llm import dialogues
 from tests.llm.dialogues import awkward, chatter, conversations, expected_digests, in_order
-from tests.support import assert_rows, frame, rows
+from tests.support import assert_rows, frame, rows, work_done
 
 DIGESTS = ("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256")
 
@@ -65,6 +65,20 @@ def test_the_parts_of_a_conversation_with_most_rows_add_up_to_the_whole(spark):
         assert [value for part in parts for value in part[name]] == whole[name]
 
 
+def test_short_conversations_are_shuffled_once_on_the_way_to_their_digests(spark):
+    data = chatter(2, [6] * 50)
+    digests = chat_digests(format_chats(frame(spark, dialogues.CONVERSATION, data)))
+    with work_done(spark) as work:
+        assert_rows(rows(digests, *DIGESTS), expected_digests(data))
+    assert work["shuffled"] == len(data)
+
+
+def test_a_text_of_very_many_brackets_is_read_back(spark):
+    data = [(1, 0, "user", "[<" * 100_000), (1, 1, "assistant", "[INST]" * 50_000)]
+    digests = chat_digests(format_chats(conversations(spark, data)))
+    assert_rows(rows(digests, *DIGESTS), expected_digests(data))
+
+
 def test_any_jumble_of_control_strings_is_escaped_reversibly(spark):
     template, dice = ChatTemplate(), random.Random(3)
     pieces = [*template.controls, *"\\<>[]/s$\n", "INST", "<<", "\\1"]
