@@ -13,8 +13,9 @@ any length, which no fixed number of windows can follow. They are resolved in fo
    consecutive *slices* that run in parallel from assumed opening balances. The slices before the
    first wrong assumption are proved and put aside, and the others run again. Every pass proves at
    least one more, so this ends with the exact serial result, typically after two or three passes.
-   Two kinds of chain would pass a wrong assumption on from slice to slice: key changes of a missing
-   row, and inserts that share id and name in turn. Both are followed to their ends between passes.
+   Three kinds of chain would pass a wrong assumption on from slice to slice: key changes of a
+   missing row, inserts that share id and name in turn, and updates that queue for each other's ids
+   or names. All are followed to their ends between passes.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from rollbook.operators.changes import (
     DELETE,
     INSERT,
     ORDER,
+    UPDATE,
     changes_key,
     is_action,
     per_touched_key,
@@ -34,6 +36,7 @@ from rollbook.operators.changes import (
 from rollbook.operators.components import connected_components, counted_components
 from rollbook.operators.grouping import having_key, join_where_given, per_key, stack
 from rollbook.operators.kernels import decide_in_order
+from rollbook.operators.queues import foresee_queues
 from rollbook.operators.timeline import Timeline
 from rollbook.scratch import materialize, materialize_counted
 from rollbook.statuses import APPLIED, DUPLICATE_ID, DUPLICATE_NAME, NOT_FOUND
@@ -137,6 +140,7 @@ def _decide_slices(pieces: DataFrame) -> list[DataFrame]:
     Returns what each pass proved. Those slices are neither read nor written by later passes.
     """
     pieces, named_inserts = materialize_counted(pieces, is_action(INSERT) & F.isnotnull("label"))
+    has_updates = not pieces.where(is_action(UPDATE)).isEmpty()
     initial = materialize(_stored_balances(pieces).distinct())
     believed = pieces.withColumn("verdict", F.lit(APPLIED))
     is_open = F.col("slice") >= F.col("first_wrong")
@@ -159,6 +163,8 @@ def _decide_slices(pieces: DataFrame) -> list[DataFrame]:
         initial = materialize(left.join(wrong, "cluster").where(is_open).drop("first_wrong"))
         pieces = materialize(pieces.join(wrong, "cluster").where(is_open).drop("first_wrong"))
         believed = _without_phantoms(decided.where(is_open), initial)
+        if has_updates:
+            believed = foresee_queues(pieces, initial, believed)
         if named_inserts:
             believed = foresee_runs(pieces, initial, believed)
 
