@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.grouping import having_key, lacking_key, per_key
+from rollbook.operators.hot_joins import join_to_one
 from rollbook.operators.load import validated_load
 from rollbook.scratch import materialize
 from rollbook.spec import TableSpec
@@ -56,7 +57,7 @@ def update_by_key(table: DataFrame, requests: DataFrame, key: str, order: str) -
     assignments = {name: F.col("final")[name] for name in assigned}
     updated = update_where(table.join(hits, key, "left"), matched, assignments)
     status = F.when(matched, UPDATED).otherwise(NOT_FOUND)
-    outcomes = requests.join(hits, key, "left")
+    outcomes = join_to_one(requests, hits, key)
     return Mutation(
         updated.select(*table.columns),
         outcomes.select(*requests.columns, status.alias("status"), "final"),
@@ -134,6 +135,6 @@ def cascade_delete(
     deleted = having_key(parent, keys, key).select(F.col(key).alias(foreign_key))
     return Cascade(
         parent=lacking_key(parent, keys, key),
-        child=lacking_key(child, deleted, foreign_key),
-        removed=having_key(child, deleted, foreign_key),
+        child=join_to_one(child, deleted, foreign_key, "left_anti"),
+        removed=join_to_one(child, deleted, foreign_key, "left_semi"),
     )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import is_even, parity_verdict
+from rollbook.operators.hot_joins import join_to_one
 from rollbook.operators.key_cover import near_keys
 
 
@@ -23,7 +24,7 @@ def lookup_by_key(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
 
     The wanted keys reach the table's scan, so a few of them read only the row groups that have one.
     """
-    joined = keys.join(near_keys(table, keys, key).withColumn("found", F.lit(True)), key, "left")
+    joined = join_to_one(keys, near_keys(table, keys, key).withColumn("found", F.lit(True)), key)
     others = [name for name in table.columns if name != key]
     return joined.select(*keys.columns, F.isnotnull("found").alias("found"), *others)
 

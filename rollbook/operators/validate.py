@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.text import fill_template, is_missing
 from rollbook.operators.grouping import having_key, per_key, stack
+from rollbook.operators.hot_joins import join_to_one
 from rollbook.spec import (
     ALLOWED_VALUES,
     FOREIGN_KEY,
@@ -82,8 +83,8 @@ def with_parent_flag(
     child: DataFrame, parent: DataFrame, foreign_key: str, key: str = "id"
 ) -> DataFrame:
     """Add ``has_parent``: whether the unique ``key`` of ``parent`` has the row's foreign key."""
-    keys = parent.select(F.col(key).alias("_parent"))
-    joined = child.join(keys, F.col(foreign_key) == F.col("_parent"), "left")
+    keys = parent.select(key, F.lit(True).alias("_parent"))
+    joined = join_to_one(child, keys, foreign_key, table_key=key)
     return joined.withColumn("has_parent", F.isnotnull("_parent")).drop("_parent")
 
 
@@ -171,8 +172,7 @@ def check_foreign_key(
     refusal: Refusal | None = None,
 ) -> DataFrame:
     """Rows whose foreign key is null or names no parent."""
-    keys = parent.select(F.col(key).alias(foreign_key))
-    orphans = child.join(keys, foreign_key, "left_anti").select(*child.columns)
+    orphans = join_to_one(child, parent.select(key), foreign_key, "left_anti", table_key=key)
     return _explained(orphans, F.lit(FOREIGN_KEY), refusal)
 
 

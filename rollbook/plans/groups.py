@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rollbook.operators.changes import DELETE, INSERT, WRITES, is_action
 from rollbook.operators.counters import adjust_child_counts, recount_children
 from rollbook.operators.grouping import lacking_key, per_key
+from rollbook.operators.hot_joins import join_to_one
 from rollbook.operators.mutate import cascade_delete, delete_by_key
 from rollbook.sources.catalog import Catalog, Source
 from rollbook.sources.runs import Run, commit_once
@@ -152,7 +153,7 @@ def merge_duplicate_groups(
         redirects = plan.where(~survives).select(F.col("id").alias("group_id"), "merged_into")
         group_id = F.coalesce("merged_into", "group_id").alias("group_id")
         run.replace(
-            STUDENTS, students.join(redirects, "group_id", "left").select("id", "name", group_id)
+            STUDENTS, join_to_one(students, redirects, "group_id").select("id", "name", group_id)
         )
 
     return commit_once(spark, source, target, "merge_duplicate_groups", work).report(OUTCOMES)

@@ -36,6 +36,7 @@ from rollbook.operators.changes import (
 from rollbook.operators.counters import recount_children
 from rollbook.operators.grouping import having_key, per_key, stack
 from rollbook.operators.history import lookup_as_of
+from rollbook.operators.hot_joins import join_to_one
 from rollbook.operators.intervals import events_within
 from rollbook.operators.statements import (
     addressed_id,
@@ -190,7 +191,7 @@ def _student_rows(run: Run, statements: DataFrame, homes: DataFrame) -> DataFram
     offered = homes.where(F.isnotnull("row")).withColumnRenamed("id", "group_id")
     first_homes = per_key(offered, "group_id", home=F.min(F.struct("seq", "row"))["row"])
     home = F.coalesce("home", _home(F.col("group_id"))).alias("home")
-    stored = run.read(STUDENTS).join(first_homes, "group_id", "left")
+    stored = join_to_one(run.read(STUDENTS), first_homes, "group_id")
     return stack(requested, stored.select(F.col("id").alias("new_id"), row, home))
 
 

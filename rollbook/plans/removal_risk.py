@@ -15,6 +15,7 @@ from rollbook.functions.times import Moment, time_literal, to_datetime
 from rollbook.operators.changes import DELETE, ORDER, is_action, key_events
 from rollbook.operators.grouping import stack
 from rollbook.operators.history import up_to
+from rollbook.operators.hot_joins import join_to_one
 from rollbook.plans.moments import FORECAST_CUTOFF
 from rollbook.scratch import materialize
 from rollbook.sources.catalog import Source
@@ -55,7 +56,7 @@ def student_features(changes: DataFrame, moment: datetime) -> DataFrame:
         .select("id", "last.*", "events")
     )
     idle_days = F.datediff(time_literal(moment).cast("date"), F.col("at").cast("date"))
-    return students.join(groups, "group_id").select(
+    return join_to_one(students, groups, "group_id", "inner").select(
         "id",
         "group_id",
         F.log(share / overall).alias("group_risk"),

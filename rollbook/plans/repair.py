@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from rollbook.functions.times import Moment
 from rollbook.operators.changes import capture_changes
 from rollbook.operators.counters import recount_children
-from rollbook.operators.grouping import lacking_key, per_key, stack
+from rollbook.operators.grouping import per_key, stack
 from rollbook.operators.history import restore_as_of
+from rollbook.operators.hot_joins import join_to_one
 from rollbook.scratch import materialize
 from rollbook.sources.catalog import Source
 from rollbook.sources.runs import Run, commit_once
@@ -45,9 +46,9 @@ def repair_registry(
         run.report("merged_groups", merged.withColumn("status", F.lit(DUPLICATE_NAME)))
 
         homes = merges.select(F.col("id").alias("group_id"), "merged_into")
-        orphans = lacking_key(run.read(STUDENTS), homes, "group_id")
+        orphans = join_to_one(run.read(STUDENTS), homes, "group_id", "left_anti")
         run.report("removed_orphans", orphans.withColumn("status", F.lit(MISSING_GROUP)))
-        housed = run.read(STUDENTS).join(homes, "group_id")
+        housed = join_to_one(run.read(STUDENTS), homes, "group_id", "inner")
         run.replace(STUDENTS, housed.selectExpr("id", "name", "merged_into AS group_id"))
 
         students = run.written(STUDENTS.name)

@@ -20,6 +20,7 @@ from rollbook.operators.changes import (
 from rollbook.operators.counters import recount_children
 from rollbook.operators.export import export_insert_statements
 from rollbook.operators.grouping import having_key, latest_per_key, per_key
+from rollbook.operators.hot_joins import join_to_one
 from rollbook.operators.mutate import delete_by_key, update_key
 from rollbook.operators.selection import lookup_by_key
 from rollbook.operators.statements import request_statements, run_statements, was_applied
@@ -135,7 +136,7 @@ def move_students_by_name(
         deciding = per_key(
             valid, "name", moved_by=F.max("request_no"), joined=F.max_by("group_id", "request_no")
         )
-        placed = students.join(deciding, "name", "left")
+        placed = join_to_one(students, deciding, "name")
         group_id = F.coalesce("joined", "group_id").alias("group_id")
         left = F.col("group_id").alias("old_group_id")
         run.replace(STUDENTS, placed.select("id", "name", group_id, "moved_by", left))
@@ -143,7 +144,7 @@ def move_students_by_name(
         adjust_counters(run, moved, "old_group_id", "group_id")
 
         namesakes = per_key(moved, "name", matched=F.count("*"))
-        outcomes = requests.join(namesakes, "name", "left").select(
+        outcomes = join_to_one(requests, namesakes, "name").select(
             "request_no",
             "name",
             "group_id",
@@ -288,7 +289,7 @@ def lookup_students(spark: SparkSession, source: Source) -> DataFrame:
     wanted = read_feed(tables, STUDENT_REQUESTS, LOOKUP).select("request_no", "id")
     answers = lookup_by_key(tables.read(STUDENTS), wanted, "id")
     names = tables.read(GROUPS).select("id", "name").toDF("group_id", "group_name")
-    return answers.join(names, "group_id", "left").select(*answers.columns, "group_name")
+    return join_to_one(answers, names, "group_id")
 
 
 def export_students_script(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 TASK_ROWS = "spark.rollbook.taskRows"
 DEFAULT_TASK_ROWS = 250_000
@@ -37,3 +37,9 @@ def is_local(spark: SparkSession) -> bool:
 def task_rows(spark: SparkSession) -> int:
     """How many rows that depend on each other one task may take; more than that are split."""
     return int(spark.conf.get(TASK_ROWS, str(DEFAULT_TASK_ROWS)))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's own estimate of the size of ``rows`` lets it broadcast them in a join."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
