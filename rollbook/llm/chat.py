@@ -29,7 +29,7 @@ from rollbook.llm.turns import ASSISTANT, PART_TURNS, PLACE, gather_turns, summa
 
 DEFAULT_TEMPLATE = ChatTemplate()
 
-_BYTES_AT_ONCE = 1 << 21
+_BYTES_AT_ONCE = 1 << 19
 _ALIGNED = (
     "token_ids array<int>, token_starts array<int>, loss_mask array<boolean>,"
     " spans array<struct<role string, start int, stop int, first_token int, end_token int>>"

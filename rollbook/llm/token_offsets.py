@@ -56,9 +56,10 @@ class OffsetTokenizer:
             return self._reported(texts.to_pylist())
         ids, bounds = self._ids(texts.to_pylist())
         edges = offsets_of(self._widths[ids])
-        # Every byte but those of the form 10xxxxxx begins a character.
-        begun = np.cumsum(flat_bytes(texts)[0] >> 6 != 0b10)
-        return Tokens(ids, begun[edges[:-1]] - 1, begun[edges[1:] - 1], bounds)
+        # Bytes of the form 10xxxxxx continue a character, and so do not count.
+        continuing = np.flatnonzero(flat_bytes(texts)[0] >> 6 == 0b10)
+        starts = edges[:-1] - np.searchsorted(continuing, edges[:-1], "right")
+        return Tokens(ids, starts, edges[1:] - np.searchsorted(continuing, edges[1:]), bounds)
 
     def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """A line feed, which is always one token, holds the place of each added token."""
