@@ -22,19 +22,34 @@ QUEUES = {
 }
 
 
+@pytest.fixture
+def passes_for(spark, make_source, monkeypatch):
+    """Apply requests to a line of groups, compare with a serial run, and count the passes."""
+    calls, decide = [], contention._decide
+    monkeypatch.setattr(contention, "_decide", lambda *given: calls.append(1) or decide(*given))
+
+    def run(requests):
+        source = make_source(
+            study_groups=[(key, f"n{key}", key) for key in range(SLICES * SLICE)],
+            group_requests=[group_request(n, *request) for n, request in enumerate(requests)],
+        )
+        groups = apply_group_requests(session_with(spark, {TASK_ROWS: SLICE - 1}), source)
+        assert_rows(groups, serial.apply_group_requests(read_tables(source)))
+        # One call is for the clusters that fit a task.
+        return len(calls) - 1
+
+    return run
+
+
 @pytest.mark.parametrize("queue", QUEUES)
-def test_a_stuck_queue_takes_two_passes_however_long(spark, make_source, monkeypatch, queue):
-    passes, decide = [], contention._decide
-    monkeypatch.setattr(contention, "_decide", lambda *given: passes.append(1) or decide(*given))
-    keys = range(SLICES * SLICE)
-    source = make_source(
-        study_groups=[(key, f"n{key}", key) for key in keys],
-        group_requests=[group_request(key, *QUEUES[queue](key)) for key in keys[1:]],
-    )
-    groups = apply_group_requests(session_with(spark, {TASK_ROWS: SLICE - 1}), source)
-    assert_rows(groups, serial.apply_group_requests(read_tables(source)))
-    # One call is for the clusters that fit a task, of which there are none here.
-    assert len(passes) == 1 + 2
+def test_a_stuck_queue_takes_two_passes_however_long(passes_for, queue):
+    assert passes_for(map(QUEUES[queue], range(1, SLICES * SLICE))) == 2
+
+
+def test_a_queue_moves_up_until_an_insert_cuts_in(passes_for):
+    requests = [("DELETE", 0), *map(QUEUES["ids shift down"], range(1, 8 * SLICE))]
+    requests.insert(501, ("INSERT", 500, "Newcomer"))
+    assert passes_for(requests) == 2
 
 
 def succeeds(table, old, new, label):
