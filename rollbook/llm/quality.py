@@ -12,38 +12,52 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm import word_features
-from rollbook.llm.arrays import text_portions
 from rollbook.llm.corpus import bounded_sample, limit_arrow_batches, unused_name
 from rollbook.llm.label_model import ABSTAIN, GOOD, JUNK, LabelModel, fit_label_model, sigmoid
-from rollbook.llm.word_features import STATISTICS, Words
+from rollbook.llm.vocabulary import Vocabulary, count_vocabulary
+from rollbook.llm.word_features import STATISTICS, Words, character_traits, words_in_portions
 
 THRESHOLD = 0.5
 
-_TEXT_BYTES_AT_ONCE = 1 << 17
+# The scorer also learns from a garbled copy of one in this many texts of its sample.
+_GARBLED_ONE_IN = 10
 
 # Feature counts are divided by the number of words plus this, so short texts stay near the prior.
-_PRIOR_WORDS = 10
+_PRIOR_WORDS = 5
 _RIDGE = 1e-5
 
 _STATISTICS = ", ".join(["n_words long", *(f"{name} double" for name in STATISTICS)])
-_SAVED_MODEL = "good_share double, answers array<array<array<double>>>, weights array<double>"
+_SAVED_MODEL = (
+    "good_share double, answers array<array<array<double>>>, weights array<double>,"
+    " common binary, coverage double"
+)
 
 
 class Labeller(NamedTuple):
-    """SQL conditions on ``n_words`` and the ``STATISTICS`` for each vote; else it abstains."""
+    """SQL conditions for each vote; if neither holds, it abstains.
+
+    They can use ``n_words``, the ``STATISTICS``, and the ``coverage`` of the corpus's vocabulary.
+    """
 
     junk: str
     good: str = "false"
 
 
+# A text has far fewer common words than the corpus, and is too long for that to be chance. Even
+# random letters have some, as there are only so many words of one or two.
+_GIBBERISH = "(n_words * coverage >= 15 AND common < coverage / 3)"
+
 # These suit scripts that put spaces between words; other scripts need labellers of their own.
 LABELLERS = {
-    "ordinary_words": Labeller("plain < 0.6", "plain > 0.85"),
-    "running_prose": Labeller("fresh_plain < 0.55", "fresh_plain > 0.8"),
-    "function_words": Labeller("n_words >= 30 AND short_plain < 0.08", "short_plain > 0.15"),
+    "common_words": Labeller(_GIBBERISH),
+    "ordinary_words": Labeller("plain < 0.6", f"plain > 0.85 AND NOT {_GIBBERISH}"),
+    "running_prose": Labeller(f"fresh_plain < 0.55 OR {_GIBBERISH}", "fresh_plain > 0.8"),
+    "function_words": Labeller(
+        "n_words >= 30 AND short_plain < 0.08", f"short_plain > 0.15 AND NOT {_GIBBERISH}"
+    ),
     "sentences": Labeller(
         "n_words >= 30 AND sentence_ends NOT BETWEEN 0.01 AND 0.5",
-        "sentence_ends BETWEEN 0.03 AND 0.3",
+        f"sentence_ends BETWEEN 0.03 AND 0.3 AND NOT {_GIBBERISH}",
     ),
     "symbols": Labeller("symbolic > 0.3"),
     "letterless": Labeller("letterless > 0.3"),
@@ -54,10 +68,11 @@ LABELLERS = {
 
 
 class QualityModel(NamedTuple):
-    """The fitted label model, and the linear scorer that was trained on its posterior."""
+    """The fitted label model, the linear scorer trained on its posterior, and the common words."""
 
     labels: LabelModel
     weights: np.ndarray
+    vocabulary: Vocabulary
 
 
 def fit_quality_model(
@@ -69,40 +84,47 @@ def fit_quality_model(
 ) -> QualityModel:
     """Estimate the labellers' accuracies on all of ``docs``, and train the scorer on a sample.
 
-    Only the number of documents per pattern of votes is collected, so ``3 ** len(labellers)`` rows
-    at most. The scorer is a logistic regression on ``2 ** feature_bits`` hashed features of words,
-    with the posterior as a soft label. It is fitted on at most ``sample_size`` distinct texts,
-    chosen by hash, so the fit does not depend on partitioning. Texts without words are left out;
-    with no others, the model scores every text 0.5.
+    One pass finds the common words, and another collects the number of documents per pattern of
+    votes, so ``3 ** len(labellers)`` rows at most. The scorer is a logistic regression on
+    ``2 ** feature_bits`` hashed features of words, with the posterior as a soft label. It is fitted
+    on at most ``sample_size`` distinct texts, chosen by hash, so the fit does not depend on
+    partitioning. Garbled copies of a tenth of them are labelled in the same way, so that it knows
+    gibberish even if the sample has none. A text with about a quarter of common words or more is no
+    gibberish, which spares a language of which only the function words are common. Texts without
+    words are left out; with no others, the model scores every text 0.5.
     """
+    vocabulary = count_vocabulary(docs)
     votes = F.array(*map(_vote, labellers.values())).alias("votes")
-    measured = _per_text(docs, word_features.statistics, _STATISTICS).where("n_words > 0")
+    measured = _per_text(docs, vocabulary, word_features.statistics, _STATISTICS)
     patterns = sorted(measured.groupBy(votes).count().collect())
     counts = np.array([count for _, count in patterns], float)
     shape = (-1, len(labellers))
     labels = fit_label_model(np.array([row.votes for row in patterns], int).reshape(shape), counts)
 
     def describe(words: Words) -> dict:
+        words = vocabulary.mark(word_features.with_garbled_copies(words, _GARBLED_ONE_IN))
         return {**word_features.statistics(words), **_feature_counts(words, feature_bits)}
 
     drawn = bounded_sample(docs.select("text"), sample_size, counts.sum(), seed)
     schema = f"{_STATISTICS}, features array<int>, occurrences array<int>"
-    described = _per_text(drawn, describe, schema).where("n_words > 0")
+    described = _per_text(drawn, vocabulary, describe, schema)
     sample = described.select(votes, "n_words", "features", "occurrences").toArrow()
     posterior = labels.posterior(pc.list_flatten(sample["votes"]).to_numpy().reshape(shape))
-    return QualityModel(labels, _fit_scorer(sample, posterior, labels.prior_log_odds, feature_bits))
+    weights = _fit_scorer(sample, posterior, labels.prior_log_odds, feature_bits)
+    return QualityModel(labels, weights, vocabulary)
 
 
 def save_quality_model(spark: SparkSession, model: QualityModel, folder: str) -> None:
     """Write the model to a new folder, so that later batches can be held to the same standard."""
     row = (float(model.labels.good_share), model.labels.answers.tolist(), model.weights.tolist())
-    spark.createDataFrame([row], _SAVED_MODEL).write.parquet(folder)
+    spark.createDataFrame([(*row, *model.vocabulary)], _SAVED_MODEL).write.parquet(folder)
 
 
 def load_quality_model(spark: SparkSession, folder: str) -> QualityModel:
     """The model that ``save_quality_model`` wrote."""
-    good_share, answers, weights = spark.read.schema(_SAVED_MODEL).parquet(folder).first()
-    return QualityModel(LabelModel(good_share, np.array(answers)), np.array(weights))
+    good_share, answers, weights, *words = spark.read.schema(_SAVED_MODEL).parquet(folder).first()
+    labels = LabelModel(good_share, np.array(answers))
+    return QualityModel(labels, np.array(weights), Vocabulary(*words))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, output: str = "quality") -> DataFrame:
@@ -112,20 +134,20 @@ def score_quality(docs: DataFrame, model: QualityModel, output: str = "quality")
     is replaced. Equal texts score the same. Null, empty and blank texts score 0, and no rows give
     no rows.
     """
-    weights, bias = model.weights, model.labels.prior_log_odds
+    weights, bias, vocabulary = model.weights, model.labels.prior_log_odds, model.vocabulary
+    bits = len(weights).bit_length() - 1
 
     def probability(words: Words) -> np.ndarray:
-        features = word_features.hashed_features(words, len(weights).bit_length() - 1)
+        features = word_features.hashed_features(vocabulary.mark(words), bits)
         sums = np.bincount(words.row, sum(weights[f] for f in features), len(words.counts))
         return sigmoid(bias + sums / (words.counts + _PRIOR_WORDS)) * (words.counts > 0)
 
     @F.arrow_udf("double")
     def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        traits = word_features.character_traits()
+        traits = character_traits()
         for texts in columns:
-            parts = text_portions([pa.record_batch({"text": texts})], _TEXT_BYTES_AT_ONCE)
-            scores = [probability(word_features.split_words(p["text"], traits)) for p in parts]
-            yield pa.array(np.concatenate([[], *scores]))
+            portions = words_in_portions([pa.record_batch({"text": texts})], traits)
+            yield pa.array(np.concatenate([[], *map(probability, portions)]))
 
     limit_arrow_batches(docs.sparkSession)
     return docs.withColumn(output, score(F.make_valid_utf8("text")))
@@ -144,14 +166,18 @@ def _vote(labeller: Labeller) -> Column:
     return F.when(junk, JUNK).when(good, GOOD).otherwise(ABSTAIN)
 
 
-def _per_text(docs: DataFrame, describe: Callable[[Words], dict], schema: str) -> DataFrame:
+def _per_text(
+    docs: DataFrame, vocabulary: Vocabulary, describe: Callable[[Words], dict], schema: str
+) -> DataFrame:
+    """What the labellers see of each text that has words."""
+
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        traits = word_features.character_traits()
-        for batch in text_portions(batches, _TEXT_BYTES_AT_ONCE):
-            yield pa.record_batch(describe(word_features.split_words(batch["text"], traits)))
+        for words in words_in_portions(batches, character_traits()):
+            yield pa.record_batch(describe(vocabulary.mark(words)))
 
     limit_arrow_batches(docs.sparkSession)
-    return docs.select(F.make_valid_utf8("text").alias("text")).mapInArrow(work, schema)
+    described = docs.select(F.make_valid_utf8("text").alias("text")).mapInArrow(work, schema)
+    return described.where("n_words > 0").withColumn("coverage", F.lit(vocabulary.coverage))
 
 
 def _feature_counts(words: Words, bits: int) -> dict[str, pa.Array]:

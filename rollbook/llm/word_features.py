@@ -3,21 +3,28 @@
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from rollbook.llm.arrays import offsets_of
+from rollbook.llm.arrays import offsets_of, ranges, text_portions
 
 # A word has the traits of all its characters, and the last three from its place in the text.
 LOWER, UPPER, DIGIT, STOP, PAUSE, SYMBOL, SHORT, STUTTER, ECHO = (1 << bit for bit in range(9))
+# Two more come from the vocabulary of a corpus.
+RARE, STRANGE = 2 * ECHO, 4 * ECHO
+
+_SHAPE = LOWER | UPPER | DIGIT | STOP | PAUSE | SYMBOL | SHORT
+_CONTEXT = STUTTER | ECHO | STRANGE
 
 # Marks that end a sentence, and the ASCII punctuation that prose uses within one.
 _STOPS = ".!?…。！？؟।"
 _PAUSES = ",;:'\"()-"
 
 _SHORT_CHARACTERS = 3
+_TEXT_BYTES_AT_ONCE = 1 << 17
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 # Each statistic is the share of words with any of the first traits and none of the second.
@@ -31,6 +38,7 @@ STATISTICS = {
     "sentence_ends": (STOP, 0),
     "stuttered": (STUTTER, 0),
     "echoed": (ECHO, 0),
+    "common": (_SHAPE, RARE),
 }
 
 
@@ -91,23 +99,41 @@ def split_words(texts: pa.Array, traits_of: np.ndarray) -> Words:
     return Words(row, hashes, traits, counts)
 
 
+def words_in_portions(batches: Iterable[pa.RecordBatch], traits_of: np.ndarray) -> Iterator[Words]:
+    """The words of the column ``text``, for so few rows at a time that memory stays small."""
+    for portion in text_portions(batches, _TEXT_BYTES_AT_ONCE):
+        yield split_words(portion["text"], traits_of)
+
+
+def with_garbled_copies(words: Words, one_in: int) -> Words:
+    """Append copies of some texts, whose words keep their shapes but are spelt at random.
+
+    A text's own words decide whether it is the one in ``one_in`` that is copied, and how.
+    """
+    lots = np.zeros(len(words.counts), np.uint64)
+    np.add.at(lots, words.row, words.hashes)
+    chosen = (lots >> 32) % one_in == 0
+    counts, taken = words.counts[chosen], chosen[words.row]
+    seeds = (lots[words.row[taken]] + ranges(0, counts).astype(np.uint64)) * _ODD
+    row = len(words.counts) + np.repeat(np.arange(len(counts)), counts)
+    copies = Words(row, (seeds ^ seeds >> 32) * _ODD, words.traits[taken] & _SHAPE, counts)
+    return Words(*map(np.concatenate, zip(words, copies, strict=True)))
+
+
 def statistics(words: Words) -> dict[str, np.ndarray]:
     """Each text's ``n_words`` and its shares in ``STATISTICS``."""
-    traits = np.arange(2 * ECHO)
-    cells, total = words.row * len(traits) + words.traits, np.maximum(words.counts, 1)
-    by_traits = np.bincount(cells, minlength=len(total) * len(traits)).reshape(-1, len(traits))
-    shares = {
-        name: by_traits[:, (traits & wanted > 0) & (traits & unwanted == 0)].sum(axis=1) / total
-        for name, (wanted, unwanted) in STATISTICS.items()
-    }
-    return {"n_words": words.counts, **shares}
+    bounds, total = offsets_of(words.counts), np.maximum(words.counts, 1)
+
+    def share(wanted: int, unwanted: int) -> np.ndarray:
+        found = np.flatnonzero((words.traits & wanted > 0) & (words.traits & unwanted == 0))
+        return np.diff(np.searchsorted(found, bounds)) / total
+
+    return {"n_words": words.counts} | {name: share(*traits) for name, traits in STATISTICS.items()}
 
 
 def hashed_features(words: Words, bits: int) -> list[np.ndarray]:
-    """Three indexes below ``2 ** bits`` for each word: its spelling, shape and repetition."""
-    repetition = words.traits & (STUTTER | ECHO)
-    shape = words.traits - repetition
-    kinds = [(traits + 1).astype(np.uint64) * _ODD for traits in (shape, repetition)]
+    """Three indexes below ``2 ** bits`` for each word: its spelling, shape and context."""
+    kinds = [((words.traits & part) + 1).astype(np.uint64) * _ODD for part in (_SHAPE, _CONTEXT)]
     return [(hashes >> np.uint64(64 - bits)).astype(np.int64) for hashes in (words.hashes, *kinds)]
 
 

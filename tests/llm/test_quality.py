@@ -1,6 +1,7 @@
 """The label model on known accuracies, and the classifier on documents that it has not seen."""
 
 import math
+import random
 from collections import Counter
 from itertools import pairwise
 
@@ -18,6 +19,7 @@ from rollbook.llm.quality import (
     save_quality_model,
     score_quality,
 )
+from rollbook.llm.vocabulary import SLOT_BITS, count_vocabulary
 from tests.llm.corpora import CLASHING, awkward, by_sql, documents, prose
 from tests.support import assert_rows, rows
 
@@ -33,6 +35,13 @@ def junk(seed):
     ][seed % 4]
 
 
+def gibberish(seed, n_words, stops=True):
+    """Random consonants, made up for the test, with the lengths and punctuation of prose."""
+    chance, shape = random.Random(seed), prose(seed, n_words)
+    kept = shape if stops else shape.replace(".", "")
+    return "".join(chance.choice("bcdfghjklmnpqrstvwxz") if c.isalpha() else c for c in kept)
+
+
 def corpus(seeds):
     return [(n, junk(n // 7) if n % 7 == 0 else prose(n, 20 + n % 300), "s") for n in seeds]
 
@@ -79,19 +88,47 @@ def words_one_by_one(text, traits_of):
         yield sum(pair ^ pair >> 15 for pair in pairs) % 2**32, traits
 
 
+def slot_of(spelling):
+    return spelling * 0x9E3779B97F4A7C15 % 2**64 >> 64 - SLOT_BITS
+
+
+def test_the_vocabulary_equals_counting_one_word_at_a_time(spark):
+    data, traits_of = corpus(range(60)) + awkward(), word_features.character_traits()
+    words = (word for _, text, _ in data for word in words_one_by_one(text, traits_of))
+    counts = Counter(slot_of(spelling) for spelling, _ in words)
+    common = {slot: count for slot, count in counts.items() if count > 1}
+    found = count_vocabulary(documents(spark, data))
+    assert int.from_bytes(found.common, "little") == sum(1 << slot for slot in common)
+    assert found.coverage == sum(common.values()) / counts.total()
+
+
+def test_a_corpus_with_more_words_than_slots_does_not_make_them_all_common(spark):
+    once = "array_join(transform(sequence(1, 1000), n -> concat('the ', xxhash64(id, n))), ' ')"
+    found = count_vocabulary(spark.range(4_000).selectExpr(f"{once} AS text"))
+    assert int.from_bytes(found.common).bit_count() < 2**SLOT_BITS / 1000
+    assert found.coverage == pytest.approx(0.5, abs=0.01)
+
+
 def test_scores_equal_weighing_one_word_at_a_time(spark):
-    data, traits_of = corpus(range(10, 150)) + awkward(), word_features.character_traits()
+    data = [*corpus(range(10, 150)), *awkward(), (9, gibberish(9, 50), "s")]
+    traits_of = word_features.character_traits()
     model = fit_quality_model(documents(spark, data), feature_bits=10)
 
     def weight(feature):
         return model.weights[feature * 0x9E3779B97F4A7C15 % 2**64 >> 54]
 
+    def is_common(spelling):
+        byte, bit = divmod(slot_of(spelling), 8)
+        return model.vocabulary.common[byte] >> bit & 1
+
     for row in score_quality(documents(spark, data), model).collect():
-        words, total = list(words_one_by_one(row.text, traits_of)), 0
+        words, total, rare = list(words_one_by_one(row.text, traits_of)), 0, []
         for spelling, traits in words:
+            rare.append(not is_common(spelling))
             repetition = traits & (word_features.STUTTER | word_features.ECHO)
-            total += weight(spelling) + weight(traits - repetition + 1) + weight(repetition + 1)
-        log_odds = model.labels.prior_log_odds + total / (len(words) + 10)
+            context = repetition or word_features.STRANGE * (sum(rare[-10:]) >= 8)
+            total += weight(spelling) + weight(traits - repetition + 1) + weight(context + 1)
+        log_odds = model.labels.prior_log_odds + total / (len(words) + 5)
         assert row.quality == pytest.approx(bool(words) / (1 + math.exp(-log_odds)), abs=1e-4)
 
 
@@ -112,6 +149,37 @@ def test_a_clean_corpus_of_two_styles_loses_nothing(spark):
     assert_rows(kept, [(*row, *CLASHING) for row in data])
 
 
+@pytest.mark.parametrize(("shortest_word", "share_caught"), [(4, 1), (1, 0.75)])
+def test_gibberish_goes_unless_many_of_its_words_are_common_by_chance(
+    spark, shortest_word, share_caught
+):
+    def spoilt(n):
+        return " ".join(word for word in gibberish(n, 40 + n).split() if len(word) >= shortest_word)
+
+    data = [(n, prose(n, 40 + n) if n % 9 else spoilt(n), "s") for n in range(300)]
+    docs = documents(spark, data)
+    kept = {row.doc_id for row in keep_good_documents(docs, fit_quality_model(docs)).collect()}
+    gone, planted = set(range(300)) - kept, set(range(0, 300, 9))
+    assert gone <= planted and len(gone) >= share_caught * len(planted)
+
+
+def test_gibberish_goes_though_the_model_has_seen_none(spark, sample):
+    model = fit_quality_model(read_table(spark, str(sample / "sf0.01"), "documents"))
+    texts = ["$$$ ###", *(gibberish(1, n, stops) for n in (60, 300) for stops in (True, False))]
+    docs = documents(spark, [(1, text, "s") for text in texts])
+    assert keep_good_documents(docs, model).isEmpty()
+
+
+def test_a_corpus_too_small_to_repeat_words_calls_nothing_gibberish(spark):
+    def sentence(n):
+        first, second = (chr(ord("a") + digit) for digit in divmod(n, 26))
+        return " ".join(first + second + end for end in ("", "a", "lomi", "renka", "vorni", "tus."))
+
+    data = [(n, " ".join(map(sentence, range(20 * n, 20 * n + 20))), "s") for n in range(30)]
+    docs = documents(spark, data)
+    assert keep_good_documents(docs, fit_quality_model(docs)).count() == len(data)
+
+
 def test_the_fit_does_not_depend_on_partitioning(spark):
     one, other = (fit_quality_model(documents(spark, corpus(range(200)), n)) for n in (1, 5))
     assert np.array_equal(one.weights, other.weights)
