@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.changes import INSERT, is_action
 from rollbook.operators.grouping import lacking_key, per_key, stack
+from rollbook.operators.hot_joins import join_to_one
 from rollbook.operators.ranking import rank_lists
 from rollbook.scratch import materialize, materialize_counted
 from rollbook.statuses import APPLIED, REFUSED
@@ -34,7 +35,7 @@ def foresee_runs(statements: DataFrame, balances: DataFrame, believed: DataFrame
     asked = inserts.select("cluster", "slice", "seq", claims_on("new_id", "label"))
     undisturbed = ~(F.col("disturbed_at") < F.col("seq")).eqNullSafe(True)
     standings = _standings(statements, balances)
-    claims = materialize(asked.join(standings, "claim", "left").where(undisturbed))
+    claims = materialize(join_to_one(asked, standings, "claim").where(undisturbed))
 
     doomed = materialize(_doomed(claims))
     contenders = lacking_key(claims, doomed, "seq")

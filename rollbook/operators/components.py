@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.operators.hot_joins import join_to_each, join_to_one
 from rollbook.operators.kernels import label_components
 from rollbook.scratch import materialize, materialize_counted
 from rollbook.session import task_rows
@@ -16,8 +17,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     The graph is shrunk by randomized contraction (Bögeholz, Brand and Todor, "In-database
     connected component analysis", 2020). Each pass merges every node into the neighbor with the
     smallest hash, which removes a constant share of the nodes whether they form long chains or
-    surround a hub. What is left once it fits a task is labeled directly. Links with a null end
-    or with equal ends are ignored.
+    surround a hub, whose links are dealt to many tasks. What is left once it fits a task is
+    labeled directly. Links with a null end or with equal ends are ignored.
     """
     return counted_components(links)[0]
 
@@ -29,16 +30,14 @@ def counted_components(links: DataFrame) -> tuple[DataFrame, int]:
     while count > task_rows(links.sparkSession):
         leaders = materialize(_leaders(remaining, seed=len(merges)))
         merges.append(leaders)
-        for end in ("a", "b"):
-            joined = remaining.join(leaders.toDF(end, "leader"), end)
-            remaining = joined.drop(end).withColumnRenamed("leader", end)
-        remaining, count = _tidy(remaining)
+        led = join_to_each(remaining, {end: leaders.toDF(end, f"{end}_leader") for end in "ab"})
+        remaining, count = _tidy(led.select("a_leader", "b_leader").toDF("a", "b"))
 
     # The loop's count has shown that no more than task_rows links are left.
     labels = remaining.coalesce(1).mapInArrow(label_components, "node bigint, component bigint")
     for leaders in reversed(merges):
         known = materialize(labels).toDF("leader", "component")
-        labels = leaders.join(known, "leader", "left").select(
+        labels = join_to_one(leaders, known, "leader").select(
             "node", F.coalesce("component", "leader").alias("component")
         )
     return materialize_counted(labels)

@@ -34,7 +34,8 @@ from rollbook.operators.changes import (
     per_touched_key,
 )
 from rollbook.operators.components import connected_components, counted_components
-from rollbook.operators.grouping import having_key, join_where_given, per_key, stack
+from rollbook.operators.grouping import having_key, per_key, stack
+from rollbook.operators.hot_joins import join_to_each, join_to_one
 from rollbook.operators.kernels import decide_in_order
 from rollbook.operators.queues import foresee_queues
 from rollbook.operators.timeline import Timeline
@@ -84,9 +85,7 @@ def _with_stored(statements: DataFrame, stored: DataFrame) -> DataFrame:
         "new_id": rows.toDF("new_id", "at_new_id"),
         "label": per_key(stored.where(F.isnotnull("label")), "label", namesakes=F.count("*")),
     }
-    for key, held in holdings.items():
-        statements = join_where_given(statements, held, key, spread="seq")
-    return statements
+    return join_to_each(statements, holdings, spread="seq")
 
 
 def _rivalries(known: DataFrame) -> DataFrame:
@@ -95,7 +94,8 @@ def _rivalries(known: DataFrame) -> DataFrame:
     Ids and labels are hashed into one kind of claim; a collision only merges two clusters.
     """
     claims = known.select("seq", claims_on("old_id", "new_id", "label", "at_old_id.label"))
-    return claims.join(per_key(claims, "claim", first=F.min("seq")), "claim").select("seq", "first")
+    firsts = per_key(claims, "claim", first=F.min("seq"))
+    return join_to_one(claims, firsts, "claim", "inner").select("seq", "first")
 
 
 def _decide_alone(known: DataFrame) -> DataFrame:
@@ -154,14 +154,16 @@ def _decide_slices(pieces: DataFrame) -> list[DataFrame]:
         )
         if not count:
             return [*proved, decided]
-        decided = decided.join(wrong, "cluster", "left")
+        decided = join_to_one(decided, wrong, "cluster")
         proved.append(decided.where(~is_open.eqNullSafe(True)))
 
         # From here on, what the proved slices leave takes the place of the stored table.
         undone = {name: F.when(~is_open, F.col(name)) for name in ("action", "verdict")}
         left = _opening_balances(decided.withColumns(undone), initial).where("holders > 0")
-        initial = materialize(left.join(wrong, "cluster").where(is_open).drop("first_wrong"))
-        pieces = materialize(pieces.join(wrong, "cluster").where(is_open).drop("first_wrong"))
+        initial, pieces = (
+            materialize(join_to_one(rows, wrong, "cluster").where(is_open).drop("first_wrong"))
+            for rows in (left, pieces)
+        )
         believed = _without_phantoms(decided.where(is_open), initial)
         if has_updates:
             believed = foresee_queues(pieces, initial, believed)

@@ -44,11 +44,14 @@ def stack(first: DataFrame, *others: DataFrame) -> DataFrame:
     return first
 
 
-def join_where_given(rows: DataFrame, other: DataFrame, key: str, spread: str) -> DataFrame:
+def join_where_given(
+    rows: DataFrame, other: DataFrame, key: str, spread: str, also: Column | bool = True
+) -> DataFrame:
     """Left-join on a ``key`` that many rows lack, without sending all of those to one task.
 
-    They match nothing, and are dealt out by their ``spread`` column instead.
+    They match nothing, and are dealt out by their ``spread`` column instead. A match must meet
+    ``also`` too.
     """
     stand_in = F.coalesce(key, F.col(spread).cast(rows.schema[key].dataType))
-    matches = (stand_in == F.col("_other")) & F.isnotnull(key)
+    matches = (stand_in == F.col("_other")) & F.isnotnull(key) & also
     return rows.join(other.withColumnRenamed(key, "_other"), matches, "left").drop("_other")

@@ -16,7 +16,8 @@ from rollbook.operators.changes import (
     net_patch,
     stored_events,
 )
-from rollbook.operators.grouping import having_key, latest_per_key, stack
+from rollbook.operators.grouping import latest_per_key, stack
+from rollbook.operators.hot_joins import rows_with_key
 from rollbook.operators.timeline import Timeline
 
 
@@ -108,5 +109,5 @@ def lookup_as_of(events: DataFrame, probes: DataFrame, time: str = "at") -> Data
 
     timeline = Timeline(merged(events), "id", order)
     event = F.when(~F.col("is_probe"), F.struct("seq", "row"))
-    matched = timeline.previous(merged(having_key(events, probes, "id")), match=event)
+    matched = timeline.previous(merged(rows_with_key(events, probes, "id")), match=event)
     return matched.where("is_probe").select("probe.*", "match")

@@ -9,17 +9,22 @@ where rows meet, so results are exact whatever it finds.
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import DataType, LongType
 
 from rollbook.functions.search import array_literal, bucket_number
+from rollbook.operators.grouping import join_where_given, per_key
 from rollbook.session import fits_broadcast, task_rows
 
 # A task's worth of rows gets this many samples.
 SAMPLES_PER_TASK = 200
 
+_SHARING = ("_share", "_copy")
+
 
 def join_to_one(
     rows: DataFrame, table: DataFrame, key: str, how: str = "left", table_key: str | None = None
@@ -37,32 +42,84 @@ def join_to_one(
         raise ValueError(f"A {how} join would return the copies of the table's rows.")
     one = table.withColumnRenamed(table_key or key, "_one")
     matches = F.col(key) == F.col("_one")
-    if not fits_broadcast(one):
-        common = rows.select(key).union(one.select("_one")).schema[0].dataType
-        own, other = (F.xxhash64(F.col(name).cast(common)) for name in (key, "_one"))
-        if hot := _hot_shares(rows, own):
-            rows = rows.withColumn("_share", F.pmod(F.xxhash64(F.struct("*")), _shares(own, hot)))
-            one = one.withColumn("_copy", F.explode(F.sequence(F.lit(0), _shares(other, hot) - 1)))
-            matches &= F.col("_share") == F.col("_copy")
-    return rows.join(one, matches, how).drop("_one", "_share", "_copy")
+    if hot := _hot_keys(rows, {key: (one, "_one")}).get(key):
+        rows, one, matches = hot.deal(rows, key), hot.copy(one, "_one"), matches & _same_share()
+    return rows.join(one, matches, how).drop("_one", *_SHARING)
 
 
-def _hot_shares(rows: DataFrame, hashed: Column) -> dict[int, int]:
-    """The number of shares for each hash of a key with more than ``task_rows`` rows.
+def join_to_each(
+    rows: DataFrame, tables: Mapping[str, DataFrame], spread: str | None = None
+) -> DataFrame:
+    """Left-join ``rows`` to one row of each table, by the key that names it, from a single sample.
 
-    Only as many keys as the shuffle has tasks are collected. No further one can have more rows than
-    the average task.
+    Rows that lack a key are dealt out by their ``spread`` column, however few they are.
     """
+    hot_keys = _hot_keys(rows, {key: (table, key) for key, table in tables.items()})
+    for key, table in tables.items():
+        also = True
+        if hot := hot_keys.get(key):
+            rows, table, also = hot.deal(rows, key), hot.copy(table, key), _same_share()
+        rows = join_where_given(rows, table, key, spread or key, also).drop(*_SHARING)
+    return rows
+
+
+def rows_with_key(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in ``keys``, where one key may hold most rows of either."""
+    return join_to_one(rows, per_key(keys, key), key, "left_semi")
+
+
+class _HotKeys(NamedTuple):
+    """The number of ``shares`` of each hot key, by its hash as a value of ``kind``, ascending."""
+
+    kind: DataType
+    shares: dict[int, int]
+
+    def deal(self, rows: DataFrame, key: str) -> DataFrame:
+        return rows.withColumn("_share", F.pmod(F.xxhash64(F.struct("*")), self._shares_of(key)))
+
+    def copy(self, table: DataFrame, key: str) -> DataFrame:
+        return table.withColumn("_copy", F.explode(F.sequence(F.lit(0), self._shares_of(key) - 1)))
+
+    def _shares_of(self, key: str) -> Column:
+        """Any key that is not hot has one share."""
+        hashed, hashes, counts = _hashed(key, self.kind), [*self.shares], [*self.shares.values()]
+        place = bucket_number(hashed, hashes, LongType()) - 1
+        found, shares = (F.get(array_literal(x, LongType()), place) for x in (hashes, counts))
+        return F.when(found == hashed, shares).otherwise(1)
+
+
+def _hashed(key: str, kind: DataType) -> Column:
+    return F.xxhash64(F.col(key).cast(kind))
+
+
+def _same_share() -> Column:
+    return F.col("_share") == F.col("_copy")
+
+
+def _hot_keys(rows: DataFrame, joins: Mapping[str, tuple[DataFrame, str]]) -> dict[str, _HotKeys]:
+    """The keys with more than ``task_rows`` rows, for each join that has any and needs a shuffle.
+
+    ``joins`` leads from a key of ``rows`` to a table and its key. Only as many keys as the shuffles
+    have tasks are collected. No further one can have more rows than the average task.
+    """
+    shuffled = [
+        (key, rows.select(key).union(table.select(table_key)).schema[0].dataType)
+        for key, (table, table_key) in joins.items()
+        if not fits_broadcast(table)
+    ]
+    if not shuffled:
+        return {}
+
     limit = task_rows(rows.sparkSession)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = len(shuffled) * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fraction = min(1.0, SAMPLES_PER_TASK / limit)
-    counts = rows.select(hashed.alias("key")).sample(fraction, seed=0).groupBy("key").count()
+    hashes = F.array(*[_hashed(key, kind) for key, kind in shuffled])
+    sample = rows.select(hashes.alias("keys")).sample(fraction, seed=0)
+    counts = sample.select(F.posexplode("keys")).groupBy("pos", "col").count()
     largest = counts.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).limit(tasks)
-    return {key: math.ceil(count / fraction / limit) for key, count in sorted(largest.collect())}
-
-
-def _shares(hashed: Column, hot: dict[int, int]) -> Column:
-    """Look a hash up among the ascending ones of ``hot``. Any other key has one share."""
-    place = bucket_number(hashed, list(hot), LongType()) - 1
-    found, shares = (F.get(array_literal([*x], LongType()), place) for x in (hot, hot.values()))
-    return F.when(found == hashed, shares).otherwise(1)
+    found: dict[str, _HotKeys] = {}
+    for join, value, count in sorted(largest.collect()):
+        key, kind = shuffled[join]
+        hot = found.setdefault(key, _HotKeys(kind, {}))
+        hot.shares[value] = math.ceil(count / fraction / limit)
+    return found

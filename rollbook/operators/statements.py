@@ -27,7 +27,8 @@ from rollbook.operators.changes import (
     stored_events,
 )
 from rollbook.operators.contention import settle
-from rollbook.operators.grouping import having_key, stack
+from rollbook.operators.grouping import stack
+from rollbook.operators.hot_joins import rows_with_key
 from rollbook.operators.keys import fill_missing_ids
 from rollbook.operators.numbering import Numbered
 from rollbook.operators.schema import apply_defaults
@@ -135,7 +136,7 @@ def _is_sound() -> Column:
 
 
 def _addressing(statements: DataFrame, keys: DataFrame) -> DataFrame:
-    return having_key(statements.withColumn("id", addressed_id()), keys, "id")
+    return rows_with_key(statements.withColumn("id", addressed_id()), keys, "id")
 
 
 def _decide_all(

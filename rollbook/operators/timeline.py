@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rollbook.operators.hot_joins import join_to_one
 from rollbook.operators.numbering import number_rows
 from rollbook.scratch import materialize
 from rollbook.session import task_rows
@@ -103,7 +104,7 @@ class Timeline:
             node = F.struct(F.struct(self._key).alias("key"), at.alias("first"))
             passed = F.size(F.filter("_cuts", lambda cut: cut <= self._place))
             number = F.when(F.isnotnull("_cuts"), at + stride * passed).otherwise(F.col(name))
-            found = rows.withColumn("_node", node).join(nodes, "_node", "left")
+            found = join_to_one(rows.withColumn("_node", node), nodes, "_node")
             rows = found.withColumn(name, number).drop("_node", "_cuts")
         return rows
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.text import fill_template, is_missing
 from rollbook.operators.grouping import having_key, per_key, stack
-from rollbook.operators.hot_joins import join_to_one
+from rollbook.operators.hot_joins import join_to_one, rows_with_key
 from rollbook.spec import (
     ALLOWED_VALUES,
     FOREIGN_KEY,
@@ -226,7 +226,7 @@ def check_unique_name(
     folded = F.lower(column).alias("_name")
     asking = batch.select("*", folded, claim(True, F.col(order)).alias("_claim"))
     holding = existing.select(folded, claim(False, F.col(key) if key else F.lit(0)).alias("_claim"))
-    claims = having_key(holding, asking, "_name").unionByName(asking.select("_name", "_claim"))
+    claims = rows_with_key(holding, asking, "_name").unionByName(asking.select("_name", "_claim"))
 
     # The first two owners of a name are enough to find the first owner other than oneself.
     # Spark applies the rank limit within each task before it shuffles.
@@ -242,7 +242,7 @@ def check_unique_name(
     details = [F.when(rival["in_batch"], "batch").otherwise("stored").alias("clash")]
     if key:
         details.append(rival["owner"].alias("other_id"))
-    clashing = asking.join(leaders, "_name").where(rival < F.col("_claim"))
+    clashing = join_to_one(asking, leaders, "_name", "inner").where(rival < F.col("_claim"))
     return _explained(clashing.select(*batch.columns, *details), F.lit(UNIQUE_NAME), refusal)
 
 

@@ -19,8 +19,8 @@ from rollbook.operators.changes import (
 )
 from rollbook.operators.counters import recount_children
 from rollbook.operators.export import export_insert_statements
-from rollbook.operators.grouping import having_key, latest_per_key, per_key
-from rollbook.operators.hot_joins import join_to_one
+from rollbook.operators.grouping import latest_per_key, per_key
+from rollbook.operators.hot_joins import join_to_one, rows_with_key
 from rollbook.operators.mutate import delete_by_key, update_key
 from rollbook.operators.selection import lookup_by_key
 from rollbook.operators.statements import request_statements, run_statements, was_applied
@@ -242,7 +242,7 @@ def merge_student_changes(
 def _last_existing_groups(orphans: DataFrame, changes: DataFrame, groups: DataFrame) -> DataFrame:
     """Each orphan's latest entry with an existing group, unless the id was taken anew since."""
     logged = changes.select(F.col("new_id").alias("id"), "old_id", *ORDER, "after.group_id")
-    entries = materialize(having_key(logged, orphans, "id"))
+    entries = materialize(rows_with_key(logged, orphans, "id"))
     entry = F.struct(*ORDER, "group_id")
     traces = (
         with_parent_flag(entries, groups, "group_id")

@@ -127,7 +127,8 @@ def scratch_sizes(spark):
 def work_done(spark):
     """Give a counter that ends up with the block's ``jobs`` and rows ``read`` and ``shuffled``.
 
-    Nothing else may run in the process meanwhile.
+    Its ``largest_task`` is the most rows that one task fetched from a shuffle. Nothing else may run
+    in the process meanwhile.
     """
     context, totals = spark.sparkContext._jsc.sc(), Counter()
     first = context.dagScheduler().numTotalJobs()
@@ -141,6 +142,11 @@ def work_done(spark):
     for stage in filter(tracker.getStageInfo, stages):
         metrics = context.statusStore().lastStageAttempt(stage)
         totals.update(read=metrics.inputRecords(), shuffled=metrics.shuffleWriteRecords())
+        if metrics.shuffleReadRecords() > totals["largest_task"]:
+            tasks = context.statusStore().taskList(stage, metrics.attemptId(), metrics.numTasks())
+            for task in map(tasks.apply, range(tasks.size())):
+                fetched = task.taskMetrics().get().shuffleReadMetrics().recordsRead()
+                totals["largest_task"] = max(totals["largest_task"], fetched)
 
 
 def session_with(spark, settings):

@@ -3,12 +3,15 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook.operators.hot_joins import join_to_one
+from rollbook.operators.components import connected_components
+from rollbook.operators.hot_joins import join_to_each, join_to_one, rows_with_key
+from rollbook.operators.load import validated_load
 from rollbook.operators.mutate import cascade_delete, update_by_key
 from rollbook.operators.selection import lookup_by_key
 from rollbook.operators.validate import check_foreign_key, with_parent_flag
 from rollbook.plans import audit, groups, students, values
 from rollbook.session import TASK_ROWS
+from rollbook.tables import GROUPS
 from tests.expectations import expected_rows
 from tests.support import assert_rows, plan_of, rows, session_with, work_done
 
@@ -50,6 +53,7 @@ PROBES = {
     "parent flag": lambda many, one: with_parent_flag(many, one, "key", "key"),
     "foreign key": lambda many, one: check_foreign_key(many, one, "key", "key"),
     "cascade": lambda many, one: cascade_delete(one, many, one, "key", "key").removed,
+    "key filter": lambda many, one: rows_with_key(many, many, "key"),
     "lookup": lambda many, one: lookup_by_key(one, many, "key"),
     "update": lambda many, one: update_by_key(one, many.withColumn("val", many.n), "key", "n")[1],
 }
@@ -60,6 +64,36 @@ def test_the_operators_that_probe_a_table_have_no_hot_task(unaided, probe):
     assert largest_share(PROBES[probe](crowded(unaided), parents(unaided))) < 0.13
 
 
+def test_one_sample_spreads_the_hot_keys_of_several_joins(unaided):
+    name = F.when(F.col("n") % 3 == 0, "hot").when(F.col("n") % 3 == 1, F.col("n").cast("string"))
+    many, one = crowded(unaided).withColumn("name", name), parents(unaided)
+    names = many.select("name", F.length("name").alias("length")).distinct().dropna()
+    for tables in ({"key": one, "name": names}, {"name": names, "key": one}):
+        with work_done(unaided) as work:
+            spread = join_to_each(many, tables, spread="n")
+        plain = many.join(one, "key", "left").join(names, "name", "left")
+        assert rows(spread) == rows(plain, *spread.columns)
+        assert work["jobs"] == 1 and largest_share(spread) < 0.13
+
+
+def test_no_task_gets_all_links_of_a_hub(unaided):
+    links = unaided.range(1, ROWS, 1, 4).select(F.lit(0).cast("bigint"), "id")
+    with work_done(unaided) as work:
+        components = connected_components(links)
+    assert list(rows(components, "component").values()) == [ROWS]
+    assert work["largest_task"] < 0.3 * ROWS
+
+
+def test_no_task_gets_all_inserts_of_one_name(unaided):
+    unaided.conf.set(TASK_ROWS, ROWS // 20)
+    stored = unaided.range(-5, 0).selectExpr("id", "string(id) AS name", "0L AS c_val")
+    batch = unaided.range(0, ROWS, 1, 4).selectExpr("id AS n", "id", "'Popular' AS name")
+    with work_done(unaided) as work:
+        load = validated_load(stored, batch, GROUPS, "n", start=None)
+        assert rows(load.outcomes, "status") == {("accepted",): 1, ("duplicate_name",): ROWS - 1}
+    assert work["largest_task"] < 0.5 * ROWS
+
+
 def test_without_a_hot_key_or_any_row_the_join_is_plain(unaided):
     one = parents(unaided).toDF("n", "val")
     assert "Generate" not in plan_of(join_to_one(crowded(unaided), one, "n"))
