@@ -2,7 +2,8 @@
 
 When ids are shifted by one, or names are handed down a line of rows, every statement asks for what
 the one before it gives up. If the first is refused, then nothing is given up and all are refused.
-List ranking leads each statement to the head of its queue in a logarithmic number of passes.
+List ranking leads each statement to the head of its queue in a logarithmic number of passes,
+however often its sender has retried it under new numbers.
 """
 
 from __future__ import annotations
@@ -12,7 +13,9 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.alternation import claims_on
 from rollbook.operators.grouping import having_key, per_key, stack
+from rollbook.operators.hot_joins import join_to_one
 from rollbook.operators.ranking import rank_lists
+from rollbook.operators.timeline import Timeline
 from rollbook.scratch import materialize, materialize_counted
 from rollbook.statuses import REFUSED
 
@@ -36,38 +39,54 @@ def foresee_queues(statements: DataFrame, balances: DataFrame, believed: DataFra
 def _waits(statements: DataFrame, balances: DataFrame) -> DataFrame:
     """``(block, node, parent)`` for the statements that ask for something which is held at first.
 
-    ``parent`` is the only earlier statement that could free it, or null if none could. Those with
-    several such hopes are left out, and so is a row that asks for its own label.
+    ``parent`` is the last earlier statement that could free it, or null if none could. If that one
+    is stuck, then so was every earlier try with the same wording. Statements that may hope for
+    differently worded ones are left out, and so is a row that asks for its own label.
     """
     moves = ~F.col("old_id").eqNullSafe(F.col("new_id"))
     ends = {"left": F.when(moves, F.col("old_id")), "entered": F.when(moves, F.col("new_id"))}
-    statements = statements.withColumns(ends)
-    block, seq = F.xxhash64("cluster", "slice").alias("block"), F.col("seq")
-    unclear = (F.col("first") == seq) | (F.col("second") <= seq)
-    hope = F.when(F.col("first") < seq, F.col("first"))
+    statements = statements.withColumns(ends | {"wording": F.struct("old_id", "new_id", "label")})
+    block = F.xxhash64("cluster", "slice").alias("block")
+    asks = statements.select(block, "seq", "wording", claims_on("entered", "label"))
+    attempts = materialize(_attempts(statements, balances))
+
+    unclear = (F.col("tried") == F.col("wording")) | (F.col("reworded_at") <= F.col("seq"))
+    held = join_to_one(asks, _held_claims(attempts, balances), "claim", "inner")
+    waiting = held.where(~unclear.eqNullSafe(True)).select("claim", "seq", "block")
+    events, size = materialize_counted(stack(waiting, attempts.select("claim", "seq")))
+    timeline = Timeline(events, "claim", ["seq"], balance=False, size=size)
     return (
-        statements.select(block, "seq", claims_on("entered", "label"))
-        .join(_releases(statements, balances), "claim")
-        .where(~unclear.eqNullSafe(True))
-        .groupBy("block", seq.alias("node"))
-        .agg(F.when(F.count(hope) == F.count("*"), F.max(hope)).alias("parent"))
+        timeline.previous(events, hope=F.when(F.isnull("block"), F.col("seq")))
+        .where(F.isnotnull("block"))
+        .groupBy("block", F.col("seq").alias("node"))
+        .agg(F.when(F.count("hope") == F.count("*"), F.max("hope")).alias("parent"))
     )
 
 
-def _releases(statements: DataFrame, balances: DataFrame) -> DataFrame:
-    """Each held ``claim``, with the ``first`` and the ``second`` statement that could free it.
+def _attempts(statements: DataFrame, balances: DataFrame) -> DataFrame:
+    """``(seq, wording, claim)`` for what each statement could free of the rows there are at first.
 
     Any statement on a row counts for its label, as it may move the row to be renamed elsewhere.
     """
     rows = balances.select(F.col("new_id").alias("old_id"), "label").where(F.isnotnull("old_id"))
     holders = per_key(rows, "old_id", given_up=F.max("label"))
-    attempts = statements.join(holders, "old_id").select("seq", claims_on("left", "given_up"))
+    on_holders = join_to_one(statements, holders, "old_id", "inner")
+    return on_holders.select("seq", "wording", claims_on("left", "given_up"))
+
+
+def _held_claims(attempts: DataFrame, balances: DataFrame) -> DataFrame:
+    """Each held ``claim``, the wording first ``tried`` to free it, and when another first comes."""
+    wordings = attempts.groupBy("claim", "wording").agg(F.min("seq").alias("seq"))
     place = F.row_number().over(Window.partitionBy("claim").orderBy("seq"))
     lasting = balances.withColumn("new_id", F.when(F.isnull("expires"), F.col("new_id")))
     events = stack(
         lasting.select(claims_on("new_id", "label"), F.lit(True).alias("held")),
-        attempts.withColumn("place", place).where("place <= 2"),
+        wordings.withColumn("place", place).where("place <= 2"),
     )
-    first, second = (F.max(F.when(F.col("place") == n, F.col("seq"))) for n in (1, 2))
-    claims = per_key(events, "claim", held=F.bool_or("held"), first=first, second=second)
-    return claims.where("held")
+    return per_key(
+        events,
+        "claim",
+        held=F.bool_or("held"),
+        tried=F.max(F.when(F.col("place") == 1, F.col("wording"))),
+        reworded_at=F.max(F.when(F.col("place") == 2, F.col("seq"))),
+    ).where("held")

@@ -46,6 +46,17 @@ def test_a_stuck_queue_takes_two_passes_however_long(passes_for, queue):
     assert passes_for(map(QUEUES[queue], range(1, SLICES * SLICE))) == 2
 
 
+RETRIES = {
+    "at once": lambda requests: [request for request in requests for _ in range(3)],
+    "as a whole": lambda requests: requests * 3,
+}
+
+
+@pytest.mark.parametrize(("queue", "retries"), [*zip(QUEUES, RETRIES, strict=True)])
+def test_retries_under_new_numbers_do_not_hide_a_stuck_queue(passes_for, queue, retries):
+    assert passes_for(RETRIES[retries]([*map(QUEUES[queue], range(1, 4 * SLICE))])) == 2
+
+
 def test_a_queue_moves_up_until_an_insert_cuts_in(passes_for):
     requests = [("DELETE", 0), *map(QUEUES["ids shift down"], range(1, 8 * SLICE))]
     requests.insert(501, ("INSERT", 500, "Newcomer"))
@@ -62,17 +73,24 @@ def succeeds(table, old, new, label):
     return True
 
 
-def test_only_statements_that_fail_are_foreseen_to(spark):
+@pytest.mark.parametrize("retries", [0, 24])
+def test_only_statements_that_fail_are_foreseen_to(spark, retries):
     dice, statements, balances, failing = random.Random(4), [], [], set()
     for cluster in range(400):
         ids, labels = range(10 * cluster, 10 * cluster + 7), [f"{cluster}{x}" for x in "abcdefg"]
         table = {key: dice.choice(labels) for key in dice.sample(ids, 5)}
         balances += [(key, label, None) for key, label in table.items()]
+        requests = []
         for _ in range(12):
             old, new, label = dice.choice(ids), dice.choice(ids), dice.choice(labels)
             kinds = [(old, new, label), (old, old, label), (None, new, label), (old, None, None)]
-            statements.append((cluster, 1, len(statements), *dice.choice(kinds)))
-            if not succeeds(table, *statements[-1][3:]):
+            requests.append(dice.choice(kinds))
+        for _ in range(retries):
+            first = dice.randrange(len(requests))
+            requests.insert(first + dice.randint(1, 4), requests[first])
+        for request in requests:
+            statements.append((cluster, 1, len(statements), *request))
+            if not succeeds(table, *request):
                 failing.add(statements[-1][2:3])
 
     columns = "cluster long, slice int, seq long, old_id long, new_id long, label string"
