@@ -12,7 +12,7 @@ from functools import lru_cache, partial
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 from rollbook.llm.edit_trails import (
@@ -42,6 +42,7 @@ _LEGAL_NEIGHBORS = ("su", "ua", "au")
 
 _PLAN = "struct<cost long, audit string, survivors array<struct<index int, is_user boolean>>>"
 _MOVES = "array<struct<source int, target int, cost long, symbol int>>"
+_ROUTE = "conv_id long, part long, entry long, exit long"
 _SHAPES_REMEMBERED = 1 << 12
 
 
@@ -71,7 +72,7 @@ def repair_conversations(
     ends = {"entry": F.lit(START), "exit": F.lit(END)}
     judged = _judge(whole, before=None, seen=None).withColumns(ends)
     if split is not None:
-        judged = judged.unionByName(_judge_split(split, costs))
+        judged = judged.unionByName(_judge_split(split, costs, run_parts=max(part_turns, 2)))
 
     def turn(survivor: Column) -> Column:
         own = F.get("turns", survivor["index"])
@@ -166,7 +167,7 @@ def _initial(turn: Column) -> Column:
     return F.substring(turn["role"], 1, 1)
 
 
-def _judge_split(parts: DataFrame, costs: EditCosts) -> DataFrame:
+def _judge_split(parts: DataFrame, costs: EditCosts, run_parts: int) -> DataFrame:
     """Judge the parts of long conversations, and choose each one's ``entry`` and ``exit`` state.
 
     Every part is solved from each state, in parallel. The same dynamic program then runs over the
@@ -190,9 +191,33 @@ def _judge_split(parts: DataFrame, costs: EditCosts) -> DataFrame:
 
     is_last = F.col("part") == F.col("parts") - 1
     moves = _per_row(partial(_part_moves, costs=costs), _MOVES, "kinds", is_last)
-    options = judged.select("conv_id", "part", moves.alias("moves")).groupBy("conv_id")
-    routes = options.applyInArrow(_route, "conv_id long, part long, entry long, exit long")
-    return judged.join(routes.select(key, "entry", "exit"), "key").drop("key")
+    options = judged.select("conv_id", "part", moves.alias("moves"))
+    routes = _routes(options, judged.agg(F.max("parts")).first()[0], run_parts)
+    return judged.join(routes, "key").drop("key")
+
+
+def _routes(options: DataFrame, most_parts: int, run_parts: int) -> DataFrame:
+    """The ``key``, ``entry`` and ``exit`` of each part, chosen among its ``moves``.
+
+    A task sees one *run* of at most ``run_parts`` consecutive parts. If there are several runs,
+    each is merged into a single part one level up, where its own entry and exit are chosen.
+    """
+    runs = options.withColumn("run", F.floor(F.col("part") / run_parts))
+    if most_parts <= run_parts:
+        runs = runs.withColumns({"entry": F.lit(START), "exit": F.lit(END)})
+    else:
+        runs = materialize(runs)
+        layout = to_arrow_schema(options.schema.toNullable())
+
+        def merge(run: pa.Table) -> pa.Table:
+            return pa.Table.from_pylist([_merge_run(run)], layout)
+
+        merged = runs.groupBy("conv_id", "run").applyInArrow(merge, options.schema.toNullable())
+        above = _routes(merged, -(-most_parts // run_parts), run_parts)
+        own = F.struct("conv_id", F.col("run").alias("part"))
+        runs = runs.withColumn("key", own).join(materialize(above), "key")
+    chosen = runs.groupBy("conv_id", "run").applyInArrow(_route, _ROUTE)
+    return chosen.select(F.struct("conv_id", "part").alias("key"), "entry", "exit")
 
 
 def _per_row(function: Callable[..., object], returns: str, *arguments: Column | str) -> Column:
@@ -222,10 +247,24 @@ def _part_moves(kinds: str, last: bool, costs: EditCosts) -> list[Move]:
     return [Move(entry, end, cost, rank) for rank, (_, entry, end, cost) in enumerate(found)]
 
 
-def _route(options: pa.Table) -> pa.Table:
-    options = options.sort_by("part")
-    steps = [[Move(**move) for move in moves.as_py()] for moves in options["moves"]]
-    _, trail = cheapest_trails(steps, START)[END]
+def _steps(run: pa.Table) -> list[list[Move]]:
+    return [[Move(**move) for move in moves.as_py()] for moves in run.sort_by("part")["moves"]]
+
+
+def _merge_run(run: pa.Table) -> dict:
+    steps = _steps(run)
+    found = sorted(
+        (trail.symbols(), entry, end, cost)
+        for entry in STATES
+        for end, (cost, trail) in cheapest_trails(steps, entry).items()
+    )
+    moves = [Move(entry, end, cost, rank) for rank, (_, entry, end, cost) in enumerate(found)]
+    return {"conv_id": run["conv_id"][0].as_py(), "part": run["run"][0].as_py(), "moves": moves}
+
+
+def _route(run: pa.Table) -> pa.Table:
+    steps = _steps(run)
+    _, trail = cheapest_trails(steps, run["entry"][0].as_py())[run["exit"][0].as_py()]
     chosen = [moves[rank] for moves, rank in zip(steps, trail.symbols(), strict=True)]
     ends = {"entry": [move.source for move in chosen], "exit": [move.target for move in chosen]}
-    return pa.table({"conv_id": options["conv_id"], "part": options["part"], **ends})
+    return pa.table({"conv_id": run["conv_id"], "part": run["part"].sort(), **ends})
