@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm.corpus import salted_join, shuffle_partitions
-from rollbook.operators.grouping import lacking_key, per_key
+from rollbook.operators.grouping import per_key
+from rollbook.operators.hot_joins import join_to_each, join_to_one
 from rollbook.operators.numbering import number_rows
 from rollbook.scratch import materialize
 
@@ -109,20 +110,22 @@ def verify_documents(
     entry gets nulls and is not verified. Other columns are ignored, and no rows give no rows.
     """
     key = F.struct("doc_id").alias("key")
-    present = docs.groupBy(key, leaf_hash(columns).alias("present")).count()
-    entries = materialize(manifest.select(key, F.col("leaf").alias("present"), "position"))
-    by_leaf = entries.groupBy("key", "present").agg(F.min("position").alias("same"))
-    matched = materialize(
-        present.join(by_leaf, ["key", "present"], "left")
-        .join(per_key(entries, "key", first=F.min("position")), "key", "left")
-        .select("key.doc_id", "present", "count", F.coalesce("same", "first").alias("position"))
-    )
-    known = matched.where(F.isnotnull("position")).join(manifest.drop("doc_id"), "position")
+    hashed = docs.select(key, F.struct("doc_id", leaf_hash(columns).alias("leaf")).alias("present"))
+    # Repeated rows are interchangeable, so any numbers will do to let the joins spread them.
+    hashed = materialize(hashed.withColumn("copy", F.monotonically_increasing_id()))
+    sealed = F.struct("doc_id", "leaf").alias("present")
+    entries = materialize(manifest.select(key, sealed, "position"))
+    positions = {
+        "present": entries.groupBy("present").agg(F.min("position").alias("same")),
+        "key": entries.groupBy("key").agg(F.min("position").alias("first")),
+    }
+    position = F.coalesce("same", "first").alias("position")
+    matched = materialize(join_to_each(hashed, positions).select("present", "copy", position))
     return (
-        known.withColumn("folded_root", fold_proof("present", "proof"))
-        .unionByName(matched.where(F.isnull("position")), allowMissingColumns=True)
+        join_to_one(matched, manifest, "position")
+        .withColumn("doc_id", F.col("present.doc_id"))
+        .withColumn("folded_root", fold_proof("present.leaf", "proof"))
         .withColumn("verified", (F.col("folded_root") == F.col("root")).eqNullSafe(True))
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
         .select(*manifest.columns, "folded_root", "verified")
     )
 
@@ -130,8 +133,9 @@ def verify_documents(
 def missing_documents(docs: DataFrame, manifest: DataFrame) -> DataFrame:
     """The ``doc_id``, ``source`` and ``leaf`` of the entries whose id no document has any more."""
     key = F.struct("doc_id").alias("key")
-    entries = manifest.select(key, "doc_id", "source", "leaf")
-    return lacking_key(entries, docs.select(key), "key").drop("key")
+    entries = manifest.select(key, "position", "doc_id", "source", "leaf")
+    missing = join_to_one(entries, per_key(docs.select(key), "key"), "key", "left_anti")
+    return missing.drop("key", "position")
 
 
 def _grow(

@@ -1,11 +1,13 @@
 """The manifest against trees built one node at a time, and what verifying detects."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from rollbook.llm.merkle import build_manifest, missing_documents, verify_documents
+from rollbook.session import TASK_ROWS
 from tests.llm.corpora import awkward, documents
 from tests.llm.trees import manifest_of
-from tests.support import assert_rows, rows
+from tests.support import assert_rows, losing_shuffles, rows, session_with
 
 COLUMNS = ("doc_id", "source", "text")
 
@@ -47,6 +49,23 @@ def test_a_stored_manifest_tells_changed_new_and_missing_documents(spark, tmp_pa
     assert_rows(rows(missing_documents(later, manifest), "doc_id"), [(6,), (7,)])
 
 
+def test_copies_of_one_row_and_unknown_rows_are_verified_by_many_tasks(spark, tmp_path):
+    data = [(n, f"text {n}", "a") for n in range(1_000)] + [(7, "text 7", "a")] * 1_000
+    build_manifest(documents(spark, data), COLUMNS).write.parquet(f"{tmp_path}/manifest")
+    unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": -1}
+    session = session_with(spark, unaided | {TASK_ROWS: 10})
+    later = documents(session, data + [(-n, "new", "a") for n in range(1, 1_001)])
+    checked = verify_documents(later, session.read.parquet(f"{tmp_path}/manifest"), COLUMNS)
+    assert rows(checked, "verified") == {(True,): 2_000, (False,): 1_000}
+    assert max(rows(checked, F.spark_partition_id()).values()) < 600
+
+
+def test_the_manifest_survives_lost_workers(spark):
+    data = [(n, f"text {n}", "aab"[n % 3]) for n in range(100)] + awkward()
+    with losing_shuffles(spark):
+        check(spark, data, block_nodes=9)
+
+
 def test_a_tree_must_branch(spark):
     with pytest.raises(ValueError):
         build_manifest(documents(spark, []), COLUMNS, fan_out=1)
