@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -12,8 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook.functions.search import array_literal
-from rollbook.llm.corpus import ascii_lower, bounded_sample, or_empty
-from rollbook.scratch import materialize
+from rollbook.llm.corpus import ascii_lower, bounded_sample, or_empty, salted_join
+from rollbook.operators.timeline import Timeline
+from rollbook.scratch import materialize, materialize_counted
+from rollbook.session import fits_broadcast
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -32,9 +35,12 @@ _FOLDS = 3
 _MIN_HELD_OUT_HOSTS = 3
 _EVEN_ODDS = 0.5
 
-# A leaf has at least this share of the sample, so that it describes more than a host.
+# A leaf has at least this share of the training URLs, so that it describes more than a host.
 _MIN_LEAF = 0.04
 
+# Features cost far more than the size of a URL suggests, so their tasks are sized by rows.
+_URLS_PER_TASK = 10_000
+
 
 class Rule(NamedTuple):
     """A ``verdict`` for the URLs of ``host`` and its subdomains whose path starts with ``path``."""
@@ -45,11 +51,11 @@ class Rule(NamedTuple):
 
 
 class UrlModel(NamedTuple):
-    """The trees, the statistics of the suffixes in their sample, and its share of blocked URLs.
+    """The trees, the statistics of their training URLs' suffixes, and the share that is blocked.
 
-    A sample with fewer than two verdicts gives no trees, and that share is every URL's score. A URL
-    is blocked if it scores above ``threshold``, or above ``new_threshold`` if its top-level domain
-    was not in the sample.
+    Fewer than two verdicts give no trees, and that share is every URL's score. A URL is blocked if
+    it scores above ``threshold``, or above ``new_threshold`` if no training URL had its top-level
+    domain.
     """
 
     trees: GBTClassificationModel | None
@@ -91,7 +97,7 @@ def _with_rules(urls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def fit_url_model(
     labelled: DataFrame,
-    sample_size: int = 50_000,
+    sample_size: int | None = None,
     trees: int = 15,
     depth: int = 4,
     false_blocks: float = 0.01,
@@ -99,8 +105,8 @@ def fit_url_model(
 ) -> UrlModel:
     """Train on rows of ``url`` and ``verdict``; those with another or no verdict are left out.
 
-    At most ``sample_size`` distinct rows are used, chosen by hash, which also bounds the tables of
-    suffix statistics. Both verdicts weigh the same, however many rows have each.
+    Every distinct row is used, unless the caller asks for a quick fit on ``sample_size`` of them,
+    chosen by hash. Both verdicts weigh the same, however many rows have each.
 
     The model will meet hosts that it has not seen, so its thresholds come from a trial without a
     third of the hosts: they block at most the share ``false_blocks`` of those hosts' allowed URLs,
@@ -108,37 +114,53 @@ def fit_url_model(
     few hosts can be held out. A trial with too few URLs to show so small a share blocks nothing in
     new domains.
     """
+    if not 0 <= false_blocks <= 1:
+        raise ValueError("The share of false blocks must be between 0 and 1.")
     known = labelled.where(F.col("verdict").isin(ALLOW, BLOCK))
     blocked = (F.col("verdict") == BLOCK).cast("double").alias("label")
-    drawn = bounded_sample(known.select("url", blocked), sample_size, known.count(), seed)
+    known = known.select("url", blocked)
+    if sample_size is not None:
+        known = bounded_sample(known, sample_size, known.count(), seed)
     fold = F.pmod(F.xxhash64(F.lit(seed), "host"), F.lit(_FOLDS))
-    sample = materialize(_split(drawn).withColumn("fold", fold))
+    examples = materialize(_split(known.distinct()).withColumn("fold", fold))
     learner = GBTClassifier(
         maxIter=trees, maxDepth=depth, stepSize=0.3, minWeightFractionPerNode=_MIN_LEAF, seed=seed
     )
 
-    model = _fit_trees(sample, learner)
-    held_out = sample.where("fold = 0 AND label = 0").withColumn("verdict", F.lit(ALLOW))
+    model = _fit_trees(examples, learner)
+    held_out = examples.where("fold = 0 AND label = 0").withColumn("verdict", F.lit(ALLOW))
     n_urls, n_hosts = held_out.agg(F.count("*"), F.count_distinct("host")).first()
     if model.trees is None or n_hosts < _MIN_HELD_OUT_HOSTS:
         return model
-    trial = _fit_trees(sample.where("fold > 0"), learner)
+    trial = _fit_trees(examples.where("fold > 0"), learner)
     if trial.trees is None:
         return model
 
     def threshold(domains: DataFrame) -> float:
         informed = trial._replace(suffixes=trial.suffixes | {"domain": domains})
-        quantile = F.percentile("block_score", 1 - false_blocks)
-        return max(*_judge(held_out, informed, None).agg(quantile).first(), _EVEN_ODDS)
+        return max(_score_quantile(_judge(held_out, informed, None), 1 - false_blocks), _EVEN_ODDS)
 
     domains = trial.suffixes["domain"]
     for_new = threshold(domains.limit(0)) if n_urls * false_blocks >= 1 else 1.0
     return model._replace(threshold=threshold(domains), new_threshold=for_new)
 
 
-def _fit_trees(sample: DataFrame, learner: GBTClassifier) -> UrlModel:
+def _score_quantile(scored: DataFrame, share: float) -> float:
+    """The exact ``percentile`` of ``block_score``, without gathering the scores in one task."""
+    counts, size = materialize_counted(scored.groupBy("block_score").count())
+    place = (counts.agg(F.sum("count")).first()[0] - 1) * share
+    counts = counts.withColumn("all", F.lit(True))
+    timeline = Timeline(counts, "all", ["block_score"], size=size)
+    ranked = timeline.total_before(counts, below=F.col("count"))
+    below, above = math.floor(place), math.ceil(place)
+    at = [F.max(F.when(F.col("below") <= rank, F.col("block_score"))) for rank in (below, above)]
+    low, high = ranked.agg(*at).first()
+    return low if low == high else (above - place) * low + (place - below) * high
+
+
+def _fit_trees(examples: DataFrame, learner: GBTClassifier) -> UrlModel:
     """A training URL sees the suffix statistics of the other folds, and so never its own label."""
-    share = sample.agg(F.avg("label")).first()[0] or 0.0
+    size, share = examples.agg(F.count("*"), F.zeroifnull(F.avg("label"))).first()
     if share in (0.0, 1.0):
         return UrlModel(None, {}, share)
 
@@ -146,17 +168,23 @@ def _fit_trees(sample: DataFrame, learner: GBTClassifier) -> UrlModel:
         rate = (blocked + _SUFFIX_PRIOR * share) / (count + _SUFFIX_PRIOR)
         return [count.alias(f"{kind}_count"), rate.alias(f"{kind}_block_rate")]
 
-    suffixes, training = {}, sample
+    suffixes, training = {}, examples
     for kind in _SUFFIXES:
-        folds = sample.groupBy(_suffix(kind).alias(kind), "fold")
-        folds = folds.agg(F.count("*").alias("count"), F.sum("label").alias("blocked"))
+        folds = examples.groupBy(_suffix(kind).alias(kind), "fold")
+        folds = materialize(folds.agg(F.count("*").alias("count"), F.sum("label").alias("blocked")))
         totals = {name: F.sum(name) for name in ("count", "blocked")}
         suffixes[kind] = folds.groupBy(kind).agg(*statistics(kind, *totals.values()))
         others = [totals[name].over(Window.partitionBy(kind)) - F.col(name) for name in totals]
+        in_fold = F.struct(kind, "fold")
         out_of_fold = folds.select(kind, "fold", *statistics(kind, *others))
+        out_of_fold = out_of_fold.withColumn(kind, in_fold).drop("fold")
         shown = F.when(F.xxhash64(F.lit(kind), "url") % _HIDE_ONE_IN != 0, _suffix(kind))
-        training = training.withColumn(kind, shown).join(out_of_fold, [kind, "fold"], "left")
+        training = training.withColumn(kind, shown).withColumn(kind, in_fold)
+        training = _with_statistics(training, out_of_fold, kind)
 
+    # A fixed order keeps the trees from depending on how the shuffles delivered the rows.
+    training = training.repartition(math.ceil(size / _URLS_PER_TASK), "url")
+    training = training.sortWithinPartitions(F.xxhash64(F.lit(learner.getSeed()), "url", "label"))
     weight = F.when(F.col("label") == 1, 0.5 / share).otherwise(0.5 / (1 - share)).alias("weight")
     features = materialize(training.select(_features(share), "label", weight))
     return UrlModel(learner.fit(features, {learner.weightCol: "weight"}), suffixes, share)
@@ -200,7 +228,8 @@ def filter_urls(
 
     Returns the columns of ``apply_rules`` and ``block_score``, in one row per input row, repeated
     rows and null ids included. A null URL is scored as the empty one. Other columns are ignored.
-    No pages give no rows. Scoring shuffles nothing, so a host may have any share of the pages.
+    No pages give no rows. A host may have any share of the pages, and scoring shuffles them only if
+    the model knows too many suffixes to broadcast.
     """
     return _judge(apply_rules(pages, rules), model, threshold)
 
@@ -211,7 +240,7 @@ def keep_allowed_pages(
     model: UrlModel | None = None,
     threshold: float | None = None,
 ) -> DataFrame:
-    """The rows that ``filter_urls`` allows, with their own columns only and without a shuffle."""
+    """The rows that ``filter_urls`` allows, with their own columns only."""
     ruled = _with_rules(pages.select("url", F.struct("*").alias("page")), rules)
     return _judge(ruled, model, threshold).where(F.col("verdict") == ALLOW).select("page.*")
 
@@ -275,11 +304,17 @@ def _suffix(kind: str) -> Column:
 
 def _with_features(urls: DataFrame, model: UrlModel) -> DataFrame:
     for kind, statistics in model.suffixes.items():
-        # The statistics have one short row per sampled URL at most.
-        urls = urls.withColumn(kind, _suffix(kind)).join(F.broadcast(statistics), kind, "left")
+        urls = _with_statistics(urls.withColumn(kind, _suffix(kind)), statistics, kind)
     return urls.select("*", _features(model.block_share))
 
 
+def _with_statistics(urls: DataFrame, statistics: DataFrame, key: str) -> DataFrame:
+    """There may be as many suffixes as training URLs, and most URLs may share one of them."""
+    if fits_broadcast(statistics):
+        return urls.join(F.broadcast(statistics), key, "left")
+    return salted_join(urls, statistics, key, F.col("url"), "left")
+
+
 def _features(block_share: float) -> Column:
     """The lexical features, and for each suffix whether it is known and how often it is blocked."""
     features = list(lexical_features().values())
