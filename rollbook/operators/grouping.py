@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The 64-bit words of a bitmap of keys, which bound what is broadcast however many keys there are.
+BITMAP_WORDS = 2**18
+
 
 def per_key(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
     """Aggregate by ``key`` for a join to rows that may be skewed on it.
@@ -37,6 +40,22 @@ def lacking_key(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return rows.join(per_key(keys, key), key, "left_anti").select(*rows.columns)
 
 
+def flag_likely_keys(rows: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add ``flag`` without shuffling ``rows``: true wherever their ``key`` occurs in ``keys``.
+
+    The keys, which must have one type in both, are hashed into a bitmap of fixed size. So some
+    other keys are flagged too, the more the fuller it is. Equal keys get equal flags, and a null
+    key is never flagged.
+    """
+    slot = F.pmod(F.xxhash64(key), F.lit(64 * BITMAP_WORDS))
+    word, place = F.shiftright(slot, 6), (slot % 64).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    found = F.isnotnull(key) & F.getbit("_bits", place).eqNullSafe(1)
+    joined = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    return joined.withColumn(flag, found).drop("_word", "_bits")
+
+
 def stack(first: DataFrame, *others: DataFrame) -> DataFrame:
     """The rows of all frames, with nulls in the columns that a frame lacks."""
     for other in others:

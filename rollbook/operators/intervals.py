@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rollbook.operators.grouping import having_key, stack
 from rollbook.operators.numbering import number_rows
 from rollbook.operators.timeline import Timeline
+from rollbook.scratch import materialize
 
 
 def events_within(spans: DataFrame, events: DataFrame) -> DataFrame:
@@ -29,7 +30,7 @@ def events_within(spans: DataFrame, events: DataFrame) -> DataFrame:
         "track", F.inline(F.array(*ends)), F.struct(*others).alias("_span")
     )
     marks = numbered.select("track", "tick", F.lit(0).alias("_side"), "_event")
-    rows = stack(marks, probes).withColumn("_spread", F.xxhash64("_span"))
+    rows = materialize(stack(marks, probes).withColumn("_spread", F.xxhash64("_span")))
 
     timeline = Timeline(rows, "track", ["tick", "_side", "_spread"])
     rows = timeline.following(timeline.previous(rows, last=F.col("_event")), first=F.col("_event"))

@@ -11,6 +11,7 @@ No group request depends on a student, so the session is worked out in layers:
 5. For the log, every version of a row is joined to the changes of group during its life.
 
 So a request meets only the students whose rows it changes, and only in order to log that.
+Stored students whose id, name and group no request concerns take no part in these layers.
 """
 
 from __future__ import annotations
@@ -32,9 +33,10 @@ from rollbook.operators.changes import (
     is_action,
     key_events,
     net_patch,
+    per_touched_key,
 )
 from rollbook.operators.counters import recount_children
-from rollbook.operators.grouping import having_key, per_key, stack
+from rollbook.operators.grouping import flag_likely_keys, having_key, per_key, stack
 from rollbook.operators.history import lookup_as_of
 from rollbook.operators.hot_joins import join_to_one
 from rollbook.operators.intervals import events_within
@@ -45,7 +47,7 @@ from rollbook.operators.statements import (
     was_applied,
 )
 from rollbook.operators.timeline import Timeline
-from rollbook.scratch import materialize
+from rollbook.scratch import materialize, materialize_counted
 from rollbook.sources.catalog import Source
 from rollbook.sources.runs import Run, commit_once
 from rollbook.spec import TableSpec
@@ -98,8 +100,9 @@ def _run_session(run: Run, logged_at: Moment | None) -> None:
     group_changes = group_outcomes.where(was_applied())
     homes = materialize(_homes(groups, group_changes))
 
-    rows = materialize(_student_rows(run, student_statements.rows, homes))
-    rows = materialize(_with_last_home(rows))
+    requests = stack(student_statements.rows, materialize(_moves(run)))
+    concerned, bystanders = _split_students(run.read(STUDENTS), requests, group_changes)
+    rows = _with_last_home(_student_rows(concerned, requests, homes), requests)
     stored = rows.where(F.isnull("seq")).select(F.col("new_id").alias("id"), "after.*")
     statements = rows.where(is_action(*WRITES))
     outcomes = materialize(run_statements(stored, statements, STUDENTS, expires="deleted_by"))
@@ -107,7 +110,8 @@ def _run_session(run: Run, logged_at: Moment | None) -> None:
     versions = materialize(_versions(stored, applied))
     last = versions.where(F.isnull("replaced_by"))
 
-    _write_tables(run, apply_patch(groups, net_patch(group_changes)).drop("origin"), last)
+    groups = apply_patch(groups, net_patch(group_changes)).drop("origin")
+    _write_tables(run, groups, last, bystanders)
     cascaded = last.where(F.isnotnull("deleted_by"))
     moves = _count_namesakes(rows.where(is_action(MOVE)), stored, applied, cascaded)
     run.report(OUTCOMES, _answers(run, group_outcomes, outcomes, moves, cascaded))
@@ -116,9 +120,10 @@ def _run_session(run: Run, logged_at: Moment | None) -> None:
     append_as_latest(run, materialize(entries), ["tick", "old_student_id"], logged_at)
 
 
-def _write_tables(run: Run, groups: DataFrame, last: DataFrame) -> None:
+def _write_tables(run: Run, groups: DataFrame, last: DataFrame, bystanders: DataFrame) -> None:
     survivors = last.where(F.isnull("deleted_by"))
-    students = survivors.select("id", "name", F.col("final_group_id").alias("group_id"))
+    survivors = survivors.select("id", "name", F.col("final_group_id").alias("group_id"))
+    students = stack(survivors, bystanders)
     run.replace(STUDENTS, students)
     run.replace(GROUPS, recount_children(groups, students, "id", "group_id", "c_val"))
 
@@ -171,34 +176,57 @@ def _homes(groups: DataFrame, changes: DataFrame) -> DataFrame:
     return events.join(endings, "origin", "left").select("id", "seq", home.alias("row"))
 
 
-def _student_rows(run: Run, statements: DataFrame, homes: DataFrame) -> DataFrame:
+def _moves(run: Run) -> DataFrame:
+    row = F.struct(*STUDENTS.payload).alias("after")
+    moves = read_feed(run.base, STUDENT_REQUESTS, MOVE)
+    return moves.select(F.col("request_no").alias("seq"), "action", row)
+
+
+def _split_students(
+    students: DataFrame, requests: DataFrame, group_changes: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The stored students whom a request may concern, and the others, who stay as they are."""
+    names = requests.where(is_action(MOVE)).select("after.name")
+    given_up = group_changes.where(is_action(DELETE) | changes_key()).select("old_id")
+    ids = per_touched_key(requests).select("id", F.lit(True).alias("by_id")).distinct()
+    flagged = flag_likely_keys(students.join(ids, "id", "left"), names, "name", "by_name")
+    flagged = flag_likely_keys(flagged, given_up.toDF("group_id"), "group_id", "by_group")
+    concerned = F.isnotnull("by_id") | F.col("by_name") | F.col("by_group")
+    split = materialize(flagged.select(*students.columns, concerned.alias("met")))
+    return split.where("met").drop("met"), split.where("NOT met").drop("met")
+
+
+def _student_rows(students: DataFrame, requests: DataFrame, homes: DataFrame) -> DataFrame:
     """Statements, moves and stored rows, the last without a ``seq``, each with its ``home``.
 
     A stored orphan belongs to the first group that takes the missing id, if one ever does.
     """
     row = F.struct(*STUDENTS.payload).alias("after")
-    moves = read_feed(run.base, STUDENT_REQUESTS, MOVE)
-    moves = moves.select(F.col("request_no").alias("seq"), "action", row)
-    probes = stack(statements, moves).withColumn("id", F.col("after.group_id"))
-    homeless = ~is_action(DELETE) & F.isnull("home")
+    probes = requests.where(~is_action(DELETE)).withColumn("id", F.col("after.group_id"))
     requested = (
         lookup_as_of(homes, probes, time="seq")
         .withColumn("home", F.col("match.row"))
-        .withColumn("fault", F.coalesce("fault", F.when(homeless, MISSING_GROUP)))
+        .withColumn("fault", F.coalesce("fault", F.when(F.isnull("home"), MISSING_GROUP)))
         .drop("id", "match")
     )
 
     offered = homes.where(F.isnotnull("row")).withColumnRenamed("id", "group_id")
     first_homes = per_key(offered, "group_id", home=F.min(F.struct("seq", "row"))["row"])
     home = F.coalesce("home", _home(F.col("group_id"))).alias("home")
-    stored = join_to_one(run.read(STUDENTS), first_homes, "group_id")
-    return stack(requested, stored.select(F.col("id").alias("new_id"), row, home))
+    stored = join_to_one(students, first_homes, "group_id")
+    stored = stored.select(F.col("id").alias("new_id"), row, home)
+    return stack(requested, requests.where(is_action(DELETE)), stored)
+
 
+def _with_last_home(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """Extend ``after`` by where later moves would leave the row, and by ``set_by``, its own seq.
 
-def _with_last_home(rows: DataFrame) -> DataFrame:
-    """Extend ``after`` by where later moves would leave the row, and by ``set_by``, its own seq."""
-    named = rows.withColumn("name", F.col("after.name"))
-    timeline = Timeline(named, "name", ["seq", "new_id"])
+    Only rows whose name may be among the moved ones are sorted by name. The others stay at home.
+    """
+    flagged = flag_likely_keys(rows, requests.where(is_action(MOVE)), "after.name", "may_move")
+    flagged, size = materialize_counted(flagged, F.col("may_move"))
+    named = flagged.where("may_move").withColumn("name", F.col("after.name"))
+    timeline = Timeline(named, "name", ["seq", "new_id"], size=size)
     moves = _is_valid_move()
     stays = F.isnull("next_move") | (F.col("home.deleted_by") <= F.col("next_move"))
     named = timeline.following(
@@ -207,7 +235,11 @@ def _with_last_home(rows: DataFrame) -> DataFrame:
         next_group_id=F.when(moves, F.col("after.group_id")),
     )
     named = timeline.following(named, later_home=F.when(moves & stays, F.col("home")))
-    settled = named.withColumn("last", F.when(stays, F.col("home")).otherwise(F.col("later_home")))
+    named = named.withColumn("last", F.when(stays, F.col("home")).otherwise(F.col("later_home")))
+    settled = stack(
+        materialize(named.drop("name", "later_home")),
+        flagged.where("NOT may_move").withColumn("last", F.col("home")),
+    )
     after = F.struct(
         "after.*",
         F.col("seq").alias("set_by"),
@@ -277,8 +309,8 @@ def _student_changes(applied: DataFrame, versions: DataFrame, regroupings: DataF
         regroupings.withColumn("action", F.lit(UPDATE)), deletes.withColumn("action", F.lit(DELETE))
     )
     starts = versions.select("id", _tick("set_by", _STUDENT_TURN).alias("tick"), "group_id")
-    steps = stack(steps, having_key(starts, steps, "id"))
-    steps = Timeline(steps, "id", ["tick"]).previous(steps, left=F.col("group_id"))
+    steps, size = materialize_counted(stack(steps, having_key(starts, steps, "id")))
+    steps = Timeline(steps, "id", ["tick"], size=size).previous(steps, left=F.col("group_id"))
     changed = is_action(DELETE) | is_action(UPDATE) & (F.col("left") != F.col("group_id"))
     derived = steps.where(changed).select(
         "tick",
@@ -295,23 +327,26 @@ def _student_changes(applied: DataFrame, versions: DataFrame, regroupings: DataF
 def _count_namesakes(
     moves: DataFrame, stored: DataFrame, applied: DataFrame, cascaded: DataFrame
 ) -> DataFrame:
-    """Give each move the number of ``students`` who have its name at that point."""
+    """Give each move the number of ``students`` who have its name at that point.
+
+    A row without a ``next_move`` comes and goes after the last move for its name, and is left out.
+    """
 
-    def steps(rows: DataFrame, name: str, seq: str, step: int) -> DataFrame:
-        return rows.select(name, seq, F.lit(step)).toDF("name", "seq", "step")
+    def steps(rows: DataFrame, seq: str, step: int) -> DataFrame:
+        met = rows.where(F.isnotnull("next_move"))
+        return met.select("name", seq, F.lit(step)).toDF("name", "seq", "step")
 
     moves = moves.select("seq", "action", "fault", "after.name")
-    asked = moves.where(F.isnull("fault") & ~is_missing(F.col("name")))
     all_steps = stack(
-        steps(stored, "name", "set_by", 1),
-        steps(applied, "after.name", "seq", 1),
-        steps(applied, "before.name", "seq", -1),
-        steps(cascaded, "name", "deleted_by", -1),
+        steps(stored, "set_by", 1),
+        steps(applied.select("seq", "after.*"), "seq", 1),
+        steps(applied.select("seq", "before.*"), "seq", -1),
+        steps(cascaded, "deleted_by", -1),
     )
     net_steps = all_steps.groupBy("name", "seq").agg(F.sum("step").alias("step"))
-    rows = materialize(stack(having_key(net_steps, asked, "name"), moves))
+    rows, size = materialize_counted(stack(net_steps, moves))
     # Steps have no action, so they sort before a move with the same number.
-    timeline = Timeline(rows, "name", ["seq", "action"])
+    timeline = Timeline(rows, "name", ["seq", "action"], size=size)
     return timeline.total_before(rows, students=F.col("step")).where(is_action(MOVE))
 
 
