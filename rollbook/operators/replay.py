@@ -24,11 +24,12 @@ from rollbook.operators.changes import (
     ORDER,
     UPDATE,
     WRITES,
-    apply_patch,
+    as_patch,
     is_action,
-    net_patch,
+    key_events,
+    live_rows,
 )
-from rollbook.operators.grouping import stack
+from rollbook.operators.grouping import latest_per_key, stack
 from rollbook.operators.statements import statement_statuses, was_applied
 from rollbook.operators.validate import with_parent_flag
 from rollbook.scratch import materialize, materialize_counted
@@ -41,6 +42,11 @@ DayReader = Callable[[date | None, date | None], DataFrame]
 
 _CONFLICT = (*ORDER, "new_id", "status")
 
+# Each stretch rewrites the table, and scans all of a log that is not in day folders. So the first
+# has at least this share of the log, and the rest goes at once after this many tasks' worth.
+_FIRST_SHARE = 1 / 16
+_DOUBLING_TASKS = 4
+
 
 def _is_conflict() -> Column:
     return ~F.col("status").isin(APPLIED, NO_MATCH, IGNORED)
@@ -99,7 +105,9 @@ class Replay(NamedTuple):
 
     def _after(self, changes: DataFrame) -> DataFrame:
         applied = changes.join(self.skipped.select("seq"), "seq", "left_anti")
-        return apply_patch(self.start, net_patch(applied), key=self.key)
+        # The rows to start from have no order, so they come before all events.
+        events = stack(key_events(applied), as_patch(self.start, self.key))
+        return live_rows(latest_per_key(events, ["id"], ORDER), key=self.key)
 
 
 class Restore(NamedTuple):
@@ -122,11 +130,11 @@ def replay_until_conflict(
 ) -> Replay:
     """Replay into an empty table, a stretch of days at a time, and stop at the first conflict.
 
-    The search gallops: each stretch has about as many changes as all before it, and starts from
-    the table that they left. So no change is tried twice, a sound log takes a logarithmic number of
-    stretches, and a conflict costs at most about twice the changes up to the end of its day.
-    Returns the stretch that has the conflict, or else the last one. With ``read_days``, a stretch
-    opens only the files of its own days.
+    Each stretch starts from the table that the earlier ones left, so no change is tried twice.
+    Up to three short ones, doubling in size, find an early conflict cheaply, and one more takes
+    the rest. So the number of passes over the log does not grow with its length. Returns the
+    stretch that has the conflict, or else the last one. With ``read_days``, a stretch opens only
+    the files of its own days.
     """
     replay = None
     for stretch in _stretches(changes):
@@ -161,15 +169,17 @@ class _Stretch(NamedTuple):
 
 
 def _stretches(changes: DataFrame) -> Iterator[_Stretch]:
-    """Cut the days into stretches that double in size, the first being a task's worth of changes.
+    """Cut the days into at most four stretches, all but the last of at least a task's worth.
 
     This reads only the times, and collects one count for each day of the calendar that has any.
     """
     day = F.greatest(F.col("at").cast("date"), day_literal(date.min))
     days = sorted(changes.groupBy(F.least(day, day_literal(date.max))).count().collect())
-    first, size, done, least = None, 0, 0, task_rows(changes.sparkSession)
+    per_task = task_rows(changes.sparkSession)
+    least = max(per_task, _FIRST_SHARE * sum(count for _, count in days))
+    first, size, done = None, 0, 0
     for today, count in days:
-        if size and size + count > max(done, least):
+        if size >= max(done, least) and done < _DOUBLING_TASKS * per_task:
             yield _Stretch(first, today - timedelta(days=1), size)
             first, size, done = today, 0, done + size
         size += count

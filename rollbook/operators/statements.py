@@ -28,12 +28,13 @@ from rollbook.operators.changes import (
 )
 from rollbook.operators.contention import settle
 from rollbook.operators.grouping import stack
-from rollbook.operators.hot_joins import rows_with_key
+from rollbook.operators.hot_joins import join_to_one, rows_with_key
 from rollbook.operators.keys import fill_missing_ids
 from rollbook.operators.numbering import Numbered
 from rollbook.operators.schema import apply_defaults
 from rollbook.operators.timeline import Timeline
 from rollbook.operators.validate import with_fault
+from rollbook.scratch import materialize
 from rollbook.spec import TableSpec
 from rollbook.statuses import APPLIED, DUPLICATE_ID, NOT_FOUND
 
@@ -106,10 +107,11 @@ def run_statements(
     elif expires:
         decided = _decide_expiring(table, statements, spec, expires)
     elif key_changes:
-        decided = _decide_key_changes(table, statements, spec, statements.where(_is_sound()))
+        decided = _decide_key_changes(table, statements, spec)
     else:
         decided = statements
-    timeline, visits = _visit_keys(table, statements, decided, spec.key, expires)
+    stored = stored_events(table, statements.select(addressed_id().alias("id")), spec.key)
+    timeline, visits = _visit_keys(stored, statements, decided, expires)
     visits = timeline.previous(visits, before=F.when(was_applied() & _sets(), F.col("after")))
     found = F.when(F.col("taken") & ~is_action(INSERT), F.col("before"))
     return _outcomes(visits, found.alias("before"))
@@ -126,15 +128,30 @@ def statement_statuses(
 
     ``unchecked`` has the same statements without their faults, and is read instead wherever only
     keys matter. ``size`` is their number, if known.
+
+    This suits a log, which is costly to read and longer than the table: the few statements that
+    compete for traded keys are picked out once, and all stored rows line up with the statements.
     """
-    decided = _decide_key_changes(table, statements, spec, unchecked)
-    return _outcomes(_visit_keys(table, unchecked, decided, spec.key, size=size)[1])
+    traded = materialize(per_touched_key(unchecked.where(changes_key())).select("id").distinct())
+    claims = statements.where(_takes_or_frees()).withColumn("id", addressed_id())
+    contested = materialize(join_to_one(claims, traded, "id", "left_semi").drop("id"))
+    verdicts = verdicts_in_order(table, contested, spec).drop("cargo")
+    decided = stack(contested.where(_trades()).join(verdicts, "seq"), statements.where(~_trades()))
+    return _outcomes(_visit_keys(as_patch(table, spec.key), unchecked, decided, size=size)[1])
 
 
 def _is_sound() -> Column:
     return is_action(*WRITES) & F.isnull("fault") & addressed_id().isNotNull()
 
 
+def _trades() -> Column:
+    return (_is_sound() & changes_key()).eqNullSafe(True)
+
+
+def _takes_or_frees() -> Column:
+    return _is_sound() & ~F.col("old_id").eqNullSafe(F.col("new_id"))
+
+
 def _addressing(statements: DataFrame, keys: DataFrame) -> DataFrame:
     return rows_with_key(statements.withColumn("id", addressed_id()), keys, "id")
 
@@ -167,18 +184,15 @@ def _decide_expiring(
     return statements.join(verdicts.drop("cargo"), "seq", "left")
 
 
-def _decide_key_changes(
-    table: DataFrame, statements: DataFrame, spec: TableSpec, candidates: DataFrame
-) -> DataFrame:
-    """Give the sound key changes, all of which are among the ``candidates``, their ``verdict``.
+def _decide_key_changes(table: DataFrame, statements: DataFrame, spec: TableSpec) -> DataFrame:
+    """Give the sound key changes their ``verdict``.
 
     They depend only on each other and on the inserts and deletes of the keys that they trade.
     """
-    trades = (_is_sound() & changes_key()).eqNullSafe(True)
-    takes_or_frees = statements.where(_is_sound() & ~F.col("old_id").eqNullSafe(F.col("new_id")))
-    contested = _addressing(takes_or_frees, per_touched_key(candidates.where(changes_key())))
+    trades = statements.where(_trades())
+    contested = _addressing(statements.where(_takes_or_frees()), per_touched_key(trades))
     verdicts = verdicts_in_order(table, contested, spec).drop("cargo")
-    return stack(statements.where(trades).join(verdicts, "seq"), statements.where(~trades))
+    return stack(trades.join(verdicts, "seq"), statements.where(~_trades()))
 
 
 def verdicts_in_order(
@@ -218,10 +232,9 @@ def _sets() -> Column:
 
 
 def _visit_keys(
-    table: DataFrame,
+    stored: DataFrame,
     statements: DataFrame,
     decided: DataFrame,
-    key: str,
     expires: str | None = None,
     size: int | None = None,
 ) -> tuple[Timeline, DataFrame]:
@@ -231,7 +244,7 @@ def _visit_keys(
     """
     verdict = F.col("verdict")
     addressed = statements.select(addressed_id().alias("id"), *ORDER)
-    stored = stored_events(table, addressed, key).select(
+    stored = stored.select(
         "id",
         F.col("id").alias("new_id"),
         F.col("row").alias("after"),

@@ -13,7 +13,15 @@ from rollbook.steps.feeds import log_changes, replay_history
 from rollbook.tables import GROUPS, LOG, STUDENTS
 from tests import serial
 from tests.datasets import read_tables
-from tests.support import assert_rows, frame, local_path, rows, scratch_sizes, session_with
+from tests.support import (
+    assert_rows,
+    frame,
+    local_path,
+    rows,
+    scratch_sizes,
+    session_with,
+    work_done,
+)
 
 DAYS, PER_DAY = 8, 250
 ONE_GROUP = [(1, "Oak", 0)]
@@ -92,6 +100,27 @@ def test_a_later_conflict_is_met_with_the_carried_table(daily, make_source, targ
     assert len(tried) == 3
 
 
+@pytest.mark.parametrize("days, sizes", [(16, [1, 1, 2, 12]), (1600, [100, 1500])])
+def test_a_longer_log_takes_no_more_stretches(daily, days, sizes):
+    changes = daily.range(days * PER_DAY).selectExpr(
+        f"CAST(date_add(DATE'2020-01-01', int(id div {PER_DAY})) AS timestamp_ntz) AS at"
+    )
+    stretches = list(replay._stretches(changes))
+    assert [stretch.size / PER_DAY for stretch in stretches] == sizes
+    assert [stretch.of(changes).count() / PER_DAY for stretch in stretches] == sizes
+
+
+def test_a_stretch_reads_the_log_five_times_at_most(spark, make_source):
+    size, time = 5_000, datetime(2024, 9, 1)
+    log = [(key, "INSERT", key, None, "Ana", 1, time) for key in range(size)]
+    source = make_source(students_log=[*log, (size, "UPDATE", size, 0, "Ana", 1, time)])
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": 20_000})
+    with work_done(session) as work:
+        table = replay.replay_log(log_changes(Catalog(session, source).read(LOG)), STUDENTS).table
+        assert_rows(table, [(key + 1, "Ana", 1) for key in range(size)])
+    assert work["read"] < 5.1 * size
+
+
 def test_a_whole_replay_writes_only_contested_and_skipped_entries(spark, make_source):
     source = make_source(students_log=gappy_log(conflict_at=200), study_groups=ONE_GROUP)
     tables = Catalog(spark, source)
