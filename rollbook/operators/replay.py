@@ -29,11 +29,11 @@ from rollbook.operators.changes import (
     key_events,
     live_rows,
 )
-from rollbook.operators.grouping import latest_per_key, stack
+from rollbook.operators.grouping import lacking_key, latest_per_key, stack
 from rollbook.operators.statements import statement_statuses, was_applied
 from rollbook.operators.validate import with_parent_flag
 from rollbook.scratch import materialize, materialize_counted
-from rollbook.session import task_rows
+from rollbook.session import fits_broadcast, task_rows
 from rollbook.spec import FOREIGN_KEY, TableSpec
 from rollbook.statuses import APPLIED, IGNORED, NOT_FOUND, NO_MATCH, NULL_ID
 
@@ -190,6 +190,19 @@ def _no_rows(changes: DataFrame, spec: TableSpec) -> DataFrame:
     return changes.limit(0).select(F.col("new_id").alias(spec.key), "after.*")
 
 
+def _with_parent_flag(changes: DataFrame, parent: DataFrame, foreign_key: str) -> DataFrame:
+    """Add ``has_parent`` so that the result is cheap to read several times.
+
+    A large parent table would shuffle the changes at every read. The keys that it lacks are found
+    once instead, and a log names few of those unless it is badly damaged.
+    """
+    if fits_broadcast(parent):
+        return with_parent_flag(changes, parent, foreign_key)
+    named = changes.select(F.col(foreign_key).alias("id")).distinct()
+    flagged = with_parent_flag(changes, materialize(lacking_key(named, parent, "id")), foreign_key)
+    return flagged.withColumn("has_parent", F.isnotnull(foreign_key) & ~F.col("has_parent"))
+
+
 def _replay(
     start: DataFrame,
     changes: DataFrame,
@@ -199,7 +212,7 @@ def _replay(
 ) -> Replay:
     checked, fault = changes, F.when(F.isnull("new_id"), NULL_ID)
     if parent is not None:
-        checked = with_parent_flag(changes, parent, f"after.{spec.foreign_key}")
+        checked = _with_parent_flag(changes, parent, f"after.{spec.foreign_key}")
         fault = fault.when(~F.col("has_parent"), spec.refusal(FOREIGN_KEY).status)
     fault = F.when(is_action(INSERT, UPDATE), fault)
     statements = checked.select(*changes.columns, fault.alias("fault"))

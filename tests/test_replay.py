@@ -131,6 +131,22 @@ def test_a_whole_replay_writes_only_contested_and_skipped_entries(spark, make_so
     assert max(written) < DAYS * PER_DAY / 5
 
 
+def test_groups_too_many_to_broadcast_are_read_once(spark, make_source):
+    count, time = 5_000, datetime(2024, 9, 1)
+    named = [7, count, None, 8]
+    log = [(key, "INSERT", key, None, "Ana", group, time) for key, group in enumerate(named)]
+    log.append((4, "UPDATE", 9, 0, "Ana", 7, time))
+    source = make_source(study_groups=[(key, f"g{key}", 0) for key in range(count)])
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
+    changes = log_changes(frame(session, LOG.schema, log))
+    groups = Catalog(session, source).read(GROUPS)
+    with work_done(session) as work:
+        replayed = replay.replay_until_conflict(changes, STUDENTS, groups)
+    assert work["read"] < 1.1 * count
+    assert_rows(rows(replayed.skipped, "seq", "status"), [(n, "missing_group") for n in (1, 2)])
+    assert_rows(replayed.table_before_conflict(), [(0, "Ana", 7)])
+
+
 def test_changes_without_a_time_or_at_the_ends_of_the_calendar_are_not_lost(spark):
     times = [None, datetime.min, datetime.max]
     log = [(key, "INSERT", key, None, "Ana", 1, time) for key, time in enumerate(times)]
