import_insert_script: process each statement once

Symptom: Importing a script converted every statement twice, once for its table and once more to find the refused ones, and stripped its comments twice as well.
Evidence: On 1.87 million statements the quarantine stage read 1.91 million rows and took 31 of 105 task seconds to write nothing; the three table writes converted the same rows again.
Fix: Strip, parse and convert in one pass, and store the typed rows with their status. Tables and quarantine only filter that result, and only refused statements keep their text in it.
Effect: at 1 GB of input CPU 2129 -> 847 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.65 -> 3.83 GB, longest task 73 -> 41 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 11673 -> 3795 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 28.07 -> 23.09 GB, longest task 175 -> 86 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 1929 -> 827 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 3.81 GB, longest task 64 -> 35 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -11,7 +11,9 @@ from rollbook.spec import TableSpec
 # The repetitions are possessive, so that a long text needs neither backtracking nor a deep stack.
 _TEXT = r"(?:'[^']*+')++"
 _LITERAL = rf"{_TEXT}|[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)|(?i:NULL)"
-_TEXT_OR_COMMENT = rf"(?s)({_TEXT})|--[^\n]*+|/\*.*?\*/"
+_COMMENT = r"--[^\n]*+|/\*.*?\*/"
+_TEXT_OR_COMMENT = rf"(?s)({_TEXT})|{_COMMENT}"
+_BLANK = rf"(?s)\A(?:[\s;]++|{_COMMENT})*+\z"
 _OPENING = r"(?i)\A\s*+INSERT\b"
 _HEAD = _OPENING + r"\s++INTO\s++(\w++)\s*+(\([\w\s,]*+\))?\s*+VALUES\s*+\("
 _WHOLE = _HEAD + rf"(\s*+(?:{_LITERAL})(?:\s*+,\s*+(?:{_LITERAL}))*+)\s*+\)\s*+;?\s*+\z"
@@ -30,18 +32,18 @@ def read_inserts(statements: DataFrame) -> DataFrame:
         F.make_valid_utf8(raw).alias("statement"),
         F.when(F.col("too_long"), "too_long").when(~F.is_valid_utf8(raw), "bad_encoding"),
     ).toDF("file", "statement", "status")
+    bare = bare.where(~F.col("statement").rlike(_BLANK))
     bare = bare.withColumn("code", F.regexp_replace("statement", _TEXT_OR_COMMENT, "$1 "))
     parts = bare.withColumns(
         {
             "table": F.lower(F.regexp_extract(code, _HEAD, 1)),
             "listed": F.lower(F.regexp_extract(code, _HEAD, 2)),
             "values": F.regexp_extract(code, _WHOLE, 3),
-            "is_blank": code.rlike(r"\A[\s;]*+\z"),
         }
     )
     unread = F.when(code.rlike(_OPENING), "malformed").otherwise("not_an_insert")
     listed = F.col("listed")
-    return parts.where(~F.col("is_blank")).select(
+    return parts.select(
         "file",
         F.btrim("statement", F.lit(" \t\r\n")).alias("statement"),
         "table",
@@ -51,13 +53,16 @@ def read_inserts(statements: DataFrame) -> DataFrame:
     )
 
 
-def typed_rows(inserts: DataFrame, spec: TableSpec) -> DataFrame:
+def typed_rows(inserts: DataFrame, spec: TableSpec, where: Column | bool = True) -> DataFrame:
     """Add the ``row`` that each readable insert gives a table, by its own list of columns.
 
     Without a list, the values are in the table's order. An omitted column gets its default or null.
     ``status`` becomes 'bad_columns' for unknown or repeated columns or another number of values,
     and 'bad_value' for a value that its column cannot hold exactly. No other rule is checked.
+    Inserts that fail ``where`` get a null row and keep their status, so one pass can serve several
+    tables.
     """
+    chosen = F.lit(where)
     declared = F.lit([name.lower() for name in spec.columns])
     columns = F.coalesce("columns", declared)
     counts = [F.size(F.array_intersect(columns, declared)), F.size("literals")]
@@ -66,17 +71,18 @@ def typed_rows(inserts: DataFrame, spec: TableSpec) -> DataFrame:
     def given(name: str) -> Column:
         at = F.array_position(columns, name.lower()).cast("int")
         default = F.lit(spec.defaults.get(name)).cast("string")
-        return F.when(at > 0, _content(F.get("literals", at - 1))).otherwise(default).alias(name)
+        return F.when(at > 0, F.get("contents", at - 1)).otherwise(default).alias(name)
 
     fields, texts = T.StructType.fromDDL(spec.schema), F.col("texts")
     values = [_exactly(texts[field.name], field.dataType).alias(field.name) for field in fields]
     lost = [texts[name].isNotNull() & F.col("row")[name].isNull() for name in spec.columns]
     status = F.when(~fits, "bad_columns").when(F.array_contains(F.array(*lost), True), "bad_value")
     return (
-        inserts.withColumn("texts", F.struct(*map(given, spec.columns)))
-        .withColumn("row", F.struct(*values))
-        .withColumn("status", F.coalesce("status", status))
-        .drop("texts")
+        inserts.withColumn("contents", F.when(chosen, F.transform("literals", _content)))
+        .withColumn("texts", F.when(chosen, F.struct(*map(given, spec.columns))))
+        .withColumn("row", F.when(chosen, F.struct(*values)))
+        .withColumn("status", F.coalesce("status", F.when(chosen, status)))
+        .drop("contents", "texts")
     )
 
 

@@ -70,17 +70,21 @@ def import_insert_script(
     """
     specs = {name.lower(): spec for spec in KEYED for name in (spec.name, _in_script(spec.name))}
 
+    def own(spec: TableSpec) -> Column:
+        return F.col("table").isin([name for name in specs if specs[name] is spec])
+
     def work(run: Run) -> None:
         unknown = F.when(~F.col("table").isin(*specs), "unknown_table")
         inserts = read_inserts(read_statements(spark, run.base.folders))
-        inserts = materialize(inserts.withColumn("status", F.coalesce("status", unknown)))
-        checked = [inserts]
+        inserts = inserts.withColumn("status", F.coalesce("status", unknown))
+        accepted = F.isnull("status")
+        for spec in KEYED:
+            inserts = typed_rows(inserts, spec, own(spec)).withColumnRenamed("row", spec.name)
+        # Tables and quarantine share one conversion. Only refused statements keep their text.
+        origin = {name: F.when(~accepted, F.col(name)) for name in ("file", "statement")}
+        checked = materialize(inserts.withColumns(origin).drop("columns", "literals"))
         for spec in KEYED:
-            own = F.col("table").isin([name for name in specs if specs[name] is spec])
-            typed = typed_rows(inserts.where(own & F.isnull("status")), spec)
-            run.replace(spec, typed.where(F.isnull("status")).select("row.*"))
-            checked.append(typed)
-        refused = [rows.select("file", "statement", "status") for rows in checked]
-        run.report(QUARANTINE, stack(*refused).where(F.isnotnull("status")))
+            run.replace(spec, checked.where(own(spec) & accepted).select(f"{spec.name}.*"))
+        run.report(QUARANTINE, checked.where(~accepted).select("file", "statement", "status"))
 
     return keyed_rows(commit_once(spark, source, target, "import_insert_script", work))

@@ -7,12 +7,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rollbook.plans.scripts import export_registry_script, import_insert_script
-from rollbook.sources import scripts
+from rollbook.sources import runs, scripts
 from rollbook.sources.catalog import Catalog
 from rollbook.sources.script_splits import cut
 from rollbook.steps.bookkeeping import keyed_rows
 from rollbook.tables import GROUPS, STUDENTS, VALUES
-from tests.support import Stopped, assert_rows, rows, session_with, stop_at_commit
+from tests.support import Stopped, assert_rows, plan_of, rows, session_with, stop_at_commit
 
 # Made-up names that look like the syntax around them.
 NAMES = ["", " ", "'", "''", "NULL", "a;b", "-- c", "/* d", "*/", "\\", "\\'", "e\r\nf\r", "Ё, (み)"]
@@ -108,6 +108,46 @@ def test_hand_written_scripts_load_once_despite_a_stop(spark, tmp_path, target,
     assert_rows(rows(version.report("quarantine"), "statement", "status"), refused)
 
 
+def test_tables_and_quarantine_share_one_conversion(spark, tmp_path, target, monkeypatch):
+    (tmp_path / "scripts").mkdir()
+    (tmp_path / "scripts/seed.sql").write_text(HAND_WRITTEN)
+    written, write = [], runs.write_table
+
+    def noting(table, *place, **arrangement):
+        written.append(table)
+        write(table, *place, **arrangement)
+
+    monkeypatch.setattr(runs, "write_table", noting)
+    import_insert_script(spark, f"{tmp_path}/scripts", target)
+    assert len(written) == 4
+    for plan in (plan_of(table, "simple") for table in written):
+        assert plan.count("FileScan") == 1 and "try_cast" not in plan
+
+
+# Made up for the test, with repeated, null and damaged rows on purpose.
+ODD = """INSERT INTO students VALUES (1, '', NULL); INSERT INTO mytable VALUES (NULL, NULL);
+INSERT INTO students VALUES (1, '', NULL); /* a */ -- b's
+ /**/ ; INSERT INTO groups VALUES (1, NULL, 0.5); INSERT INTO groups VALUES (1, NULL, 0.5);
+/* c */ ''; INSERT INTO groups (id) VALUES (1); /* never closed;"""
+
+
+def test_repeated_null_and_empty_statements_keep_their_outcome(spark, tmp_path, target):
+    (tmp_path / "scripts").mkdir()
+    for name, text in {"odd": ODD, "empty": "", "comments": "-- d;\n" * 20_000}.items():
+        (tmp_path / f"scripts/{name}.sql").write_text(text)
+    import_insert_script(spark, f"{tmp_path}/scripts", target)
+
+    version = Catalog(spark, target)
+    assert_rows(version.read(STUDENTS), [(1, "", None)] * 2)
+    assert_rows(version.read(GROUPS), [(1, None, 0)])
+    assert_rows(version.read(VALUES), [(None, None)])
+    refused = [("INSERT INTO groups VALUES (1, NULL, 0.5);", "bad_value")] * 2
+    refused += [("/* c */ '';", "not_an_insert"), ("/* never closed;", "not_an_insert")]
+    quarantine = version.report("quarantine")
+    assert_rows(rows(quarantine, "statement", "status"), refused)
+    assert all(file.endswith("/odd.sql") for (file,) in rows(quarantine, "file"))
+
+
 def test_a_runaway_quote_is_not_gathered_into_one_task(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(scripts, "MAX_STATEMENT_BYTES", 500)
     (tmp_path / "runaway.sql").write_text("COMMIT;'" + "COMMIT;\n" * 500)
