@@ -33,14 +33,16 @@ STALE_ROW = "stale_row"
 def with_effects(changes: DataFrame) -> DataFrame:
     """Add the row that each change ``cleared`` at its old key, and the one that it ``overwrote``.
 
-    Only a key change visits two keys, so only those are joined together again.
+    Only a key change visits two keys, so only those are joined together again. They are stored
+    with the changes that visit no key, so reading the result repeats neither a join nor a search.
     """
     visits = materialize(_visits(changes))
     moves = changes_key().eqNullSafe(True)
     departures = visits.where(moves & (F.col("id") == F.col("old_id"))).select("seq", "cleared")
     arrivals = visits.where(moves & (F.col("id") == F.col("new_id"))).drop("cleared")
     idle = changes.where(F.isnull("old_id") & F.isnull("new_id"))
-    return stack(visits.where(~moves), arrivals.join(departures, "seq"), idle).drop("id")
+    others = materialize(stack(arrivals.join(departures, "seq"), idle).drop("id"))
+    return stack(visits.where(~moves).drop("id"), others)
 
 
 def mended_changes(effects: DataFrame) -> DataFrame:
@@ -49,24 +51,20 @@ def mended_changes(effects: DataFrame) -> DataFrame:
     Step 0 deletes an overwritten row, and step 1 is the change itself. A change that neither
     cleared nor set a row has no step.
     """
-    making_room = effects.where(F.isnotnull("overwrote")).select(
-        *ORDER,
-        F.lit(0).alias("step"),
-        F.lit(DELETE).alias("action"),
-        F.col("new_id").alias("old_id"),
-        F.col("overwrote").alias("before"),
-    )
     clears, sets = F.isnotnull("cleared"), F.isnotnull("new_id")
-    restated = effects.where(clears | sets).select(
+    steps = F.when(F.isnull("overwrote"), F.lit([1])).otherwise(F.lit([0, 1]))
+    stepped = effects.where(clears | sets).withColumn("step", F.explode(steps))
+    makes_room = F.col("step") == 0
+    writes = sets & ~makes_room
+    return stepped.select(
         *ORDER,
-        F.lit(1).alias("step"),
-        F.when(~clears, INSERT).when(sets, UPDATE).otherwise(DELETE).alias("action"),
-        F.when(clears, F.col("old_id")).alias("old_id"),
-        "new_id",
-        F.col("cleared").alias("before"),
-        F.when(sets, F.col("after")).alias("after"),
+        "step",
+        F.when(~writes, DELETE).when(clears, UPDATE).otherwise(INSERT).alias("action"),
+        F.when(makes_room, F.col("new_id")).when(clears, F.col("old_id")).alias("old_id"),
+        F.when(writes, F.col("new_id")).alias("new_id"),
+        F.when(makes_room, F.col("overwrote")).otherwise(F.col("cleared")).alias("before"),
+        F.when(writes, F.col("after")).alias("after"),
     )
-    return stack(restated, making_room)
 
 
 def flaw() -> Column:

@@ -9,7 +9,7 @@ from rollbook.sources.catalog import Catalog
 from rollbook.steps.feeds import read_history
 from rollbook.tables import STUDENTS
 from tests.datasets import EDGE_TIMES, minute
-from tests.support import assert_rows, rows
+from tests.support import assert_rows, rows, work_done
 
 # Each entry is damaged on purpose, in the way that is named beside it.
 DAMAGED = [
@@ -59,6 +59,47 @@ def test_every_past_state_stays_and_nothing_is_left_to_mend(spark, tangled, tmp_
     assert Catalog(spark, f"{tmp_path}/2").report("mended").isEmpty()
 
 
+def test_key_changes_are_joined_once_for_log_and_report(spark, make_source, target):
+    entries = [("INSERT", key, None, "Ana", 1) for key in range(1_900)]
+    entries += [("UPDATE", key + 1_850, key, "Ben", 1) for key in range(100)]
+    log = [(number, *entry, minute(1)) for number, entry in enumerate(entries)]
+    source = make_source(students_log=log, study_groups=[(1, "Oak", 0)])
+    with work_done(spark) as work:
+        mended = changelog.mend_log(spark, source, target)
+    assert mended.count() == len(log) + 50
+    assert work["read"] < 16 * len(log)
+
+
+def test_null_values_and_repeated_entry_ids_are_mended_too(spark, make_source, target):
+    # Made up for the test, with nulls and repeated ids that a stored log would not have.
+    log = [
+        (1, "INSERT", 1, None, None, None, None),
+        (2, "INSERT", 2, None, "", 1, minute(1)),
+        (2, "INSERT", 3, None, "Cy", 1, minute(1)),
+        (3, "UPDATE", 1, 2, None, None, minute(2)),
+        *[(4, "DELETE", None, 3, "Cy", 1, minute(3))] * 2,
+        (5, "UPDATE", 1, 9, "Dee", 1, minute(4)),
+        (6, "INSERT", None, None, "Eve", 1, minute(5)),
+        (None, None, None, None, None, None, None),
+    ]
+    mended = [
+        *log[:3],
+        (3, "DELETE", None, 1, None, None, minute(2)),
+        *log[3:5],
+        (5, "DELETE", None, 1, None, None, minute(4)),
+        (5, "INSERT", 1, None, "Dee", 1, minute(4)),
+    ]
+    assert_rows(changelog.mend_log(spark, make_source(students_log=log), target).drop("id"), mended)
+    reasons = [(3, "occupied_id"), (4, "absent_row"), (5, "absent_row"), (6, "null_id")]
+    reported = rows(Catalog(spark, target).report("mended"), "id", "reason")
+    assert_rows(reported, [*reasons, (None, "unknown_action")])
+
+
+def test_an_empty_log_stays_empty(spark, make_source, target):
+    assert changelog.mend_log(spark, make_source(), target).isEmpty()
+    assert Catalog(spark, target).report("mended").isEmpty()
+
+
 def test_a_log_that_would_not_replay_is_not_published(spark, damaged, target, monkeypatch):
     mend = changelog.mended_changes
     monkeypatch.setattr(changelog, "mended_changes", lambda found: mend(found).where("step = 1"))
