sequence_clash_report: count ids ahead without slicing

Symptom: The report has only three window keys, so a few thousand ids ahead of a sequence made a hot key. It then scanned all tables four times and placed every id in a slice twice.
Evidence: For ten times the rows, CPU went from 0.42 to 5.9 s (power 1.15) and shuffle from 0.058 to 2.17 MB (power 1.57); 1.87 million stored ids cost 7.47 million rows read.
Fix: Store and count the ids ahead in one scan. Up to taskRows of them need a single shuffle. More are counted in blocks of consecutive values, so the running total sees one row per block; scattered ids are sliced as before.
Effect: at 1 GB of input CPU 564 -> 251 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.32 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 252 -> 243 MB; at 6 GB of input CPU 2532 -> 634 s, shuffle 0.92 -> 0.91 GB, spill 0.35 -> 0.56 GB, read 1.85 -> 2.05 GB, longest task 49 -> 22 s, peak JVM execution memory of a task 906 -> 1142 MB; with hot keys, at 1 GB of input CPU 548 -> 255 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.32 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 277 -> 243 MB.

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.operators.numbering import Numbered, number_rows
 from rollbook.operators.timeline import Timeline
+from rollbook.scratch import materialize_counted
+from rollbook.session import task_rows
+
+# A task's worth of consecutive ids makes this many blocks, so that blocks spread evenly.
+BLOCKS_PER_TASK = 16
 
 
 def assign_identity(
@@ -45,11 +50,39 @@ def runs_ahead(ids: DataFrame, sequence: str, key: str, next_value: str) -> Data
     between the next value and the run. That number is the same for all ids of a run and for no
     others, so grouping by it finds the runs.
     """
-    ahead = ids.where(F.col(key) >= F.col(next_value))
-    counted = Timeline(ahead, sequence, [key]).total_before(ahead, used_before=F.lit(1))
+    ahead = ids.where(F.col(key) >= F.col(next_value)).select(sequence, key, next_value)
+    ahead, size = materialize_counted(ahead)
     free_before = F.col(key) - F.col("used_before") - F.col(next_value)
-    return (
-        counted.groupBy(sequence, free_before.alias("free_before"))
-        .agg(F.min(key).alias("first_id"), F.max(key).alias("last_id"))
-        .select(sequence, "first_id", "last_id", "free_before")
-    )
+    counted = _with_used_before(ahead, size, sequence, key).withColumn("free_before", free_before)
+    if size <= task_rows(ids.sparkSession):
+        # Each sequence is in one task already, where a sort takes less memory than an aggregate.
+        run = Window.partitionBy(sequence, "free_before").orderBy(key)
+        around = {"first_id": F.first(key).over(run), "_later": F.lead(key).over(run)}
+        last = counted.withColumns(around).where(F.isnull("_later"))
+        runs = last.withColumn("last_id", F.col(key))
+    else:
+        ends = F.min(key).alias("first_id"), F.max(key).alias("last_id")
+        runs = counted.groupBy(sequence, "free_before").agg(*ends)
+    return runs.select(sequence, "first_id", "last_id", "free_before")
+
+
+def _with_used_before(ids: DataFrame, size: int, sequence: str, key: str) -> DataFrame:
+    """Add ``used_before``, the number of earlier ids of the same sequence, to ``size`` stored ids.
+
+    A sequence with many ids is a hot key, and slicing it costs much per row. So ids are counted
+    within blocks of consecutive values, and the timeline only adds up the blocks' sizes. Ids that
+    are few, or too scattered to share blocks, go to the timeline as they are.
+    """
+    limit = task_rows(ids.sparkSession)
+    number = F.call_function("div", F.col(key), F.lit(max(1, limit // BLOCKS_PER_TASK)))
+    block = F.struct(sequence, number.alias("_block_no"))
+    if size <= limit or 2 * ids.agg(F.approx_count_distinct(block)).first()[0] > size:
+        return Timeline(ids, sequence, [key], size=size).total_before(ids, used_before=F.lit(1))
+
+    blocked = ids.withColumn("_block", block).drop(sequence)
+    sizes, blocks = materialize_counted(blocked.groupBy("_block").count().select("*", "_block.*"))
+    timeline = Timeline(sizes, sequence, ["_block_no"], size=blocks)
+    offsets = timeline.total_before(sizes, _offset=F.col("count"))
+    place = F.row_number().over(Window.partitionBy("_block").orderBy(key)) - 1
+    placed = blocked.withColumn("_place", place).join(offsets, "_block")
+    return placed.select(*ids.columns, (F.col("_offset") + F.col("_place")).alias("used_before"))

@@ -13,8 +13,10 @@ from rollbook.operators.generate import generate_random_rows
 from rollbook.operators.keys import assign_identity, fill_missing_ids, runs_ahead
 from rollbook.operators.numbering import number_rows
 from rollbook.operators.selection import count_where, filter_rows, lookup_by_key, parity_balance
+from rollbook.scratch import materialize
+from rollbook.session import TASK_ROWS
 from rollbook.tables import VALUES
-from tests.support import assert_rows, frame, rows
+from tests.support import assert_rows, frame, rows, session_with, work_done
 
 REQUESTS = "n bigint, id bigint, val int"
 
@@ -59,6 +61,30 @@ def test_runs_of_used_ids_are_found_across_slices(cramped):
     assert_rows(runs_ahead(ids, "name", "id", "next"), runs)
 
 
+@pytest.mark.parametrize(("count", "gap"), [(0, 1), (20, 1), (600, 1), (600, 10**15)])
+def test_runs_are_the_same_for_few_dense_and_scattered_ids(spark, count, gap):
+    used = [(step - count // 4) * gap for step in range(count) if step % 7]
+    used += [*used[::11], *used[-1:] * 3]
+    starts = {"s": -count // 8, None: 5, "unset": None}
+    given = [(name, key, start) for name, start in starts.items() for key in [*used, None]]
+    runs = {}
+    for name in ("s", None):
+        for earlier, key in enumerate(sorted(key for key in used if key >= starts[name])):
+            runs.setdefault((name, key - earlier - starts[name]), []).append(key)
+
+    ids = frame(session_with(spark, {TASK_ROWS: 80}), "name string, id bigint, next bigint", given)
+    expected = [(name, min(keys), max(keys), free) for (name, free), keys in runs.items()]
+    assert_rows(runs_ahead(ids, "name", "id", "next"), expected)
+
+
+def test_many_ids_ahead_cost_one_scan_and_no_slices(spark):
+    session = session_with(spark, {TASK_ROWS: 1_000})
+    ids = materialize(session.range(100_000).selectExpr("'s' AS name", "id", "95000L AS next"))
+    with work_done(session) as work:
+        assert_rows(runs_ahead(ids, "name", "id", "next"), [("s", 95_000, 99_999, 0)])
+    assert work["read"] < 120_000 and work["jobs"] < 15
+
+
 def test_a_generated_key_that_is_taken_is_spent(spark):
     stored = frame(spark, VALUES.schema, [(5, None)])
     new = frame(spark, "n int, val int", [(1, 10), (2, 20)])
